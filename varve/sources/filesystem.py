@@ -1,0 +1,42 @@
+"""Folder operations on any file system that the session can read, such as HDFS or a local disk.
+
+There is deliberately no way to delete or overwrite here.
+"""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        return self._system.exists(self._handle)
+
+    def make_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
+        self._system.mkdirs(self._handle)
+
+    def matches(self) -> list[str]:
+        """The existing paths that this one matches when read as a glob."""
+        found = self._system.globStatus(self._handle) or []
+        return [status.getPath().toString() for status in found]
+
+    def contains(self, other: "Location") -> bool:
+        """Whether ``other`` is this folder or lies inside it."""
+        return other._full_name().startswith(self._full_name())
+
+    def move_to(self, target: "Location") -> None:
+        """Rename within one file system. The target must not exist."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._system.rename(self._handle, target._handle):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def _full_name(self) -> str:
+        return self._system.makeQualified(self._handle).toString().rstrip("/") + "/"

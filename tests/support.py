@@ -13,10 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from varve.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from varve.plans import datasets
 
 DATASETS = [value for value in vars(datasets).values() if isinstance(value, datasets.Dataset)]
 
+# Settings under which a few rows take the paths that are meant for very large tables.
+EVERY_KEY_IS_HOT = {
+    HOT_KEY_ROWS_SETTING: "2",
+    BROADCAST_ROWS_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SQL_TYPES = {
     "string": "VARCHAR",
     "bigint": "BIGINT",

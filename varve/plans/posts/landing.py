@@ -45,12 +45,6 @@ def recorded_requests(responses: DataFrame) -> DataFrame:
     return responses.withColumnsRenamed(names)
 
 
-def requests_for_users(spark: SparkSession, first: int, last: int) -> DataFrame:
-    """One request, made now, for each user id from ``first`` through ``last``."""
-    users = spark.range(first, last + 1)
-    return users.select("id", "id", run_time()).toDF("response_id", "user_id", "fetched_at")
-
-
 def triage(responses: DataFrame) -> DataFrame:
     """Add each response's ``outcome`` and, if it is usable, what its JSON holds.
 
@@ -92,7 +86,7 @@ def json_landing(payloads: DataFrame, raw: AppendTable, zone: str = LOAD_ZONE) -
 
     Their load time is the wall clock in ``zone`` when they were fetched. Returns the batch id.
     """
-    last_number = raw.read().agg(F.max("unique_number")).first()[0] or 0
+    last_number = raw.last_number("unique_number")
     stamped = payloads.withColumn("insert_ts", local_wall_clock("fetched_at", zone))
     kept = stamped.select("fetched_at", *(c for c in raw.schema.names if c != "unique_number"))
     fetch_order = ["fetched_at", "response_id"]
@@ -107,6 +101,13 @@ class PostsLanding:
         self.failed = AppendTable(spark, f"{folder}/failed_responses", SET_ASIDE_RESPONSES)
         self.unparsable = AppendTable(spark, f"{folder}/unparsable_bodies", SET_ASIDE_RESPONSES)
 
+    def new_requests(self, users: DataFrame) -> DataFrame:
+        """A request, made now, for each ``user_id``, numbered above all earlier responses."""
+        tables = (self.raw, self.failed, self.unparsable)
+        start = 1 + max(table.last_number("response_id") for table in tables)
+        numbered = surrogate_key(users.select("user_id"), ["user_id"], "response_id", start)
+        return numbered.withColumn("fetched_at", run_time())
+
     def load(self, requests: DataFrame, service: PostsService, zone: str = LOAD_ZONE) -> int:
         """Fetch the requests and land the usable answers. Returns the raw table's new batch id.
 

@@ -36,6 +36,8 @@ from varve.sources.tables import AppendTable, SnapshotTable
 from varve.streaming.microbatch import microbatch_apply, resume_stream, state_on_disk, table_sink
 from varve.streaming.sources import file_arrival_stream, replayed_stream
 
+POLL_INTERVAL = "30 seconds"
+
 TRIP = ["person_id", "flight_id", "source", "destination", "travel_date"]
 ROUTE_DAY = ["travel_date", "source", "destination"]
 ROUTE_COUNTS = schema_of(
@@ -51,7 +53,7 @@ _DRILL_MESSAGE = "recovery drill: stopped between the history and the latest-sta
 
 
 def start_file_ingest(
-    area: RawArea, drop: str, archive: str, checkpoint: str, interval: str | None = "30 seconds"
+    area: RawArea, drop: str, archive: str, checkpoint: str, interval: str | None = POLL_INTERVAL
 ) -> StreamingQuery:
     """Load each travel file that arrives in ``drop`` once, and archive it after its rows are in."""
 

@@ -109,6 +109,16 @@ class AppendTable(BatchTable):
         """All rows."""
         return self._scan([self.batch_path(batch_id) for batch_id in self.batch_ids()])
 
+    def last_number(self, column: str) -> int:
+        """The greatest value, or 0, of a counter that rises from batch to batch.
+
+        Only the newest batch that has rows is read.
+        """
+        for batch_id in reversed(self.batch_ids()):
+            if (number := self.read_batch(batch_id).agg(F.max(column)).first()[0]) is not None:
+                return number
+        return 0
+
 
 class SnapshotTable(BatchTable):
     """A table of which each batch holds the whole next state."""

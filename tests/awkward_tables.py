@@ -97,7 +97,8 @@ def _trip(draw: Random) -> tuple:
 
 
 def _loaded_trips(draw: Random, count: int, files: list[str], times: list[datetime]) -> list[tuple]:
-    return _with_copies([(*_trip(draw), draw.choice(files), draw.choice(times)) for _ in range(count)])
+    trips = [(*_trip(draw), draw.choice(files), draw.choice(times)) for _ in range(count)]
+    return _with_copies(trips)
 
 
 def _with_copies(rows: list[tuple]) -> list[tuple]:

@@ -1,11 +1,13 @@
 """Helpers for building small tables and for comparing results."""
 
+import gzip
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date, datetime
+from datetime import date, datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -18,12 +20,15 @@ from varve.plans import datasets
 
 DATASETS = [value for value in vars(datasets).values() if isinstance(value, datasets.Dataset)]
 
+HEADER = "PersonID,PersonName,FlightID,Source,Destination,TravelDate"
+
 # Settings under which a few rows take the paths that are meant for very large tables.
 EVERY_KEY_IS_HOT = {
     HOT_KEY_ROWS_SETTING: "2",
     BROADCAST_ROWS_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
 }
 
 _SQL_TYPES = {
@@ -57,6 +62,22 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def deliver(folder: Path, name: str, lines: Sequence[str], arrived_at: datetime) -> Path:
+    """Put a text file into a folder as a sender would, gzipped if its name says so."""
+    content = "".join(f"{line}\n" for line in lines).encode()
+    folder.mkdir(parents=True, exist_ok=True)
+    file = folder / name
+    file.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    moment = arrived_at.replace(tzinfo=timezone.utc).timestamp()
+    os.utime(file, (moment, moment))
+    return file
+
+
+def names_in(folder: Path | str) -> set[str]:
+    """The visible entries of a folder."""
+    return {name for name in os.listdir(folder) if not name.startswith(".")}
+
+
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Rows as a multiset of tuples in which NaN equals NaN."""
     if isinstance(rows, DataFrame):

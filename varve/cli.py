@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.text import parse_integer
-from varve.plans.datasets import MARKET_SERIES, TASK_RUNS, TRIP_FIELDS
+from varve.plans.datasets import MARKET_SERIES, TASK_RUNS
 from varve.plans.feeds.activity import log_activities
 from varve.plans.feeds.market import extract_series
 from varve.plans.posts.elements import REFRESH_INTERVAL
@@ -16,15 +16,12 @@ from varve.plans.posts.history import PostsHistory, run_posts
 from varve.plans.posts.landing import LOAD_ZONE, PostsLanding, PostsService
 from varve.plans.posts.lookup import lookup_posts
 from varve.plans.registry import all_jobs
-from varve.plans.travel.daily import TravelLocations, full_reload, run_daily
-from varve.plans.travel.dimensions import TravelDimensions
+from varve.plans.travel.daily import TravelLocations, TravelWarehouse, full_reload, run_daily
 from varve.plans.travel.files import UPLOAD_GLOB, find_rejects
 from varve.plans.travel.streams import POLL_INTERVAL, start_file_ingest
 from varve.session import build_session
-from varve.sources.bulk_load import RawArea
 from varve.sources.deliveries import file_pattern_scan, number_lines
 from varve.sources.text import json_records
-from varve.streaming.microbatch import microbatch_apply
 from varve.streaming.run_log import batch_history
 from varve.streaming.sources import append_stream
 
@@ -42,28 +39,23 @@ def _interval(args: Arguments) -> str | None:
     return None if args.once else args.interval
 
 
+def _locations(args: Arguments) -> TravelLocations:
+    return TravelLocations(args.drop, args.stage, args.archive, args.tables)
+
+
 def _travel_daily(spark: SparkSession, args: Arguments) -> None:
     """Stage, load and archive new travel files, and update the history and the latest state."""
-    run_daily(spark, TravelLocations(args.drop, args.stage, args.archive, args.tables))
+    run_daily(spark, _locations(args))
 
 
 def _travel_reload(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the stage and all travel tables from every delivered file."""
-    full_reload(spark, TravelLocations(args.drop, args.stage, args.archive, args.tables))
+    full_reload(spark, _locations(args))
 
 
 def _travel_watch(spark: SparkSession, args: Arguments) -> None:
     """Stream arriving travel files into the raw table, and on into history and latest state."""
-    area, tables = RawArea(spark, args.tables, TRIP_FIELDS), TravelDimensions(spark, args.tables)
-    checkpoints, interval = f"{args.tables}/checkpoints", _interval(args)
-    ingest = start_file_ingest(area, args.drop, args.archive, f"{checkpoints}/files", interval)
-    if args.once:
-        ingest.awaitTermination()
-    apply = microbatch_apply(append_stream(area.raw), tables.apply, f"{checkpoints}/raw", interval)
-    if args.once:
-        apply.awaitTermination()
-    else:
-        spark.streams.awaitAnyTermination()
+    start_file_ingest(TravelWarehouse(spark, _locations(args)), _interval(args)).awaitTermination()
 
 
 def _travel_check(spark: SparkSession, args: Arguments) -> None:
@@ -76,7 +68,8 @@ def _posts_load(spark: SparkSession, args: Arguments) -> None:
     """Fetch the posts of a range of users, land them, and update the flagged history."""
     landing_folder, service = f"{args.tables}/landing", PostsService(args.url)
     landing = PostsLanding(spark, landing_folder)
-    requests = landing.new_requests(spark.range(args.first_user, args.last_user + 1).toDF("user_id"))
+    users = spark.range(args.first_user, args.last_user + 1).toDF("user_id")
+    requests = landing.new_requests(users)
     if args.land_only:
         landing.load(requests, service, args.zone)
     else:
@@ -144,9 +137,10 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--interval", default=interval)
         options.add_argument("--once", action="store_true", help="stop when nothing is waiting")
 
-    command(_travel_daily, "drop", "stage", "archive", "tables")
-    command(_travel_reload, "drop", "stage", "archive", "tables")
-    streaming(command(_travel_watch, "drop", "archive", "tables"), POLL_INTERVAL)
+    locations = ("drop", "stage", "archive", "tables")
+    command(_travel_daily, *locations)
+    command(_travel_reload, *locations)
+    streaming(command(_travel_watch, *locations), POLL_INTERVAL)
     reporting(command(_travel_check, "drop"))
 
     load = command(_posts_load, "tables")

@@ -8,14 +8,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.functions.compare import any_null, nulls_last, total_order
 from varve.functions.dates import load_date
 from varve.operators.relational import first_seen_date, join_open_versions
 from varve.operators.sequence import scan_ordered
-from varve.operators.skew import find_hot_keys, spread_join
+from varve.operators.skew import find_hot_keys, scatter, spread_join
 from varve.session import materialize
 
 OPEN_END = date(9999, 12, 31)
@@ -66,9 +66,19 @@ def lead_end_date(rows: DataFrame, layout: EndDated, daily_batches: bool = False
     if daily_batches:
         rows = rows.withColumn("_batch", F.when(any_null(keys), start))
         keys = (*keys, "_batch")
-    chained = scan_ordered(rows, keys, order, following={"_next": F.struct(start.alias("start"))})
-    end = F.when(F.isnull("_next"), layout.open_end).otherwise(F.col("_next.start"))
-    return chained.withColumn(layout.end, end).drop("_next", "_batch")
+    chain = Window.partitionBy(*keys).orderBy(*order)
+    end = F.lead(start, 1, layout.open_end).over(chain)
+    if hot := find_hot_keys(rows, keys):
+        # A row that is followed on its own day ends on that day, whichever row follows it. So hot
+        # keys are scattered, and only the last row of each salt and day has to join the real chain.
+        local = Window.partitionBy("_salt", *keys, start).orderBy(*order)
+        salted = scatter(rows.where(hot.holds(keys)), keys, hot, "_salt")
+        sifted = salted.withColumn("_salt", F.lead("_salt").over(local))
+        rows = rows.where(~hot.holds(keys)).unionByName(sifted, allowMissingColumns=True)
+        chain = Window.partitionBy(*keys, "_salt").orderBy(*order)
+        next_start = F.lead(start, 1, layout.open_end).over(chain)
+        end = F.when(F.isnull("_salt"), next_start).otherwise(start)
+    return rows.withColumn(layout.end, end).drop("_salt", "_batch")
 
 
 def close_versions(history: DataFrame, batch: DataFrame, layout: EndDated) -> DataFrame:

@@ -90,7 +90,7 @@ def _expire(rows: DataFrame, refresh: Column) -> DataFrame:
 
 
 def expire_current(target: DataFrame, batch: DataFrame, group: str, as_of: Column) -> DataFrame:
-    """Expire the current rows of the batch's groups, each at its earliest ``as_of`` in the batch."""
+    """Expire the current rows of the batch's groups, each at its earliest ``as_of``."""
     touched = with_key_types_of(batch, target, [group])
     first_touch = touched.groupBy(group).agg(F.min(as_of).alias("_touched"))
     current = spread_join(target.where(is_current()), first_touch, [group], "left")

@@ -1,6 +1,7 @@
 """From JSON documents to rows and columns."""
 
 import re
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -73,7 +74,7 @@ def wider_type(first: DataType, second: DataType) -> DataType:
     return DoubleType() if {first, second} == {LongType(), DoubleType()} else StringType()
 
 
-def _column_name(path: tuple[str, ...], taken: set[str]) -> str:
+def _column_name(path: list[str], taken: set[str]) -> str:
     """A snake-case name that is not taken. Fields may differ by case alone, but columns may not."""
     words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", "_".join(path))
     name = re.sub(r"[^a-z0-9]+", "_", words.lower()).strip("_") or "field"
@@ -97,15 +98,16 @@ def widen_schema(
     fixed = [field for field in schema if FIELD_PATH not in field.metadata]
     fields = {tuple(f.metadata[FIELD_PATH]): f for f in schema if FIELD_PATH in f.metadata}
     is_known = F.col("path").isin([F.lit(list(path)) for path in fields])
-    taken = set(schema.names)
-    for path, types, _ in found.orderBy(is_known.desc(), F.desc("uses"), "path").take(max_fields):
-        known = fields.get(tuple(path))
-        name = known.name if known else _column_name(tuple(path), taken)
-        data_type = known.dataType if known else _COLUMN_TYPES[types[0]]
-        for seen in types:
-            data_type = wider_type(data_type, _COLUMN_TYPES[seen])
+    ranked = found.orderBy(is_known.desc(), F.desc("uses"), "path")
+    for path, types, _ in ranked.take(max_fields):
+        data_type = reduce(wider_type, (_COLUMN_TYPES[name] for name in types))
+        if known := fields.get(tuple(path)):
+            name, data_type = known.name, wider_type(known.dataType, data_type)
+        elif len(fields) < max_fields:
+            name = _column_name(path, {field.name for field in (*fixed, *fields.values())})
+        else:
+            break
         fields[tuple(path)] = StructField(name, data_type, metadata={FIELD_PATH: path})
-        taken.add(name)
     return StructType([*fixed, *fields.values()])
 
 

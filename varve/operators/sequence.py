@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.compare import nulls_last, sort_key, total_order
 from varve.operators.skew import HotKeys, find_hot_keys
-from varve.session import checkpoint, write_table
+from varve.session import checkpoint, materialize, write_table
 
 # ``monotonically_increasing_id`` keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -38,10 +38,10 @@ def _sort_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
 def _slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the sorted rows into slices, adding ``_slice`` and a ``_place`` that rises throughout.
 
-    The cuts differ from one evaluation to the next, so the result is checkpointed.
+    The cuts differ from one evaluation to the next, so store the result before using it twice.
     """
-    placed = _sort_in_ranges(rows, order).withColumn("_place", F.monotonically_increasing_id())
-    return checkpoint(placed).withColumn("_slice", F.shiftright("_place", _ROW_BITS).cast("int"))
+    numbers = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return _sort_in_ranges(rows, order).withColumns(numbers)
 
 
 def surrogate_key(
@@ -51,7 +51,7 @@ def surrogate_key(
 
     The partitions of the result follow one another in that order too.
     """
-    sliced = _slice_in_order(rows, order)
+    sliced = checkpoint(_slice_in_order(rows, order))
     sizes = dict(sliced.groupBy("_slice").count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[_slice]")
@@ -86,7 +86,7 @@ def scan_ordered(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.withColumns(columns)
-    sliced = _slice_in_order(rows.where(hot.holds(keys)), [*keys, *order])
+    sliced = materialize(_slice_in_order(rows.where(hot.holds(keys)), [*keys, *order]), "slices")
     scanned = _scan_slices(sliced.withColumn("_key", F.struct(*keys)), previous, following, running)
     ordinary = rows.where(~hot.holds(keys)).withColumns(columns)
     return ordinary.unionByName(scanned.select(*ordinary.columns))

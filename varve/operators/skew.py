@@ -57,7 +57,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(tuple(row[0] for row in heaviest.take(MAX_HOT_KEYS)))
 
 
-def _scatter(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+def scatter(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
     """Give each row of a hot key one salt, and all other rows salt 0.
 
     The salt comes from the row's values and its partition. That separates exact copies too and,
@@ -73,7 +73,7 @@ def _scatter(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> D
 
 
 def _replicate(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
-    """Repeat each row of a hot key once per salt, to meet the rows of :func:`_scatter`."""
+    """Repeat each row of a hot key once per salt, to meet the rows of :func:`scatter`."""
     last_salt = F.when(hot.holds(keys), _salt_count(rows) - 1).otherwise(0)
     return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
 
@@ -106,23 +106,40 @@ def spread_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(other, list(keys), how)
-    scattered = _scatter(rows, keys, hot, "_salt")
+    scattered = scatter(rows, keys, hot, "_salt")
     replicated = _replicate(other, keys, hot, "_salt")
     return scattered.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is listed in ``wanted``, a table of distinct keys and nothing else.
+def _are_few(spark: SparkSession, row_count: int) -> bool:
+    return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark short rows for broadcast if they number at most ``spark.varve.broadcastRows``."""
+    are_few = _are_few(narrow_rows.sparkSession, row_count)
+    return F.broadcast(narrow_rows) if are_few else narrow_rows
+
+
+def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in ``listed``, a table of distinct keys only, and the other rows.
 
     The list is counted first. Up to ``spark.varve.broadcastRows`` keys are broadcast, which
     spares ``rows`` a shuffle; a longer list goes through :func:`spread_join`.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if wanted.count() <= limit:
-        kept = rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    keys = listed.columns
+    if _are_few(rows.sparkSession, listed.count()):
+        listed, hot = F.broadcast(listed), HotKeys()
     else:
-        kept = spread_join(rows, wanted, wanted.columns, "left_semi")
-    return kept.select(*rows.columns)
+        hot = find_hot_keys(rows, keys)
+    inside = spread_join(rows, listed, keys, "left_semi", hot)
+    outside = spread_join(rows, listed, keys, "left_anti", hot)
+    return inside.select(*rows.columns), outside.select(*rows.columns)
+
+
+def keep_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """The first half of :func:`split_by_keys`."""
+    return split_by_keys(rows, listed)[0]
 
 
 def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -144,8 +161,8 @@ def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     )
     long_left = HotKeys(tuple(value for value, left_is_longer in heaviest if left_is_longer))
     long_right = HotKeys(tuple(value for value, left_is_longer in heaviest if not left_is_longer))
-    left = _replicate(_scatter(left, keys, long_left, "_row"), keys, long_right, "_column")
-    right = _replicate(_scatter(right, keys, long_right, "_column"), keys, long_left, "_row")
+    left = _replicate(scatter(left, keys, long_left, "_row"), keys, long_right, "_column")
+    right = _replicate(scatter(right, keys, long_right, "_column"), keys, long_left, "_row")
 
     # A fixed task count, because Spark would size the tasks by their small input.
     cell, tasks = [*keys, "_row", "_column"], shuffle_partitions(left.sparkSession)

@@ -8,6 +8,7 @@ FROM model_scores GROUP BY run_id
 """
 
 MODEL_ACCURACY_VERDICT_SQL = """
-SELECT run_id, if(bool_or(accuracy > 8 AND NOT isnan(accuracy)), 'accurate', 'inaccurate') AS verdict
+SELECT run_id,
+       if(bool_or(accuracy > 8 AND NOT isnan(accuracy)), 'accurate', 'inaccurate') AS verdict
 FROM model_scores GROUP BY run_id
 """

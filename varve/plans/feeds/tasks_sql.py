@@ -2,7 +2,8 @@
 
 TASK_RUN_HISTORY_SQL = """
 SELECT run_id, task_name, scheduled_at, run_state, error_message,
-       row_number() OVER (PARTITION BY task_name ORDER BY scheduled_at DESC, run_id DESC) AS recency,
+       row_number() OVER (PARTITION BY task_name ORDER BY scheduled_at DESC, run_id DESC)
+       AS recency,
        (epoch_us(completed_at) - epoch_us(scheduled_at)) // 1000 AS elapsed_ms
 FROM task_runs
 """

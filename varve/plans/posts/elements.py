@@ -18,7 +18,7 @@ from varve.functions.payloads import (
 from varve.operators.semistructured import extract_fields, lateral_flatten, widen_schema
 from varve.operators.sequence import sorted_write
 from varve.plans.datasets import INT, LONG, POSTS_RAW, TEXT, TIME, schema_of
-from varve.session import materialize, scratch_folder
+from varve.session import scratch_folder
 from varve.sources.replay import instalments
 from varve.sources.tables import WideningTable
 
@@ -53,7 +53,7 @@ def flatten_payloads(raw: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 
 def judge_elements(raw: DataFrame) -> DataFrame:
-    """At least one row per payload, with the ``problem`` that keeps it from being a post, if any."""
+    """At least one row per payload, with the ``problem``, if any, that makes it no post."""
     problem = (
         F.when(~F.col("is_array"), "no_array")
         .when(F.isnull("position"), "empty_array")
@@ -97,7 +97,7 @@ def append_widened(table: WideningTable, raw: DataFrame, batch_id: int) -> None:
     """Append the payloads' objects with a column per field, widening the table where needed."""
     if table.has_batch(batch_id):
         return
-    records = materialize(object_elements(raw).select(*RECORD_LINEAGE.names, "element"), "records")
+    records = object_elements(raw)
     schema = widen_schema(table.current_schema(), records, "element")
     table.commit(batch_id, extract_fields(records, "element", schema))
 
@@ -117,7 +117,7 @@ def posts_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the fields and types that the payloads carry per day, to spot changes in the service."""
+    """Track the payloads' fields and types per day, to spot changes in the service."""
     return field_usage(POSTS_RAW.read(spark, data_dir))
 
 

@@ -26,8 +26,9 @@ from varve.plans.posts.landing import (
     recorded_requests,
 )
 from varve.session import scratch_folder
+from varve.sources.filesystem import Location
 from varve.sources.tables import INITIAL_BATCH, AppendTable, HistoryTable, SnapshotTable
-from varve.streaming.microbatch import microbatch_apply
+from varve.streaming.microbatch import microbatch_apply, require_own_checkpoint
 from varve.streaming.run_log import RunLog
 from varve.streaming.sources import replayed_stream
 
@@ -71,7 +72,7 @@ class PostsHistory:
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", ELEMENTS)
         self.runs = RunLog(spark, f"{folder}/runs", REFRESH_TASK)
         self._flattened = SnapshotTable(spark, f"{folder}/flattened", ELEMENTS)
-        self._checkpoint = f"{folder}/checkpoint"
+        self.checkpoint = f"{folder}/checkpoint"
 
     def read(self) -> DataFrame:
         """All versions."""
@@ -94,7 +95,8 @@ class PostsHistory:
         if previous is not None and first <= previous:
             continued, last = wall_clock(previous), max(last, previous)
             carried = earlier.where((refresh == continued) & F.isnull("problem"))
-            elements = carried.union(elements.withColumn("opened_in", F.greatest(refresh, continued)))
+            moved_up = elements.withColumn("opened_in", F.greatest(refresh, continued))
+            elements = carried.unionByName(moved_up)
             live = undo_refresh(live, continued, POSTS)
 
         self._flattened.commit(batch_id, elements)
@@ -108,7 +110,8 @@ class PostsHistory:
         self, raw_stream: DataFrame, interval: str | None = REFRESH_INTERVAL
     ) -> StreamingQuery:
         """Start or resume refreshing from a stream of raw rows. Stop the query to suspend."""
-        return microbatch_apply(raw_stream, self.apply, self._checkpoint, interval, self.runs)
+        require_own_checkpoint(self.target, self.checkpoint)
+        return microbatch_apply(raw_stream, self.apply, self.checkpoint, interval, self.runs)
 
 
 def run_posts(
@@ -122,8 +125,10 @@ def run_posts(
 
     Here a version's ``load_seq`` is its ``response_id``, which also orders it within its refresh.
     """
-    landing = PostsLanding(requests.sparkSession, landing_folder)
-    history = PostsHistory(requests.sparkSession, history_folder)
+    spark = requests.sparkSession
+    landing, history = PostsLanding(spark, landing_folder), PostsHistory(spark, history_folder)
+    if Location(spark, history.checkpoint).exists():
+        raise ValueError(f"a stream keeps {history_folder}; only land the requests for it")
     landing.load(requests, service, zone)
     applied = max(history.target.batch_ids(), default=INITIAL_BATCH)
     for batch_id in landing.raw.batch_ids():

@@ -53,7 +53,8 @@ WITH RECURSIVE sightings AS MATERIALIZED (
                if(is_current, {OPEN}, window_start::DATE), unique_number
         FROM (
             SELECT *, NOT is_new OR row_number() OVER (
-                PARTITION BY user_id, is_new ORDER BY post_id DESC, unique_number DESC, position DESC
+                PARTITION BY user_id, is_new
+                ORDER BY post_id DESC, unique_number DESC, position DESC
             ) = 1 AS is_current
             FROM appended
         )

@@ -59,7 +59,7 @@ def answer_requests(requests: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def write_answers(requests: DataFrame, target: DataFrame, folder: str) -> DataFrame:
-    """Write ``answers`` as JSON lines and ``invalid_requests`` into a folder; return the answers."""
+    """Write JSON ``answers`` and ``invalid_requests`` into a folder, and return the answers."""
     invalid = judge_requests(requests).where("outcome = 'invalid'").select(*requests.columns)
     write_table(invalid, f"{folder}/invalid_requests")
     answers = sort_current_first(answer_requests(requests, target), within=["request_id"])

@@ -44,7 +44,7 @@ def audit_target(target: DataFrame) -> DataFrame:
 
 
 def repair_target(target: DataFrame) -> DataFrame:
-    """The history of the rows with ids, without copied versions and with one current row per post."""
+    """The rows that have ids, without copied versions and with one current row per post."""
     row = F.max(F.struct("post_message", "vendor_date", "source_payload")).alias("row")
     per_load = target.dropna(subset=POST).groupBy(*POST, "load_seq").agg(row)
     loads = materialize(per_load.select(*POST, "load_seq", "row.*"), "post-loads")

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from varve.operators.skew import keep_keys
+from varve.operators.skew import keep_keys, split_by_keys
 from varve.plans.datasets import INT, LONG, POSTS_RAW, TEXT, TIME, schema_of
-from varve.plans.posts.elements import POST, judge_elements, sighted_posts
+from varve.plans.posts.elements import POST, REFRESH_INTERVAL, judge_elements, sighted_posts
 from varve.plans.posts.history import REFRESH_TASK
-from varve.session import scratch_folder
+from varve.session import materialize, scratch_folder
 from varve.sources.tables import AppendTable, SnapshotTable
-from varve.streaming.microbatch import resume_stream
+from varve.streaming.microbatch import microbatch_apply, require_own_checkpoint
 from varve.streaming.run_log import SUCCEEDED
 from varve.streaming.sources import replayed_stream
 
@@ -43,7 +44,8 @@ class LivePosts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = SnapshotTable(spark, folder, LIVE_POSTS)
+        self.table = SnapshotTable(spark, f"{folder}/live_posts", LIVE_POSTS)
+        self._checkpoint = f"{folder}/live_posts_checkpoint"
 
     def read(self) -> DataFrame:
         """One row per post."""
@@ -51,22 +53,33 @@ class LivePosts:
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Upsert the posts of landed payloads. Applying a batch id a second time does nothing."""
+        if self.table.has_batch(batch_id):
+            return
         seen_at = F.col("insert_ts")
         sightings = sighted_posts(raw).withColumns(
             {"first_seen_ts": seen_at, "last_seen_ts": seen_at, "sightings": F.lit(1)}
         )
-        place = F.struct("last_seen_ts", "unique_number", "position", "post_message")
-        merged = (
-            self.table.read()
-            .union(sightings.select(*LIVE_POSTS.names))
-            .groupBy(*POST)
-            .agg(
-                F.max(place).alias("last"),
-                F.min("first_seen_ts").alias("first_seen_ts"),
-                F.sum("sightings").alias("sightings"),
-            )
-        )
-        self.table.commit(batch_id, merged.select("*", "last.*"))
+        sighted = materialize(_combine_per_post(sightings), "sighted-posts")
+        touched, untouched = split_by_keys(self.table.read(), sighted.select(*POST))
+        merged = _combine_per_post(touched.unionByName(sighted))
+        self.table.commit(batch_id, untouched.unionByName(merged))
+
+    def start(
+        self, raw_stream: DataFrame, interval: str | None = REFRESH_INTERVAL
+    ) -> StreamingQuery:
+        """Start or resume applying a stream of raw rows."""
+        require_own_checkpoint(self.table, self._checkpoint)
+        return microbatch_apply(raw_stream, self.apply, self._checkpoint, interval)
+
+
+def _combine_per_post(rows: DataFrame) -> DataFrame:
+    place = F.struct("last_seen_ts", "unique_number", "position", "post_message")
+    combined = rows.groupBy(*POST).agg(
+        F.max(place).alias("last"),
+        F.min("first_seen_ts").alias("first_seen_ts"),
+        F.sum("sightings").alias("sightings"),
+    )
+    return combined.select(*POST, "last.*", "first_seen_ts", "sightings")
 
 
 class RefreshAudit:
@@ -80,6 +93,7 @@ class RefreshAudit:
         self.task_name = task_name
         self.table = SnapshotTable(spark, f"{folder}/audit", AUDIT)
         self._tallies = AppendTable(spark, f"{folder}/user_tallies", USER_TALLIES)
+        self._checkpoint = f"{folder}/audit_checkpoint"
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Record landed payloads. A batch that is replayed is recorded once."""
@@ -103,18 +117,23 @@ class RefreshAudit:
         audit = kept.unionByName(revised).withColumn("batch_no", batch_no.cast(LONG))
         self.table.commit(batch_id, audit)
 
+    def start(
+        self, raw_stream: DataFrame, interval: str | None = REFRESH_INTERVAL
+    ) -> StreamingQuery:
+        """Start or resume auditing a stream of raw rows."""
+        require_own_checkpoint(self.table, self._checkpoint)
+        return microbatch_apply(raw_stream, self.apply, self._checkpoint, interval)
+
 
 def _tally_per_user(raw: DataFrame) -> DataFrame:
-    is_post = F.isnull("problem")
+    is_post, opens_payload = F.isnull("problem"), F.coalesce("position", F.lit(0)) == 0
     poster = F.when(is_post, F.col("user_id")).alias("user_id")
     return (
         judge_elements(raw)
         .groupBy("window_start", poster)
         .agg(
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("payloads"),
-            F.count_if(F.expr("coalesce(position, 0) = 0 AND NOT is_array")).alias(
-                "unusable_payloads"
-            ),
+            F.count_if(opens_payload).alias("payloads"),
+            F.count_if(opens_payload & ~F.col("is_array")).alias("unusable_payloads"),
             F.count_if(F.col("is_array") & F.isnotnull("position")).alias("element_count"),
             F.count_if(is_post).alias("post_count"),
             F.max("unique_number").alias("last_number"),
@@ -125,9 +144,9 @@ def _tally_per_user(raw: DataFrame) -> DataFrame:
 def posts_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the live text of every post, upserted from the stream of landed payloads."""
     work = scratch_folder(spark, "posts")
-    posts = LivePosts(spark, f"{work}/live_posts")
+    posts = LivePosts(spark, work)
     for raw_stream in replayed_stream(POSTS_RAW.read(spark, data_dir), "insert_ts", f"{work}/raw"):
-        resume_stream(raw_stream, posts.apply, f"{work}/checkpoint")
+        posts.start(raw_stream, interval=None).awaitTermination()
     return posts.read()
 
 
@@ -136,5 +155,5 @@ def posts_batch_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "posts")
     audit = RefreshAudit(spark, work)
     for raw_stream in replayed_stream(POSTS_RAW.read(spark, data_dir), "insert_ts", f"{work}/raw"):
-        resume_stream(raw_stream, audit.apply, f"{work}/checkpoint")
+        audit.start(raw_stream, interval=None).awaitTermination()
     return audit.table.read().drop("task_name", "run_state")

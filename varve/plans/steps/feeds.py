@@ -11,7 +11,8 @@ from varve.plans.feeds.market import CLOSE_PERIOD
 
 def activity_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each response's activity into the log's sentence."""
-    return with_sentences(ACTIVITY_RESPONSES.read(spark, data_dir)).select("response_id", "sentence")
+    responses = ACTIVITY_RESPONSES.read(spark, data_dir)
+    return with_sentences(responses).select("response_id", "sentence")
 
 
 def fetched_points_in_period(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The steps of the streams: watching, consuming, resuming, archiving and logging."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from varve.plans.datasets import (
     LONG,
@@ -10,22 +9,25 @@ from varve.plans.datasets import (
     TIME,
     TRAVEL_CSV_LINES,
     TRAVEL_RAW,
-    TRIP_FIELDS,
     schema_of,
 )
 from varve.plans.posts.elements import sighted_posts
-from varve.plans.travel.daily import replayed_locations
+from varve.plans.travel.daily import TravelWarehouse, replayed_locations
 from varve.plans.travel.dimensions import TravelDimensions
 from varve.plans.travel.files import UPLOAD_GLOB
-from varve.plans.travel.streams import start_file_ingest
+from varve.plans.travel.streams import start_chained_stream, start_file_ingest
 from varve.session import scratch_folder
-from varve.sources.bulk_load import RawArea
 from varve.sources.deliveries import DELIVERY, stage_list
 from varve.sources.filesystem import Location
 from varve.sources.tables import AppendTable
 from varve.streaming.microbatch import microbatch_apply, resume_stream, table_sink
 from varve.streaming.run_log import RunLog, batch_history
-from varve.streaming.sources import append_stream, file_arrival_stream, replayed_stream
+from varve.streaming.sources import (
+    append_stream,
+    arrived_lines,
+    file_arrival_stream,
+    replayed_stream,
+)
 
 _ARRIVED_LINES = schema_of(file_name=TEXT, arrived_at=TIME, line_text=TEXT)
 _SIGHTINGS = schema_of(unique_number=LONG, user_id=LONG, post_id=LONG, post_message=TEXT)
@@ -35,17 +37,20 @@ def streamed_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the drop folder, and collect the lines of each travel file that appears."""
     where = replayed_locations(TRAVEL_CSV_LINES.read(spark, data_dir))
     lines = AppendTable(spark, f"{where.tables}/lines", _ARRIVED_LINES)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        lines.commit(batch_id, arrived_lines(batch, UPLOAD_GLOB))
+
     arrivals = file_arrival_stream(spark, where.drop, UPLOAD_GLOB)
-    resume_stream(arrivals, table_sink(lines), f"{where.tables}/checkpoint")
+    resume_stream(arrivals, keep, f"{where.tables}/checkpoint")
     return lines.read()
 
 
 def archived_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the drop folder as a stream, and list the deliveries that end up in the archive."""
     where = replayed_locations(TRAVEL_CSV_LINES.read(spark, data_dir))
-    area, checkpoint = RawArea(spark, where.tables, TRIP_FIELDS), f"{where.tables}/checkpoint"
     Location(spark, where.archive).make_folder()
-    start_file_ingest(area, where.drop, where.archive, checkpoint, None).awaitTermination()
+    start_file_ingest(TravelWarehouse(spark, where), None, raw_only=True).awaitTermination()
     return stage_list(spark, where.archive).select(*DELIVERY).distinct()
 
 
@@ -61,9 +66,10 @@ def streamed_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw rows through the history, and return the latest state that it feeds."""
     work = scratch_folder(spark, "travel")
-    tables, raw = TravelDimensions(spark, work), AppendTable(spark, f"{work}/raw", TRAVEL_RAW.schema)
+    tables = TravelDimensions(spark, work)
+    raw = AppendTable(spark, f"{work}/raw", TRAVEL_RAW.schema)
     raw.append(TRAVEL_RAW.read(spark, data_dir))
-    resume_stream(append_stream(raw), tables.apply, f"{work}/checkpoint")
+    start_chained_stream(append_stream(raw), tables, f"{work}/checkpoint").awaitTermination()
     return tables.read_latest()
 
 

@@ -142,10 +142,10 @@ def payloads_landed_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_runs_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the run log into a database, and let the database pick the runs with an error."""
-    database = embedded_database(spark)
-    jdbc_write(TASK_RUNS.read(spark, data_dir), database, "task_runs")
     query = 'SELECT * FROM task_runs WHERE "error_message" IS NOT NULL'
-    return jdbc_query(spark, database, query, split_by="run_id")
+    with embedded_database(spark) as database:
+        jdbc_write(TASK_RUNS.read(spark, data_dir), database, "task_runs")
+        return materialize(jdbc_query(spark, database, query, split_by="run_id"), "failed-runs")
 
 
 def versions_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def numbered_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sightings_per_user_and_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten the payloads once, and run two statements on them: a count per user, one per window."""
+    """Flatten the payloads once, then count their posts per user and per refresh window."""
     posts = sighted_posts(POSTS_RAW.read(spark, data_dir)).select("user_id", "window_start")
     with batch_snapshot(posts) as batch:
         per_user, per_window = (

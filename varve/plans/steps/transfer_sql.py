@@ -16,7 +16,9 @@ from varve.plans.travel.shared_sql import (
     chained,
 )
 
-DELIVERED_FIELDS_SQL = f"SELECT file_name, arrived_at, {FIELDS} FROM travel_csv_lines WHERE {IS_DATA}"
+DELIVERED_FIELDS_SQL = f"""
+SELECT file_name, arrived_at, {FIELDS} FROM travel_csv_lines WHERE {IS_DATA}
+"""
 
 LINES_OF_MATCHING_FILES_SQL = f"""
 SELECT file_name, arrived_at, line_text FROM travel_csv_lines WHERE {IS_UPLOADED} AND {IS_LOADABLE}

@@ -62,7 +62,9 @@ FROM travel_raw r JOIN ({_newest("travel_latest")}) s USING (person_id)
 
 CHAINED_RAW_ROWS_SQL = chained(RAW_VERSIONS, chain="person_id")
 
-HISTORY_IN_READING_ORDER_SQL = "FROM travel_history ORDER BY person_id, travel_date DESC NULLS FIRST"
+HISTORY_IN_READING_ORDER_SQL = """
+FROM travel_history ORDER BY person_id, travel_date DESC NULLS FIRST
+"""
 
 HISTORY_AFTER_CLOSING_SQL = dimensions_sql.CLOSED_HISTORY
 

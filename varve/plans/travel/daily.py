@@ -42,6 +42,7 @@ class TravelWarehouse:
     def __init__(
         self, spark: SparkSession, locations: TravelLocations, generation: int | None = None
     ):
+        self.locations = locations
         self.reloads = AppendTable(spark, f"{locations.tables}/reloads", schema_of(versions=LONG))
         if generation is None:
             generation = max(self.reloads.batch_ids(), default=0)
@@ -49,11 +50,17 @@ class TravelWarehouse:
         self.stage = BatchFolder(spark, f"{locations.stage}/generation={generation}")
         self.area = RawArea(spark, folder, TRIP_FIELDS)
         self.dimensions = TravelDimensions(spark, folder)
+        self.checkpoint = f"{folder}/checkpoint"
 
-    def load_staged(self, batch_id: int) -> DataFrame:
-        """Load one batch of the stage into the raw table, and return its rows there."""
-        copy_into(self.area, self.stage.batch_path(batch_id), batch_id, regex=LOAD_PATTERN)
-        return self.area.raw.read_batch(batch_id)
+    def load_stage(self) -> None:
+        """Load the batches of the stage that the raw table lacks."""
+        for batch_id in self.stage.batch_ids_missing_from(self.area.loaded_files):
+            copy_into(self.area, self.stage.batch_path(batch_id), batch_id, regex=LOAD_PATTERN)
+
+    def update_dimensions(self) -> None:
+        """Apply the loaded batches that the history or the latest state lacks."""
+        for batch_id in self.area.loaded_files.batch_ids_missing_from(self.dimensions.latest):
+            self.dimensions.apply(self.area.raw.read_batch(batch_id), batch_id)
 
 
 def run_daily(spark: SparkSession, locations: TravelLocations) -> TravelWarehouse:
@@ -63,27 +70,29 @@ def run_daily(spark: SparkSession, locations: TravelLocations) -> TravelWarehous
     a failed run left undone, and a run without new files changes nothing.
     """
     warehouse = TravelWarehouse(spark, locations)
-    stage_compress(locations.drop, warehouse.stage, UPLOAD_GLOB)
-    finished = set(warehouse.dimensions.latest.batch_ids())
-    for batch_id in sorted(set(warehouse.stage.batch_ids()) - finished):
-        warehouse.dimensions.apply(warehouse.load_staged(batch_id), batch_id)
-    archive_ingested(locations.drop, warehouse.area.loaded_files.read(), locations.archive)
+    stage, loaded_files = warehouse.stage, warehouse.area.loaded_files
+    batch_id = max(stage.next_batch_id(), loaded_files.next_batch_id())
+    stage_compress(locations.drop, stage, UPLOAD_GLOB, batch_id)
+    warehouse.load_stage()
+    warehouse.update_dimensions()
+    archive_ingested(locations.drop, loaded_files.read(), locations.archive)
     return warehouse
 
 
 def full_reload(spark: SparkSession, locations: TravelLocations) -> TravelWarehouse:
     """Start over, and load every delivered file, archived or waiting, as one batch.
 
-    The new generation begins with an empty stage, empty tables and no record of loaded files or of
-    consumed batches.
+    The new generation begins with an empty stage, empty tables, no record of loaded files and no
+    stream position.
     """
     generation = _unused_generation(spark, locations)
     warehouse = TravelWarehouse(spark, locations, generation)
     tables = warehouse.dimensions
     Location(spark, locations.archive).make_folder()
     stage_compress([locations.drop, locations.archive], warehouse.stage, UPLOAD_GLOB)
-    for batch_id in warehouse.stage.batch_ids():
-        chained = lead_end_date(as_versions(warehouse.load_staged(batch_id)), VERSIONS)
+    warehouse.load_stage()
+    for batch_id in warehouse.area.raw.batch_ids():
+        chained = lead_end_date(as_versions(warehouse.area.raw.read_batch(batch_id)), VERSIONS)
         tables.history.commit(batch_id, chained.withColumn("added_in", F.lit(batch_id).cast(LONG)))
         open_versions = tables.history.read_live()
         tables.latest.commit(batch_id, open_versions.withColumn("inserted_on", VERSIONS.start()))

@@ -55,8 +55,7 @@ def data_lines(recorded_lines: DataFrame) -> DataFrame:
 
 def earliest_lines(recorded_lines: DataFrame, glob: str = "*") -> DataFrame:
     """The lines of the earliest delivery of each matching name."""
-    matching = recorded_lines.where(glob_match("file_name", glob))
-    return keep_keys(matching, first_deliveries(matching))
+    return first_deliveries(recorded_lines.where(glob_match("file_name", glob)))
 
 
 def replay_deliveries(recorded_lines: DataFrame, folder: str, compression: str = "none") -> str:
@@ -91,7 +90,7 @@ def _positional(rows: DataFrame) -> DataFrame:
 
 
 def find_rejects(recorded_lines: DataFrame) -> DataFrame:
-    """Every field of the files to be loaded that the raw table would refuse, with its whole line."""
+    """Every field of the files to be loaded that the raw table would refuse, with its line."""
     lines = data_lines(earliest_lines(recorded_lines, UPLOAD_GLOB))
     faults = field_faults(csv_fields(lines, TRIP_FIELDS.names), TRIP_FIELDS)
     return faults.drop(*TRIP_FIELDS.names, "arrived_at")

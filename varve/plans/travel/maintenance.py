@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from varve.functions.compare import any_changed
 from varve.functions.dates import wall_clock
 from varve.operators.end_dated import lead_end_date
-from varve.operators.relational import anti_join_new, distinct_keys
-from varve.operators.skew import keep_keys
+from varve.operators.relational import distinct_keys
+from varve.operators.skew import keep_keys, split_by_keys
 from varve.operators.temporal import chain_faults, merge_periods
 from varve.plans.datasets import TRAVEL_HISTORY, TRAVEL_LATEST, TRAVEL_RAW
 from varve.plans.travel.dimensions import PERSON, TRIP_VALUES, VERSIONS, as_versions
@@ -46,7 +46,9 @@ def missed_rows(raw: DataFrame, history: DataFrame) -> DataFrame:
     if newest is None:
         return raw.limit(0)
     older = raw.dropna(subset=PERSON).where(F.col("insert_ts") < wall_clock(newest))
-    return anti_join_new(older, history, ["source_filename"]).select(*raw.columns)
+    file = ["source_filename"]
+    missed_files = distinct_keys(older, file).join(distinct_keys(history, file), file, "left_anti")
+    return keep_keys(older, missed_files)
 
 
 def backfill_history(history: DataFrame, raw: DataFrame) -> DataFrame:
@@ -56,9 +58,9 @@ def backfill_history(history: DataFrame, raw: DataFrame) -> DataFrame:
     else. Backfilling the result adds nothing, since it holds the files that were missed.
     """
     late = materialize(as_versions(missed_rows(raw, history)), "missed-rows")
-    stored = keep_keys(history, distinct_keys(late, PERSON)).select(*late.columns)
-    together = stored.withColumn("is_late", F.lit(False)).union(late.select("*", F.lit(True)))
-    untouched = anti_join_new(history, late, PERSON)
+    affected, untouched = split_by_keys(history, distinct_keys(late, PERSON))
+    stored = affected.drop("end_dt").withColumn("is_late", F.lit(False))
+    together = stored.unionByName(late.withColumn("is_late", F.lit(True)))
     spliced = lead_end_date(together, VERSIONS).unionByName(untouched, allowMissingColumns=True)
     return spliced.select(*history.columns, "is_late")
 

@@ -101,7 +101,7 @@ def summarize_batches(raw: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def sketch_people(raw: DataFrame) -> DataFrame:
-    """Per load day, the number of rows and a mergeable sketch of the people, a few kilobytes big."""
+    """Per load day, the number of rows and a small, mergeable sketch of the people."""
     # The sketch would skip an empty id, but not its hash.
     person = F.when(F.isnotnull("person_id"), F.xxhash64("person_id"))
     sketch = F.hll_sketch_agg(person, SKETCH_PRECISION).alias("people")

@@ -28,7 +28,7 @@ def identity_groups(raw: DataFrame) -> DataFrame:
 
 
 def travel_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the ids that report the same trips under one name, to keep a traveller under one key."""
+    """Group the ids that report the same trips under one name, so a traveller gets one key."""
     return identity_groups(TRAVEL_RAW.read(spark, data_dir))
 
 

@@ -5,7 +5,7 @@ TRIP = "person_id, person_name, flight_id, source, destination, travel_date"
 STATE = f"{TRIP}, source_filename, vendor_ts"
 
 _WITHIN_DAY = "travel_date, person_name, flight_id, source, destination, source_filename, vendor_ts"
-_BY_LOAD_TIME = "vendor_ts, person_name, flight_id, source, destination, travel_date, source_filename"
+_BY_LOAD = "vendor_ts, person_name, flight_id, source, destination, travel_date, source_filename"
 
 
 def _reversed(order: str) -> str:
@@ -15,7 +15,7 @@ def _reversed(order: str) -> str:
 CHAIN_ORDER = f"vendor_ts::DATE, {_WITHIN_DAY}"
 REPAIR_ORDER = f"vendor_ts::DATE, end_dt, {_WITHIN_DAY}"
 LAST_OF_DAY_FIRST = _reversed(_WITHIN_DAY)
-LAST_LOADED_FIRST = _reversed(_BY_LOAD_TIME)
+LAST_LOADED_FIRST = _reversed(_BY_LOAD)
 
 RAW_VERSIONS = f"SELECT {TRIP}, source_filename, insert_ts AS vendor_ts FROM travel_raw"
 
@@ -23,7 +23,9 @@ IS_UPLOADED = "file_name GLOB 'travel_history*.csv'"
 IS_LOADABLE = "regexp_full_match(file_name, '.*travel_history.*[.]csv.*')"
 IS_DATA = "line_no > 1 AND trim(line_text, ' ') <> ''"
 FIELDS = ", ".join(f"nullif(string_split(line_text, ',')[{i}], '') AS c{i}" for i in range(1, 7))
-NAMED_FIELDS = "c1 AS person_id, c2 AS person_name, c3 AS flight_id, c4 AS source, c5 AS destination"
+NAMED_FIELDS = """
+c1 AS person_id, c2 AS person_name, c3 AS flight_id, c4 AS source, c5 AS destination
+"""
 IS_BAD_DATE = """c6 IS NOT NULL AND NOT (
     regexp_full_match(c6, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND c6 >= '0001'
     AND try_cast(c6 AS DATE) IS NOT NULL)"""

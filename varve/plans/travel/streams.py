@@ -22,19 +22,23 @@ from varve.plans.datasets import (
     TRAVEL_CSV_LINES,
     TRAVEL_HISTORY,
     TRAVEL_RAW,
-    TRIP_FIELDS,
     schema_of,
 )
-from varve.plans.travel.daily import TravelLocations
+from varve.plans.travel.daily import TravelLocations, TravelWarehouse
 from varve.plans.travel.dimensions import PERSON, VERSIONS, TravelDimensions
 from varve.plans.travel.files import UPLOAD_GLOB, replay_deliveries
 from varve.session import scratch_folder
-from varve.sources.bulk_load import RawArea
-from varve.sources.deliveries import archive_ingested, with_line_order
+from varve.sources.deliveries import archive_ingested
 from varve.sources.replay import instalments
 from varve.sources.tables import AppendTable, SnapshotTable
-from varve.streaming.microbatch import microbatch_apply, resume_stream, state_on_disk, table_sink
-from varve.streaming.sources import file_arrival_stream, replayed_stream
+from varve.streaming.microbatch import (
+    microbatch_apply,
+    require_own_checkpoint,
+    resume_stream,
+    state_on_disk,
+    table_sink,
+)
+from varve.streaming.sources import arrived_lines, file_arrival_stream, replayed_stream
 
 POLL_INTERVAL = "30 seconds"
 
@@ -53,16 +57,32 @@ _DRILL_MESSAGE = "recovery drill: stopped between the history and the latest-sta
 
 
 def start_file_ingest(
-    area: RawArea, drop: str, archive: str, checkpoint: str, interval: str | None = POLL_INTERVAL
+    warehouse: TravelWarehouse, interval: str | None = POLL_INTERVAL, raw_only: bool = False
 ) -> StreamingQuery:
-    """Load each travel file that arrives in ``drop`` once, and archive it after its rows are in."""
+    """Load each travel file that arrives in the drop folder once, and then archive it.
+
+    Unless ``raw_only`` is set, the history and the latest state follow. The record of loaded files
+    makes a replay harmless, so the batches simply continue those of earlier runs or of a reload.
+    """
+    area, locations = warehouse.area, warehouse.locations
 
-    def ingest(lines: DataFrame, batch_id: int) -> None:
-        area.load_lines(with_line_order(lines), lines, batch_id)
-        archive_ingested(drop, area.loaded_files.read_batch(batch_id), archive)
+    def ingest(batch: DataFrame, _: int) -> None:
+        lines = arrived_lines(batch, UPLOAD_GLOB, area.unloaded)
+        area.load_lines(lines, area.loaded_files.next_batch_id())
+        if not raw_only:
+            warehouse.update_dimensions()
+        archive_ingested(locations.drop, area.loaded_files.read(), locations.archive)
 
-    arrivals = file_arrival_stream(area.spark, drop, UPLOAD_GLOB)
-    return microbatch_apply(arrivals, ingest, checkpoint, interval)
+    arrivals = file_arrival_stream(area.spark, locations.drop, UPLOAD_GLOB)
+    return microbatch_apply(arrivals, ingest, warehouse.checkpoint, interval)
+
+
+def start_chained_stream(
+    raw_stream: DataFrame, tables: TravelDimensions, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Apply raw rows to the history, and pass its new open versions on to the latest state."""
+    require_own_checkpoint(tables.history, checkpoint)
+    return microbatch_apply(raw_stream, tables.apply, checkpoint, interval)
 
 
 def first_reports(raw_stream: DataFrame) -> DataFrame:
@@ -90,6 +110,7 @@ def start_dedup(
     raw_stream: DataFrame, trips: AppendTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the :func:`first_reports` of a raw stream to ``trips``."""
+    require_own_checkpoint(trips, checkpoint)
     with state_on_disk(trips.spark):
         return microbatch_apply(first_reports(raw_stream), table_sink(trips), checkpoint, interval)
 
@@ -109,6 +130,7 @@ def start_route_counts(
     raw_stream: DataFrame, counts: SnapshotTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``counts`` equal to the :func:`route_counts` so far. Late rows correct past days."""
+    require_own_checkpoint(counts, checkpoint)
     figures = ["trips", "last_loaded_ts", "max_delay_days"]
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -144,14 +166,14 @@ def with_latest_names(tables: TravelDimensions) -> DataFrame:
 
 def travel_file_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a drop folder as the files arrive, and return the rows loaded and rejected per file."""
-    where = TravelLocations.under(scratch_folder(spark, "travel"))
-    area, checkpoint = RawArea(spark, where.tables, TRIP_FIELDS), f"{where.tables}/checkpoint"
+    warehouse = TravelWarehouse(spark, TravelLocations.under(scratch_folder(spark, "travel")))
     for arriving in instalments(TRAVEL_CSV_LINES.read(spark, data_dir), "arrived_at"):
-        replay_deliveries(arriving, where.drop)
-        start_file_ingest(area, where.drop, where.archive, checkpoint, None).awaitTermination()
-    in_raw = area.raw.read().groupBy("source_filename").count().toDF("file_name", "rows_loaded")
-    files = area.loaded_files.read().drop("rows_loaded").join(in_raw, "file_name", "left").fillna(0)
-    return files.where("rows_loaded + rows_rejected > 0").select(*area.loaded_files.schema.names)
+        replay_deliveries(arriving, warehouse.locations.drop)
+        start_file_ingest(warehouse, interval=None, raw_only=True).awaitTermination()
+    raw, loaded_files = warehouse.area.raw.read(), warehouse.area.loaded_files.read()
+    in_raw = raw.groupBy("source_filename").count().toDF("file_name", "rows_loaded")
+    files = loaded_files.drop("rows_loaded").join(in_raw, "file_name", "left").fillna(0)
+    return files.where("rows_loaded + rows_rejected > 0").select(*loaded_files.columns)
 
 
 def travel_chained_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +181,7 @@ def travel_chained_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "travel")
     tables = TravelDimensions(spark, work)
     for raw_stream in replayed_stream(TRAVEL_RAW.read(spark, data_dir), "insert_ts", f"{work}/raw"):
-        resume_stream(raw_stream, tables.apply, f"{work}/checkpoint")
+        start_chained_stream(raw_stream, tables, f"{work}/checkpoint").awaitTermination()
     return with_latest_names(tables)
 
 
@@ -170,7 +192,7 @@ def travel_stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for raw_stream in replayed_stream(TRAVEL_RAW.read(spark, data_dir), "insert_ts", f"{work}/raw"):
         if not tables.history.batch_ids():
             stop_between_writes(raw_stream, tables, checkpoint)
-        resume_stream(raw_stream, tables.apply, checkpoint)
+        start_chained_stream(raw_stream, tables, checkpoint).awaitTermination()
     versions = F.count("*").alias("versions")
     open_versions = F.count_if(VERSIONS.is_open()).alias("open_versions")
     counts = tables.read_history().groupBy(*PERSON).agg(versions, open_versions)

@@ -6,10 +6,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from varve.operators.coerce import coerce_schema, first_fault, storage_schema
 from varve.operators.relational import ingest_timestamp
-from varve.operators.skew import keep_keys
 from varve.session import batch_snapshot
-from varve.sources.csv import csv_rows
-from varve.sources.deliveries import DELIVERY, file_pattern_scan, first_deliveries, stage_list
+from varve.sources.csv import csv_fields, mark_data_lines
+from varve.sources.deliveries import DELIVERY, first_deliveries, read_lines, stage_list
 from varve.sources.tables import AppendTable
 
 _DELIVERY_FIELDS = [
@@ -59,30 +58,34 @@ class RawArea:
         loads = existing.groupBy("source_filename", "insert_ts").count()
         self.loaded_files.create_if_missing(loads.toDF(*DELIVERY, "rows_loaded"))
 
-    def load_lines(self, lines: DataFrame, deliveries: DataFrame, batch_id: int) -> None:
-        """Load, of the scanned ``deliveries``, the earliest of each name that is not loaded yet.
+    def unloaded(self, files: DataFrame) -> DataFrame:
+        """Of a listing, the earliest delivery of each name that has not been loaded."""
+        return first_deliveries(files, self.loaded_files.read())
+
+    def load_lines(self, lines: DataFrame, batch_id: int) -> None:
+        """Load scanned lines: sound ones into the raw table, the others into the quarantine.
 
         The record of loaded files is written last. If the load fails before that, calling it again
         with the same id finishes it without repeating a row.
         """
-        if self.loaded_files.has_batch(batch_id):
-            return
-        is_sound = F.isnull("fault")
-        with batch_snapshot(first_deliveries(deliveries, self.loaded_files.read())) as fresh:
-            parsed = csv_rows(keep_keys(lines, fresh), self.fields.names)
-            with batch_snapshot(parsed.withColumn("fault", first_fault(self.fields))) as rows:
-                self.rejected.commit(batch_id, rows.where(~is_sound))
-                self.raw.commit(batch_id, raw_rows(rows.where(is_sound), self.fields))
-                counts = rows.groupBy(*DELIVERY).agg(
-                    F.count_if(is_sound).alias("rows_loaded"),
-                    F.count("fault").alias("rows_rejected"),
-                )
-                self.loaded_files.commit(batch_id, fresh.join(counts, DELIVERY, "left").fillna(0))
+        parsed = csv_fields(mark_data_lines(lines), self.fields.names)
+        fault = F.when(F.col("is_data"), first_fault(self.fields))
+        checked = parsed.withColumn("fault", fault).withColumn(
+            "line_text", F.when(F.isnotnull("fault"), F.col("line_text"))
+        )
+        is_sound = F.col("is_data") & F.isnull("fault")
+        with batch_snapshot(checked) as rows:
+            self.rejected.commit(batch_id, rows.where(F.isnotnull("fault")))
+            self.raw.commit(batch_id, raw_rows(rows.where(is_sound), self.fields))
+            counts = rows.groupBy(*DELIVERY).agg(
+                F.count_if(is_sound).alias("rows_loaded"), F.count("fault").alias("rows_rejected")
+            )
+            self.loaded_files.commit(batch_id, counts)
 
 
 def copy_into(
-    area: RawArea, folder: str, batch_id: int, glob: str | None = None, regex: str | None = None
+    area: RawArea, folder: str, batch_id: int, glob: str = "*", regex: str | None = None
 ) -> None:
     """Append the folder's matching CSV files to the raw table, skipping names already loaded."""
-    lines = file_pattern_scan(area.spark, folder, glob, regex)
-    area.load_lines(lines, stage_list(area.spark, folder, glob, regex), batch_id)
+    files = area.unloaded(stage_list(area.spark, folder, glob, regex))
+    area.load_lines(read_lines(files), batch_id)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.text import full_match
-from varve.sources.deliveries import drop_first_lines, file_pattern_scan
+from varve.sources.deliveries import file_pattern_scan, mark_first_lines
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,7 @@ class CsvFormat:
         return full_match(line, f"{field}(?:{separator}{field})*+\r?")
 
     def parser_options(self) -> dict[str, str]:
-        """The options of Spark's parser. A line feed as quote turns quoting off: no line has one."""
+        """Options for Spark's parser. No line has a line feed, so that quote means none."""
         quote = self.quote or "\n"
         return {"sep": self.separator, "quote": quote, "escape": quote}
 
@@ -65,11 +65,10 @@ def csv_fields(
     return parsed.select(*lines.columns, F.inline(F.array("_fields"))).drop("_lead")
 
 
-def csv_rows(
-    lines: DataFrame, columns: Sequence[str], csv_format: CsvFormat = UNQUOTED
-) -> DataFrame:
-    """:func:`csv_fields` of scanned lines, without each delivery's first line and blank lines."""
-    return csv_fields(drop_first_lines(lines).where(~is_blank()), columns, csv_format)
+def mark_data_lines(lines: DataFrame) -> DataFrame:
+    """The scanned lines with ``is_data``: not blank, and not a first line, whatever that holds."""
+    marked = mark_first_lines(lines)
+    return marked.withColumn("is_data", ~F.col("is_first") & ~is_blank()).drop("is_first")
 
 
 def csv_scan(
@@ -77,8 +76,9 @@ def csv_scan(
     folder: str,
     columns: Sequence[str],
     csv_format: CsvFormat = UNQUOTED,
-    glob: str | None = None,
+    glob: str = "*",
     regex: str | None = None,
 ) -> DataFrame:
     """The data lines of a folder's plain and compressed CSV files, with their text fields."""
-    return csv_rows(file_pattern_scan(spark, folder, glob, regex), columns, csv_format)
+    lines = mark_data_lines(file_pattern_scan(spark, folder, glob, regex))
+    return csv_fields(lines.where("is_data").drop("is_data"), columns, csv_format)

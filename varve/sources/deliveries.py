@@ -6,6 +6,8 @@ forms, and every reader here accepts both:
 * a plain file, compressed or not, that arrived at its modification time (UTC);
 * numbered parts in folders called ``delivery=<name>@<arrival>@<part>``. Spark writes this form, so
   that a huge file is compressed, and later read, by many tasks.
+
+Files are chosen on their listing, so a file that is not wanted is never opened.
 """
 
 import logging
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import utc_wall_clock
 from varve.functions.text import full_match, glob_match
-from varve.operators.skew import keep_keys, spread_join
+from varve.operators.skew import broadcast_if_few, keep_keys, spread_join
 from varve.session import materialize
 from varve.sources.filesystem import Location
 from varve.sources.tables import BatchFolder
@@ -27,73 +29,103 @@ LINE_SCHEMA = "line_text string"
 # Lines end at a line feed only, so that a stray carriage return cannot split a record.
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
-_PART_PREFIX = "delivery="
+_PART_FILE = r"^(.*/delivery=([^/@]*)@([^/@]*)@([^/@]*))/[^/]*$"
 
 
-def _part_folder_name() -> Column:
-    """The name is made of characters that no file system and no URI needs to escape."""
+def delivery_label() -> Column:
+    """A delivery's name and arrival, in characters that no file system and no URI escapes."""
     name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
     arrival = F.translate(F.col("arrived_at").cast("string"), " :", "T_")
-    return F.concat_ws("@", name, arrival, "part")
+    return F.concat_ws("@", name, arrival)
+
 
+def part_number(offset: Column | str) -> Column:
+    """An offset into a delivery as text that sorts like it. A first part is all zeros."""
+    return F.lpad(F.hex(offset), 12, "0")
 
-def _parent_name() -> Column:
-    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
 
+def with_file_metadata(scanned: DataFrame) -> DataFrame:
+    """Add ``file_uri``, ``modified`` and ``block_start`` to the rows of a file scan."""
+    return scanned.select(
+        "*",
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+    )
 
-def _identity() -> dict[str, Column]:
-    """``file_name``, ``arrived_at`` and ``part`` of the file that a row was read from."""
-    parent = _parent_name()
-    is_part = parent.startswith(_PART_PREFIX)
-    label = F.substring_index(parent, "=", -1)
-    name, arrival, part = (F.split_part(label, F.lit("@"), F.lit(i)) for i in (1, 2, 3))
-    # Spark reports names as in a URI, where a plus sign stands for itself.
-    own_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    modified = utc_wall_clock("_metadata.file_modification_time")
-    recorded = F.translate(arrival, "_", ":").cast("timestamp_ntz")
-    return {
-        "file_name": F.url_decode(F.when(is_part, F.translate(name, "~", "%")).otherwise(own_name)),
-        "arrived_at": F.when(is_part, recorded).otherwise(modified),
-        "part": F.when(is_part, part).otherwise(""),
-    }
 
+def identify_files(files: DataFrame) -> DataFrame:
+    """From ``file_uri`` and ``modified``, add each file's delivery, ``part`` and ``location``."""
+    # In a URI, unlike in a web form, a plus sign stands for itself.
+    path = F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B")))
+    is_part = path.rlike(_PART_FILE)
+    folder, name, arrival, part = (F.regexp_extract(path, _PART_FILE, i) for i in (1, 2, 3, 4))
+    name = F.url_decode(F.translate(name, "~", "%"))
+    arrival = F.translate(arrival, "_", ":").try_cast("timestamp_ntz")
+    return files.withColumns(
+        {
+            "file_name": F.when(is_part, name).otherwise(F.substring_index(path, "/", -1)),
+            "arrived_at": F.when(is_part, arrival).otherwise(utc_wall_clock("modified")),
+            "part": part,
+            "location": F.when(is_part, folder).otherwise(path),
+        }
+    )
+
+
+def stage_list(
+    spark: SparkSession, folders: str | list[str], glob: str = "*", regex: str | None = None
+) -> DataFrame:
+    """One row per stored file or part whose delivered name matches, with its ``stored_bytes``.
+
+    No content is read, and empty files are not listed.
+    """
+    files = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
+    sized = with_file_metadata(files).withColumnRenamed("length", "stored_bytes")
+    listing = identify_files(sized.select("file_uri", "modified", "stored_bytes"))
+    matching = listing.where(glob_match("file_name", glob))
+    return matching.where(full_match("file_name", regex)) if regex else matching
+
+
+def first_deliveries(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Of files or lines, those of each name's earliest delivery, unless the name is ``known``."""
+    earliest = rows.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    if known is not None:
+        earliest = earliest.join(known.select("file_name"), "file_name", "left_anti")
+    return keep_keys(rows, earliest)
 
-def part_number(offset: Column | str) -> Column:
-    """An offset into a delivery as text that sorts like it. A first part is all zeros."""
-    return F.lpad(F.hex(offset), 12, "0")
 
+def file_lineage(lines: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+    """The scanned lines of the listed ``files``, tagged with their delivery and ``part``.
 
-def file_lineage(scanned: DataFrame) -> DataFrame:
-    """Tag the rows of a file scan with their delivery and with the ``part`` of it they are from."""
-    identity = _identity()
-    part = F.concat(identity["part"], part_number("_metadata.file_block_start"))
-    return scanned.withColumns({**identity, "part": part})
+    Also adds the delivery's ``label`` and ``line_order``, which rises within a part, so ``lines``
+    must not have been shuffled. Names are worked out per file; per line that would dwarf the scan.
+    """
+    names = files.select("file_uri", *DELIVERY, delivery_label().alias("label"), "part")
+    ordered = lines.withColumn("line_order", F.monotonically_increasing_id())
+    tagged = ordered.join(broadcast_if_few(names, file_count), "file_uri")
+    part = F.concat("part", part_number("block_start")).alias("part")
+    return tagged.select(*DELIVERY, "label", part, "line_order", "line_text")
 
 
-def select_files(scanned: DataFrame, glob: str | None, regex: str | None = None) -> DataFrame:
-    """Narrow a file scan to the delivered names that match. Other files are never opened."""
-    name = _identity()["file_name"]
-    if glob:
-        scanned = scanned.where(glob_match(name, glob))
-    if regex:
-        scanned = scanned.where(full_match(name, regex))
-    return scanned
+def read_lines(files: DataFrame) -> DataFrame:
+    """Every line of the listed files, with its :func:`file_lineage`."""
+    # One row per file, which is what Spark itself holds to plan any scan.
+    listing, spark = files.toArrow(), files.sparkSession
+    paths = [_escape_glob(location) for location in listing["location"].to_pylist()]
+    scanned = spark.read.schema(LINE_SCHEMA).options(**TEXT_OPTIONS).format("text").load(paths)
+    fixed_listing = spark.createDataFrame(listing, files.schema)
+    return file_lineage(with_file_metadata(scanned), fixed_listing, len(paths))
 
 
-def with_line_order(lines: DataFrame) -> DataFrame:
-    """Add ``line_order``, which rises within a part. Apply it to a scan before any shuffle."""
-    return lines.withColumn("line_order", F.monotonically_increasing_id())
+def _escape_glob(path: str) -> str:
+    return "".join(f"\\{char}" if char in "\\{}[]*?" else char for char in path)
 
 
 def file_pattern_scan(
-    spark: SparkSession, folders: str | list[str], glob: str | None = None, regex: str | None = None
+    spark: SparkSession, folder: str, glob: str = "*", regex: str | None = None
 ) -> DataFrame:
-    """Every line of the deliveries whose whole name matches ``glob`` and ``regex``.
-
-    Gives ``line_text``, ``file_name``, ``arrived_at``, ``part`` and ``line_order``.
-    """
-    scanned = spark.read.schema(LINE_SCHEMA).options(**TEXT_OPTIONS).format("text").load(folders)
-    return with_line_order(file_lineage(select_files(scanned, glob, regex)))
+    """:func:`read_lines` of the deliveries whose whole name matches ``glob`` and ``regex``."""
+    return read_lines(stage_list(spark, folder, glob, regex))
 
 
 def _place_in_part() -> Column:
@@ -101,11 +133,10 @@ def _place_in_part() -> Column:
     return F.row_number().over(Window.partitionBy(*DELIVERY, "part").orderBy("line_order"))
 
 
-def drop_first_lines(lines: DataFrame) -> DataFrame:
-    """The scanned lines without each delivery's first one, whatever it holds."""
-    is_first = (F.col("_place") == 1) & full_match("part", "0+")
-    placed = lines.withColumn("_place", _place_in_part())
-    return placed.where(~is_first).select(*DELIVERY, "line_text")
+def mark_first_lines(lines: DataFrame) -> DataFrame:
+    """The scanned lines with ``is_first``, which is true for the first line of each delivery."""
+    is_first = (_place_in_part() == 1) & full_match("part", "0+")
+    return lines.select(*DELIVERY, "line_text", is_first.alias("is_first"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -118,58 +149,27 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return spread_join(placed, offsets, [*DELIVERY, "part"]).select(*DELIVERY, line_no, "line_text")
 
 
-def stage_list(
-    spark: SparkSession, folders: str | list[str], glob: str | None = None, regex: str | None = None
-) -> DataFrame:
-    """One row per stored file or part: its delivery, ``location`` and ``stored_bytes``.
-
-    No content is read, and empty files are not listed.
-    """
-    files = spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
-    part_folder = F.regexp_replace("path", "/[^/]*$", "")
-    location = F.when(_parent_name().startswith(_PART_PREFIX), part_folder).otherwise(F.col("path"))
-    identity = _identity()
-    return select_files(files, glob, regex).select(
-        *(identity[name].alias(name) for name in DELIVERY),
-        location.alias("location"),
-        F.col("length").alias("stored_bytes"),
-    )
-
-
-def first_deliveries(deliveries: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The earliest delivery of each name, leaving out the names in ``known``."""
-    earliest = deliveries.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    if known is None:
-        return earliest
-    return earliest.join(known.select("file_name").distinct(), "file_name", "left_anti")
-
-
 def part_writer(lines: DataFrame, compression: str = "none") -> DataFrameWriter:
     """A writer of deliveries in parts. Each part's lines must lie in one partition."""
-    labelled = lines.withColumn("delivery", _part_folder_name())
-    ordered = labelled.sortWithinPartitions("delivery", "line_order")
-    writer = ordered.select("delivery", "line_text").write.partitionBy("delivery")
-    return writer.format("text").option("compression", compression)
+    filed = lines.withColumn("delivery", F.concat_ws("@", "label", "part"))
+    ordered = filed.sortWithinPartitions("delivery", "line_order").select("delivery", "line_text")
+    return ordered.write.partitionBy("delivery").format("text").option("compression", compression)
 
 
-def stage_compress(drop: str | list[str], stage: BatchFolder, glob: str) -> None:
+def stage_compress(
+    drop: str | list[str], stage: BatchFolder, glob: str, batch_id: int | None = None
+) -> None:
     """Copy the earliest delivery of each matching name into the stage, gzipped, as one batch.
 
     A name that the stage holds is never replaced, and without new names no batch is written. Each
-    task compresses the stretch of a file that it read, so no line is shuffled.
+    task compresses the stretch of a file that it read.
     """
     spark = stage.spark
     Location(spark, stage.path).make_folder()
     fresh = first_deliveries(stage_list(spark, drop, glob), stage_list(spark, stage.path))
-    # One path per file, which is the list that Spark itself holds to plan any scan.
-    new_files = keep_keys(stage_list(spark, drop, glob), fresh).select("location").collect()
-    if new_files:
-        lines = file_pattern_scan(spark, [_escape_glob(file.location) for file in new_files])
-        stage.save_batch(stage.next_batch_id(), part_writer(lines, "gzip"))
-
-
-def _escape_glob(path: str) -> str:
-    return "".join(f"\\{char}" if char in "\\{}[]*?" else char for char in path)
+    lines = read_lines(fresh)
+    if lines.inputFiles():
+        stage.save_batch(batch_id or stage.next_batch_id(), part_writer(lines, "gzip"))
 
 
 def archive_ingested(drop: str, loaded: DataFrame, archive: str) -> None:
@@ -182,7 +182,7 @@ def archive_ingested(drop: str, loaded: DataFrame, archive: str) -> None:
         raise ValueError("the archive must lie outside the drop folder, or it would be read again")
     Location(spark, archive).make_folder()
     done = stage_list(spark, drop).join(loaded.select(*DELIVERY), DELIVERY, "left_semi")
-    for (location,) in done.select("location").distinct().toLocalIterator():
+    for (location,) in done.select("location").toLocalIterator():
         target = Location(spark, f"{archive}/{location.rpartition('/')[2]}")
         try:
             Location(spark, location).move_to(target)

@@ -5,23 +5,33 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import wall_clock
 from varve.session import shuffle_partitions
-from varve.sources.deliveries import DELIVERY, part_number, part_writer
+from varve.sources.deliveries import DELIVERY, delivery_label, part_number, part_writer
 
-LINES_PER_PART = 100_000
+MIN_LINES_PER_PART, MAX_LINES_PER_PART = 5_000, 2_000_000
 
 
 def delivery_writer(
-    recorded_lines: DataFrame, compression: str = "none", lines_per_part: int = LINES_PER_PART
+    recorded_lines: DataFrame, compression: str = "none", lines_per_part: int | None = None
 ) -> DataFrameWriter:
-    """A writer that turns a table of numbered lines back into the deliveries they came in."""
-    stretch = [*DELIVERY, "_stretch"]
-    first_line = F.min("line_no").over(Window.partitionBy(*stretch))
+    """A writer that turns a table of numbered lines back into the deliveries they came in.
+
+    By default a part is as long as an average delivery, which keeps later scans evenly loaded.
+    """
+    if lines_per_part is None:
+        total, deliveries = recorded_lines.selectExpr("count(*)", "count_if(line_no = 1)").first()
+        average = total // max(deliveries, 1)
+        lines_per_part = min(max(average, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+    stretch, line_no = [*DELIVERY, "_stretch"], F.col("line_no")
+    in_part = Window.partitionBy(*stretch).orderBy(line_no)
+    names = F.struct(delivery_label().alias("label"), part_number(line_no - 1).alias("part"))
     lines = (
-        recorded_lines.withColumn("_stretch", F.floor((F.col("line_no") - 1) / lines_per_part))
+        recorded_lines.withColumn("_stretch", F.floor((line_no - 1) / lines_per_part))
         .repartition(shuffle_partitions(recorded_lines.sparkSession), *stretch)
-        .withColumns({"part": part_number(first_line - 1), "line_order": F.col("line_no")})
+        .withColumn("line_order", F.row_number().over(in_part))
+        # A part is named once, after its first line.
+        .withColumn("_names", F.first(F.when(F.col("line_order") == 1, names)).over(in_part))
     )
-    return part_writer(lines, compression)
+    return part_writer(lines.select("_names.*", "line_order", "line_text"), compression)
 
 
 def instalments(rows: DataFrame, ts: str, count: int = 2) -> list[DataFrame]:

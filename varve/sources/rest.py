@@ -37,10 +37,10 @@ Fetcher = Callable[[Request], Response]
 
 
 def http_get(request: Request) -> Response:
-    """Fetch over the network."""
+    """Fetch a URL. A ``file:`` URL has no status, and counts as found if it can be read."""
     try:
         with urllib.request.urlopen(request.url, timeout=request.timeout) as answer:
-            return Response(answer.status, answer.read().decode("utf-8", "replace"))
+            return Response(answer.status or HTTP_OK, answer.read().decode("utf-8", "replace"))
     except urllib.error.HTTPError as refusal:
         return Response(refusal.code, refusal.read().decode("utf-8", "replace"))
 
@@ -73,8 +73,9 @@ def rest_source(
 
     def answer_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(connections_per_task) as pool:
+            answer_all = pool.map if connections_per_task > 1 else map
             for batch in batches:
-                answers = list(pool.map(answer, batch.to_pylist()))
+                answers = list(answer_all(answer, batch.to_pylist()))
                 statuses = pa.array([status for status, _ in answers], pa.int32())
                 bodies = pa.array([body for _, body in answers], pa.string())
                 with_status = batch.append_column("http_status", statuses)

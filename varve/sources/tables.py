@@ -42,6 +42,10 @@ class BatchFolder:
         """The committed ids in rising order, optionally only those below ``before``."""
         return self._ids_having("", before)
 
+    def batch_ids_missing_from(self, downstream: "BatchFolder") -> list[int]:
+        """The committed ids, in rising order, that a table fed from this one has not committed."""
+        return sorted(set(self.batch_ids()) - set(downstream.batch_ids()))
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch is committed."""
         return Location(self.spark, self.batch_path(batch_id)).exists()
@@ -140,7 +144,7 @@ class HistoryTable(BatchTable):
         self._is_live = is_live
 
     def commit(self, batch_id: int, rows: DataFrame, keep_live: Column | None = None) -> None:
-        """Replace the live rows with ``rows``. ``keep_live`` holds further ones back from sealing."""
+        """Replace the live rows with ``rows``. ``keep_live`` delays the sealing of some."""
         is_live = self._is_live if keep_live is None else self._is_live | keep_live
         part = F.when(is_live, "live").otherwise("sealed").alias("part")
         parted = rows.select(*self.schema.names, part)

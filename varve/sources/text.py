@@ -13,7 +13,7 @@ def text_append(lines: DataFrame, path: str) -> None:
 
 
 def text_scan(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
-    """Read text as ``line_text``: a row per line, ended by CR LF, LF or CR, or per ``whole`` file."""
+    """Read ``line_text``: a row per line, ended by CR LF, LF or CR, or per ``whole`` file."""
     return spark.read.text(path, wholetext=whole, recursiveFileLookup=True).toDF("line_text")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from varve.session import batch_snapshot
-from varve.sources.tables import INITIAL_BATCH, AppendTable
+from varve.sources.filesystem import Location
+from varve.sources.tables import INITIAL_BATCH, AppendTable, BatchFolder
 from varve.streaming.run_log import RunLog
 
 BatchFunction = Callable[[DataFrame, int], None]
@@ -49,6 +50,16 @@ def microbatch_apply(
     return writer.option("checkpointLocation", checkpoint).start()
 
 
+def require_own_checkpoint(table: BatchFolder, checkpoint: str) -> None:
+    """Refuse a new checkpoint for a table that already has loads.
+
+    The stream would number its batches from 1 again, and they would be skipped as replays.
+    """
+    has_loads = table.next_batch_id() > INITIAL_BATCH + 1
+    if has_loads and not Location(table.spark, checkpoint).exists():
+        raise ValueError(f"{table.path} was not written by the stream at {checkpoint}")
+
+
 def resume_stream(
     stream: DataFrame, apply: BatchFunction, checkpoint: str, log: RunLog | None = None
 ) -> None:
@@ -58,7 +69,7 @@ def resume_stream(
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let queries started inside keep their state off the heap, unless the session chose a store."""
+    """Keep the state of queries started inside off the heap, unless the session chose a store."""
     if spark.conf.get(_STATE_STORE_SETTING, None):
         yield
         return

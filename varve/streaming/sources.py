@@ -1,10 +1,18 @@
 """Streams of arriving files and of appended rows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.sources.deliveries import LINE_SCHEMA, TEXT_OPTIONS, file_lineage, select_files
+from varve.functions.text import glob_match
+from varve.session import materialize
+from varve.sources.deliveries import (
+    LINE_SCHEMA,
+    TEXT_OPTIONS,
+    file_lineage,
+    identify_files,
+    with_file_metadata,
+)
 from varve.sources.filesystem import Location
 from varve.sources.replay import instalments
 from varve.sources.tables import AppendTable
@@ -13,14 +21,28 @@ from varve.sources.tables import AppendTable
 _ANY_AGE = {"maxFileAge": "36500d"}
 
 
-def file_arrival_stream(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """The lines of each matching file that appears in ``folder``, once, with their delivery.
+def file_arrival_stream(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """The lines of each file that appears in ``folder``, once. See :func:`arrived_lines`.
 
-    A file must appear whole, so senders should write under another name and then rename.
+    A file must appear whole, so senders should write under a name that ``glob`` does not match and
+    then rename.
     """
     Location(spark, folder).make_folder()
     reader = spark.readStream.schema(LINE_SCHEMA).options(**TEXT_OPTIONS, **_ANY_AGE)
-    return file_lineage(select_files(reader.format("text").load(folder), glob))
+    return with_file_metadata(reader.text(folder, pathGlobFilter=f"{{{glob},part-*}}"))
+
+
+def arrived_lines(
+    batch: DataFrame, glob: str = "*", choose: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """A micro-batch of arrivals as ``read_lines`` gives them, of the deliveries that match.
+
+    ``choose`` may narrow the listing of the batch's files further.
+    """
+    listing = identify_files(batch.select("file_uri", "modified").distinct())
+    matching = materialize(listing.where(glob_match("file_name", glob)), "arrived-files")
+    files = choose(matching) if choose else matching
+    return file_lineage(batch, files, matching.count())
 
 
 def append_stream(table: AppendTable) -> DataFrame:

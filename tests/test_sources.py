@@ -5,11 +5,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, frame
-from varve.plans.datasets import LONG, MARKET_SERIES, POSTS_RESPONSES, TRIP_FIELDS, schema_of
+from varve.plans.datasets import MARKET_SERIES, POSTS_RESPONSES, TRIP_FIELDS
 from varve.plans.feeds.activity import log_activities
 from varve.plans.feeds.market import SeriesStore
 from varve.plans.feeds.market_sql import MARKET_SERIES_UPSERT_SQL
 from varve.plans.posts.landing import RECORDED_SERVICE, PostsLanding, recorded_requests
+from varve.schemas import LONG, schema_of
 from varve.sources.catalog import ensure_table, insert_select, namespace_for, table_scan
 from varve.sources.jdbc import embedded_database, jdbc_query, jdbc_write
 from varve.sources.replay import instalments

@@ -144,6 +144,18 @@ def failing_on(table_name, monkeypatch):
     monkeypatch.setattr(BatchFolder, "save_batch", save_or_fail)
 
 
+def test_a_file_that_arrives_during_a_failed_load_is_not_lost(spark, tmp_path, monkeypatch):
+    drop, area = tmp_path / "drop", RawArea(spark, str(tmp_path / "tables"), TRIP_FIELDS)
+    deliver(drop, "first.csv", [HEADER, ASHA], at(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        failing_on("loaded_files", patch)
+        copy_into(area, str(drop), batch_id=1)
+    deliver(drop, "second.csv", [HEADER, BEN], at(2))
+    for batch_id in (1, 2):
+        copy_into(area, str(drop), batch_id)
+    assert_same_rows(area.raw.read().select("person_id"), [("P1",), ("P2",)])
+
+
 @pytest.mark.parametrize("table_name", ["loaded_files", "latest"])
 def test_the_next_run_finishes_a_failed_one(spark, tmp_path, monkeypatch, table_name):
     where = TravelLocations.under(str(tmp_path))

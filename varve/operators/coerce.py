@@ -54,11 +54,13 @@ def field_faults(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select("*", F.inline(F.array(*checks))).where(F.isnotnull("reason"))
 
 
-def coerce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Type the text columns that ``schema`` names. A value that does not fit fails the job.
+def try_coerce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Type the text columns that ``schema`` names, unchecked: see :func:`first_fault` first."""
+    return rows.withColumns({field.name: _typed(field) for field in schema})
+
 
-    To set such rows aside instead, filter on :func:`first_fault` beforehand.
-    """
+def coerce_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Type the text columns that ``schema`` names. A value that does not fit fails the job."""
 
     def checked(field: StructField) -> Column:
         fault = _fault(field)

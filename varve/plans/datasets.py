@@ -3,31 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    DataType,
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    VarcharType,
-)
+from pyspark.sql.types import StructType, VarcharType
 
 from varve.operators.coerce import storage_schema
+from varve.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, schema_of
 from varve.sources.bulk_load import raw_schema
 from varve.streaming.run_log import RUNS
 
-TEXT, DATE, TIME = StringType(), DateType(), TimestampNTZType()
-INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
-
-
-def schema_of(*fields: StructField, **columns: DataType) -> StructType:
-    """A schema of the given fields, followed by the named nullable columns."""
-    return StructType([*fields, *(StructField(name, kind) for name, kind in columns.items())])
-
 
 @dataclass(frozen=True)
 class Dataset:

@@ -10,7 +10,8 @@ from varve.operators.relational import series_range
 from varve.operators.sequence import scan_ordered
 from varve.operators.skew import find_hot_keys, keep_keys
 from varve.operators.temporal import as_of_join
-from varve.plans.datasets import DATE, DOUBLE, LONG, MARKET_SERIES, TEXT, TIME, schema_of
+from varve.plans.datasets import MARKET_SERIES
+from varve.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from varve.session import materialize, scratch_folder
 from varve.sources.tables import AppendTable, SnapshotTable
 

@@ -17,7 +17,8 @@ from varve.functions.payloads import (
 )
 from varve.operators.semistructured import extract_fields, lateral_flatten, widen_schema
 from varve.operators.sequence import sorted_write
-from varve.plans.datasets import INT, LONG, POSTS_RAW, TEXT, TIME, schema_of
+from varve.plans.datasets import POSTS_RAW
+from varve.schemas import INT, LONG, TEXT, TIME, schema_of
 from varve.session import scratch_folder
 from varve.sources.replay import instalments
 from varve.sources.tables import WideningTable

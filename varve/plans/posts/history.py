@@ -7,16 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from varve.functions.dates import midnight, wall_clock
 from varve.operators.flagged import Flagged, Policy, scd2_by_flag, undo_refresh
 from varve.operators.relational import is_current
-from varve.plans.datasets import (
-    INT,
-    LONG,
-    POSTS_RAW,
-    POSTS_RESPONSES,
-    POSTS_TARGET,
-    TEXT,
-    TIME,
-    schema_of,
-)
+from varve.plans.datasets import POSTS_RAW, POSTS_RESPONSES, POSTS_TARGET
 from varve.plans.posts.elements import REFRESH_INTERVAL, judge_elements, refresh_window
 from varve.plans.posts.landing import (
     LOAD_ZONE,
@@ -25,6 +16,7 @@ from varve.plans.posts.landing import (
     PostsService,
     recorded_requests,
 )
+from varve.schemas import INT, LONG, TEXT, TIME, schema_of
 from varve.session import scratch_folder
 from varve.sources.filesystem import Location
 from varve.sources.tables import INITIAL_BATCH, AppendTable, HistoryTable, SnapshotTable

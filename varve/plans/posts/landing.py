@@ -9,7 +9,8 @@ from varve.functions.dates import local_wall_clock, run_time
 from varve.functions.payloads import array_length, escape_newlines, object_fields, parse_payload
 from varve.operators.sequence import surrogate_key
 from varve.operators.skew import with_key_aggregates
-from varve.plans.datasets import LONG, POSTS_RESPONSES, TEXT, TIME, schema_of
+from varve.plans.datasets import POSTS_RESPONSES
+from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.session import materialize, scratch_folder
 from varve.sources.rest import HTTP_OK, Fetcher, http_get, recorded_answer, rest_source
 from varve.sources.tables import AppendTable

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from varve.operators.skew import keep_keys, split_by_keys
-from varve.plans.datasets import INT, LONG, POSTS_RAW, TEXT, TIME, schema_of
+from varve.plans.datasets import POSTS_RAW
 from varve.plans.posts.elements import POST, REFRESH_INTERVAL, judge_elements, sighted_posts
 from varve.plans.posts.history import REFRESH_TASK
+from varve.schemas import INT, LONG, TEXT, TIME, schema_of
 from varve.session import materialize, scratch_folder
 from varve.sources.tables import AppendTable, SnapshotTable
 from varve.streaming.microbatch import microbatch_apply, require_own_checkpoint

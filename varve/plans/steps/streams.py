@@ -2,20 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.plans.datasets import (
-    LONG,
-    POSTS_RAW,
-    TEXT,
-    TIME,
-    TRAVEL_CSV_LINES,
-    TRAVEL_RAW,
-    schema_of,
-)
+from varve.plans.datasets import POSTS_RAW, TRAVEL_CSV_LINES, TRAVEL_RAW
 from varve.plans.posts.elements import sighted_posts
 from varve.plans.travel.daily import TravelWarehouse, replayed_locations
 from varve.plans.travel.dimensions import TravelDimensions
 from varve.plans.travel.files import UPLOAD_GLOB
 from varve.plans.travel.streams import start_chained_stream, start_file_ingest
+from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.session import scratch_folder
 from varve.sources.deliveries import DELIVERY, stage_list
 from varve.sources.filesystem import Location

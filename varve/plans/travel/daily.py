@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.operators.end_dated import lead_end_date
-from varve.plans.datasets import LONG, TRAVEL_CSV_LINES, TRIP_FIELDS, schema_of
+from varve.plans.datasets import TRAVEL_CSV_LINES, TRIP_FIELDS
 from varve.plans.travel.dimensions import VERSIONS, TravelDimensions, as_versions
 from varve.plans.travel.files import LOAD_PATTERN, UPLOAD_GLOB, replay_deliveries
+from varve.schemas import LONG, schema_of
 from varve.session import scratch_folder
 from varve.sources.bulk_load import RawArea, copy_into
 from varve.sources.deliveries import archive_ingested, stage_compress

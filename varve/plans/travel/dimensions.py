@@ -11,7 +11,8 @@ from varve.operators.end_dated import EndDated, scd2_by_date, split_late
 from varve.operators.merge import scd1_latest
 from varve.operators.relational import project_rename
 from varve.operators.sequence import last_per_key
-from varve.plans.datasets import DATE, LONG, TRAVEL_HISTORY, TRAVEL_LATEST, TRAVEL_RAW, schema_of
+from varve.plans.datasets import TRAVEL_HISTORY, TRAVEL_LATEST, TRAVEL_RAW
+from varve.schemas import DATE, LONG, schema_of
 from varve.session import scratch_folder
 from varve.sources.tables import INITIAL_BATCH, AppendTable, HistoryTable, SnapshotTable
 

@@ -8,19 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.text import full_match, glob_match, prefix_match
-from varve.operators.coerce import field_faults, first_fault
+from varve.operators.coerce import coerce_schema, field_faults, first_fault
 from varve.operators.skew import keep_keys, spread_join, with_key_aggregates
-from varve.plans.datasets import (
-    LONG,
-    TEXT,
-    TIME,
-    TRAVEL_CSV_LINES,
-    TRAVEL_RAW,
-    TRIP_FIELDS,
-    schema_of,
-)
+from varve.plans.datasets import TRAVEL_CSV_LINES, TRAVEL_RAW, TRIP_FIELDS
+from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.session import materialize, scratch_folder, write_table
-from varve.sources.bulk_load import RawArea, copy_into, raw_rows
+from varve.sources.bulk_load import RawArea, copy_into, with_load_lineage
 from varve.sources.catalog import namespace_for, register_table, table_scan
 from varve.sources.csv import CsvFormat, csv_fields, csv_scan, is_blank
 from varve.sources.deliveries import (
@@ -113,7 +106,7 @@ class StrictLoader:
         outcomes = materialize(self._decide(recorded_lines), "load-outcomes")
         accepted = outcomes.where("load_status = 'loaded'").select(*DELIVERY)
         rows = csv_fields(keep_keys(data_lines(recorded_lines), accepted), TRIP_FIELDS.names)
-        self.raw.commit(batch_id, raw_rows(rows, TRIP_FIELDS))
+        self.raw.commit(batch_id, with_load_lineage(coerce_schema(rows, TRIP_FIELDS)))
         self.load_history.commit(batch_id, outcomes)
 
     def _decide(self, recorded_lines: DataFrame) -> DataFrame:

@@ -13,20 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from varve.functions.compare import sort_key
 from varve.functions.dates import load_date
 from varve.operators.merge import merge_upsert
-from varve.plans.datasets import (
-    DATE,
-    INT,
-    LONG,
-    TEXT,
-    TIME,
-    TRAVEL_CSV_LINES,
-    TRAVEL_HISTORY,
-    TRAVEL_RAW,
-    schema_of,
-)
+from varve.plans.datasets import TRAVEL_CSV_LINES, TRAVEL_HISTORY, TRAVEL_RAW
 from varve.plans.travel.daily import TravelLocations, TravelWarehouse
 from varve.plans.travel.dimensions import PERSON, VERSIONS, TravelDimensions
 from varve.plans.travel.files import UPLOAD_GLOB, replay_deliveries
+from varve.schemas import DATE, INT, LONG, TEXT, TIME, schema_of
 from varve.session import scratch_folder
 from varve.sources.deliveries import archive_ingested
 from varve.sources.replay import instalments
@@ -111,8 +102,9 @@ def start_dedup(
 ) -> StreamingQuery:
     """Append the :func:`first_reports` of a raw stream to ``trips``."""
     require_own_checkpoint(trips, checkpoint)
+    passing = first_reports(raw_stream)
     with state_on_disk(trips.spark):
-        return microbatch_apply(first_reports(raw_stream), table_sink(trips), checkpoint, interval)
+        return microbatch_apply(passing, table_sink(trips), checkpoint, interval, stateful=True)
 
 
 def route_counts(raw: DataFrame) -> DataFrame:
@@ -137,7 +129,7 @@ def start_route_counts(
         merged = merge_upsert(counts.read(), changed, ROUTE_DAY, figures, source_is_unique=True)
         counts.commit(batch_id, merged)
 
-    return microbatch_apply(route_counts(raw_stream), upsert, checkpoint, interval)
+    return microbatch_apply(route_counts(raw_stream), upsert, checkpoint, interval, stateful=True)
 
 
 def stop_between_writes(raw_stream: DataFrame, tables: TravelDimensions, checkpoint: str) -> None:

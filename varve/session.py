@@ -15,6 +15,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load is a series of short queries that recur with every batch, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -76,9 +79,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def batch_snapshot(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch while several statements read it. Lost blocks are recomputed."""
-    rows.persist()
+    """Compute a batch and cache it for several statements. Lost blocks are computed again."""
     try:
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -1,45 +1,32 @@
 """Appending CSV deliveries to a typed raw table, each file once."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructType
 
-from varve.operators.coerce import coerce_schema, first_fault, storage_schema
+from varve.operators.coerce import first_fault, storage_schema, try_coerce_schema
 from varve.operators.relational import ingest_timestamp
-from varve.session import batch_snapshot
+from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.sources.csv import csv_fields, mark_data_lines
 from varve.sources.deliveries import DELIVERY, first_deliveries, read_lines, stage_list
 from varve.sources.tables import AppendTable
 
-_DELIVERY_FIELDS = [
-    StructField("file_name", StringType()),
-    StructField("arrived_at", TimestampNTZType()),
-]
-_LINEAGE_FIELDS = [
-    StructField("source_filename", StringType()),
-    StructField("insert_ts", TimestampNTZType()),
-]
-REJECTED_LINES = StructType(
-    [*_DELIVERY_FIELDS, StructField("line_text", StringType()), StructField("fault", StringType())]
-)
-LOADED_FILES = StructType(
-    [
-        *_DELIVERY_FIELDS,
-        StructField("rows_loaded", LongType()),
-        StructField("rows_rejected", LongType()),
-    ]
-)
+LINEAGE = schema_of(source_filename=TEXT, insert_ts=TIME)
+REJECTED_LINES = schema_of(*LINEAGE, line_text=TEXT, fault=TEXT)
+LOADED_FILES = schema_of(file_name=TEXT, arrived_at=TIME, rows_loaded=LONG, rows_rejected=LONG)
 
 
 def raw_schema(fields: StructType) -> StructType:
     """The schema of a raw table: a feed's fields, then each row's file and load time."""
-    return StructType([*storage_schema(fields), *_LINEAGE_FIELDS])
+    return schema_of(*storage_schema(fields), *LINEAGE)
 
 
-def raw_rows(sound_lines: DataFrame, fields: StructType) -> DataFrame:
-    """Parsed lines as raw table rows. A row's load time is the arrival of its file."""
-    typed = coerce_schema(sound_lines, fields).withColumnRenamed("file_name", "source_filename")
-    return ingest_timestamp(typed, F.col("arrived_at")).select(*raw_schema(fields).names)
+def with_load_lineage(lines: DataFrame) -> DataFrame:
+    """Name each line's delivery as a raw table does. A row's load time is its file's arrival."""
+    named = lines.withColumnRenamed("file_name", "source_filename")
+    return ingest_timestamp(named, F.col("arrived_at"))
 
 
 class RawArea:
@@ -51,11 +38,12 @@ class RawArea:
         self.raw = AppendTable(spark, f"{folder}/raw", raw_schema(fields))
         self.rejected = AppendTable(spark, f"{folder}/rejected_lines", REJECTED_LINES)
         self.loaded_files = AppendTable(spark, f"{folder}/loaded_files", LOADED_FILES)
+        self._sorted_out = AppendTable(spark, f"{folder}/sorted_out", LINEAGE)
 
     def adopt(self, existing: DataFrame) -> None:
         """Start from the rows of an existing raw table, whose files then count as loaded."""
         self.raw.create_if_missing(existing)
-        loads = existing.groupBy("source_filename", "insert_ts").count()
+        loads = existing.groupBy(*LINEAGE.names).count()
         self.loaded_files.create_if_missing(loads.toDF(*DELIVERY, "rows_loaded"))
 
     def unloaded(self, files: DataFrame) -> DataFrame:
@@ -65,22 +53,39 @@ class RawArea:
     def load_lines(self, lines: DataFrame, batch_id: int) -> None:
         """Load scanned lines: sound ones into the raw table, the others into the quarantine.
 
-        The record of loaded files is written last. If the load fails before that, calling it again
-        with the same id finishes it without repeating a row.
+        A single write sorts the lines into folders, which then move to their tables, and the files
+        are recorded from what was written. After a failure, a call with the same id finishes that
+        load; files that arrived in between stay unloaded for the next one.
         """
+        writer = self._with_outcomes(lines).write.partitionBy("outcome").format("parquet")
+        self._sorted_out.save_batch(batch_id, writer)
+        written = self._sorted_out.batch_path(batch_id)
+        self.raw.take_batch(batch_id, f"{written}/outcome=loaded")
+        self.rejected.take_batch(batch_id, f"{written}/outcome=rejected")
+
+        holders = {"loaded": self.raw, "rejected": self.rejected, "skipped": self._sorted_out}
+        outcomes = [
+            table.read_batch(batch_id).select(*LINEAGE.names, F.lit(outcome).alias("outcome"))
+            for outcome, table in holders.items()
+        ]
+        per_file = reduce(DataFrame.union, outcomes).toDF(*DELIVERY, "outcome").groupBy(*DELIVERY)
+        counts = per_file.agg(
+            F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
+            F.count_if(F.col("outcome") == "rejected").alias("rows_rejected"),
+        )
+        self.loaded_files.commit(batch_id, counts)
+
+    def _with_outcomes(self, lines: DataFrame) -> DataFrame:
         parsed = csv_fields(mark_data_lines(lines), self.fields.names)
-        fault = F.when(F.col("is_data"), first_fault(self.fields))
-        checked = parsed.withColumn("fault", fault).withColumn(
-            "line_text", F.when(F.isnotnull("fault"), F.col("line_text"))
+        checked = parsed.withColumn("fault", first_fault(self.fields))
+        is_faulty = F.isnotnull("fault")
+        outcome = F.when(~F.col("is_data"), "skipped").when(is_faulty, "rejected")
+        return with_load_lineage(try_coerce_schema(checked, self.fields)).select(
+            *self.raw.schema.names,
+            F.when(is_faulty, F.col("line_text")).alias("line_text"),
+            "fault",
+            outcome.otherwise("loaded").alias("outcome"),
         )
-        is_sound = F.col("is_data") & F.isnull("fault")
-        with batch_snapshot(checked) as rows:
-            self.rejected.commit(batch_id, rows.where(F.isnotnull("fault")))
-            self.raw.commit(batch_id, raw_rows(rows.where(is_sound), self.fields))
-            counts = rows.groupBy(*DELIVERY).agg(
-                F.count_if(is_sound).alias("rows_loaded"), F.count("fault").alias("rows_rejected")
-            )
-            self.loaded_files.commit(batch_id, counts)
 
 
 def copy_into(

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from varve.schemas import LONG, schema_of
 from varve.sources.filesystem import Location
 from varve.sources.tables import AppendTable
 
@@ -60,7 +61,7 @@ def ensure_table(
 
 def register_table(table: AppendTable, name: str) -> None:
     """Make the batches committed so far readable by name, with their id as column ``batch``."""
-    schema = StructType([*table.schema, StructField("batch", LongType())])
+    schema = schema_of(*table.schema, batch=LONG)
     ensure_table(table.spark, name, schema, table.path, partition_by=["batch"])
     table.spark.catalog.recoverPartitions(name)
 

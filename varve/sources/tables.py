@@ -58,9 +58,21 @@ class BatchFolder:
         """Run ``writer`` and publish its files as that batch, unless the batch exists."""
         if self.has_batch(batch_id):
             return
-        pending = Location(self.spark, f"{self.path}/_pending-{uuid.uuid4().hex}")
-        writer.save(pending.path)
-        pending.move_to(Location(self.spark, self.batch_path(batch_id)))
+        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+        writer.save(pending)
+        self.take_batch(batch_id, pending)
+
+    def take_batch(self, batch_id: int, folder: str) -> None:
+        """Move a written folder here as that batch, unless the batch exists.
+
+        A folder that was never written, as happens to a partition without rows, is an empty batch.
+        """
+        if self.has_batch(batch_id):
+            return
+        written = Location(self.spark, folder)
+        written.make_folder()
+        Location(self.spark, self.path).make_folder()
+        written.move_to(Location(self.spark, self.batch_path(batch_id)))
 
     def _ids_having(self, subfolder: str, before: int | None) -> list[int]:
         paths = Location(self.spark, f"{self.path}/batch=*{subfolder}").matches()

@@ -28,22 +28,25 @@ def microbatch_apply(
     checkpoint: str,
     interval: str | None = None,
     log: RunLog | None = None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Start calling ``apply(rows, batch_id)`` with the stream's new or updated rows.
 
     With an ``interval`` such as ``"5 minutes"`` the query runs until it is stopped; without one it
     ends when nothing is waiting. Nothing is called or logged for an idle trigger. After a failure
-    the same rows come again under the same id, so ``apply`` should commit under that id. Keep the
-    checkpoint with the tables that it feeds, since the ids come from it.
+    the same rows come again under the same id, so ``apply`` should commit under that id.
+
+    Set ``stateful`` for a stream that aggregates. Each batch is then computed whole and once, as
+    its state requires, however often ``apply`` reads it.
     """
 
     def run_batch(batch: DataFrame, epoch: int) -> None:
         batch_id = INITIAL_BATCH + 1 + epoch
-        with batch_snapshot(batch) as rows:
-            # Counting also commits a stateful stream's state when ``apply`` skips a replay.
-            if row_count := rows.count():
-                with log.recording(batch_id, row_count) if log else nullcontext():
-                    apply(rows, batch_id)
+        with batch_snapshot(batch) if stateful else nullcontext():
+            if batch.isEmpty():
+                return
+            with log.recording(batch_id, batch.count()) if log else nullcontext():
+                apply(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(run_batch).trigger(**trigger)

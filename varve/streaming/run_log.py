@@ -6,23 +6,21 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from varve.functions.dates import elapsed_ms, run_time, wall_clock
 from varve.operators.sequence import scan_ordered
+from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.sources.tables import AppendTable
 
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 
-RUNS = StructType(
-    [
-        StructField("run_id", LongType()),
-        StructField("task_name", StringType()),
-        StructField("scheduled_at", TimestampNTZType()),
-        StructField("completed_at", TimestampNTZType()),
-        StructField("run_state", StringType()),
-        StructField("error_message", StringType()),
-    ]
+RUNS = schema_of(
+    run_id=LONG,
+    task_name=TEXT,
+    scheduled_at=TIME,
+    completed_at=TIME,
+    run_state=TEXT,
+    error_message=TEXT,
 )
 
 
@@ -30,7 +28,7 @@ class RunLog:
     """Every failed attempt at a batch and its one success. A run's id is its batch's."""
 
     def __init__(self, spark: SparkSession, folder: str, task_name: str):
-        schema = StructType([*RUNS, StructField("input_rows", LongType())])
+        schema = schema_of(*RUNS, input_rows=LONG)
         self._task_name = task_name
         self._succeeded = AppendTable(spark, f"{folder}/succeeded", schema)
         self._failed = AppendTable(spark, f"{folder}/failed", schema)

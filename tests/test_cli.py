@@ -16,6 +16,10 @@ def run(command, *flags, **options):
     main([command, *flags, *named])
 
 
+def counts_of(views):
+    return "SELECT " + ", ".join(f"(SELECT count(*) FROM {view}) AS {view}" for view in views)
+
+
 def test_checking_a_drop_folder(spark, tmp_path):
     deliver(tmp_path / "drop", "travel_history.csv", [HEADER, "P1,Asha", "", "P2,,,,,soon"], at(1))
     run("travel-check", drop=tmp_path / "drop", output=tmp_path / "report")
@@ -34,6 +38,10 @@ def test_reloading_watching_and_daily_runs_take_over_from_each_other(spark, tmp_
     assert_same_rows(history, [("F1", day(2)), ("F2", day(3)), ("F3", OPEN_END)])
     assert not names_in(where.drop)
 
+    views = [f"travel_{name}" for name in ("stage", "raw", "waiting", "latest", "latest_faults")]
+    run("travel-sql", counts_of(views), output=tmp_path / "counts", **asdict(where))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "counts")), [(2, 3, 0, 1, 0)])
+
 
 @pytest.mark.parametrize("streamed", [False, True])
 def test_loading_and_looking_up_posts(spark, tmp_path, streamed):
@@ -42,8 +50,13 @@ def test_loading_and_looking_up_posts(spark, tmp_path, streamed):
     url, tables = tmp_path.as_uri() + "/{user_id}.json", tmp_path / "tables"
     flags = ["--land-only"] if streamed else []
     run("posts-load", *flags, url=url, tables=tables, first_user=1, last_user=3)
+    query = counts_of(["posts_failed_responses", "posts_waiting", "posts_target"])
     if streamed:
+        run("posts-sql", query, tables=tables, output=tmp_path / "before")
+        assert_same_rows(spark.read.parquet(str(tmp_path / "before")), [(1, 2, 0)])
         run("posts-refresh", "--once", tables=tables)
+    run("posts-sql", query, tables=tables, output=tmp_path / "after")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "after")), [(1, 0, 2)])
     run("posts-lookup", tables=tables, user_id="02", output=tmp_path / "answer")
     answer = "".join(file.read_text() for file in tmp_path.glob("answer/part-*"))
     expected = {"USER_ID": "2", "POST_ID": "7", "POST_MESSAGE": None, "CURRENT_FLAG": "Y"}

@@ -24,3 +24,9 @@ def test_hops_on_a_one_way_ring_with_a_dead_end(spark):
     to_dead_end = [(stop, 99, -stop % 11 + 1) for stop in ring]
     hops = fewest_hops(frame(spark, "source int, destination int", routes))
     assert_same_rows(hops, along + to_dead_end)
+
+
+def test_hops_along_a_chain_that_is_long_enough_for_legs_of_several_routes(spark):
+    stops = range(41)
+    hops = fewest_hops(frame(spark, "source int, destination int", pairwise(stops)))
+    assert_same_rows(hops, [(a, b, b - a) for a in stops for b in stops if a < b])

@@ -27,8 +27,10 @@ BATCHES = [
 ]
 
 
-def applied(spark, folder, batches, policy=Policy.CHANGES_ONLY):
+def applied(spark, folder, batches, policy=Policy.CHANGES_ONLY, stored=None):
     history = PostsHistory(spark, str(folder), policy)
+    if stored is not None:
+        history.target.start_from(stored)
     for batch_id, rows in enumerate(batches, start=1):
         history.apply(frame(spark, POSTS_RAW.schema, rows), batch_id)
     return history
@@ -78,10 +80,8 @@ def test_the_policies_differ_on_resent_posts(spark, tmp_path, policy, after_rese
 )
 def test_batches_may_cut_through_a_refresh(spark, awkward_folder, tmp_path, policy, sql):
     raw = POSTS_RAW.read(spark, awkward_folder).orderBy("insert_ts", "json_payload").collect()
-    PostsHistory(spark, str(tmp_path)).target.create_if_missing(
-        POSTS_TARGET.read(spark, awkward_folder)
-    )
-    history = applied(spark, tmp_path, [raw[:11], raw[11:14], raw[14:40], raw[40:]], policy)
+    batches = [raw[:11], raw[11:14], raw[14:40], raw[40:]]
+    history = applied(spark, tmp_path, batches, policy, POSTS_TARGET.read(spark, awkward_folder))
     assert_matches_sql(history.read().drop("source_payload"), sql, awkward_folder)
 
 
@@ -106,7 +106,7 @@ def test_what_is_no_post_is_set_aside_with_its_reason(spark, tmp_path):
 def test_as_written_copies_beyond_one_chunk(spark, tmp_path):
     stored = [("1", "9", "old", at(1, 0), None, "N", day(1), 1)] * 25_001
     history = PostsHistory(spark, str(tmp_path), Policy.AS_WRITTEN)
-    history.target.create_if_missing(frame(spark, POSTS_TARGET.schema, stored))
+    history.target.start_from(frame(spark, POSTS_TARGET.schema, stored))
     history.apply(frame(spark, POSTS_RAW.schema, BATCHES[3]), batch_id=1)
     assert history.read().where("current_flag = 'Y'").count() == len(stored)
 

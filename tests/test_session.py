@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from varve.session import materialize, shared_folder
+from varve.session import materialize, shared_folder, temporary_tables
 
 
 def stand_in_session(master, setting=None):
@@ -32,3 +32,16 @@ def test_a_single_machine_falls_back_to_a_temporary_folder():
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+def test_temporary_tables_are_removed_even_after_a_failure_and_nothing_else_is(spark):
+    def files(rows):
+        return [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
+
+    kept = files(materialize(spark.range(3), "numbers"))
+    with pytest.raises(OSError, match="made-up"), temporary_tables(spark):
+        temporary = files(materialize(spark.range(3), "numbers"))
+        assert temporary and all(file.exists() for file in temporary)
+        raise OSError("made-up failure")
+    kept += files(materialize(spark.range(3), "numbers"))
+    assert all(file.exists() for file in kept) and not any(file.exists() for file in temporary)

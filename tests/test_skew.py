@@ -5,8 +5,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import EVERY_KEY_IS_HOT, assert_same_rows, settings
-from varve.operators.end_dated import OPEN_END, EndDated, lead_end_date
-from varve.operators.sequence import scan_ordered, sorted_write, surrogate_key
+from varve.operators.end_dated import (
+    OPEN_END,
+    EndDated,
+    close_versions,
+    lead_end_date,
+    scd2_by_date,
+    split_late,
+)
+from varve.operators.merge import merge_upsert
+from varve.operators.sequence import last_per_period, scan_ordered, sorted_write, surrogate_key
 from varve.operators.skew import (
     BROADCAST_ROWS_SETTING,
     HOT_KEY_ROWS_SETTING,
@@ -53,8 +61,8 @@ def _size_using(column):
 
 def test_only_the_heavy_key_is_hot(skewed):
     hot = find_hot_keys(skewed, ["key"])
-    assert skewed.where(hot.holds(["key"])).count() == ROWS / 3
-    assert not find_hot_keys(skewed.where(~hot.holds(["key"])), ["key"])
+    assert skewed.where(hot.holds()).count() == ROWS / 3
+    assert not find_hot_keys(skewed.where(~hot.holds()), ["key"])
 
 
 def test_a_spread_join_is_balanced(skewed):
@@ -124,6 +132,42 @@ def test_chaining_versions(skewed):
     assert_balanced(result)
 
 
+def test_applying_a_batch_in_one_shuffle_equals_its_single_steps(skewed):
+    layout = EndDated(keys=("key",), ts="ts", end="end")
+    batch = skewed.fillna(-1).withColumn("ts", F.expr("timestampadd(DAY, value % 5, ts)"))
+    history = batch.where("day(ts) <= 3").withColumn("end", F.lit(OPEN_END))
+    on_time, late = split_late(batch, history, layout)
+    stepwise = close_versions(history, on_time, layout).union(lead_end_date(on_time, layout))
+    result = scd2_by_date(history, batch, layout)
+    assert_same_rows(result, stepwise.unionByName(late, allowMissingColumns=True))
+    assert_balanced(result)
+
+
+def test_merging_into_a_table_that_repeats_a_key(spark, skewed):
+    target = skewed.drop("ts")
+    source = spark.range(-2, 0).selectExpr("id AS key", "-7L AS value")
+    result = merge_upsert(target, source, ["key"], ["value"])
+    updated = target.selectExpr("key", "if(key = -1, -7, value)")
+    assert_same_rows(result, updated.union(source.where("key = -2")))
+    assert_balanced(result)
+
+
+def test_last_rows_per_period_need_no_second_shuffle_for_a_window(skewed, capsys):
+    last = last_per_period(skewed, ["key"], ["ts"], ["value"])
+    assert_same_rows(last.select("key", "ts", "value"), skewed.groupBy("key", "ts").max("value"))
+    last.explain()
+    shuffles = capsys.readouterr().out.count("Exchange")
+    last.select(F.lag("value").over(Window.partitionBy("key").orderBy("ts"))).explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+
+
+def test_by_default_a_key_is_hot_only_if_it_would_unbalance_the_tasks(spark):
+    spark.conf.unset(HOT_KEY_ROWS_SETTING)
+    rows = spark.range(6_000_000).selectExpr(f"if({IS_HOT}, -1, id % 50) AS key")
+    hot_rows = rows.where(find_hot_keys(rows, ["key"]).holds())
+    assert_same_rows(hot_rows.distinct(), [(-1,)])
+
+
 def test_surrogate_keys_are_dense_and_follow_the_order(skewed):
     numbered = surrogate_key(skewed, ["key", "value"], "number", start=101)
     rows = sorted(numbered.collect())

@@ -32,9 +32,10 @@ def test_a_failed_write_leaves_no_visible_rows(spark, tmp_path):
 
 def test_a_history_table_can_lose_all_its_live_rows(spark, tmp_path):
     table = HistoryTable(spark, str(tmp_path), schema_of(id=LONG), F.col("id") > 0)
-    table.create_if_missing(spark.range(3))
-    table.create_if_missing(spark.range(9))
-    table.commit(1, table.read_live().select((-F.col("id")).alias("id")))
+    table.start_from(spark.range(3))
+    table.commit(1, table.read_live())
+    table.start_from(spark.range(9))
+    table.commit(2, table.read_live().select((-F.col("id")).alias("id")))
     assert table.read_live().isEmpty()
     assert_same_rows(table.read(), [(0,), (-1,), (-2,)])
 

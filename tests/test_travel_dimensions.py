@@ -115,7 +115,7 @@ def test_a_merge_overlooks_a_change_to_null_unless_something_else_differs(spark,
         ("P2", "Ben", None, "LHR", "JFK", day(5, 4), "one.csv", at(1, 11)),
     ]
     tables = TravelDimensions(spark, str(tmp_path))
-    tables.latest.create_if_missing(frame(spark, TRAVEL_LATEST.schema, stored))
+    tables.latest.start_from(frame(spark, TRAVEL_LATEST.schema, stored))
     for _ in range(2):
         tables.merge_latest(frame(spark, TRAVEL_RAW.schema, offered), batch_id=1)
     assert_same_rows(tables.read_latest(), [stored[0], offered[1], offered[1]])

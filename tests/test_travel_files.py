@@ -1,14 +1,22 @@
 """Real files in a drop folder, from the scan to the daily run. All content is made up."""
 
 import gzip
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import HEADER, assert_same_rows, at, day, deliver, frame, names_in, settings
 from varve.operators.coerce import coerce_schema
+from varve.operators.end_dated import OPEN_END
 from varve.plans.datasets import TRAVEL_CSV_LINES, TRIP_FIELDS
-from varve.plans.travel.daily import TravelLocations, TravelWarehouse, full_reload, run_daily
+from varve.plans.travel.daily import (
+    TravelLocations,
+    TravelWarehouse,
+    full_reload,
+    run_backfill,
+    run_daily,
+)
 from varve.plans.travel.files import UPLOAD_GLOB, StrictLoader, scan_quoted
 from varve.sources.bulk_load import RawArea, copy_into
 from varve.sources.csv import csv_scan
@@ -42,6 +50,21 @@ def test_a_scan_binds_fields_by_position_in_plain_and_compressed_files(spark, tm
     )
 
 
+def test_a_scan_finds_first_lines_without_a_shuffle(spark, tmp_path, capsys):
+    files = {f"{size}.csv": [str(n) for n in range(size)] for size in range(1, 9)}
+    for name, lines in files.items():
+        deliver(tmp_path, name, lines, at(1))
+    one_task_in_small_steps = {
+        "spark.sql.files.minPartitionNum": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+    }
+    with settings(spark, one_task_in_small_steps):
+        rows = csv_scan(spark, str(tmp_path), ["n"]).select("file_name", "n")
+        assert_same_rows(rows, [(name, n) for name, lines in files.items() for n in lines[1:]])
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_files_with_other_names_are_never_opened(spark, tmp_path):
     deliver(tmp_path, "trips.csv", ["h", "1"], at(1))
     (tmp_path / "trips.gz").write_text("this is no gzip file, so reading it would fail")
@@ -172,6 +195,39 @@ def test_the_next_run_finishes_a_failed_one(spark, tmp_path, monkeypatch, table_
         assert_same_rows(rows.select("person_id"), [("P1",), ("P2",)])
 
 
+def test_a_daily_run_finishes_a_load_that_bypassed_the_stage(spark, tmp_path, monkeypatch):
+    where = TravelLocations.under(str(tmp_path))
+    deliver(tmp_path / "drop", "travel_history_1.csv", [HEADER, ASHA], at(1))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        failing_on("loaded_files", patch)
+        copy_into(TravelWarehouse(spark, where).area, where.drop, batch_id=1)
+    deliver(tmp_path / "drop", "travel_history_2.csv", [HEADER, BEN], at(2))
+    history = run_daily(spark, where).dimensions.read_history()
+    assert_same_rows(history.select("person_id"), [("P1",), ("P2",)])
+
+
+def test_late_rows_are_backfilled_once_and_superseded_batches_can_go(spark, tmp_path):
+    where = TravelLocations.under(str(tmp_path))
+
+    def load(number):
+        lines = [HEADER, f"P1,Asha {number},F{number}"]
+        deliver(tmp_path / "drop", f"travel_history_{number}.csv", lines, at(number))
+        return run_daily(spark, where).dimensions
+
+    load(3)
+    assert load(1).read_late().count() == 1
+    for _ in range(2):
+        assert run_backfill(spark, where).dimensions.read_late().isEmpty()
+    for table in ("history", "latest"):
+        for superseded in sorted(tmp_path.glob(f"tables/*/{table}/batch=*"))[:-1]:
+            shutil.rmtree(superseded)
+
+    tables = load(5)
+    ends = tables.read_history().select("flight_id", "end_dt")
+    assert_same_rows(ends, [("F1", day(3)), ("F3", day(5)), ("F5", OPEN_END)])
+    assert_same_rows(tables.read_latest().select("person_name", "flight_id"), [("Asha 3", "F5")])
+
+
 def test_a_reload_replaces_the_tables_only_once_it_is_complete(spark, tmp_path, monkeypatch):
     where, drop = TravelLocations.under(str(tmp_path)), tmp_path / "drop"
     deliver(drop, "travel_history_1.csv", [HEADER, ASHA], at(1))

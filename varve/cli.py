@@ -16,10 +16,17 @@ from varve.plans.posts.history import PostsHistory, run_posts
 from varve.plans.posts.landing import LOAD_ZONE, PostsLanding, PostsService
 from varve.plans.posts.lookup import lookup_posts
 from varve.plans.registry import all_jobs
-from varve.plans.travel.daily import TravelLocations, TravelWarehouse, full_reload, run_daily
+from varve.plans.travel.daily import (
+    TravelLocations,
+    TravelWarehouse,
+    full_reload,
+    run_backfill,
+    run_daily,
+)
 from varve.plans.travel.files import UPLOAD_GLOB, find_rejects
 from varve.plans.travel.streams import POLL_INTERVAL, start_file_ingest
-from varve.session import build_session
+from varve.plans.views import posts_views, register_views, travel_views
+from varve.session import build_session, temporary_tables
 from varve.sources.deliveries import file_pattern_scan, number_lines
 from varve.sources.text import json_records
 from varve.streaming.run_log import batch_history
@@ -53,6 +60,17 @@ def _travel_reload(spark: SparkSession, args: Arguments) -> None:
     full_reload(spark, _locations(args))
 
 
+def _travel_backfill(spark: SparkSession, args: Arguments) -> None:
+    """Splice the rows that were set aside as late into the history."""
+    run_backfill(spark, _locations(args))
+
+
+def _travel_sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a query over the stage and the travel tables. SHOW VIEWS lists their names."""
+    register_views(travel_views(TravelWarehouse(spark, _locations(args))))
+    _deliver(spark.sql(args.query), args.output)
+
+
 def _travel_watch(spark: SparkSession, args: Arguments) -> None:
     """Stream arriving travel files into the raw table, and on into history and latest state."""
     start_file_ingest(TravelWarehouse(spark, _locations(args)), _interval(args)).awaitTermination()
@@ -89,6 +107,13 @@ def _posts_lookup(spark: SparkSession, args: Arguments) -> None:
     json_records(lookup_posts(target, args.user_id, args.extract_type)).write.text(args.output)
 
 
+def _posts_sql(spark: SparkSession, args: Arguments) -> None:
+    """Run a query over the posts tables. SHOW VIEWS lists their names."""
+    landing = PostsLanding(spark, f"{args.tables}/landing")
+    register_views(posts_views(landing, PostsHistory(spark, f"{args.tables}/history")))
+    _deliver(spark.sql(args.query), args.output)
+
+
 def _activity_log(spark: SparkSession, args: Arguments) -> None:
     """Fetch activity suggestions into a text log, and report the responses without one."""
     _deliver(log_activities(spark.range(args.count), args.url, args.log), args.output)
@@ -140,6 +165,8 @@ def build_parser() -> argparse.ArgumentParser:
     locations = ("drop", "stage", "archive", "tables")
     command(_travel_daily, *locations)
     command(_travel_reload, *locations)
+    command(_travel_backfill, *locations)
+    reporting(command(_travel_sql, *locations)).add_argument("query")
     streaming(command(_travel_watch, *locations), POLL_INTERVAL)
     reporting(command(_travel_check, "drop"))
 
@@ -153,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     lookup = command(_posts_lookup, "tables", "output")
     lookup.add_argument("--user-id", type=_optional_user)
     lookup.add_argument("--extract-type", help='"latest" keeps only current posts')
+    reporting(command(_posts_sql, "tables")).add_argument("query")
 
     reporting(command(_activity_log, "url", "log")).add_argument("--count", type=int, default=1)
     extract = reporting(command(_market_extract, "series", "metric"))
@@ -170,5 +198,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "jobs":
         for name, job in all_jobs().items():
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
-    else:
-        args.action(SparkSession.getActiveSession() or build_session(args.command), args)
+        return
+    spark = SparkSession.getActiveSession() or build_session(args.command)
+    with temporary_tables(spark):
+        args.action(spark, args)

@@ -17,6 +17,14 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def fields_once(struct: Column | str) -> Column:
+    """Select a costly struct's fields as columns, computed once.
+
+    A generator keeps later filters from being pushed down, where each would compute them again.
+    """
+    return F.inline(F.array(struct))
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether at least one of the columns is null."""
     return reduce(operator.or_, map(F.isnull, columns))

@@ -7,15 +7,15 @@ from varve.functions.compare import as_column
 
 # For each Spark type, the types that the variant parser gives to JSON values of that kind.
 _VARIANT_TYPES = {
-    "bigint": "^BIGINT",
-    "double": "^(BIGINT|DECIMAL|DOUBLE)",
-    "string": "^STRING",
-    "boolean": "^BOOLEAN",
+    "bigint": ["BIGINT"],
+    "double": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "string": ["STRING"],
+    "boolean": ["BOOLEAN"],
 }
 
 
-def parse_payload(text: Column | str) -> Column:
-    """Parse exactly one strict JSON value, giving null for any other text.
+def parse_payload(text: Column | str, data_type: str = "variant") -> Column:
+    """Parse exactly one strict JSON value as ``data_type``, giving null for any other text.
 
     Spark's parser refuses repeated keys and raw control characters but ignores whatever follows
     the first value. So the text is parsed inside an array that ends with the text's own hash, and
@@ -26,7 +26,7 @@ def parse_payload(text: Column | str) -> Column:
 
     def unseal(pair: Column) -> Column:
         is_whole = F.try_variant_get(pair, "$[1]", "bigint") == seal
-        return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
+        return F.when(is_whole, F.try_variant_get(pair, "$[0]", data_type))
 
     # Going through a lambda parses once, however often ``unseal`` uses the result.
     return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
@@ -52,7 +52,7 @@ def json_path(value: Column | str, path: str, data_type: str) -> Column:
     if accepted is None:
         return typed
     found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    return F.when(found.rlike(accepted), typed)
+    return F.when(F.substring_index(found, "(", 1).isin(accepted), typed)
 
 
 def array_length(value: Column | str) -> Column:
@@ -65,12 +65,17 @@ def object_fields(value: Column | str) -> Column:
     return F.try_variant_get(value, "$", "map<string,variant>")
 
 
+def is_object(value: Column | str) -> Column:
+    """Whether a value is a JSON object. Unlike :func:`object_fields`, this copies no fields."""
+    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+
+
 def json_type(value: Column | str) -> Column:
     """``array``, ``object``, ``string``, ``boolean``, ``number`` or ``null``."""
     scalar_type = F.schema_of_variant(value)
     return (
         F.when(array_length(value).isNotNull(), "array")
-        .when(object_fields(value).isNotNull(), "object")
+        .when(is_object(value), "object")
         .when(F.is_variant_null(value), "null")
         .when(scalar_type == "STRING", "string")
         .when(scalar_type == "BOOLEAN", "boolean")

@@ -5,17 +5,24 @@ version of a key ends on a far-off date, and one replaced on its own day has zer
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from varve.functions.compare import any_null, nulls_last, total_order
 from varve.functions.dates import load_date
-from varve.operators.relational import first_seen_date, join_open_versions
+from varve.operators.relational import distinct_keys, first_seen_date, join_open_versions
 from varve.operators.sequence import scan_ordered
-from varve.operators.skew import find_hot_keys, scatter, spread_join
+from varve.operators.skew import (
+    HotKeys,
+    find_hot_keys,
+    replicate,
+    scatter,
+    split_by_keys,
+    spread_join,
+)
 from varve.session import materialize
 
 OPEN_END = date(9999, 12, 31)
@@ -56,29 +63,36 @@ def version_order(rows: DataFrame, layout: EndDated) -> list[Column]:
     return nulls_last([layout.start(), *total_order(layout.order, rows.columns, layout.keys)])
 
 
-def lead_end_date(rows: DataFrame, layout: EndDated, daily_batches: bool = False) -> DataFrame:
+def _spread_followed_rows(
+    rows: DataFrame, same_day: Sequence[Column | str], order: Sequence[Column], hot: HotKeys
+) -> DataFrame:
+    """Give a ``_salt`` to most rows of hot keys, but never to the last row of a key's day.
+
+    A row that is followed on its own day ends on that day, whichever row follows it. So hot keys
+    are scattered, and only the last row of each salt and day has to join the key's real chain.
+    """
+    ordinary = rows.where(~hot.holds()).withColumn("_salt", F.lit(None).cast("int"))
+    if not hot:
+        return ordinary
+    in_salt = Window.partitionBy("_salt", *same_day).orderBy(*order)
+    salted = scatter(rows.where(hot.holds()), hot, "_salt")
+    return ordinary.unionByName(salted.withColumn("_salt", F.lead("_salt").over(in_salt)))
+
+
+def _next_start(layout: EndDated, chain: WindowSpec) -> Column:
+    following = F.lead(layout.start(), 1, layout.open_end).over(chain)
+    return F.when(F.isnull("_salt"), following).otherwise(layout.start())
+
+
+def lead_end_date(rows: DataFrame, layout: EndDated) -> DataFrame:
     """Chain each key's rows: a row ends on the next one's load day, and the last stays open.
 
-    Rows without a key form one chain. They match nothing in a later batch, so with
-    ``daily_batches`` they form one chain per load day.
+    Rows without a key form one chain.
     """
-    keys, start, order = layout.keys, layout.start(), version_order(rows, layout)
-    if daily_batches:
-        rows = rows.withColumn("_batch", F.when(any_null(keys), start))
-        keys = (*keys, "_batch")
-    chain = Window.partitionBy(*keys).orderBy(*order)
-    end = F.lead(start, 1, layout.open_end).over(chain)
-    if hot := find_hot_keys(rows, keys):
-        # A row that is followed on its own day ends on that day, whichever row follows it. So hot
-        # keys are scattered, and only the last row of each salt and day has to join the real chain.
-        local = Window.partitionBy("_salt", *keys, start).orderBy(*order)
-        salted = scatter(rows.where(hot.holds(keys)), keys, hot, "_salt")
-        sifted = salted.withColumn("_salt", F.lead("_salt").over(local))
-        rows = rows.where(~hot.holds(keys)).unionByName(sifted, allowMissingColumns=True)
-        chain = Window.partitionBy(*keys, "_salt").orderBy(*order)
-        next_start = F.lead(start, 1, layout.open_end).over(chain)
-        end = F.when(F.isnull("_salt"), next_start).otherwise(start)
-    return rows.withColumn(layout.end, end).drop("_salt", "_batch")
+    order, hot = version_order(rows, layout), find_hot_keys(rows, layout.keys)
+    chain = Window.partitionBy(*layout.keys, "_salt").orderBy(*order)
+    spread = _spread_followed_rows(rows, [*layout.keys, layout.start()], order, hot)
+    return spread.withColumn(layout.end, _next_start(layout, chain)).drop("_salt")
 
 
 def close_versions(history: DataFrame, batch: DataFrame, layout: EndDated) -> DataFrame:
@@ -91,14 +105,45 @@ def close_versions(history: DataFrame, batch: DataFrame, layout: EndDated) -> Da
     return history.where(~layout.is_open()).unionByName(revised.drop("first_seen"))
 
 
-def scd2_by_date(history: DataFrame, batch: DataFrame, layout: EndDated) -> DataFrame:
+def scd2_by_date(
+    history: DataFrame, batch: DataFrame, layout: EndDated, provisional: Column | None = None
+) -> DataFrame:
     """The history after applying the batch's load days in order. Every row becomes a version.
 
-    All days are applied in one pass, and known and new keys are chained alike. The batch must not
-    predate the open versions of its keys; :func:`split_late` takes such rows out.
+    This is :func:`split_late`, :func:`close_versions` and :func:`lead_end_date` in one shuffle. A
+    row from a day before an open version of its key gets a null end date, for the caller to set it
+    aside. Rows without a key match nothing in a later load, so they form one chain per load day.
+
+    A stored version precedes the batch's rows of its day. One that is ``provisional`` came from an
+    earlier piece of the same day's load instead, and is ranked among them.
     """
-    added = lead_end_date(batch, layout, daily_batches=True)
-    return close_versions(history, batch, layout).unionByName(added)
+    keys, start = layout.keys, layout.start()
+    provisional = F.lit(False) if provisional is None else provisional
+    can_end = layout.is_open() & (provisional | ~any_null(keys))
+    stored = history.where(can_end).withColumn("_precedes", F.when(~provisional, True))
+    rows = stored.unionByName(batch, allowMissingColumns=True).withColumn("_is_real", F.lit(True))
+    order = version_order(batch, replace(layout, order=("_precedes", *layout.order)))
+    hot = find_hot_keys(rows, keys)
+    spread = _spread_followed_rows(rows, [*keys, start, layout.end], order, hot)
+    if hot:
+        # One marker per day tells every salt of a hot key about the key's other rows.
+        days = rows.where(hot.holds()).select(*keys, start.alias(layout.ts), layout.end).distinct()
+        spread = spread.unionByName(replicate(days, hot, "_salt"), allowMissingColumns=True)
+
+    same_key = Window.partitionBy(*keys, "_own_day", "_salt")
+    chain = same_key.orderBy(*order)
+    whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_stored = F.isnotnull(layout.end)
+    stored_day = F.max(F.when(is_stored, start)).over(whole_chain)
+    is_on_time = ~is_stored & (start >= F.coalesce("_stored_day", start))
+    first_load_day = F.min(F.when(is_on_time, start)).over(same_key)
+    closing = F.when(F.col("_precedes"), F.coalesce(first_load_day, layout.end))
+    ended = (
+        spread.withColumn("_own_day", F.when(any_null(keys), start))
+        .withColumns({"_next_start": _next_start(layout, chain), "_stored_day": stored_day})
+        .withColumn(layout.end, closing.when(is_stored | is_on_time, F.col("_next_start")))
+    )
+    return history.where(~can_end).unionByName(ended.where("_is_real").select(*history.columns))
 
 
 def split_late(
@@ -121,6 +166,18 @@ def split_late(
     return batch.where(day >= newest_day).unionByName(cleared), late
 
 
+def splice_versions(history: DataFrame, late: DataFrame, layout: EndDated) -> DataFrame:
+    """The history with ``late`` rows in their true places. Only their keys are chained again.
+
+    ``is_late`` tells those keys' added versions from their stored ones, and is null for other keys.
+    """
+    affected, untouched = split_by_keys(history, distinct_keys(late, layout.keys))
+    stored = affected.drop(layout.end).withColumn("is_late", F.lit(False))
+    together = stored.unionByName(late.withColumn("is_late", F.lit(True)), allowMissingColumns=True)
+    spliced = lead_end_date(together, layout).unionByName(untouched, allowMissingColumns=True)
+    return spliced.select(*history.columns, "is_late")
+
+
 def versions_on_change(
     sightings: DataFrame,
     keys: Sequence[str],

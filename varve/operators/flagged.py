@@ -25,10 +25,10 @@ from varve.operators.relational import (
     distinct_keys,
     is_current,
     mark_open,
-    with_key_types_of,
+    with_types_of,
 )
-from varve.operators.sequence import scan_ordered
-from varve.operators.skew import keep_keys, spread_join
+from varve.operators.sequence import last_per_period, scan_ordered
+from varve.operators.skew import HotKeys, find_hot_keys, keep_keys, spread_join
 from varve.session import materialize, shuffle_partitions
 
 # The end date of a current row. It is not the one that end-dated histories use.
@@ -89,11 +89,13 @@ def _expire(rows: DataFrame, refresh: Column) -> DataFrame:
     return rows.withColumns({"current_flag": flag, "end_date": end, "expired_in": refresh})
 
 
-def expire_current(target: DataFrame, batch: DataFrame, group: str, as_of: Column) -> DataFrame:
+def expire_current(
+    target: DataFrame, batch: DataFrame, group: str, as_of: Column, hot: HotKeys | None = None
+) -> DataFrame:
     """Expire the current rows of the batch's groups, each at its earliest ``as_of``."""
-    touched = with_key_types_of(batch, target, [group])
+    touched = with_types_of(batch, target, [group])
     first_touch = touched.groupBy(group).agg(F.min(as_of).alias("_touched"))
-    current = spread_join(target.where(is_current()), first_touch, [group], "left")
+    current = spread_join(target.where(is_current()), first_touch, [group], "left", hot)
     revised = _expire(current, F.col("_touched")).select(*target.columns)
     return target.where(~is_current()).unionByName(revised)
 
@@ -116,19 +118,23 @@ def scd2_by_flag(
     """The history after applying the batch's refreshes in order.
 
     ``sealed`` may hold expired rows that are stored apart from ``target``. They are consulted,
-    since an item's newest version is often expired, but not returned.
+    since an item's newest version is often expired, but not returned. The batch's columns take the
+    target's types only in the rows that are appended, so a variant becomes text only there.
     """
     # Items are ranked before their ids become text, so that 10 follows 9.
     ranked = batch.withColumn("_rank", F.struct(layout.item, "load_seq", "position"))
-    sightings = with_key_types_of(ranked, target, layout.keys)
+    sightings = with_types_of(ranked, target, layout.keys)
     stored = target if sealed is None else target.unionByName(sealed)
     stored = keep_keys(stored, distinct_keys(sightings, [layout.group]))
 
-    if policy is Policy.CHANGES_ONLY:
-        touching = appended = materialize(_real_changes(stored, sightings, layout), "versions")
-    else:
-        touching = materialize(_with_copy_counts(stored, sightings, layout), "sightings")
-        appended = _repeat(touching, F.col("_copies"))
+    is_as_written = policy is Policy.AS_WRITTEN
+    choose = _with_copy_counts if is_as_written else _real_changes
+    shared = [name for name in batch.columns if name in target.columns]
+    touching = with_types_of(choose(stored, sightings, layout), target, shared)
+    touching = materialize(touching, "versions")
+    appended = _repeat(touching, F.col("_copies")) if is_as_written else touching
+    in_play = target.where(is_current()).select(layout.group).union(appended.select(layout.group))
+    hot = find_hot_keys(in_play, [layout.group])
 
     group_refresh = [layout.group, "opened_in"]
     # A group has one row per refresh here, however many items it has.
@@ -140,33 +146,26 @@ def scd2_by_flag(
     )
     outranked = F.col("_is_new") & (F.col("_rank") < F.col("_highest_new"))
     added = _expire(
-        mark_open(spread_join(appended, touches, group_refresh), layout.open_end),
+        mark_open(spread_join(appended, touches, group_refresh, hot=hot), layout.open_end),
         F.when(outranked, F.col("opened_in")).otherwise(F.col("_next_touch")),
     )
-    kept = expire_current(target, touching, layout.group, F.col("opened_in"))
+    kept = expire_current(target, touching, layout.group, F.col("opened_in"), hot)
     return kept.unionByName(added.select(*target.columns))
 
 
 def _real_changes(stored: DataFrame, sightings: DataFrame, layout: Flagged) -> DataFrame:
     """The last sighting per item and refresh, if it is new (``_is_new``) or a change."""
     keys, tracked = layout.keys, layout.tracked
-    others = [name for name in sightings.columns if name not in (*keys, "opened_in")]
-    offered = (
-        sightings.groupBy(*keys, "opened_in")
-        .agg(F.max_by(F.struct(*others), "_rank").alias("_last"))
-        .select(*keys, "opened_in", "_last.*")
-    )
-    newest = stored.groupBy(*keys).agg(
-        F.max(F.struct("opened_in", "load_seq", tracked))[tracked].alias(tracked)
-    )
+    age = F.struct("opened_in", "load_seq", tracked).alias("_age")
+    rows = sightings.unionByName(stored.select(*keys, tracked, age), allowMissingColumns=True)
     # An item has one row per refresh here. Its stored version has no refresh, so it sorts first.
     in_time = Window.partitionBy(*keys).orderBy("opened_in")
     return (
-        offered.unionByName(newest, allowMissingColumns=True)
+        last_per_period(rows, keys, ["opened_in"], ["load_seq", "position", "_age"])
         .withColumn("_before", F.lag(F.struct(tracked)).over(in_time))
         .where(F.isnotnull("opened_in") & ~F.struct(tracked).eqNullSafe(F.col("_before")))
         .withColumn("_is_new", F.isnull("_before"))
-        .drop("_before")
+        .drop("_before", "_age")
     )
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.skew import expanding_join, find_hot_keys, with_key_aggregates
-from varve.session import materialize
+from varve.operators.skew import are_few, expanding_join, find_hot_keys, with_key_aggregates
+from varve.session import materialize, shuffle_partitions
+
+_STEPS_PER_PASS = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -53,21 +55,42 @@ def _contract(edges: DataFrame) -> DataFrame:
 def fewest_hops(routes: DataFrame) -> DataFrame:
     """The least number of directed ``routes`` from each ``source`` to each other ``destination``.
 
-    Each pass doubles the distance covered: a shortest path longer than the reach so far is a
-    path of exactly that reach followed by one that is already known.
+    This is a breadth-first search from all sources at once. Each step extends the longest paths by
+    one *leg*. Legs are single routes at first, which is cheapest for a dense network. Later they
+    are known paths of up to an eighth of the reach, so a long chain takes few passes too.
     """
-    pair, is_trip = ["source", "destination"], F.col("source") != F.col("destination")
-    direct = routes.select(*pair).where(is_trip).distinct()
-    known, reach = materialize(direct.withColumn("hops", F.lit(1)), "paths"), 1
-    while not (frontier := known.where(F.col("hops") == reach)).isEmpty():
-        first_legs = frontier.select("source", F.col("destination").alias("via"))
-        second_legs = known.withColumnRenamed("source", "via")
-        longer = (
-            expanding_join(first_legs, second_legs, ["via"])
-            .where(is_trip)
-            .groupBy(*pair)
-            .agg((F.min("hops") + reach).alias("hops"))
-            .join(known.select(*pair), pair, "left_anti")
-        )
-        known, reach = known.unionByName(materialize(longer, "paths")), 2 * reach
-    return known
+    spark, hops = routes.sparkSession, F.col("hops")
+    known, reach = materialize(_shortest(routes.withColumn("hops", F.lit(1))), "paths"), 1
+    while True:
+        stride = max(1, reach // 8)
+        longest, leg_count = known.agg(F.max(hops), F.count_if(hops <= stride)).first()
+        if longest != reach:
+            return known
+        legs = known.where(hops <= stride).toDF("via", "onward", "leg_hops")
+        if are_few(spark, leg_count):
+            paths = known.repartition(shuffle_partitions(spark), "source")
+            for _ in range(_STEPS_PER_PASS):
+                paths, reach = _extend_in_place(paths, F.broadcast(legs), reach), reach + stride
+        else:
+            paths, reach = _extend_by_shuffle(known, legs, reach), reach + stride
+        known = materialize(paths, "paths")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    trips = paths.where("source <> destination").groupBy("source", "destination")
+    return trips.agg(F.min("hops").alias("hops"))
+
+
+def _extend_in_place(paths: DataFrame, legs: DataFrame, reach: int) -> DataFrame:
+    """One step that keeps each source's paths in their partition, so that steps need no shuffle."""
+    via = F.when(F.col("hops") == reach, F.col("destination"))
+    longer = F.expr("struct(onward AS destination, hops + leg_hops AS hops)")
+    candidates = F.inline(F.array(F.struct("destination", "hops"), longer))
+    joined = paths.withColumn("via", via).join(legs, "via", "left")
+    return _shortest(joined.select("source", candidates))
+
+
+def _extend_by_shuffle(paths: DataFrame, legs: DataFrame, reach: int) -> DataFrame:
+    frontier = paths.where(F.col("hops") == reach).withColumnRenamed("destination", "via")
+    joined = expanding_join(frontier, legs, ["via"])
+    return _shortest(paths.union(joined.selectExpr("source", "onward", "hops + leg_hops")))

@@ -5,13 +5,11 @@ Parquet rows cannot be updated in place, so each operator returns the table's ne
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.functions.compare import any_changed, any_null
-from varve.operators.relational import anti_join_new
-from varve.operators.skew import HotKeys, spread_join
-from varve.session import materialize
+from varve.operators.skew import find_hot_keys, with_key_aggregates
 
 
 def _require_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
@@ -20,6 +18,41 @@ def _require_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"the source of a merge repeats a key: {repeated.asDict()}")
 
 
+def _merge_in_turn(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    turn: Column,
+    update: Sequence[str],
+    compare: Sequence[str],
+    null_safe: bool,
+) -> DataFrame:
+    """Insert each new key's first source row by ``turn``, and update all rows from the last one.
+
+    Both tables pass through one shuffle together. Rows without a key pass through it in their own
+    partitions, so they do not gather in one task.
+    """
+    offers = source.select(*target.columns, turn.alias("_turn"))
+    rows = target.unionByName(offers, allowMissingColumns=True)
+    has_key, is_stored = ~any_null(keys), F.isnull("_turn")
+    values = F.struct(*dict.fromkeys([*update, *compare]))
+    per_key = {
+        "_offer": F.max_by(values, "_turn"),
+        "_first_turn": F.min("_turn"),
+        "_is_known": F.bool_or(is_stored),
+    }
+    hot = find_hot_keys(target.where(has_key), keys)
+    apart = rows.withColumn("_origin", F.when(~has_key, F.spark_partition_id()))
+    matched = with_key_aggregates(apart, [*keys, "_origin"], per_key, hot)
+
+    offer = F.col("_offer")
+    is_inserted = ~has_key | (~F.col("_is_known") & (F.col("_turn") == F.col("_first_turn")))
+    differs = has_key & offer.isNotNull() & any_changed(offer, values, compare, null_safe)
+    kept = matched.where(is_stored | is_inserted).withColumn("_differs", differs)
+    taken = {name: F.when(F.col("_differs"), offer[name]).otherwise(F.col(name)) for name in update}
+    return kept.withColumns(taken).select(*target.columns)
+
+
 def merge_upsert(
     target: DataFrame,
     source: DataFrame,
@@ -38,19 +71,7 @@ def merge_upsert(
     """
     if not source_is_unique:
         _require_unique_keys(source, keys)
-    offers = source.select(*keys, F.struct("*").alias("_offer"))
-    offer = F.col("_offer")
-    compare = compare or update
-    differs = offer.isNotNull() & any_changed(offer, F.struct(*compare), compare, null_safe)
-    merged = F.when(differs, F.struct(*(f"_offer.{name}" for name in update)))
-    kept = (
-        spread_join(target, offers, keys, "left")
-        .withColumn("_merged", merged.otherwise(F.struct(*update)))
-        .select(*(f"_merged.{name}" if name in update else name for name in target.columns))
-    )
-    keyless = source.where(any_null(keys))
-    unmatched = anti_join_new(source.dropna(subset=keys), target, keys, HotKeys())
-    return kept.unionByName(unmatched.unionByName(keyless).select(*target.columns))
+    return _merge_in_turn(target, source, keys, F.lit(1), update, compare or update, null_safe)
 
 
 def scd1_latest(
@@ -61,19 +82,14 @@ def scd1_latest(
     insert_only: Sequence[str],
     null_safe: bool = False,
 ) -> DataFrame:
-    """Merge the versions that successive loads left open, at most one per key and load time.
+    """Merge the versions that successive loads left open, at most one per key and load day.
 
     The loads are folded into one merge. That gives what merging them one by one would: a key ends
     with its last version's values, except that ``insert_only`` columns keep the first ones stored.
     A null key matches nothing, so each of its versions is inserted.
     """
     update = [name for name in latest.columns if name not in (*keys, *insert_only)]
-    folded = new_versions.groupBy(*keys, F.when(any_null(keys), F.col(ts))).agg(
-        F.max_by(F.struct(*update), ts).alias("_last"),
-        *(F.min_by(name, ts).alias(name) for name in insert_only),
-    )
-    source = materialize(folded.select(*keys, *insert_only, "_last.*"), "merge-source")
-    return merge_upsert(latest, source, keys, update, null_safe=null_safe, source_is_unique=True)
+    return _merge_in_turn(latest, new_versions, keys, F.col(ts), update, update, null_safe)
 
 
 def table_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:

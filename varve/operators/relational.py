@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from varve.functions.compare import any_changed
 from varve.functions.dates import load_date, run_time
 from varve.functions.text import integer_value, parse_integer
-from varve.operators.skew import HotKeys, expanding_join, spread_join
+from varve.operators.skew import expanding_join, spread_join
 
 CURRENT, EXPIRED = "Y", "N"
 LATEST_EXTRACT = "latest"
@@ -95,26 +95,25 @@ def semi_join_known(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -
     return spread_join(batch, distinct_keys(history, keys), keys, "left_semi")
 
 
-def anti_join_new(
-    batch: DataFrame, history: DataFrame, keys: Sequence[str], hot: HotKeys | None = None
-) -> DataFrame:
+def anti_join_new(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose key the history lacks. A null key is always new."""
-    return spread_join(batch, distinct_keys(history, keys), keys, "left_anti", hot)
+    return spread_join(batch, distinct_keys(history, keys), keys, "left_anti")
 
 
-def with_key_types_of(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cast the batch's keys as storing them would, so that 7 matches a stored ``"7"``."""
-    return batch.withColumns({key: F.col(key).cast(target.schema[key].dataType) for key in keys})
+def with_types_of(batch: DataFrame, target: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Cast columns of the batch as storing them would, so that 7 matches a stored ``"7"``."""
+    types = target.schema
+    return batch.withColumns({name: F.col(name).cast(types[name].dataType) for name in columns})
 
 
 def anti_join_composite(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows whose combination of ids, typed as the target stores them, is not in it."""
-    return anti_join_new(with_key_types_of(batch, target, keys), target, keys)
+    return anti_join_new(with_types_of(batch, target, keys), target, keys)
 
 
 def join_touched_current(target: DataFrame, batch: DataFrame, group: str) -> DataFrame:
     """The current versions of every group that occurs in the batch."""
-    touched = with_key_types_of(batch, target, [group])
+    touched = with_types_of(batch, target, [group])
     return semi_join_known(target.where(is_current()), touched, [group])
 
 
@@ -126,7 +125,7 @@ def join_changed(
     null_safe: bool = False,
 ) -> DataFrame:
     """Each batch row once per stored version that differs from it, which is added as ``stored``."""
-    offered = with_key_types_of(batch, target, keys)
+    offered = with_types_of(batch, target, keys)
     stored = target.select(*keys, F.struct(*tracked).alias("stored"))
     matches = expanding_join(offered, stored, keys)
     return matches.where(any_changed(F.struct(*tracked), F.col("stored"), tracked, null_safe))

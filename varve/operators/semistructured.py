@@ -36,15 +36,12 @@ _COLUMN_TYPES = {
 _UNTYPED = ["VOID", "ARRAY<VOID>", "OBJECT<>"]
 
 
-def lateral_flatten(rows: DataFrame, document: str, keep_empty: bool = False) -> DataFrame:
+def lateral_flatten(rows: DataFrame, document: str) -> DataFrame:
     """One row per element of an array, or per field of an object, in the variant ``document``.
 
-    Adds ``position``, ``field_name`` (null in arrays) and ``element``. Other documents give no
-    row, or with ``keep_empty`` one row in which all three are null.
+    Adds ``position``, ``field_name`` (null in arrays) and ``element``. Other documents give no row.
     """
-    functions = rows.sparkSession.tvf
-    explode = functions.variant_explode_outer if keep_empty else functions.variant_explode
-    parts = explode(F.col(document).outer())
+    parts = rows.sparkSession.tvf.variant_explode(F.col(document).outer())
     return rows.lateralJoin(parts).toDF(*rows.columns, "position", "field_name", "element")
 
 

@@ -28,7 +28,26 @@ def last_per_key(
     return best.select(*columns, *aggregates)
 
 
-def _sort_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def last_per_period(
+    rows: DataFrame, keys: Sequence[str], period: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Each key's last row by ``order``, ascending with nulls last, in each ``period``.
+
+    The result is partitioned by key and sorted by period, so a window along a key's periods needs
+    no further shuffle. Hot keys are thinned out beforehand, by the tasks that read them.
+    """
+    backwards = Window.partitionBy(*keys, *period).orderBy(*map(F.desc_nulls_first, order))
+
+    def last_rows(some: DataFrame) -> DataFrame:
+        ranked = some.withColumn("_place", F.row_number().over(backwards))
+        return ranked.where("_place = 1").drop("_place")
+
+    if hot := find_hot_keys(rows, keys):
+        rows = rows.where(~hot.holds()).unionByName(last_rows(rows.where(hot.holds())))
+    return last_rows(rows.repartition(*keys))
+
+
+def sort_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort within and across partitions. Tied rows may straddle a cut, so copies cannot pile up."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())
     ranges = tagged.repartitionByRange(*order, "_origin").drop("_origin")
@@ -41,7 +60,7 @@ def _slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
     The cuts differ from one evaluation to the next, so store the result before using it twice.
     """
     numbers = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return _sort_in_ranges(rows, order).withColumns(numbers)
+    return sort_in_ranges(rows, order).withColumns(numbers)
 
 
 def surrogate_key(
@@ -86,9 +105,9 @@ def scan_ordered(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.withColumns(columns)
-    sliced = materialize(_slice_in_order(rows.where(hot.holds(keys)), [*keys, *order]), "slices")
+    sliced = materialize(_slice_in_order(rows.where(hot.holds()), [*keys, *order]), "slices")
     scanned = _scan_slices(sliced.withColumn("_key", F.struct(*keys)), previous, following, running)
-    ordinary = rows.where(~hot.holds(keys)).withColumns(columns)
+    ordinary = rows.where(~hot.holds()).withColumns(columns)
     return ordinary.unionByName(scanned.select(*ordinary.columns))
 
 
@@ -130,12 +149,12 @@ def inspection_order(rows: DataFrame, keys: Sequence[str], date: str) -> list[Co
 
 def sort_history(rows: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     """Sort a history for reading, in :func:`inspection_order`."""
-    return _sort_in_ranges(rows, inspection_order(rows, keys, date))
+    return sort_in_ranges(rows, inspection_order(rows, keys, date))
 
 
 def sort_current_first(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Sort flagged versions so that ``Y`` precedes ``N`` inside each group of ``within``."""
-    return _sort_in_ranges(rows, [*within, F.desc("current_flag")])
+    return sort_in_ranges(rows, [*within, F.desc("current_flag")])
 
 
 def sorted_write(rows: DataFrame, order: Sequence[str], path: str) -> DataFrame:
@@ -143,4 +162,4 @@ def sorted_write(rows: DataFrame, order: Sequence[str], path: str) -> DataFrame:
 
     Each file then covers a narrow range of the leading column, so lookups skip the other files.
     """
-    return write_table(_sort_in_ranges(rows, nulls_last(order)), path)
+    return write_table(sort_in_ranges(rows, nulls_last(order)), path)

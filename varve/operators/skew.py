@@ -29,35 +29,45 @@ _SIGHTINGS_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the keys that hold too many rows for one task."""
+    """The values of the key ``columns``, by their hashes, that hold too many rows for one task."""
 
+    columns: tuple[str, ...] = ()
     hashes: tuple[int, ...] = ()
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def holds(self, keys: Sequence[str]) -> Column:
+    def holds(self) -> Column:
         """Whether a row's key, null or not, is one of them."""
         if not self.hashes:
             return F.lit(False)
-        key = ", ".join(f"`{name}`" for name in keys)
+        key = ", ".join(f"`{name}`" for name in self.columns)
         return F.expr(f"xxhash64({key}) IN ({', '.join(f'{value}L' for value in self.hashes)})")
 
 
-def _hot_key_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+NO_HOT_KEYS = HotKeys()
+
+
+def _hot_key_rows(spark: SparkSession, table_rows: float = 0) -> float:
+    """The rows from which a key is hot. Unless set, no key under half an average task's rows is."""
+    if chosen := spark.conf.get(HOT_KEY_ROWS_SETTING, None):
+        return int(chosen)
+    return max(DEFAULT_HOT_KEY_ROWS, table_rows / shuffle_partitions(spark) / 2)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Estimate which keys hold ``spark.varve.hotKeyRows`` rows or more, reading only the keys."""
-    threshold = _hot_key_rows(rows.sparkSession)
-    share = min(1.0, _SIGHTINGS_PER_HOT_KEY / threshold)
-    sightings = rows.select(*keys).sample(share, seed=0).groupBy(F.xxhash64(*keys)).count()
-    heaviest = sightings.where(F.col("count") >= threshold * share).orderBy(F.desc("count"))
-    return HotKeys(tuple(row[0] for row in heaviest.take(MAX_HOT_KEYS)))
+    least_rows = _hot_key_rows(rows.sparkSession)
+    share = min(1.0, _SIGHTINGS_PER_HOT_KEY / least_rows)
+    sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0)
+    sizes = sightings.rollup("key").agg((F.count("*") / share).alias("rows"))
+    heaviest = sizes.where(F.col("rows") >= least_rows).orderBy(F.desc("rows"))
+    estimates = dict(heaviest.take(MAX_HOT_KEYS))
+    threshold = _hot_key_rows(rows.sparkSession, table_rows=estimates.pop(None, 0))
+    return HotKeys(tuple(keys), tuple(key for key, size in estimates.items() if size >= threshold))
 
 
-def scatter(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+def scatter(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     """Give each row of a hot key one salt, and all other rows salt 0.
 
     The salt comes from the row's values and its partition. That separates exact copies too and,
@@ -69,12 +79,12 @@ def scatter(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> Da
         if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
     ]
     drawn = F.pmod(F.hash(F.spark_partition_id(), *hashable), _salt_count(rows))
-    return rows.withColumn(salt, F.when(hot.holds(keys), drawn).otherwise(0))
+    return rows.withColumn(salt, F.when(hot.holds(), drawn).otherwise(0))
 
 
-def _replicate(rows: DataFrame, keys: Sequence[str], hot: HotKeys, salt: str) -> DataFrame:
+def replicate(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     """Repeat each row of a hot key once per salt, to meet the rows of :func:`scatter`."""
-    last_salt = F.when(hot.holds(keys), _salt_count(rows) - 1).otherwise(0)
+    last_salt = F.when(hot.holds(), _salt_count(rows) - 1).otherwise(0)
     return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
@@ -98,7 +108,7 @@ def spread_join(
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, to ``other``, which has few rows per key.
 
-    Pass ``hot`` to reuse a search made on ``rows`` or on a table that contains them.
+    Pass ``hot`` to reuse a search, on all or some of the keys, of a table that contains ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the other side's replicas")
@@ -106,19 +116,18 @@ def spread_join(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(other, list(keys), how)
-    scattered = scatter(rows, keys, hot, "_salt")
-    replicated = _replicate(other, keys, hot, "_salt")
+    scattered, replicated = scatter(rows, hot, "_salt"), replicate(other, hot, "_salt")
     return scattered.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _are_few(spark: SparkSession, row_count: int) -> bool:
+def are_few(spark: SparkSession, row_count: int) -> bool:
+    """Whether that many short rows may be broadcast, by ``spark.varve.broadcastRows``."""
     return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def broadcast_if_few(narrow_rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark short rows for broadcast if they number at most ``spark.varve.broadcastRows``."""
-    are_few = _are_few(narrow_rows.sparkSession, row_count)
-    return F.broadcast(narrow_rows) if are_few else narrow_rows
+    """Mark short rows for broadcast if they :func:`are_few`."""
+    return F.broadcast(narrow_rows) if are_few(narrow_rows.sparkSession, row_count) else narrow_rows
 
 
 def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -128,8 +137,8 @@ def split_by_keys(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFr
     spares ``rows`` a shuffle; a longer list goes through :func:`spread_join`.
     """
     keys = listed.columns
-    if _are_few(rows.sparkSession, listed.count()):
-        listed, hot = F.broadcast(listed), HotKeys()
+    if are_few(rows.sparkSession, listed.count()):
+        listed, hot = F.broadcast(listed), NO_HOT_KEYS
     else:
         hot = find_hot_keys(rows, keys)
     inside = spread_join(rows, listed, keys, "left_semi", hot)
@@ -159,10 +168,10 @@ def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
         .select(F.xxhash64(*keys), F.col("_left") >= F.col("_right"))
         .take(MAX_HOT_KEYS)
     )
-    long_left = HotKeys(tuple(value for value, left_is_longer in heaviest if left_is_longer))
-    long_right = HotKeys(tuple(value for value, left_is_longer in heaviest if not left_is_longer))
-    left = _replicate(scatter(left, keys, long_left, "_row"), keys, long_right, "_column")
-    right = _replicate(scatter(right, keys, long_right, "_column"), keys, long_left, "_row")
+    long_left = HotKeys(tuple(keys), tuple(key for key, is_left in heaviest if is_left))
+    long_right = HotKeys(tuple(keys), tuple(key for key, is_left in heaviest if not is_left))
+    left = replicate(scatter(left, long_left, "_row"), long_right, "_column")
+    right = replicate(scatter(right, long_right, "_column"), long_left, "_row")
 
     # A fixed task count, because Spark would size the tasks by their small input.
     cell, tasks = [*keys, "_row", "_column"], shuffle_partitions(left.sparkSession)
@@ -182,8 +191,8 @@ def with_key_aggregates(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.withColumns(windowed)
-    hot_rows = rows.where(hot.holds(keys)).withColumn("_key", F.struct(*keys))
+    hot_rows = rows.where(hot.holds()).withColumn("_key", F.struct(*keys))
     per_key = hot_rows.groupBy("_key").agg(*(v.alias(name) for name, v in aggregates.items()))
     # The broadcast holds one row for each of at most MAX_HOT_KEYS keys.
     hot_result = hot_rows.join(F.broadcast(per_key), "_key").drop("_key")
-    return rows.where(~hot.holds(keys)).withColumns(windowed).unionByName(hot_result)
+    return rows.where(~hot.holds()).withColumns(windowed).unionByName(hot_result)

@@ -6,9 +6,10 @@ A *post* is an element of an array payload whose ``userId`` and ``id`` are JSON
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from varve.functions.compare import fields_once, nulls_last
 from varve.functions.dates import clock_window, load_date
 from varve.functions.payloads import (
-    array_length,
+    is_object,
     json_path,
     json_type,
     object_fields,
@@ -16,10 +17,10 @@ from varve.functions.payloads import (
     serialize_payload,
 )
 from varve.operators.semistructured import extract_fields, lateral_flatten, widen_schema
-from varve.operators.sequence import sorted_write
+from varve.operators.sequence import sort_in_ranges
 from varve.plans.datasets import POSTS_RAW
 from varve.schemas import INT, LONG, TEXT, TIME, schema_of
-from varve.session import scratch_folder
+from varve.session import scratch_folder, write_table
 from varve.sources.replay import instalments
 from varve.sources.tables import WideningTable
 
@@ -34,44 +35,65 @@ def refresh_window() -> Column:
     return clock_window("insert_ts", REFRESH_MINUTES)
 
 
-def flatten_payloads(raw: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """:func:`lateral_flatten` of raw rows, with a post's typed fields and the element as JSON."""
-    parsed = raw.withColumn("document", parse_payload("json_payload")).drop("json_payload")
-    described = parsed.withColumn("is_array", array_length("document").isNotNull())
-    return (
-        lateral_flatten(described, "document", keep_empty)
-        .drop("document")
-        .withColumns(
-            {
-                "window_start": refresh_window(),
-                "user_id": json_path("element", "$.userId", "bigint"),
-                "post_id": json_path("element", "$.id", "bigint"),
-                "post_message": json_path("element", "$.body", "string"),
-                "source_payload": serialize_payload("element"),
-            }
-        )
+def post_fields() -> list[Column]:
+    """The ``user_id``, ``post_id`` and ``post_message`` of an ``element``, where it has them."""
+    return [
+        json_path("element", "$.userId", "bigint").alias("user_id"),
+        json_path("element", "$.id", "bigint").alias("post_id"),
+        json_path("element", "$.body", "string").alias("post_message"),
+    ]
+
+
+def array_elements(raw: DataFrame) -> DataFrame:
+    """A row per ``position`` and ``element`` of each payload that ``is_array``.
+
+    Other payloads and empty arrays keep one row, in which both are null.
+    """
+    elements = F.col("_elements")
+    return raw.withColumn("_elements", parse_payload("json_payload", "array<variant>")).select(
+        *raw.drop("json_payload").columns,
+        refresh_window().alias("window_start"),
+        elements.isNotNull().alias("is_array"),
+        F.posexplode_outer(elements).alias("position", "element"),
     )
 
 
 def judge_elements(raw: DataFrame) -> DataFrame:
-    """At least one row per payload, with the ``problem``, if any, that makes it no post."""
+    """:func:`array_elements` with a post's fields, or the ``problem`` that makes them no post."""
     problem = (
         F.when(~F.col("is_array"), "no_array")
         .when(F.isnull("position"), "empty_array")
         .when(F.isnull("user_id") | F.isnull("post_id"), "no_ids")
     )
-    return flatten_payloads(raw, keep_empty=True).withColumn("problem", problem)
+    typed = array_elements(raw).select("*", fields_once(F.struct(*post_fields())))
+    return typed.withColumn("problem", problem)
 
 
 def sighted_posts(raw: DataFrame) -> DataFrame:
     """One row for each time that a payload holds a post."""
-    return flatten_payloads(raw).where(F.isnull("field_name")).dropna(subset=POST)
+    return judge_elements(raw).dropna(subset=POST)
 
 
 def object_elements(raw: DataFrame) -> DataFrame:
-    """The elements of array payloads that are objects, whatever their fields."""
-    in_arrays = flatten_payloads(raw).where(F.isnull("field_name"))
-    return in_arrays.where(object_fields("element").isNotNull())
+    """The elements of array payloads that are objects, whatever their fields, also as JSON text."""
+    objects = array_elements(raw).where(is_object("element"))
+    return objects.withColumn("source_payload", serialize_payload("element"))
+
+
+def write_flattened(raw: DataFrame, path: str) -> DataFrame:
+    """Write a typed row per element of an array or field of an object, sorted by user and post."""
+    parsed = raw.withColumn("document", parse_payload("json_payload"))
+    flat = lateral_flatten(parsed, "document").select(
+        "unique_number",
+        F.coalesce("field_name", F.col("position").cast("string")).alias("element_key"),
+        *post_fields(),
+        load_date("insert_ts").alias("vendor_date"),
+        "element",
+    )
+    # Sorting reads its input twice, so the costly step back to text comes after it.
+    in_order = sort_in_ranges(flat, nulls_last([*POST, "unique_number", "element_key"]))
+    as_text = in_order.withColumn("source_payload", serialize_payload("element"))
+    return write_table(as_text.drop("element"), path)
 
 
 def field_usage(raw: DataFrame) -> DataFrame:
@@ -105,16 +127,7 @@ def append_widened(table: WideningTable, raw: DataFrame, batch_id: int) -> None:
 
 def posts_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one typed row per element of the landed payloads, sorted by user and post."""
-    flat = flatten_payloads(POSTS_RAW.read(spark, data_dir)).select(
-        "unique_number",
-        F.coalesce("field_name", F.col("position").cast("string")).alias("element_key"),
-        *POST,
-        "post_message",
-        load_date("insert_ts").alias("vendor_date"),
-        "source_payload",
-    )
-    order = [*POST, "unique_number", "element_key"]
-    return sorted_write(flat, order, scratch_folder(spark, "flattened"))
+    return write_flattened(POSTS_RAW.read(spark, data_dir), scratch_folder(spark, "flattened"))
 
 
 def posts_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

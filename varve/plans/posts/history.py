@@ -16,10 +16,10 @@ from varve.plans.posts.landing import (
     PostsService,
     recorded_requests,
 )
-from varve.schemas import INT, LONG, TEXT, TIME, schema_of
-from varve.session import scratch_folder
+from varve.schemas import INT, LONG, TEXT, TIME, VARIANT, schema_of
+from varve.session import scratch_folder, temporary_tables
 from varve.sources.filesystem import Location
-from varve.sources.tables import INITIAL_BATCH, AppendTable, HistoryTable, SnapshotTable
+from varve.sources.tables import AppendTable, HistoryTable, SnapshotTable
 from varve.streaming.microbatch import microbatch_apply, require_own_checkpoint
 from varve.streaming.run_log import RunLog
 from varve.streaming.sources import replayed_stream
@@ -35,14 +35,14 @@ ELEMENTS = schema_of(
     user_id=LONG,
     post_id=LONG,
     post_message=TEXT,
-    source_payload=TEXT,
+    source_payload=VARIANT,
     problem=TEXT,
 )
 
 
 def refresh_elements(raw: DataFrame) -> DataFrame:
     """The judged elements of raw rows, under the names that a flagged history uses."""
-    names = {"unique_number": "load_seq", "window_start": "opened_in"}
+    names = {"unique_number": "load_seq", "window_start": "opened_in", "element": "source_payload"}
     return judge_elements(raw).withColumnsRenamed(names).select(*ELEMENTS.names)
 
 
@@ -70,6 +70,18 @@ class PostsHistory:
         """All versions."""
         return self.target.read().select(*POSTS_TARGET.schema.names)
 
+    def is_streamed(self) -> bool:
+        """Whether a stream keeps this history, rather than the runs that land the payloads."""
+        return Location(self.target.spark, self.checkpoint).exists()
+
+    def waiting(self, raw: AppendTable) -> DataFrame:
+        """The landed rows that have not been applied. Looking consumes nothing."""
+        if not self.is_streamed():
+            return raw.read_after(self.target.last_batch_id())
+        applied = self._flattened.read(before=self.target.next_batch_id())
+        last_number = applied.agg(F.coalesce(F.max("load_seq"), F.lit(0))).scalar()
+        return raw.read().where(F.col("unique_number") > last_number)
+
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Apply landed payloads. Applying a batch id a second time does nothing.
 
@@ -94,9 +106,10 @@ class PostsHistory:
         self._flattened.commit(batch_id, elements)
         elements = self._flattened.read_batch(batch_id)
         self.set_aside.commit(batch_id, elements.where(F.isnotnull("problem")))
-        sealed = self.target.read_sealed()
-        updated = scd2_by_flag(live, as_sightings(elements), POSTS, self.policy, sealed)
-        self.target.commit(batch_id, updated, keep_live=F.col("expired_in") == wall_clock(last))
+        sealed, may_be_undone = self.target.read_sealed(), F.col("expired_in") == wall_clock(last)
+        with temporary_tables(raw.sparkSession):
+            updated = scd2_by_flag(live, as_sightings(elements), POSTS, self.policy, sealed)
+            self.target.commit(batch_id, updated, keep_live=may_be_undone)
 
     def start(
         self, raw_stream: DataFrame, interval: str | None = REFRESH_INTERVAL
@@ -119,21 +132,19 @@ def run_posts(
     """
     spark = requests.sparkSession
     landing, history = PostsLanding(spark, landing_folder), PostsHistory(spark, history_folder)
-    if Location(spark, history.checkpoint).exists():
+    if history.is_streamed():
         raise ValueError(f"a stream keeps {history_folder}; only land the requests for it")
     landing.load(requests, service, zone)
-    applied = max(history.target.batch_ids(), default=INITIAL_BATCH)
-    for batch_id in landing.raw.batch_ids():
-        if batch_id > applied:
-            landed = landing.raw.read_batch(batch_id)
-            by_response = landed.withColumn("unique_number", F.col("response_id"))
-            history.apply(by_response.select(*POSTS_RAW.schema.names), batch_id)
+    for batch_id in landing.raw.batch_ids_ahead_of(history.target):
+        landed = landing.raw.read_batch(batch_id)
+        by_response = landed.withColumn("unique_number", F.col("response_id"))
+        history.apply(by_response.select(*POSTS_RAW.schema.names), batch_id)
     return history
 
 
 def _apply_to_stored(spark: SparkSession, data_dir: str, policy: Policy) -> DataFrame:
     history = PostsHistory(spark, scratch_folder(spark, "posts"), policy)
-    history.target.create_if_missing(POSTS_TARGET.read(spark, data_dir))
+    history.target.start_from(POSTS_TARGET.read(spark, data_dir))
     history.apply(POSTS_RAW.read(spark, data_dir), batch_id=1)
     return history.read().drop("source_payload")
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.dates import local_wall_clock, run_time
-from varve.functions.payloads import array_length, escape_newlines, object_fields, parse_payload
+from varve.functions.payloads import array_length, escape_newlines, is_object, parse_payload
 from varve.operators.sequence import surrogate_key
 from varve.operators.skew import with_key_aggregates
 from varve.plans.datasets import POSTS_RESPONSES
 from varve.schemas import LONG, TEXT, TIME, schema_of
-from varve.session import materialize, scratch_folder
+from varve.session import materialize, scratch_folder, temporary_tables
 from varve.sources.rest import HTTP_OK, Fetcher, http_get, recorded_answer, rest_source
 from varve.sources.tables import AppendTable
 
@@ -69,7 +69,7 @@ def triage(responses: DataFrame) -> DataFrame:
     )
     kind = (
         F.when(array_length(document).isNotNull(), "array")
-        .when(object_fields(document).isNotNull(), "object")
+        .when(is_object(document), "object")
         .when(document.isNotNull(), "scalar")
     )
     payload = F.when(as_sent.isNotNull(), body).when(mended.isNotNull(), escape_newlines(body))
@@ -116,12 +116,13 @@ class PostsLanding:
         request does not stop the others.
         """
         answered = rest_source(requests, service.url_template, service.fetch)
-        responses = materialize(triage(answered.select(POSTS_RESPONSES.schema.names)), "responses")
-        outcome = F.col("outcome")
-        self.failed.append(responses.where(outcome.isin("timeout", "http_error")))
-        self.unparsable.append(responses.where(outcome.isin("empty", "invalid")))
+        judged, outcome = triage(answered.select(POSTS_RESPONSES.schema.names)), F.col("outcome")
         self.raw.create_if_missing()
-        return json_landing(responses.where(F.isnotnull("json_payload")), self.raw, zone)
+        with temporary_tables(requests.sparkSession):
+            responses = materialize(judged, "responses")
+            self.failed.append(responses.where(outcome.isin("timeout", "http_error")))
+            self.unparsable.append(responses.where(outcome.isin("empty", "invalid")))
+            return json_landing(responses.where(F.isnotnull("json_payload")), self.raw, zone)
 
 
 def users_to_refetch(responses: DataFrame) -> DataFrame:

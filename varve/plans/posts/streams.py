@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.operators.skew import keep_keys, split_by_keys
+from varve.functions.dates import wall_clock
+from varve.operators.skew import split_by_keys
 from varve.plans.datasets import POSTS_RAW
 from varve.plans.posts.elements import POST, REFRESH_INTERVAL, judge_elements, sighted_posts
 from varve.plans.posts.history import REFRESH_TASK
@@ -101,9 +102,14 @@ class RefreshAudit:
         if self.table.has_batch(batch_id):
             return
         self._tallies.commit(batch_id, _tally_per_user(raw))
-        touched = self._tallies.read_batch(batch_id).select("window_start").distinct()
+        window = F.col("window_start")
+        first, last = self._tallies.read_batch(batch_id).agg(F.min(window), F.max(window)).first()
+        if first is None:
+            return
+        is_touched = window.between(wall_clock(first), wall_clock(last))
         revised = (
-            keep_keys(self._tallies.read(), touched)
+            self._tallies.read()
+            .where(is_touched)
             .groupBy("window_start")
             .agg(
                 *(F.sum(name).alias(name) for name in _TALLIES.names),
@@ -112,7 +118,7 @@ class RefreshAudit:
             )
             .withColumns({"task_name": F.lit(self.task_name), "run_state": F.lit(SUCCEEDED)})
         )
-        kept = self.table.read().drop("batch_no").join(touched, "window_start", "left_anti")
+        kept = self.table.read().drop("batch_no").where(~is_touched)
         # The audit has one row per five minutes at most.
         batch_no = F.row_number().over(Window.partitionBy("task_name").orderBy("window_start"))
         audit = kept.unionByName(revised).withColumn("batch_no", batch_no.cast(LONG))

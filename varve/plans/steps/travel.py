@@ -115,20 +115,17 @@ def history_in_reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_history(TRAVEL_HISTORY.read(spark, data_dir), PERSON, "travel_date")
 
 
-def _history_and_punctual_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    waiting = raw_rows_as_versions(spark, data_dir)
-    on_time, _ = split_late(waiting, open_travel_versions(spark, data_dir), VERSIONS)
-    return TRAVEL_HISTORY.read(spark, data_dir), on_time
-
-
 def history_after_closing(spark: SparkSession, data_dir: str) -> DataFrame:
     """End the open versions that the waiting rows replace, without adding those rows."""
-    return close_versions(*_history_and_punctual_rows(spark, data_dir), VERSIONS)
+    waiting = raw_rows_as_versions(spark, data_dir)
+    on_time, _ = split_late(waiting, open_travel_versions(spark, data_dir), VERSIONS)
+    return close_versions(TRAVEL_HISTORY.read(spark, data_dir), on_time, VERSIONS)
 
 
 def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the history that the waiting rows would make, without storing it."""
-    return scd2_by_date(*_history_and_punctual_rows(spark, data_dir), VERSIONS)
+    history, waiting = TRAVEL_HISTORY.read(spark, data_dir), raw_rows_as_versions(spark, data_dir)
+    return scd2_by_date(history, waiting, VERSIONS).dropna(subset=VERSIONS.end)
 
 
 def latest_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,12 +55,13 @@ class TravelWarehouse:
 
     def load_stage(self) -> None:
         """Load the batches of the stage that the raw table lacks."""
-        for batch_id in self.stage.batch_ids_missing_from(self.area.loaded_files):
+        self.area.finish_loads()
+        for batch_id in self.stage.batch_ids_ahead_of(self.area.loaded_files):
             copy_into(self.area, self.stage.batch_path(batch_id), batch_id, regex=LOAD_PATTERN)
 
     def update_dimensions(self) -> None:
         """Apply the loaded batches that the history or the latest state lacks."""
-        for batch_id in self.area.loaded_files.batch_ids_missing_from(self.dimensions.latest):
+        for batch_id in self.area.loaded_files.batch_ids_ahead_of(self.dimensions.latest):
             self.dimensions.apply(self.area.raw.read_batch(batch_id), batch_id)
 
 
@@ -71,15 +72,25 @@ def run_daily(spark: SparkSession, locations: TravelLocations) -> TravelWarehous
     a failed run left undone, and a run without new files changes nothing.
     """
     warehouse = TravelWarehouse(spark, locations)
-    stage, loaded_files = warehouse.stage, warehouse.area.loaded_files
-    batch_id = max(stage.next_batch_id(), loaded_files.next_batch_id())
-    stage_compress(locations.drop, stage, UPLOAD_GLOB, batch_id)
+    loaded_files = warehouse.area.loaded_files
+    warehouse.load_stage()
+    stage_compress(locations.drop, warehouse.stage, UPLOAD_GLOB, loaded_files.next_batch_id())
     warehouse.load_stage()
     warehouse.update_dimensions()
     archive_ingested(locations.drop, loaded_files.read(), locations.archive)
     return warehouse
 
 
+def run_backfill(spark: SparkSession, locations: TravelLocations) -> TravelWarehouse:
+    """Splice the rows that came too late for their loads into the history, without a reload."""
+    warehouse = TravelWarehouse(spark, locations)
+    warehouse.load_stage()
+    warehouse.update_dimensions()
+    warehouse.dimensions.backfill(warehouse.area.reserve_batch())
+    warehouse.update_dimensions()
+    return warehouse
+
+
 def full_reload(spark: SparkSession, locations: TravelLocations) -> TravelWarehouse:
     """Start over, and load every delivered file, archived or waiting, as one batch.
 

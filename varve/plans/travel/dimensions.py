@@ -7,14 +7,14 @@ its travel date is older.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.operators.end_dated import EndDated, scd2_by_date, split_late
+from varve.operators.end_dated import EndDated, scd2_by_date, splice_versions, split_late
 from varve.operators.merge import scd1_latest
 from varve.operators.relational import project_rename
 from varve.operators.sequence import last_per_key
 from varve.plans.datasets import TRAVEL_HISTORY, TRAVEL_LATEST, TRAVEL_RAW
 from varve.schemas import DATE, LONG, schema_of
-from varve.session import scratch_folder
-from varve.sources.tables import INITIAL_BATCH, AppendTable, HistoryTable, SnapshotTable
+from varve.session import scratch_folder, temporary_tables
+from varve.sources.tables import AppendTable, HistoryTable, SnapshotTable
 
 PERSON = ["person_id"]
 VERSIONS = EndDated(keys=("person_id",), ts="vendor_ts", end="end_dt", order=("travel_date",))
@@ -55,6 +55,10 @@ class TravelDimensions:
         """Each person's latest state."""
         return self.latest.read().drop("inserted_on")
 
+    def read_late(self) -> DataFrame:
+        """The rows that were set aside as late and that no backfill has put into the history."""
+        return self.late_rows.read_after(self.history.last_rewrite())
+
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Bring both tables up to date. After a failure, call it again with the same arguments."""
         self.update_history(raw, batch_id)
@@ -66,41 +70,48 @@ class TravelDimensions:
         If an earlier batch began one of the load days, that day's open versions are chained again
         together with the new rows. So it does not matter how a day is cut into batches.
         """
-        if self.history.has_batch(batch_id):
-            return
-        open_versions = self.history.read_live()
-        on_time, late = split_late(as_versions(raw), open_versions, VERSIONS)
-        self.late_rows.commit(batch_id, late)
-        if any(earlier > INITIAL_BATCH for earlier in self.history.batch_ids()):
-            load_days = on_time.agg(F.collect_set(VERSIONS.start())).first()[0]
-            is_continued = F.isnotnull("added_in") & VERSIONS.start().isin(load_days)
-            on_time = on_time.unionByName(open_versions.where(is_continued).select(on_time.columns))
-            open_versions = open_versions.where(~is_continued)
-        batch = on_time.withColumn("added_in", F.lit(batch_id).cast("bigint"))
-        self.history.commit(batch_id, scd2_by_date(open_versions, batch, VERSIONS))
+        if not self.history.has_batch(batch_id):
+            batch = as_versions(raw).withColumn("added_in", F.lit(batch_id).cast(LONG))
+            was_loaded_here = F.isnotnull("added_in")
+            updated = scd2_by_date(self.history.read_live(), batch, VERSIONS, was_loaded_here)
+            self.history.commit(batch_id, updated, set_aside=F.isnull(VERSIONS.end))
+        self.late_rows.take_batch(batch_id, self.history.set_aside_path(batch_id))
 
     def update_latest(self, batch_id: int) -> None:
         """Merge the versions that a history batch added, and that a load day left open."""
         if self.latest.has_batch(batch_id):
             return
-        added = self.history.read_batch(batch_id).where(F.col("added_in") == batch_id)
-        winners = added.where(VERSIONS.has_length())
-        latest = self.latest.read()
+        winners = self.history.read_batch(batch_id).where(VERSIONS.has_length())
+        latest, is_offered = self.latest.read(), F.col("added_in") == batch_id
         if self.latest.batch_ids():
             # A continued day may have another winner, whose name the person is then inserted with.
-            load_days = winners.agg(F.collect_set(VERSIONS.start())).first()[0]
+            load_days = winners.where(is_offered).agg(F.collect_set(VERSIONS.start())).first()[0]
+            on_load_day = VERSIONS.start().isin(load_days)
             is_first_day = F.col("inserted_on").eqNullSafe(VERSIONS.start())
-            latest = latest.where(~(is_first_day & VERSIONS.start().isin(load_days)))
-        self._merge(latest, winners, batch_id, null_safe=True)
+            latest = latest.where(~(is_first_day & on_load_day))
+            is_offered = F.isnotnull("added_in") & on_load_day
+        self._merge(latest, winners.where(is_offered), batch_id, null_safe=True)
+
+    def backfill(self, batch_id: int) -> None:
+        """Rewrite the history with the rows of :meth:`read_late` in their true places.
+
+        They predate their people's open versions, so the latest state is not affected. The rewrite
+        also gathers the closed versions of all earlier batches in one folder.
+        """
+        if self.history.has_batch(batch_id):
+            return
+        spliced = splice_versions(self.history.read(), self.read_late(), VERSIONS)
+        self.history.rewrite(batch_id, spliced)
 
     def merge_latest(self, raw: DataFrame, batch_id: int) -> None:
         """Merge whole load days straight into the latest state, for a feed without a history."""
         if self.latest.has_batch(batch_id):
             return
         latest = self.latest.read()
-        on_time, late = split_late(as_versions(raw), latest, VERSIONS)
-        self.late_rows.commit(batch_id, late)
-        self._merge(latest, daily_winners(on_time), batch_id, null_safe=False)
+        with temporary_tables(raw.sparkSession):
+            on_time, late = split_late(as_versions(raw), latest, VERSIONS)
+            self.late_rows.commit(batch_id, late)
+            self._merge(latest, daily_winners(on_time), batch_id, null_safe=False)
 
     def _merge(self, latest: DataFrame, winners: DataFrame, batch_id: int, null_safe: bool) -> None:
         offers = winners.withColumn("inserted_on", VERSIONS.start())
@@ -112,7 +123,7 @@ class TravelDimensions:
 def travel_history_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the waiting raw rows to the stored history, and return the whole new history."""
     tables = TravelDimensions(spark, scratch_folder(spark, "travel"))
-    tables.history.create_if_missing(TRAVEL_HISTORY.read(spark, data_dir))
+    tables.history.start_from(TRAVEL_HISTORY.read(spark, data_dir))
     tables.update_history(TRAVEL_RAW.read(spark, data_dir), batch_id=1)
     return tables.read_history()
 
@@ -120,6 +131,6 @@ def travel_history_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each day's last version into the stored latest state, keeping the first name."""
     tables = TravelDimensions(spark, scratch_folder(spark, "travel"))
-    tables.latest.create_if_missing(TRAVEL_LATEST.read(spark, data_dir))
+    tables.latest.start_from(TRAVEL_LATEST.read(spark, data_dir))
     tables.merge_latest(TRAVEL_RAW.read(spark, data_dir), batch_id=1)
     return tables.read_latest()

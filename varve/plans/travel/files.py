@@ -4,22 +4,23 @@ The checks take *recorded lines*: ``file_name``, ``arrived_at``, ``line_no`` and
 ``number_lines(file_pattern_scan(...))`` gives such a table for any folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.functions.text import full_match, glob_match, prefix_match
 from varve.operators.coerce import coerce_schema, field_faults, first_fault
-from varve.operators.skew import keep_keys, spread_join, with_key_aggregates
+from varve.operators.skew import keep_keys, with_key_aggregates
 from varve.plans.datasets import TRAVEL_CSV_LINES, TRAVEL_RAW, TRIP_FIELDS
 from varve.schemas import LONG, TEXT, TIME, schema_of
-from varve.session import materialize, scratch_folder, write_table
+from varve.session import materialize, scratch_folder, temporary_tables, write_table
 from varve.sources.bulk_load import RawArea, copy_into, with_load_lineage
 from varve.sources.catalog import namespace_for, register_table, table_scan
-from varve.sources.csv import CsvFormat, csv_fields, csv_scan, is_blank
+from varve.sources.csv import CsvFormat, csv_fields, csv_rows, is_blank
 from varve.sources.deliveries import (
     DELIVERY,
     file_pattern_scan,
     first_deliveries,
+    read_lines,
     stage_compress,
     stage_list,
 )
@@ -41,14 +42,19 @@ LOAD_HISTORY = schema_of(
 )
 
 
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & ~is_blank()
+
+
 def data_lines(recorded_lines: DataFrame) -> DataFrame:
     """The lines after the first of each delivery that are not blank."""
-    return recorded_lines.where((F.col("line_no") > 1) & ~is_blank())
+    return recorded_lines.where(_is_data_line())
 
 
-def earliest_lines(recorded_lines: DataFrame, glob: str = "*") -> DataFrame:
+def earliest_lines(recorded_lines: DataFrame, glob: str) -> DataFrame:
     """The lines of the earliest delivery of each matching name."""
-    return first_deliveries(recorded_lines.where(glob_match("file_name", glob)))
+    earliest = recorded_lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    return keep_keys(recorded_lines, earliest.where(glob_match("file_name", glob)))
 
 
 def replay_deliveries(recorded_lines: DataFrame, folder: str, compression: str = "none") -> str:
@@ -70,14 +76,24 @@ def describe_stage(spark: SparkSession, stage: str) -> DataFrame:
 def scan_quoted(
     spark: SparkSession, folder: str, quarantine: str, separator: str = ",", quote: str = '"'
 ) -> DataFrame:
-    """The text fields of files that quote them. Lines that misuse quotes go to ``quarantine``."""
+    """The text fields of each name's earliest delivery, from senders who quote fields.
+
+    Lines that misuse quotes go to ``quarantine``.
+    """
     csv_format = CsvFormat(separator, quote)
-    rows = csv_scan(spark, folder, POSITIONAL_FIELDS, csv_format, UPLOAD_GLOB)
+    lines = read_lines(first_deliveries(stage_list(spark, folder, UPLOAD_GLOB)))
+    rows = csv_rows(lines, POSITIONAL_FIELDS, csv_format)
     is_well_formed = csv_format.is_well_formed("line_text")
     write_table(rows.where(~is_well_formed).select(*DELIVERY, "line_text"), quarantine)
     return _positional(rows.where(is_well_formed))
 
 
+def scan_stage(spark: SparkSession, stage: str) -> DataFrame:
+    """The untyped fields, with their file's name, of the staged files that a load would take."""
+    files = first_deliveries(stage_list(spark, stage, regex=LOAD_PATTERN))
+    return _positional(csv_rows(read_lines(files), POSITIONAL_FIELDS))
+
+
 def _positional(rows: DataFrame) -> DataFrame:
     return rows.select(*POSITIONAL_FIELDS, F.col("file_name").alias("source_filename"))
 
@@ -103,14 +119,15 @@ class StrictLoader:
         """Validate the deliveries, then append the rows of the files that pass."""
         if self.load_history.has_batch(batch_id):
             return
-        outcomes = materialize(self._decide(recorded_lines), "load-outcomes")
-        accepted = outcomes.where("load_status = 'loaded'").select(*DELIVERY)
-        rows = csv_fields(keep_keys(data_lines(recorded_lines), accepted), TRIP_FIELDS.names)
-        self.raw.commit(batch_id, with_load_lineage(coerce_schema(rows, TRIP_FIELDS)))
-        self.load_history.commit(batch_id, outcomes)
+        with temporary_tables(recorded_lines.sparkSession):
+            outcomes = materialize(self._decide(recorded_lines), "load-outcomes")
+            accepted = outcomes.where("load_status = 'loaded'").select(*DELIVERY)
+            rows = csv_fields(keep_keys(data_lines(recorded_lines), accepted), TRIP_FIELDS.names)
+            self.raw.commit(batch_id, with_load_lineage(coerce_schema(rows, TRIP_FIELDS)))
+            self.load_history.commit(batch_id, outcomes)
 
     def _decide(self, recorded_lines: DataFrame) -> DataFrame:
-        is_data = (F.col("line_no") > 1) & ~is_blank()
+        is_data = _is_data_line()
         bad_line = F.when(is_data & first_fault(TRIP_FIELDS).isNotNull(), F.col("line_no"))
         checked = csv_fields(recorded_lines, TRIP_FIELDS.names).withColumn("bad_line", bad_line)
         per_delivery = checked.groupBy(*DELIVERY).agg(
@@ -118,17 +135,19 @@ class StrictLoader:
             F.count("bad_line").alias("bad_lines"),
             F.min("bad_line").alias("first_bad_line"),
         )
-        first_clean = F.min(F.when(F.col("bad_lines") == 0, F.col("arrived_at")))
-        deliveries = with_key_aggregates(
-            materialize(per_delivery, "deliveries"), ["file_name"], {"first_clean": first_clean}
-        )
         loaded_before = self.load_history.read().where("load_status = 'loaded'")
         taken = loaded_before.select("file_name", F.lit(True).alias("is_taken"))
+        names = materialize(per_delivery, "deliveries").unionByName(taken, allowMissingColumns=True)
+        per_name = {
+            "first_clean": F.min(F.when(F.col("bad_lines") == 0, F.col("arrived_at"))),
+            "was_loaded": F.bool_or("is_taken"),
+        }
+        deliveries = with_key_aggregates(names, ["file_name"], per_name).where(F.isnull("is_taken"))
         status = F.col("load_status")
-        decided = spread_join(deliveries, taken, ["file_name"], "left").withColumn(
+        decided = deliveries.withColumn(
             "load_status",
             F.when(~glob_match("file_name", UPLOAD_GLOB), "ignored")
-            .when(F.expr("is_taken OR first_clean < arrived_at"), "skipped")
+            .when(F.expr("was_loaded OR first_clean < arrived_at"), "skipped")
             .when(F.col("bad_lines") > 0, "failed")
             .otherwise("loaded"),
         )
@@ -165,7 +184,7 @@ def find_duplicate_files(recorded_lines: DataFrame) -> DataFrame:
     Content is compared by sums over 180 bits of each line's SHA-256. Sums ignore line order, count
     copies, and are built up task by task, so no file has to be gathered in one place.
     """
-    digest = F.when((F.col("line_no") > 1) & ~is_blank(), F.sha2("line_text", 256))
+    digest = F.when(_is_data_line(), F.sha2("line_text", 256))
     sums = [
         F.sum(F.conv(F.substring("digest", first, 15), 16, 10).cast("decimal(38,0)"))
         for first in (1, 16, 31)
@@ -210,18 +229,17 @@ def travel_stage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Uploaded files lie in the stage gzipped, and files with other names as they came.
     """
-    stage = scratch_folder(spark, "stage")
-    lines = earliest_lines(TRAVEL_CSV_LINES.read(spark, data_dir))
+    lines, stage = TRAVEL_CSV_LINES.read(spark, data_dir), scratch_folder(spark, "stage")
     is_uploaded = glob_match("file_name", UPLOAD_GLOB)
     replay_deliveries(lines.where(is_uploaded), stage, "gzip")
     replay_deliveries(lines.where(~is_uploaded), stage)
-    return _positional(csv_scan(spark, stage, POSITIONAL_FIELDS, regex=LOAD_PATTERN))
+    return scan_stage(spark, stage)
 
 
 def travel_csv_quoted_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the files with quoting on, so that names holding commas or quotes stay whole."""
     work = scratch_folder(spark, "quoted-scan")
-    drop = replay_deliveries(earliest_lines(TRAVEL_CSV_LINES.read(spark, data_dir)), f"{work}/drop")
+    drop = replay_deliveries(TRAVEL_CSV_LINES.read(spark, data_dir), f"{work}/drop")
     return scan_quoted(spark, drop, f"{work}/malformed_lines")
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from varve.functions.compare import any_null
 from varve.functions.dates import load_date
 from varve.operators.end_dated import OPEN_END
-from varve.operators.sequence import last_per_key
+from varve.operators.sequence import last_per_key, last_per_period
 from varve.operators.temporal import bitemporal_history
 from varve.plans.datasets import TRAVEL_RAW
-from varve.plans.travel.dimensions import PERSON, VERSIONS, as_versions, daily_winners
+from varve.plans.travel.dimensions import PERSON
 from varve.session import materialize, scratch_folder, write_table
 
 PERSON_DATE = ["person_id", "travel_date"]
@@ -17,16 +17,16 @@ PERSON_DATE = ["person_id", "travel_date"]
 
 def name_history(raw: DataFrame) -> DataFrame:
     """A version for each stretch of a person's load days that ended with the same name."""
-    days = daily_winners(as_versions(raw.dropna(subset=[*PERSON, "person_name"])))
+    named = raw.dropna(subset=[*PERSON, "person_name"]).select(
+        *PERSON, load_date("insert_ts").alias("start_dt"), "travel_date", "person_name"
+    )
+    days = last_per_period(named, PERSON, ["start_dt"], ["travel_date", "person_name"])
     # A person has one row per load day here.
     in_time = Window.partitionBy(*PERSON).orderBy("start_dt")
     name = F.col("person_name")
     days_left = F.count("*").over(Window.partitionBy(*PERSON)) - F.row_number().over(in_time) + 1
-    starts = (
-        days.select(*PERSON, VERSIONS.start().alias("start_dt"), name)
-        .withColumns({"days_left": days_left, "name_before": F.lag(name).over(in_time)})
-        .where(~name.eqNullSafe(F.col("name_before")))
-    )
+    compared = days.withColumns({"days_left": days_left, "name_before": F.lag(name).over(in_time)})
+    starts = compared.where(~name.eqNullSafe(F.col("name_before")))
     return starts.select(
         *PERSON,
         "start_dt",

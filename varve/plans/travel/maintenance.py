@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from varve.functions.compare import any_changed
 from varve.functions.dates import wall_clock
-from varve.operators.end_dated import lead_end_date
+from varve.operators.end_dated import lead_end_date, splice_versions
 from varve.operators.relational import distinct_keys
-from varve.operators.skew import keep_keys, split_by_keys
+from varve.operators.skew import keep_keys
 from varve.operators.temporal import chain_faults, merge_periods
 from varve.plans.datasets import TRAVEL_HISTORY, TRAVEL_LATEST, TRAVEL_RAW
 from varve.plans.travel.dimensions import PERSON, TRIP_VALUES, VERSIONS, as_versions
@@ -52,17 +52,12 @@ def missed_rows(raw: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def backfill_history(history: DataFrame, raw: DataFrame) -> DataFrame:
-    """The history with the :func:`missed_rows` spliced in. Only their people are chained again.
+    """The history after :func:`splice_versions` of the :func:`missed_rows`.
 
-    ``is_late`` tells those people's added versions from their stored ones, and is null for everyone
-    else. Backfilling the result adds nothing, since it holds the files that were missed.
+    Backfilling the result adds nothing, since it holds the files that were missed.
     """
     late = materialize(as_versions(missed_rows(raw, history)), "missed-rows")
-    affected, untouched = split_by_keys(history, distinct_keys(late, PERSON))
-    stored = affected.drop("end_dt").withColumn("is_late", F.lit(False))
-    together = stored.unionByName(late.withColumn("is_late", F.lit(True)))
-    spliced = lead_end_date(together, VERSIONS).unionByName(untouched, allowMissingColumns=True)
-    return spliced.select(*history.columns, "is_late")
+    return splice_versions(history, late, VERSIONS)
 
 
 def reconcile_latest(history: DataFrame, latest: DataFrame) -> DataFrame:

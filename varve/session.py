@@ -4,9 +4,12 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 DEFAULT_SETTINGS = {
@@ -22,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(
     app_name: str = "varve", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -68,7 +73,22 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that outlives any executor."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label))
+    folder = _temporary_folder.get() or shared_folder(rows.sparkSession)
+    return write_table(rows, f"{folder}/{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes inside the block when the block ends.
+
+    A load commits its results inside such a block, so a stream does not fill the shared folder.
+    """
+    with Location(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from varve.operators.relational import ingest_timestamp
 from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.sources.csv import csv_fields, mark_data_lines
 from varve.sources.deliveries import DELIVERY, first_deliveries, read_lines, stage_list
-from varve.sources.tables import AppendTable
+from varve.sources.tables import INITIAL_BATCH, AppendTable, no_rows
 
 LINEAGE = schema_of(source_filename=TEXT, insert_ts=TIME)
 REJECTED_LINES = schema_of(*LINEAGE, line_text=TEXT, fault=TEXT)
@@ -41,10 +41,10 @@ class RawArea:
         self._sorted_out = AppendTable(spark, f"{folder}/sorted_out", LINEAGE)
 
     def adopt(self, existing: DataFrame) -> None:
-        """Start from the rows of an existing raw table, whose files then count as loaded."""
-        self.raw.create_if_missing(existing)
-        loads = existing.groupBy(*LINEAGE.names).count()
-        self.loaded_files.create_if_missing(loads.toDF(*DELIVERY, "rows_loaded"))
+        """Continue an existing raw table. Its rows stay in place, and its files count as loaded."""
+        self.raw.start_from(existing)
+        loads = existing.groupBy(*LINEAGE.names).agg(F.count("*"), F.lit(None).cast(LONG))
+        self.loaded_files.commit(INITIAL_BATCH, loads.toDF(*LOADED_FILES.names))
 
     def unloaded(self, files: DataFrame) -> DataFrame:
         """Of a listing, the earliest delivery of each name that has not been loaded."""
@@ -59,6 +59,21 @@ class RawArea:
         """
         writer = self._with_outcomes(lines).write.partitionBy("outcome").format("parquet")
         self._sorted_out.save_batch(batch_id, writer)
+        self._publish(batch_id)
+
+    def finish_loads(self) -> None:
+        """Complete a load that failed after its lines were written."""
+        for batch_id in self._sorted_out.batch_ids_ahead_of(self.loaded_files):
+            self._publish(batch_id)
+
+    def reserve_batch(self) -> int:
+        """Record a load of nothing, whose id the tables downstream can use for their own work."""
+        batch_id = self.loaded_files.next_batch_id()
+        self._sorted_out.commit(batch_id, no_rows(self.spark, LINEAGE))
+        self._publish(batch_id)
+        return batch_id
+
+    def _publish(self, batch_id: int) -> None:
         written = self._sorted_out.batch_path(batch_id)
         self.raw.take_batch(batch_id, f"{written}/outcome=loaded")
         self.rejected.take_batch(batch_id, f"{written}/outcome=rejected")

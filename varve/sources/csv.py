@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.functions.compare import fields_once
 from varve.functions.text import full_match
 from varve.sources.deliveries import file_pattern_scan, mark_first_lines
 
@@ -61,8 +62,7 @@ def csv_fields(
     schema = ", ".join(f"`{name}` string" for name in ("_lead", *columns))
     record = F.concat(F.lit(csv_format.separator), _record())
     parsed = lines.withColumn("_fields", F.from_csv(record, schema, csv_format.parser_options()))
-    # A generator keeps later filters from being pushed down, where each would parse again.
-    return parsed.select(*lines.columns, F.inline(F.array("_fields"))).drop("_lead")
+    return parsed.select(*lines.columns, fields_once("_fields")).drop("_lead")
 
 
 def mark_data_lines(lines: DataFrame) -> DataFrame:
@@ -71,6 +71,14 @@ def mark_data_lines(lines: DataFrame) -> DataFrame:
     return marked.withColumn("is_data", ~F.col("is_first") & ~is_blank()).drop("is_first")
 
 
+def csv_rows(
+    lines: DataFrame, columns: Sequence[str], csv_format: CsvFormat = UNQUOTED
+) -> DataFrame:
+    """The data lines among scanned lines, with their text fields."""
+    data = mark_data_lines(lines).where("is_data").drop("is_data")
+    return csv_fields(data, columns, csv_format)
+
+
 def csv_scan(
     spark: SparkSession,
     folder: str,
@@ -80,5 +88,4 @@ def csv_scan(
     regex: str | None = None,
 ) -> DataFrame:
     """The data lines of a folder's plain and compressed CSV files, with their text fields."""
-    lines = mark_data_lines(file_pattern_scan(spark, folder, glob, regex))
-    return csv_fields(lines.where("is_data").drop("is_data"), columns, csv_format)
+    return csv_rows(file_pattern_scan(spark, folder, glob, regex), columns, csv_format)

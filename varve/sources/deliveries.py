@@ -11,13 +11,18 @@ Files are chosen on their listing, so a file that is not wanted is never opened.
 """
 
 import logging
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varve.functions.dates import utc_wall_clock
 from varve.functions.text import full_match, glob_match
-from varve.operators.skew import broadcast_if_few, keep_keys, spread_join
+from varve.operators.skew import broadcast_if_few, spread_join
+from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.session import materialize
 from varve.sources.filesystem import Location
 from varve.sources.tables import BatchFolder
@@ -29,7 +34,9 @@ LINE_SCHEMA = "line_text string"
 # Lines end at a line feed only, so that a stray carriage return cannot split a record.
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
+_LISTING = schema_of(file_uri=TEXT, file_name=TEXT, arrived_at=TIME, part=TEXT)
 _PART_FILE = r"^(.*/delivery=([^/@]*)@([^/@]*)@([^/@]*))/[^/]*$"
+_PARALLEL_RENAMES = 8
 
 
 def delivery_label() -> Column:
@@ -86,35 +93,60 @@ def stage_list(
     return matching.where(full_match("file_name", regex)) if regex else matching
 
 
-def first_deliveries(rows: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Of files or lines, those of each name's earliest delivery, unless the name is ``known``."""
-    earliest = rows.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+def first_deliveries(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Of a listing, each name's earliest delivery, unless the name is ``known``."""
+    earliest = F.min("arrived_at").over(Window.partitionBy("file_name"))
+    first = files.withColumn("_earliest", earliest).where("arrived_at = _earliest")
     if known is not None:
-        earliest = earliest.join(known.select("file_name"), "file_name", "left_anti")
-    return keep_keys(rows, earliest)
+        first = first.join(known.select("file_name"), "file_name", "left_anti")
+    return first.select(*files.columns)
 
 
-def file_lineage(lines: DataFrame, files: DataFrame, file_count: int) -> DataFrame:
+def _place_in_block() -> Column:
+    """A scanned line's number, from 1, in the stretch of its file that one task reads.
+
+    Spark's text source gives no line numbers, and a window would shuffle every line to count them.
+    The reading task counts them instead; only a number per line goes to Python and back.
+    """
+
+    def count_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_block, counted = None, 0
+        for batch in batches:
+            blocks, rows = batch.to_numpy(), np.arange(len(batch))
+            opens = np.append(blocks[0] != last_block, blocks[1:] != blocks[:-1])
+            places = rows + 1 - np.maximum.accumulate(np.where(opens, rows, -counted))
+            last_block, counted = blocks[-1], places[-1]
+            yield pa.array(places)
+
+    counter = F.arrow_udf(count_runs, LONG).asNondeterministic()
+    return counter(F.xxhash64("file_uri", "block_start"))
+
+
+def file_lineage(lines: DataFrame, files: pa.Table) -> DataFrame:
     """The scanned lines of the listed ``files``, tagged with their delivery and ``part``.
 
-    Also adds the delivery's ``label`` and ``line_order``, which rises within a part, so ``lines``
-    must not have been shuffled. Names are worked out per file; per line that would dwarf the scan.
+    Also adds the delivery's ``label``, a ``line_order`` that rises within a part, and the
+    ``line_in_part``, from 1. So ``lines`` must not have been shuffled. Names are worked out per
+    file; per line that would dwarf the scan.
     """
-    names = files.select("file_uri", *DELIVERY, delivery_label().alias("label"), "part")
-    ordered = lines.withColumn("line_order", F.monotonically_increasing_id())
-    tagged = ordered.join(broadcast_if_few(names, file_count), "file_uri")
+    listing = lines.sparkSession.createDataFrame(files.select(_LISTING.names), _LISTING)
+    names = listing.withColumn("label", delivery_label())
+    places = {"line_order": F.monotonically_increasing_id(), "line_in_part": _place_in_block()}
+    tagged = lines.withColumns(places).join(broadcast_if_few(names, len(files)), "file_uri")
     part = F.concat("part", part_number("block_start")).alias("part")
-    return tagged.select(*DELIVERY, "label", part, "line_order", "line_text")
+    return tagged.select(*DELIVERY, "label", part, *places, "line_text")
 
 
 def read_lines(files: DataFrame) -> DataFrame:
     """Every line of the listed files, with its :func:`file_lineage`."""
     # One row per file, which is what Spark itself holds to plan any scan.
-    listing, spark = files.toArrow(), files.sparkSession
-    paths = [_escape_glob(location) for location in listing["location"].to_pylist()]
+    return _read_listed(files.sparkSession, files.toArrow())
+
+
+def _read_listed(spark: SparkSession, files: pa.Table) -> DataFrame:
+    paths = [_escape_glob(location) for location in files["location"].to_pylist()]
     scanned = spark.read.schema(LINE_SCHEMA).options(**TEXT_OPTIONS).format("text").load(paths)
-    fixed_listing = spark.createDataFrame(listing, files.schema)
-    return file_lineage(with_file_metadata(scanned), fixed_listing, len(paths))
+    return file_lineage(with_file_metadata(scanned), files)
 
 
 def _escape_glob(path: str) -> str:
@@ -128,24 +160,19 @@ def file_pattern_scan(
     return read_lines(stage_list(spark, folder, glob, regex))
 
 
-def _place_in_part() -> Column:
-    # A part is at most what one task read, so this window is bounded however long the file is.
-    return F.row_number().over(Window.partitionBy(*DELIVERY, "part").orderBy("line_order"))
-
-
 def mark_first_lines(lines: DataFrame) -> DataFrame:
     """The scanned lines with ``is_first``, which is true for the first line of each delivery."""
-    is_first = (_place_in_part() == 1) & full_match("part", "0+")
+    is_first = (F.col("line_in_part") == 1) & full_match("part", "0+")
     return lines.select(*DELIVERY, "line_text", is_first.alias("is_first"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
     """The scanned lines with ``line_no``, counted from 1 across all parts of a delivery."""
-    placed = materialize(lines.withColumn("_place", _place_in_part()), "lines")
+    placed = materialize(lines.drop("label", "line_order"), "lines")
     in_order = Window.partitionBy(*DELIVERY).orderBy("part")
     sizes = placed.groupBy(*DELIVERY, "part").count()
     offsets = sizes.withColumn("_offset", F.sum("count").over(in_order) - F.col("count"))
-    line_no = (F.col("_offset") + F.col("_place")).alias("line_no")
+    line_no = (F.col("_offset") + F.col("line_in_part")).alias("line_no")
     return spread_join(placed, offsets, [*DELIVERY, "part"]).select(*DELIVERY, line_no, "line_text")
 
 
@@ -165,26 +192,31 @@ def stage_compress(
     task compresses the stretch of a file that it read.
     """
     spark = stage.spark
-    Location(spark, stage.path).make_folder()
-    fresh = first_deliveries(stage_list(spark, drop, glob), stage_list(spark, stage.path))
-    lines = read_lines(fresh)
-    if lines.inputFiles():
-        stage.save_batch(batch_id or stage.next_batch_id(), part_writer(lines, "gzip"))
+    stage.create_if_missing()
+    staged = stage_list(spark, stage.path) if stage.batch_ids() else None
+    if fresh := first_deliveries(stage_list(spark, drop, glob), staged).toArrow():
+        writer = part_writer(_read_listed(spark, fresh), "gzip")
+        stage.save_batch(batch_id or stage.next_batch_id(), writer)
 
 
 def archive_ingested(drop: str, loaded: DataFrame, archive: str) -> None:
     """Move the deliveries that are listed in ``loaded`` from the drop folder to the archive.
 
-    Everything else stays, including a later delivery under a loaded name.
+    Everything else stays, including a later delivery under a loaded name. Moving is renaming, so no
+    content is read or copied.
     """
     spark = loaded.sparkSession
     if Location(spark, drop).contains(Location(spark, archive)):
         raise ValueError("the archive must lie outside the drop folder, or it would be read again")
     Location(spark, archive).make_folder()
-    done = stage_list(spark, drop).join(loaded.select(*DELIVERY), DELIVERY, "left_semi")
-    for (location,) in done.select("location").toLocalIterator():
+
+    def move(location: str) -> None:
         target = Location(spark, f"{archive}/{location.rpartition('/')[2]}")
         try:
             Location(spark, location).move_to(target)
         except FileExistsError:
             logger.warning("%s stays in place, because %s exists", location, target.path)
+
+    done = stage_list(spark, drop).join(loaded.select(*DELIVERY), DELIVERY, "left_semi")
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(move, done.select("location").toArrow()["location"].to_pylist()))

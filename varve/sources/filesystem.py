@@ -1,8 +1,13 @@
 """Folder operations on any file system that the session can read, such as HDFS or a local disk.
 
-There is deliberately no way to delete or overwrite here.
+Nothing here overwrites, and the only thing ever deleted is a temporary folder that was made here.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +16,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._spark = spark
+        self._handle = self._java_class("org.apache.hadoop.fs.Path")(path)
         self._system = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -24,8 +30,10 @@ class Location:
 
     def matches(self) -> list[str]:
         """The existing paths that this one matches when read as a glob."""
-        found = self._system.globStatus(self._handle) or []
-        return [status.getPath().toString() for status in found]
+        if not (found := self._system.globStatus(self._handle)):
+            return []
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        return [path.toString() for path in paths]
 
     def contains(self, other: "Location") -> bool:
         """Whether ``other`` is this folder or lies inside it."""
@@ -38,5 +46,17 @@ class Location:
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """A path of a new, random name in this folder, which is removed again after the block."""
+        own = Location(self._spark, f"{self.path}/temporary-{uuid.uuid4().hex}")
+        try:
+            yield own.path
+        finally:
+            own._system.delete(own._handle, True)
+
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)
+
     def _full_name(self) -> str:
         return self._system.makeQualified(self._handle).toString().rstrip("/") + "/"

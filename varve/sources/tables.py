@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from varve.sources.filesystem import Location
 
-# The batch that holds a table's initial rows, if it has any. Loads are numbered from 1.
+# Loads are numbered from 1. This id is left for what a table takes over from elsewhere.
 INITIAL_BATCH = 0
 
 
@@ -34,6 +34,10 @@ class BatchFolder:
         self.spark = spark
         self.path = path
 
+    def create_if_missing(self) -> None:
+        """Make the folder, so that it can be read or watched before its first batch."""
+        Location(self.spark, self.path).make_folder()
+
     def batch_path(self, batch_id: int) -> str:
         """Where a batch lies once it is committed."""
         return f"{self.path}/batch={batch_id}"
@@ -42,23 +46,28 @@ class BatchFolder:
         """The committed ids in rising order, optionally only those below ``before``."""
         return self._ids_having("", before)
 
-    def batch_ids_missing_from(self, downstream: "BatchFolder") -> list[int]:
-        """The committed ids, in rising order, that a table fed from this one has not committed."""
-        return sorted(set(self.batch_ids()) - set(downstream.batch_ids()))
+    def batch_ids_ahead_of(self, downstream: "BatchFolder") -> list[int]:
+        """The committed ids, in rising order, that a table fed from this one has not reached."""
+        reached = downstream.last_batch_id()
+        return [batch_id for batch_id in self.batch_ids() if batch_id > reached]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch is committed."""
         return Location(self.spark, self.batch_path(batch_id)).exists()
 
+    def last_batch_id(self) -> int:
+        """The greatest committed id, or 0."""
+        return max(self.batch_ids(), default=INITIAL_BATCH)
+
     def next_batch_id(self) -> int:
         """The id that follows the committed ones."""
-        return max(self.batch_ids(), default=INITIAL_BATCH) + 1
+        return self.last_batch_id() + 1
 
     def save_batch(self, batch_id: int, writer: DataFrameWriter) -> None:
         """Run ``writer`` and publish its files as that batch, unless the batch exists."""
         if self.has_batch(batch_id):
             return
-        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
+        pending = self._pending_path()
         writer.save(pending)
         self.take_batch(batch_id, pending)
 
@@ -71,10 +80,13 @@ class BatchFolder:
             return
         written = Location(self.spark, folder)
         written.make_folder()
-        Location(self.spark, self.path).make_folder()
+        self.create_if_missing()
         written.move_to(Location(self.spark, self.batch_path(batch_id)))
 
-    def _ids_having(self, subfolder: str, before: int | None) -> list[int]:
+    def _pending_path(self) -> str:
+        return f"{self.path}/_pending-{uuid.uuid4().hex}"
+
+    def _ids_having(self, subfolder: str, before: int | None = None) -> list[int]:
         paths = Location(self.spark, f"{self.path}/batch=*{subfolder}").matches()
         ids = sorted(int(re.findall(r"/batch=(\d+)", path)[-1]) for path in paths)
         return [batch_id for batch_id in ids if before is None or batch_id < before]
@@ -86,17 +98,15 @@ class BatchTable(BatchFolder):
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path)
         self.schema = schema
+        self._initial_rows: DataFrame | None = None
 
-    def create_if_missing(self, initial_rows: DataFrame | None = None) -> None:
-        """Start the table, empty or with rows taken over from elsewhere, unless it has batches.
+    def start_from(self, rows: DataFrame) -> None:
+        """Let the table begin with rows that are stored elsewhere, without copying them first.
 
         Columns that the rows lack are null.
         """
-        if initial_rows is None:
-            Location(self.spark, self.path).make_folder()
-        elif not self.batch_ids():
-            blank = no_rows(self.spark, self.schema)
-            self.commit(INITIAL_BATCH, blank.unionByName(initial_rows, allowMissingColumns=True))
+        blank = no_rows(self.spark, self.schema)
+        self._initial_rows = blank.unionByName(rows, allowMissingColumns=True).select(blank.columns)
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Write ``rows`` as that batch, unless the batch exists."""
@@ -106,6 +116,9 @@ class BatchTable(BatchFolder):
         """The rows that one batch wrote."""
         return self._scan([self.batch_path(batch_id)])
 
+    def _read_initial(self) -> DataFrame:
+        return self._scan([]) if self._initial_rows is None else self._initial_rows
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -123,7 +136,13 @@ class AppendTable(BatchTable):
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan([self.batch_path(batch_id) for batch_id in self.batch_ids()])
+        appended = self._scan([self.batch_path(batch_id) for batch_id in self.batch_ids()])
+        return appended if self._initial_rows is None else self._initial_rows.union(appended)
+
+    def read_after(self, batch_id: int) -> DataFrame:
+        """The rows of the batches after that one, such as those that a consumer has yet to see."""
+        later = (other for other in self.batch_ids() if other > batch_id)
+        return self._scan([self.batch_path(other) for other in later])
 
     def last_number(self, column: str) -> int:
         """The greatest value, or 0, of a counter that rises from batch to batch.
@@ -141,7 +160,8 @@ class SnapshotTable(BatchTable):
 
     def read(self, before: int | None = None) -> DataFrame:
         """The newest state, or the one ``before`` a batch."""
-        return self._scan([self.batch_path(batch_id) for batch_id in self.batch_ids(before)[-1:]])
+        ids = self.batch_ids(before)
+        return self.read_batch(ids[-1]) if ids else self._read_initial()
 
 
 class HistoryTable(BatchTable):
@@ -155,26 +175,60 @@ class HistoryTable(BatchTable):
         super().__init__(spark, path, schema)
         self._is_live = is_live
 
-    def commit(self, batch_id: int, rows: DataFrame, keep_live: Column | None = None) -> None:
-        """Replace the live rows with ``rows``. ``keep_live`` delays the sealing of some."""
-        is_live = self._is_live if keep_live is None else self._is_live | keep_live
-        part = F.when(is_live, "live").otherwise("sealed").alias("part")
-        parted = rows.select(*self.schema.names, part)
-        self.save_batch(batch_id, parted.write.partitionBy("part").format("parquet"))
-
-    def read_live(self) -> DataFrame:
-        """The rows that the next batch may change."""
-        newest = [f"{self.batch_path(batch_id)}/part=live" for batch_id in self.batch_ids()[-1:]]
-        return self._scan([folder for folder in newest if Location(self.spark, folder).exists()])
-
-    def read_sealed(self) -> DataFrame:
-        """The rows that never change again."""
-        ids = self._ids_having("/part=sealed", None)
+    def commit(
+        self,
+        batch_id: int,
+        rows: DataFrame,
+        keep_live: Column | bool = False,
+        set_aside: Column | bool = False,
+    ) -> None:
+        """Replace the live rows with ``rows``. ``keep_live`` delays the sealing of some.
+
+        Rows that are ``set_aside`` do not become part of the table. The same write puts them into
+        :meth:`set_aside_path`, from where a quarantine can take them.
+        """
+        is_live = self._is_live | keep_live
+        part = F.when(F.lit(set_aside), "aside").when(is_live, "live").otherwise("sealed")
+        self.save_batch(batch_id, self._part_writer(rows, part))
+
+    def rewrite(self, batch_id: int, rows: DataFrame) -> None:
+        """Replace all rows, sealed ones too. Readers need no earlier batch afterwards."""
+        if self.has_batch(batch_id):
+            return
+        pending = self._pending_path()
+        self._part_writer(rows, F.when(self._is_live, "live").otherwise("sealed")).save(pending)
+        Location(self.spark, f"{pending}/_rewritten").make_folder()
+        self.take_batch(batch_id, pending)
+
+    def last_rewrite(self, before: int | None = None) -> int:
+        """The id of the oldest batch that readers need."""
+        return max(self._ids_having("/_rewritten", before), default=INITIAL_BATCH)
+
+    def set_aside_path(self, batch_id: int) -> str:
+        """Where a batch left the rows that it set aside."""
+        return f"{self.batch_path(batch_id)}/part=aside"
+
+    def read_live(self, before: int | None = None) -> DataFrame:
+        """The rows that the next batch replaces. For the first batch these are all initial rows."""
+        if not (ids := self.batch_ids(before)):
+            return self._read_initial()
+        live = f"{self.batch_path(ids[-1])}/part=live"
+        return self._scan([live] if Location(self.spark, live).exists() else [])
+
+    def read_sealed(self, before: int | None = None) -> DataFrame:
+        """The rows that only a rewrite changes."""
+        oldest = self.last_rewrite(before)
+        ids = (other for other in self._ids_having("/part=sealed", before) if other >= oldest)
         return self._scan([f"{self.batch_path(batch_id)}/part=sealed" for batch_id in ids])
 
-    def read(self) -> DataFrame:
-        """The whole history."""
-        return self.read_sealed().unionByName(self.read_live())
+    def read(self, before: int | None = None) -> DataFrame:
+        """The whole history, or as it was ``before`` a batch. A load may be running meanwhile."""
+        before = self.next_batch_id() if before is None else before
+        return self.read_sealed(before).unionByName(self.read_live(before))
+
+    def _part_writer(self, rows: DataFrame, part: Column) -> DataFrameWriter:
+        parted = rows.select(*self.schema.names, part.alias("part"))
+        return parted.write.partitionBy("part").format("parquet")
 
 
 class WideningTable(BatchFolder):
@@ -190,7 +244,7 @@ class WideningTable(BatchFolder):
 
     def current_schema(self) -> StructType:
         """The schema of the newest batch that has rows."""
-        if not (ids := self._ids_having("/_layout=*", None)):
+        if not (ids := self._ids_having("/_layout=*")):
             return self._initial_schema
         return self.spark.read.parquet(self.batch_path(ids[-1]), recursiveFileLookup=True).schema
 

@@ -6,15 +6,22 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from varve.session import batch_snapshot
+from varve.session import batch_snapshot, temporary_tables
 from varve.sources.filesystem import Location
 from varve.sources.tables import INITIAL_BATCH, AppendTable, BatchFolder
 from varve.streaming.run_log import RunLog
 
 BatchFunction = Callable[[DataFrame, int], None]
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch uploads only its own changes, and does not read each key once more just to count it.
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def table_sink(table: AppendTable) -> BatchFunction:
@@ -45,7 +52,8 @@ def microbatch_apply(
         with batch_snapshot(batch) if stateful else nullcontext():
             if batch.isEmpty():
                 return
-            with log.recording(batch_id, batch.count()) if log else nullcontext():
+            recording = log.recording(batch_id, batch.count()) if log else nullcontext()
+            with recording, temporary_tables(batch.sparkSession):
                 apply(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -58,7 +66,7 @@ def require_own_checkpoint(table: BatchFolder, checkpoint: str) -> None:
 
     The stream would number its batches from 1 again, and they would be skipped as replays.
     """
-    has_loads = table.next_batch_id() > INITIAL_BATCH + 1
+    has_loads = table.last_batch_id() > INITIAL_BATCH
     if has_loads and not Location(table.spark, checkpoint).exists():
         raise ValueError(f"{table.path} was not written by the stream at {checkpoint}")
 
@@ -73,11 +81,11 @@ def resume_stream(
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of queries started inside off the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _DISK_STATE_STORE)
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from varve.functions.text import glob_match
-from varve.session import materialize
 from varve.sources.deliveries import (
     LINE_SCHEMA,
     TEXT_OPTIONS,
@@ -40,9 +39,8 @@ def arrived_lines(
     ``choose`` may narrow the listing of the batch's files further.
     """
     listing = identify_files(batch.select("file_uri", "modified").distinct())
-    matching = materialize(listing.where(glob_match("file_name", glob)), "arrived-files")
-    files = choose(matching) if choose else matching
-    return file_lineage(batch, files, matching.count())
+    matching = listing.where(glob_match("file_name", glob))
+    return file_lineage(batch, (choose(matching) if choose else matching).toArrow())
 
 
 def append_stream(table: AppendTable) -> DataFrame:

@@ -148,7 +148,7 @@ def test_merging_into_a_table_that_repeats_a_key(spark, skewed):
     source = spark.range(-2, 0).selectExpr("id AS key", "-7L AS value")
     result = merge_upsert(target, source, ["key"], ["value"])
     updated = target.selectExpr("key", "if(key = -1, -7, value)")
-    assert_same_rows(result, updated.union(source.where("key = -2")))
+    assert_same_rows(result, updated.union(source.join(target, "key", "left_anti")))
     assert_balanced(result)
 
 

@@ -123,27 +123,33 @@ def scd2_by_date(
     stored = history.where(can_end).withColumn("_precedes", F.when(~provisional, True))
     rows = stored.unionByName(batch, allowMissingColumns=True).withColumn("_is_real", F.lit(True))
     order = version_order(batch, replace(layout, order=("_precedes", *layout.order)))
+
     hot = find_hot_keys(rows, keys)
     spread = _spread_followed_rows(rows, [*keys, start, layout.end], order, hot)
     if hot:
         # One marker per day tells every salt of a hot key about the key's other rows.
         days = rows.where(hot.holds()).select(*keys, start.alias(layout.ts), layout.end).distinct()
         spread = spread.unionByName(replicate(days, hot, "_salt"), allowMissingColumns=True)
+    ended = _end_stored_and_new_rows(spread, layout, order).where("_is_real")
+    return history.where(~can_end).unionByName(ended.select(*history.columns))
+
 
-    same_key = Window.partitionBy(*keys, "_own_day", "_salt")
+def _end_stored_and_new_rows(rows: DataFrame, layout: EndDated, order: list[Column]) -> DataFrame:
+    """Set the end dates of open versions, and of the batch rows among them, which have none yet."""
+    start, is_stored = layout.start(), F.isnotnull(layout.end)
+    same_key = Window.partitionBy(*layout.keys, "_own_day", "_salt")
     chain = same_key.orderBy(*order)
     whole_chain = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_stored = F.isnotnull(layout.end)
+
     stored_day = F.max(F.when(is_stored, start)).over(whole_chain)
     is_on_time = ~is_stored & (start >= F.coalesce("_stored_day", start))
     first_load_day = F.min(F.when(is_on_time, start)).over(same_key)
     closing = F.when(F.col("_precedes"), F.coalesce(first_load_day, layout.end))
-    ended = (
-        spread.withColumn("_own_day", F.when(any_null(keys), start))
+    return (
+        rows.withColumn("_own_day", F.when(any_null(layout.keys), start))
         .withColumns({"_next_start": _next_start(layout, chain), "_stored_day": stored_day})
         .withColumn(layout.end, closing.when(is_stored | is_on_time, F.col("_next_start")))
     )
-    return history.where(~can_end).unionByName(ended.where("_is_real").select(*history.columns))
 
 
 def split_late(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.compare import nulls_last
 from varve.functions.dates import load_date
+from varve.operators.copies import repeat_rows, with_copy_counts
 from varve.operators.relational import (
     CURRENT,
     EXPIRED,
@@ -28,14 +29,12 @@ from varve.operators.relational import (
     with_types_of,
 )
 from varve.operators.sequence import last_per_period, scan_ordered
-from varve.operators.skew import HotKeys, find_hot_keys, keep_keys, spread_join
-from varve.session import materialize, shuffle_partitions
+from varve.operators.skew import HotKeys, find_hot_keys, narrow_to_keys, spread_join
+from varve.session import materialize
 
 # The end date of a current row. It is not the one that end-dated histories use.
 FLAGGED_OPEN_END = date(9999, 12, 12)
 
-_COPIES_PER_CHUNK = 10_000
-
 
 class Policy(Enum):
     """Which sightings become versions, and which groups a refresh expires.
@@ -118,21 +117,20 @@ def scd2_by_flag(
     """The history after applying the batch's refreshes in order.
 
     ``sealed`` may hold expired rows that are stored apart from ``target``. They are consulted,
-    since an item's newest version is often expired, but not returned. The batch's columns take the
-    target's types only in the rows that are appended, so a variant becomes text only there.
+    since an item's newest version is often expired, but not returned.
     """
     # Items are ranked before their ids become text, so that 10 follows 9.
     ranked = batch.withColumn("_rank", F.struct(layout.item, "load_seq", "position"))
     sightings = with_types_of(ranked, target, layout.keys)
     stored = target if sealed is None else target.unionByName(sealed)
-    stored = keep_keys(stored, distinct_keys(sightings, [layout.group]))
-
-    is_as_written = policy is Policy.AS_WRITTEN
-    choose = _with_copy_counts if is_as_written else _real_changes
-    shared = [name for name in batch.columns if name in target.columns]
-    touching = with_types_of(choose(stored, sightings, layout), target, shared)
-    touching = materialize(touching, "versions")
-    appended = _repeat(touching, F.col("_copies")) if is_as_written else touching
+    stored = narrow_to_keys(stored, distinct_keys(sightings, [layout.group]))
+
+    if policy is Policy.CHANGES_ONLY:
+        touching = appended = materialize(_real_changes(stored, sightings, layout), "versions")
+    else:
+        counted = with_copy_counts(stored, sightings, layout.keys, layout.tracked)
+        touching = materialize(counted, "sightings")
+        appended = repeat_rows(touching, F.col("_copies"), "_rank")
     in_play = target.where(is_current()).select(layout.group).union(appended.select(layout.group))
     hot = find_hot_keys(in_play, [layout.group])
 
@@ -167,78 +165,3 @@ def _real_changes(stored: DataFrame, sightings: DataFrame, layout: Flagged) -> D
         .withColumn("_is_new", F.isnull("_before"))
         .drop("_before", "_age")
     )
-
-
-def _with_copy_counts(stored: DataFrame, sightings: DataFrame, layout: Flagged) -> DataFrame:
-    """Add ``_is_new`` and ``_copies``, the times that the as-written policy appends a sighting.
-
-    Each refresh's copies raise the counts that the next refresh sees, so the counts are folded
-    over the refreshes per item. The fold holds one counter for each distinct value that the batch
-    has for the item; the policy's own output grows with the square of that number.
-    """
-    keys = layout.keys
-    digest = F.coalesce(F.sha2(F.col(layout.tracked).cast("string"), 256), F.lit(""))
-    sightings = sightings.withColumn("_digest", digest)
-    is_sighted, has_value = F.isnotnull("opened_in"), F.col("_digest") != ""
-    tallies = (
-        sightings.select(*keys, "_digest", "opened_in")
-        .unionByName(stored.select(*keys, digest.alias("_digest")), allowMissingColumns=True)
-        .groupBy(*keys, "_digest", "opened_in")
-        .count()
-    )
-    seen = F.collect_list(F.when(is_sighted, F.struct("opened_in", "count")))
-    values = tallies.groupBy(*keys, "_digest").agg(
-        F.sum(F.when(is_sighted, 0).otherwise(F.col("count"))).alias("stored"),
-        F.map_from_entries(seen).alias("seen"),
-    )
-    value = F.struct("_digest", "stored", "seen", has_value.alias("has_value"))
-    items = values.groupBy(*keys).agg(
-        (F.sum("stored") > 0).alias("is_stored"),
-        F.sum(F.when(has_value, F.col("stored")).otherwise(0)).alias("stored_values"),
-        F.collect_list(F.when(F.size("seen") > 0, value)).alias("values"),
-    )
-    counts = items.select(*keys, F.inline(_fold_copy_counts()))
-    return spread_join(sightings, counts, [*keys, "_digest", "opened_in"])
-
-
-def _fold_copy_counts() -> Column:
-    """For one item, an array with the copies per sighting of each value in each refresh."""
-    values, zero = F.col("values"), F.lit(0).cast("bigint")
-    refreshes = F.array_sort(F.array_distinct(F.flatten(F.transform("values.seen", F.map_keys))))
-    entry = "struct<_digest:string,opened_in:timestamp_ntz,_is_new:boolean,_copies:bigint>"
-
-    def state(added: Column, entries: Column) -> Column:
-        return F.struct(added.alias("added"), entries.alias("entries"))
-
-    def apply_refresh(before: Column, refresh: Column) -> Column:
-        is_new = ~F.col("is_stored") & (F.size(before["entries"]) == 0)
-        total = F.aggregate(before["added"], F.col("stored_values"), lambda rows, n: rows + n)
-
-        def copies(value: Column, added: Column) -> Column:
-            differing = total - value["stored"] - added
-            return F.when(is_new, 1).when(value["has_value"], differing).otherwise(0)
-
-        def grow(value: Column, added: Column) -> Column:
-            times = F.when(value["has_value"], F.try_element_at(value["seen"], refresh))
-            return added + F.coalesce(times, zero) * copies(value, added)
-
-        def describe(value: Column, added: Column) -> Column:
-            found = F.struct(value["_digest"], refresh, is_new, copies(value, added))
-            return F.when(F.map_contains_key(value["seen"], refresh), found.cast(entry))
-
-        entries = F.array_compact(F.zip_with(values, before["added"], describe))
-        added = F.zip_with(values, before["added"], grow)
-        return state(added, F.concat(before["entries"], entries))
-
-    start = state(F.array_repeat(zero, F.size(values)), F.array().cast(f"array<{entry}>"))
-    return F.aggregate(refreshes, start, apply_refresh)["entries"]
-
-
-def _repeat(rows: DataFrame, copies: Column) -> DataFrame:
-    """Repeat each row, in chunks that spread a row with very many copies over all tasks."""
-    chunk = F.col("_chunk")
-    starts = F.sequence(F.lit(0).cast("bigint"), copies - 1, F.lit(_COPIES_PER_CHUNK))
-    chunks = rows.where(copies > 0).withColumn("_chunk", F.explode(starts))
-    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), "_rank", "_chunk")
-    size = F.least(copies - chunk, F.lit(_COPIES_PER_CHUNK)).cast("int")
-    return spread.withColumn("_chunk", F.explode(F.array_repeat(chunk, size))).drop("_chunk")

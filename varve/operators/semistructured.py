@@ -46,17 +46,25 @@ def lateral_flatten(rows: DataFrame, document: str) -> DataFrame:
 
 
 def _leaf_types(records: DataFrame, document: str, depth: int) -> DataFrame:
-    """The ``path`` and ``type`` of each value in the documents, looking ``depth`` objects deep."""
+    """The ``path``, ``type`` and ``uses`` of the documents' values, ``depth`` objects deep.
+
+    Documents of one shape give the same answer, so only one of each shape is taken apart.
+    """
     path, name = F.col("path"), F.col("name")
-    leaves = records.select(F.array().cast("array<string>"), document).toDF("path", "value")
+    leaves = (
+        records.groupBy(F.sha1(F.schema_of_variant(document)))
+        .agg(F.any_value(document).alias("value"), F.count("*").alias("uses"))
+        .withColumn("path", F.array().cast("array<string>"))
+    )
     for _ in range(depth):
         opened = leaves.select("*", F.explode_outer(object_fields("value")).alias("name", "inner"))
         leaves = opened.select(
             F.when(name.isNull(), path).otherwise(F.array_append(path, name)).alias("path"),
             F.coalesce("inner", "value").alias("value"),
+            "uses",
         )
     found = F.regexp_replace(F.schema_of_variant("value"), r"DECIMAL\(\d+,\d+\)", "DOUBLE")
-    typed = leaves.select("path", found.alias("type")).where(~F.col("type").isin(_UNTYPED))
+    typed = leaves.withColumn("type", found).where(~F.col("type").isin(_UNTYPED))
     # Anything irregular is kept as JSON text.
     column_type = F.when(F.col("type").isin(list(_COLUMN_TYPES)), F.col("type")).otherwise("STRING")
     return typed.where(F.size(path) > 0).withColumn("type", column_type)
@@ -90,7 +98,7 @@ def widen_schema(
     found = (
         _leaf_types(records, document, depth)
         .groupBy("path")
-        .agg(F.collect_set("type").alias("types"), F.count("*").alias("uses"))
+        .agg(F.collect_set("type").alias("types"), F.sum("uses").alias("uses"))
     )
     fixed = [field for field in schema if FIELD_PATH not in field.metadata]
     fields = {tuple(f.metadata[FIELD_PATH]): f for f in schema if FIELD_PATH in f.metadata}

@@ -151,6 +151,13 @@ def keep_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return split_by_keys(rows, listed)[0]
 
 
+def narrow_to_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """:func:`keep_keys` if that takes no shuffle, else all rows, for work that ignores the rest."""
+    if not are_few(rows.sparkSession, listed.count()):
+        return rows
+    return rows.join(F.broadcast(listed), listed.columns, "left_semi").select(*rows.columns)
+
+
 def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two sides that may both repeat a key, balanced by the size of its output.
 

@@ -51,7 +51,8 @@ def array_elements(raw: DataFrame) -> DataFrame:
     """
     elements = F.col("_elements")
     return raw.withColumn("_elements", parse_payload("json_payload", "array<variant>")).select(
-        *raw.drop("json_payload").columns,
+        "unique_number",
+        "insert_ts",
         refresh_window().alias("window_start"),
         elements.isNotNull().alias("is_array"),
         F.posexplode_outer(elements).alias("position", "element"),

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from varve.filesystem import Location
 from varve.functions.dates import midnight, wall_clock
+from varve.functions.payloads import serialize_payload
 from varve.operators.flagged import Flagged, Policy, scd2_by_flag, undo_refresh
 from varve.operators.relational import is_current
 from varve.plans.datasets import POSTS_RAW, POSTS_RESPONSES, POSTS_TARGET
@@ -16,9 +18,8 @@ from varve.plans.posts.landing import (
     PostsService,
     recorded_requests,
 )
-from varve.schemas import INT, LONG, TEXT, TIME, VARIANT, schema_of
+from varve.schemas import INT, LONG, TEXT, TIME, schema_of
 from varve.session import scratch_folder, temporary_tables
-from varve.sources.filesystem import Location
 from varve.sources.tables import AppendTable, HistoryTable, SnapshotTable
 from varve.streaming.microbatch import microbatch_apply, require_own_checkpoint
 from varve.streaming.run_log import RunLog
@@ -35,15 +36,16 @@ ELEMENTS = schema_of(
     user_id=LONG,
     post_id=LONG,
     post_message=TEXT,
-    source_payload=VARIANT,
+    source_payload=TEXT,
     problem=TEXT,
 )
 
 
 def refresh_elements(raw: DataFrame) -> DataFrame:
     """The judged elements of raw rows, under the names that a flagged history uses."""
-    names = {"unique_number": "load_seq", "window_start": "opened_in", "element": "source_payload"}
-    return judge_elements(raw).withColumnsRenamed(names).select(*ELEMENTS.names)
+    names = {"unique_number": "load_seq", "window_start": "opened_in"}
+    elements = judge_elements(raw).withColumn("source_payload", serialize_payload("element"))
+    return elements.withColumnsRenamed(names).select(*ELEMENTS.names)
 
 
 def as_sightings(elements: DataFrame) -> DataFrame:
@@ -90,12 +92,14 @@ class PostsHistory:
         """
         if self.target.has_batch(batch_id):
             return
-        first, last = raw.agg(F.min(refresh_window()), F.max(refresh_window())).first()
+        refresh, earlier = F.col("opened_in"), self._flattened.read(before=batch_id)
+        arriving = raw.select(refresh_window().alias("arriving"))
+        windows = arriving.unionByName(earlier.select(refresh), allowMissingColumns=True)
+        bounds = windows.agg(F.min("arriving"), F.max("arriving"), F.max(refresh))
+        first, last, previous = bounds.first()
         if first is None:
             return
         elements, live = refresh_elements(raw), self.target.read_live()
-        refresh, earlier = F.col("opened_in"), self._flattened.read(before=batch_id)
-        previous = earlier.agg(F.max(refresh)).first()[0]
         if previous is not None and first <= previous:
             continued, last = wall_clock(previous), max(last, previous)
             carried = earlier.where((refresh == continued) & F.isnull("problem"))

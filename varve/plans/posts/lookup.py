@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from varve.functions.text import integer_value, is_integer_text
 from varve.operators.relational import LATEST_EXTRACT, filter_current, filter_key, is_current
 from varve.operators.sequence import sort_current_first
-from varve.operators.skew import expanding_join, keep_keys, spread_join
+from varve.operators.skew import expanding_join, narrow_to_keys, spread_join
 from varve.plans.datasets import POSTS_REQUESTS, POSTS_TARGET
 from varve.session import scratch_folder, write_table
 from varve.sources.text import json_records, read_json_records
@@ -53,7 +53,7 @@ def _in_scopes(target: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, target: DataFrame) -> DataFrame:
     """One row per request and stored row that it selects."""
     asked = judge_requests(requests).select("request_id", "scope", "latest_only").dropna()
-    stored = keep_keys(_in_scopes(target), asked.select("scope").distinct())
+    stored = narrow_to_keys(_in_scopes(target), asked.select("scope").distinct())
     answers = expanding_join(asked, stored, ["scope"]).where(~F.col("latest_only") | is_current())
     return answers.select("request_id", *ANSWER_COLUMNS)
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.filesystem import Location
 from varve.plans.datasets import POSTS_RAW, TRAVEL_CSV_LINES, TRAVEL_RAW
 from varve.plans.posts.elements import sighted_posts
 from varve.plans.travel.daily import TravelWarehouse, replayed_locations
@@ -11,7 +12,6 @@ from varve.plans.travel.streams import start_chained_stream, start_file_ingest
 from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.session import scratch_folder
 from varve.sources.deliveries import DELIVERY, stage_list
-from varve.sources.filesystem import Location
 from varve.sources.tables import AppendTable
 from varve.streaming.microbatch import microbatch_apply, resume_stream, table_sink
 from varve.streaming.run_log import RunLog, batch_history

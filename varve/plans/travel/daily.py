@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.filesystem import Location
 from varve.operators.end_dated import lead_end_date
 from varve.plans.datasets import TRAVEL_CSV_LINES, TRIP_FIELDS
 from varve.plans.travel.dimensions import VERSIONS, TravelDimensions, as_versions
@@ -13,7 +14,6 @@ from varve.schemas import LONG, schema_of
 from varve.session import scratch_folder
 from varve.sources.bulk_load import RawArea, copy_into
 from varve.sources.deliveries import archive_ingested, stage_compress
-from varve.sources.filesystem import Location
 from varve.sources.tables import AppendTable, BatchFolder
 
 ARCHIVE_FOLDER = "processed_datafiles"

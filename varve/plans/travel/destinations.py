@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.dates import wall_clock
 from varve.operators.scores import best_score
-from varve.operators.skew import find_hot_keys, spread_join
+from varve.operators.skew import NO_HOT_KEYS, find_hot_keys, spread_join
 from varve.plans.datasets import TRAVEL_HISTORY, TRAVEL_RAW
 from varve.session import materialize, scratch_folder, write_table
 
@@ -59,7 +59,8 @@ def _look_up(rows: DataFrame, rules: DataFrame, contexts: Sequence[str]) -> Data
         keys, name = CONTEXTS[context], f"by_{context}"
         chosen = rules.where(F.col("context") == context).select(*keys, "suggestion")
         if keys:
-            hot = find_hot_keys(original, keys)
+            # The rows were grouped by all features, so only a part of them can be hot.
+            hot = NO_HOT_KEYS if keys == FEATURES else find_hot_keys(original, keys)
             rows = spread_join(rows, chosen.toDF(*keys, name), keys, "left", hot)
         else:
             rows = rows.withColumn(name, chosen.scalar())
@@ -95,7 +96,8 @@ def suggest_destinations(trips: DataFrame, folder: str) -> DataFrame:
     rules = trips.sparkSession.read.parquet(f"{folder}/rules")
     saved = rules.agg(F.collect_set("context")).first()[0]
     contexts = [context for context in CONTEXTS if context in saved] or ["anywhere"]
-    suggested = _look_up(trips.select(*FEATURES).dropna().distinct(), rules, contexts)
+    pairs = materialize(trips.select(*FEATURES).dropna().distinct(), "pairs")
+    suggested = _look_up(pairs, rules, contexts)
     return suggested.select(*FEATURES, _prediction(contexts).alias("predicted_destination"))
 
 

@@ -128,6 +128,15 @@ def travel_history_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_history()
 
 
+def travel_late_rows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the waiting raw rows, then splice in those that were late; return the whole history."""
+    tables = TravelDimensions(spark, scratch_folder(spark, "travel"))
+    tables.history.start_from(TRAVEL_HISTORY.read(spark, data_dir))
+    tables.update_history(TRAVEL_RAW.read(spark, data_dir), batch_id=1)
+    tables.backfill(batch_id=2)
+    return tables.read_history()
+
+
 def travel_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each day's last version into the stored latest state, keeping the first name."""
     tables = TravelDimensions(spark, scratch_folder(spark, "travel"))

@@ -19,6 +19,19 @@ LEFT JOIN (SELECT person_id, min(vendor_ts)::DATE AS first_day FROM on_time GROU
 
 TRAVEL_HISTORY_APPLY_SQL = f"""{CLOSED_HISTORY} UNION ALL {chained("FROM on_time")}"""
 
+_LATE_ROWS = f"""
+FROM ({RAW_VERSIONS}) r
+SEMI JOIN travel_history h
+    ON h.person_id = r.person_id AND h.end_dt = {OPEN} AND h.vendor_ts::DATE > r.vendor_ts::DATE
+"""
+
+TRAVEL_LATE_ROWS_BACKFILL_SQL = f"""
+WITH applied AS ({TRAVEL_HISTORY_APPLY_SQL}), late AS ({_LATE_ROWS})
+FROM applied ANTI JOIN late USING (person_id)
+UNION ALL
+{chained(f"SELECT {STATE} FROM applied SEMI JOIN late USING (person_id) UNION ALL FROM late")}
+"""
+
 _MERGED = ("flight_id", "source", "destination", "travel_date", "source_filename", "vendor_ts")
 _DIFFERS = " OR ".join(f"o.{column} <> t.{column}" for column in _MERGED)
 _UPDATED = ", ".join(f"CASE WHEN {_DIFFERS} THEN o.{c} ELSE t.{c} END" for c in _MERGED)

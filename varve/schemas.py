@@ -10,12 +10,10 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
-    VariantType,
 )
 
 TEXT, DATE, TIME = StringType(), DateType(), TimestampNTZType()
 INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
-VARIANT = VariantType()
 
 
 def schema_of(*fields: StructField, **columns: DataType) -> StructType:

@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.sources.filesystem import Location
+from varve.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

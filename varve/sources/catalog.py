@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from varve.filesystem import Location
 from varve.schemas import LONG, schema_of
-from varve.sources.filesystem import Location
 from varve.sources.tables import AppendTable
 
 

@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
+from varve.filesystem import Location
 from varve.functions.dates import utc_wall_clock
 from varve.functions.text import full_match, glob_match
 from varve.operators.skew import broadcast_if_few, spread_join
 from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.session import materialize
-from varve.sources.filesystem import Location
 from varve.sources.tables import BatchFolder
 
 logger = logging.getLogger(__name__)

@@ -7,8 +7,7 @@ from varve.functions.dates import wall_clock
 from varve.session import shuffle_partitions
 from varve.sources.deliveries import DELIVERY, delivery_label, part_number, part_writer
 
-MIN_LINES_PER_PART, MAX_LINES_PER_PART = 5_000, 2_000_000
-PARTS_PER_TASK = 8
+MIN_LINES_PER_PART, MAX_LINES_PER_PART = 2_500, 2_000_000
 
 
 def delivery_writer(
@@ -16,18 +15,18 @@ def delivery_writer(
 ) -> DataFrameWriter:
     """A writer that turns a table of numbered lines back into the deliveries they came in.
 
-    Long deliveries are cut into parts, by default so that each task gets a few parts to write.
+    By default a part is as long as an average delivery, which keeps later scans evenly loaded.
     """
-    tasks = shuffle_partitions(recorded_lines.sparkSession)
     if lines_per_part is None:
-        share = recorded_lines.count() // (PARTS_PER_TASK * tasks)
-        lines_per_part = min(max(share, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
+        total, deliveries = recorded_lines.selectExpr("count(*)", "count_if(line_no = 1)").first()
+        average = total // max(deliveries, 1)
+        lines_per_part = min(max(average, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     stretch, line_no = [*DELIVERY, "_stretch"], F.col("line_no")
     in_part = Window.partitionBy(*stretch).orderBy(line_no)
     names = F.struct(delivery_label().alias("label"), part_number(line_no - 1).alias("part"))
     lines = (
         recorded_lines.withColumn("_stretch", F.floor((line_no - 1) / lines_per_part))
-        .repartition(tasks, *stretch)
+        .repartition(shuffle_partitions(recorded_lines.sparkSession), *stretch)
         .withColumn("line_order", F.row_number().over(in_part))
         # A part is named once, after its first line.
         .withColumn("_names", F.first(F.when(F.col("line_order") == 1, names)).over(in_part))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from varve.sources.filesystem import Location
+from varve.filesystem import Location
 
 # Loads are numbered from 1. This id is left for what a table takes over from elsewhere.
 INITIAL_BATCH = 0
@@ -103,7 +103,8 @@ class BatchTable(BatchFolder):
     def start_from(self, rows: DataFrame) -> None:
         """Let the table begin with rows that are stored elsewhere, without copying them first.
 
-        Columns that the rows lack are null.
+        Columns that the rows lack are null. A snapshot or history table takes them over with its
+        first batch. An append table leaves them where they are, and this object reads them along.
         """
         blank = no_rows(self.spark, self.schema)
         self._initial_rows = blank.unionByName(rows, allowMissingColumns=True).select(blank.columns)

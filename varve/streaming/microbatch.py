@@ -6,8 +6,8 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from varve.filesystem import Location
 from varve.session import batch_snapshot, temporary_tables
-from varve.sources.filesystem import Location
 from varve.sources.tables import INITIAL_BATCH, AppendTable, BatchFolder
 from varve.streaming.run_log import RunLog
 
@@ -80,7 +80,7 @@ def resume_stream(
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started inside off the heap, unless the session chose a store."""
+    """Keep the state of queries started inside off the heap. The session's own settings win."""
     unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, _STATE_ON_DISK[name])

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varve.filesystem import Location
 from varve.functions.text import glob_match
 from varve.sources.deliveries import (
     LINE_SCHEMA,
@@ -12,7 +13,6 @@ from varve.sources.deliveries import (
     identify_files,
     with_file_metadata,
 )
-from varve.sources.filesystem import Location
 from varve.sources.replay import instalments
 from varve.sources.tables import AppendTable
 

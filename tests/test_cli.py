@@ -8,6 +8,7 @@ import pytest
 from tests.support import HEADER, assert_same_rows, at, day, deliver, names_in
 from varve.cli import main
 from varve.operators.end_dated import OPEN_END
+from varve.plans.posts.landing import PostsLanding
 from varve.plans.travel.daily import TravelLocations, TravelWarehouse
 
 
@@ -63,6 +64,16 @@ def test_loading_and_looking_up_posts(spark, tmp_path, streamed):
     assert json.loads(answer) == expected
 
 
+def test_a_resumed_load_fetches_only_the_users_that_failed(spark, tmp_path):
+    options = {"url": tmp_path.as_uri() + "/{user_id}.json", "tables": tmp_path, "connections": 1}
+    for user, flags in ((1, []), (2, ["--only-failed"])):
+        (tmp_path / f"{user}.json").write_text("[]")
+        run("posts-load", "--land-only", *flags, first_user=1, last_user=3, **options)
+    landing = PostsLanding(spark, str(tmp_path / "landing"))
+    assert_same_rows(landing.raw.read().select("user_id"), [(1,), (2,)])
+    assert_same_rows(landing.failing_users().select("user_id", "failed_attempts"), [(3, 2)])
+
+
 def test_optional_filters(spark, awkward_folder, tmp_path):
     period = {"metric": "close", "start": "2024-03-01", "end": "2024-03-30", "symbols": "x"}
     series, runs = (f"{awkward_folder}/{name}.parquet" for name in ("market_series", "task_runs"))

@@ -115,6 +115,11 @@ def test_integer_text(spark):
     assert_maps(spark, integer_value("x"), {" +007 ": 7, "-0": 0, "0" * 30 + "1": 1} | others)
 
 
+def test_integers_end_at_64_bits(spark):
+    limits = {str(number): number for number in (-(2**63), 2**63 - 1)}
+    assert_maps(spark, integer_value("x"), limits | dict.fromkeys([str(-(2**63) - 1), str(2**63)]))
+
+
 def test_plain_comparison_misses_changes_to_and_from_null(spark):
     sides = (F.struct("x"), F.struct(F.lit("a").alias("x")), ["x"])
     both = F.struct(any_changed(*sides, null_safe=True), any_changed(*sides, null_safe=False))

@@ -85,6 +85,14 @@ def test_batches_may_cut_through_a_refresh(spark, awkward_folder, tmp_path, poli
     assert_matches_sql(history.read().drop("source_payload"), sql, awkward_folder)
 
 
+def test_a_rewrite_gathers_all_versions_in_its_own_batch(spark, tmp_path, after_two_batches):
+    history = PostsHistory(spark, str(tmp_path), batches_per_rewrite=3)
+    for batch_id, rows in enumerate(BATCHES[:3], start=1):
+        history.apply(frame(spark, POSTS_RAW.schema, rows), batch_id)
+    assert_same_rows(history.read(), after_two_batches)
+    assert_same_rows(history.target.read_batch(3), history.target.read())
+
+
 def test_a_late_payload_joins_the_running_refresh(spark, tmp_path):
     late = [(0, payload(1, p9="stale", p20="missed"), at(1))]
     rows = applied(spark, tmp_path, [BATCHES[3], late]).read()

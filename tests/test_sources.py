@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_same_rows, at, frame
@@ -9,12 +10,12 @@ from varve.plans.datasets import MARKET_SERIES, POSTS_RESPONSES, TRIP_FIELDS
 from varve.plans.feeds.activity import log_activities
 from varve.plans.feeds.market import SeriesStore
 from varve.plans.feeds.market_sql import MARKET_SERIES_UPSERT_SQL
-from varve.plans.posts.landing import RECORDED_SERVICE, PostsLanding, recorded_requests
+from varve.plans.posts.landing import RECORDED_SERVICE, PostsLanding
 from varve.schemas import LONG, schema_of
 from varve.sources.catalog import ensure_table, insert_select, namespace_for, table_scan
 from varve.sources.jdbc import embedded_database, jdbc_query, jdbc_write
 from varve.sources.replay import instalments
-from varve.sources.rest import Response, rest_source
+from varve.sources.rest import Response, recorded_requests, rest_source
 from varve.sources.tables import AppendTable, HistoryTable
 from varve.sources.text import text_scan
 
@@ -86,9 +87,9 @@ def test_landing_sets_failures_aside_and_continues_its_numbers(spark, tmp_path):
     assert_same_rows(
         landing.raw.read().drop("user_id"),
         [
-            (2, 1, "[]", at(1, 14, 30), 0),
-            (1, 2, '"it\'s\\nbroken"', at(2, 0, 30), None),
-            (6, 3, "[1]", at(1, 5, 30), 1),
+            (2, 1, "[]", at(1, 14, 30), 0, at(1, 9)),
+            (1, 2, '"it\'s\\nbroken"', at(2, 0, 30), None, at(1, 19)),
+            (6, 3, "[1]", at(1, 5, 30), 1, at(1, 0)),
         ],
     )
     assert_same_rows(landing.failed.read().select("outcome"), [("http_error",), ("timeout",)])
@@ -116,6 +117,22 @@ def test_parallel_database_reads_cover_every_row_once(spark):
         assert_same_rows(read, rows)
 
 
+def test_a_database_write_that_a_lost_task_doubled_is_repeated(spark, monkeypatch):
+    save, attempts = DataFrameWriter.save, []
+
+    def save_twice_at_first(writer):
+        save(writer)
+        attempts.append(writer)
+        if len(attempts) == 1:
+            save(writer.mode("append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    with embedded_database(spark) as database:
+        jdbc_write(spark.range(3), database, "numbers")
+        assert_same_rows(jdbc_query(spark, database, "SELECT * FROM numbers", "id"), spark.range(3))
+    assert len(attempts) == 2
+
+
 def test_fetches_merged_in_several_batches_equal_one_merge(spark, awkward_folder, tmp_path):
     store, series = SeriesStore(spark, str(tmp_path)), MARKET_SERIES.read(spark, awkward_folder)
     for batch_id, fetches in enumerate(instalments(series, "fetched_at", 3), start=1):

@@ -1,4 +1,4 @@
-"""The end-dated history and the latest state, against examples and a row-by-row model."""
+"""The end-dated history and the latest state, against made-up examples and a row-by-row model."""
 
 from datetime import date
 from itertools import groupby

@@ -159,10 +159,10 @@ def failing_on(table_name, monkeypatch):
     """Make every write to one table fail, as a lost cluster would."""
     save_batch = BatchFolder.save_batch
 
-    def save_or_fail(folder, batch_id, writer):
+    def save_or_fail(folder, *batch):
         if folder.path.endswith(table_name):
             raise OSError("made-up failure")
-        save_batch(folder, batch_id, writer)
+        save_batch(folder, *batch)
 
     monkeypatch.setattr(BatchFolder, "save_batch", save_or_fail)
 

@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,9 +86,12 @@ def _travel_check(spark: SparkSession, args: Arguments) -> None:
 
 def _posts_load(spark: SparkSession, args: Arguments) -> None:
     """Fetch the posts of a range of users, land them, and update the flagged history."""
-    landing_folder, service = f"{args.tables}/landing", PostsService(args.url)
+    service = PostsService(args.url, connections=args.connections)
+    landing_folder = f"{args.tables}/landing"
     landing = PostsLanding(spark, landing_folder)
     users = spark.range(args.first_user, args.last_user + 1).toDF("user_id")
+    if args.only_failed:
+        users = users.join(landing.failing_users(), "user_id", "left_semi")
     requests = landing.new_requests(users)
     if args.land_only:
         landing.load(requests, service, args.zone)
@@ -136,6 +141,16 @@ def _run(spark: SparkSession, args: Arguments) -> None:
     _deliver(all_jobs()[args.job](spark, args.data), args.output)
 
 
+def _print_jobs() -> None:
+    def summary(documented: object) -> str:
+        return inspect.getdoc(documented).splitlines()[0]
+
+    for module, jobs in groupby(all_jobs().values(), inspect.getmodule):
+        print(summary(module))
+        for job in jobs:
+            print(f"  {job.__name__:36}{summary(job)}")
+
+
 def _optional_user(text: str) -> int | None:
     return parse_integer(text) if text else None
 
@@ -175,7 +190,9 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--first-user", type=int, required=True)
     load.add_argument("--last-user", type=int, required=True)
     load.add_argument("--zone", default=LOAD_ZONE)
-    load.add_argument("--land-only", action="store_true")
+    load.add_argument("--connections", type=int, help="the most calls to the service at once")
+    load.add_argument("--only-failed", action="store_true", help="users whose last fetch failed")
+    load.add_argument("--land-only", action="store_true", help="leave the history to posts-refresh")
     streaming(command(_posts_refresh, "tables"), REFRESH_INTERVAL)
     lookup = command(_posts_lookup, "tables", "output")
     lookup.add_argument("--user-id", type=_optional_user)
@@ -196,9 +213,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     args = build_parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
+        _print_jobs()
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("varve").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.command)
     with temporary_tables(spark):
         args.action(spark, args)

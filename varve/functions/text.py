@@ -9,6 +9,7 @@ from varve.functions.compare import as_column
 
 _WILDCARDS = {"*": "(?s:.*)", "?": "(?s:.)"}
 _INTEGER = " *[+-]?[0-9]+ *"
+_SHORT_INTEGER = " *[+-]?0*[0-9]{1,19} *"
 
 
 def full_match(text: Column | str, regex: str) -> Column:
@@ -33,7 +34,9 @@ def is_integer_text(text: Column | str) -> Column:
 
 def integer_value(text: Column | str) -> Column:
     """The number that :func:`is_integer_text` accepts; null for other text and beyond 64 bits."""
-    return F.when(is_integer_text(text), F.trim(text).try_cast("bigint"))
+    # A cast that fails costs Spark an exception, so only what fits is cast.
+    number = F.when(full_match(text, _SHORT_INTEGER), F.trim(text).cast("decimal(19,0)"))
+    return F.when(number.between(-(2**63), 2**63 - 1), number.cast("bigint"))
 
 
 def parse_integer(value: int | str) -> int:

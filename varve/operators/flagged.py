@@ -126,14 +126,25 @@ def scd2_by_flag(
     stored = narrow_to_keys(stored, distinct_keys(sightings, [layout.group]))
 
     if policy is Policy.CHANGES_ONLY:
-        touching = appended = materialize(_real_changes(stored, sightings, layout), "versions")
+        touching = _real_changes(stored, sightings, layout)
     else:
-        counted = with_copy_counts(stored, sightings, layout.keys, layout.tracked)
-        touching = materialize(counted, "sightings")
-        appended = repeat_rows(touching, F.col("_copies"), "_rank")
-    in_play = target.where(is_current()).select(layout.group).union(appended.select(layout.group))
+        touching = with_copy_counts(stored, sightings, layout.keys, layout.tracked)
+    touching = materialize(touching, "sightings")
+    in_play = target.where(is_current()).select(layout.group).union(touching.select(layout.group))
     hot = find_hot_keys(in_play, [layout.group])
 
+    kept = expire_current(target, touching, layout.group, F.col("opened_in"), hot)
+    added = _as_versions(touching, layout, hot)
+    if policy is Policy.AS_WRITTEN:
+        added = repeat_rows(added, F.col("_copies"), "_rank")
+    return kept.unionByName(added.select(*target.columns))
+
+
+def _as_versions(touching: DataFrame, layout: Flagged, hot: HotKeys) -> DataFrame:
+    """Flag each sighting as current until its group's next refresh.
+
+    A new item that is not the highest of its group and refresh expires at once instead.
+    """
     group_refresh = [layout.group, "opened_in"]
     # A group has one row per refresh here, however many items it has.
     in_time = Window.partitionBy(layout.group).orderBy("opened_in")
@@ -143,12 +154,10 @@ def scd2_by_flag(
         .withColumn("_next_touch", F.lead("opened_in").over(in_time))
     )
     outranked = F.col("_is_new") & (F.col("_rank") < F.col("_highest_new"))
-    added = _expire(
-        mark_open(spread_join(appended, touches, group_refresh, hot=hot), layout.open_end),
+    return _expire(
+        mark_open(spread_join(touching, touches, group_refresh, hot=hot), layout.open_end),
         F.when(outranked, F.col("opened_in")).otherwise(F.col("_next_touch")),
     )
-    kept = expire_current(target, touching, layout.group, F.col("opened_in"), hot)
-    return kept.unionByName(added.select(*target.columns))
 
 
 def _real_changes(stored: DataFrame, sightings: DataFrame, layout: Flagged) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from varve.functions.compare import nulls_last, sort_key, total_order
 from varve.operators.skew import HotKeys, find_hot_keys
-from varve.session import checkpoint, materialize, write_table
+from varve.session import checkpoint, materialize, shuffle_partitions, write_table
 
 # ``monotonically_increasing_id`` keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
@@ -47,20 +47,27 @@ def last_per_period(
     return last_rows(rows.repartition(*keys))
 
 
-def sort_in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sort within and across partitions. Tied rows may straddle a cut, so copies cannot pile up."""
+def sort_in_ranges(
+    rows: DataFrame, order: Sequence[Column | str], ranges: int | None = None
+) -> DataFrame:
+    """Sort within and across partitions. Tied rows may straddle a cut, so copies cannot pile up.
+
+    Without a number of ``ranges``, Spark merges those that are small in compressed bytes.
+    """
+    cuts = [*order, "_origin"] if ranges is None else [ranges, *order, "_origin"]
     tagged = rows.withColumn("_origin", F.spark_partition_id())
-    ranges = tagged.repartitionByRange(*order, "_origin").drop("_origin")
-    return ranges.sortWithinPartitions(*order)
+    return tagged.repartitionByRange(*cuts).drop("_origin").sortWithinPartitions(*order)
 
 
-def _slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _slice_in_order(
+    rows: DataFrame, order: Sequence[Column | str], slices: int | None = None
+) -> DataFrame:
     """Cut the sorted rows into slices, adding ``_slice`` and a ``_place`` that rises throughout.
 
     The cuts differ from one evaluation to the next, so store the result before using it twice.
     """
     numbers = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return sort_in_ranges(rows, order).withColumns(numbers)
+    return sort_in_ranges(rows, order, slices).withColumns(numbers)
 
 
 def surrogate_key(
@@ -105,7 +112,9 @@ def scan_ordered(
     hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.withColumns(columns)
-    sliced = materialize(_slice_in_order(rows.where(hot.holds()), [*keys, *order]), "slices")
+    # A fixed number of slices, because copies compress so well that Spark would merge theirs.
+    hot_rows, slices = rows.where(hot.holds()), shuffle_partitions(rows.sparkSession)
+    sliced = materialize(_slice_in_order(hot_rows, [*keys, *order], slices), "slices")
     scanned = _scan_slices(sliced.withColumn("_key", F.struct(*keys)), previous, following, running)
     ordinary = rows.where(~hot.holds()).withColumns(columns)
     return ordinary.unionByName(scanned.select(*ordinary.columns))

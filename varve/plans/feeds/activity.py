@@ -7,7 +7,7 @@ from varve.functions.payloads import json_path, parse_payload
 from varve.functions.text import format_line
 from varve.plans.datasets import ACTIVITY_RESPONSES
 from varve.session import materialize, scratch_folder
-from varve.sources.rest import HTTP_OK, Fetcher, http_get, recorded_answer, rest_source
+from varve.sources.rest import Fetcher, http_get, recorded_answer, recorded_requests, rest_source
 from varve.sources.text import text_append, text_scan
 
 # The sentence that the log holds for each suggestion.
@@ -36,11 +36,7 @@ def log_activities(requests: DataFrame, url: str, log: str, fetch: Fetcher = htt
 def activity_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the recorded suggestions, and return each line of the log with its number of copies."""
     work = scratch_folder(spark, "activities")
-    requests = (
-        ACTIVITY_RESPONSES.read(spark, data_dir)
-        .withColumnRenamed("response_body", "recorded_body")
-        .withColumn("recorded_status", F.lit(HTTP_OK))
-    )
+    requests = recorded_requests(ACTIVITY_RESPONSES.read(spark, data_dir))
     unusable = log_activities(requests, "recorded:activity", f"{work}/log", recorded_answer)
     unusable.select(*ACTIVITY_RESPONSES.schema.names).write.parquet(f"{work}/without_activity")
     return text_scan(spark, f"{work}/log").groupBy("line_text").agg(F.count("*").alias("copies"))

@@ -1,6 +1,6 @@
 """The posts history with a current flag, kept in batches or continuously."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,15 +11,10 @@ from varve.operators.flagged import Flagged, Policy, scd2_by_flag, undo_refresh
 from varve.operators.relational import is_current
 from varve.plans.datasets import POSTS_RAW, POSTS_RESPONSES, POSTS_TARGET
 from varve.plans.posts.elements import REFRESH_INTERVAL, judge_elements, refresh_window
-from varve.plans.posts.landing import (
-    LOAD_ZONE,
-    RECORDED_SERVICE,
-    PostsLanding,
-    PostsService,
-    recorded_requests,
-)
+from varve.plans.posts.landing import LOAD_ZONE, RECORDED_SERVICE, PostsLanding, PostsService
 from varve.schemas import INT, LONG, TEXT, TIME, schema_of
 from varve.session import scratch_folder, temporary_tables
+from varve.sources.rest import recorded_requests
 from varve.sources.tables import AppendTable, HistoryTable, SnapshotTable
 from varve.streaming.microbatch import microbatch_apply, require_own_checkpoint
 from varve.streaming.run_log import RunLog
@@ -58,10 +53,18 @@ class PostsHistory:
     """The flagged history in one folder, with the elements that were set aside as no posts.
 
     A refresh is a five-minute clock window of load time, however the rows are cut into batches.
+    Each batch leaves a small folder of expired versions, so every so often one gathers them all.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = Policy.CHANGES_ONLY):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        policy: Policy = Policy.CHANGES_ONLY,
+        batches_per_rewrite: int = 500,
+    ):
         self.policy = policy
+        self.batches_per_rewrite = batches_per_rewrite
         self.target = HistoryTable(spark, f"{folder}/target", FLAGGED_POSTS, is_current())
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", ELEMENTS)
         self.runs = RunLog(spark, f"{folder}/runs", REFRESH_TASK)
@@ -108,12 +111,16 @@ class PostsHistory:
             live = undo_refresh(live, continued, POSTS)
 
         self._flattened.commit(batch_id, elements)
-        elements = self._flattened.read_batch(batch_id)
-        self.set_aside.commit(batch_id, elements.where(F.isnotnull("problem")))
-        sealed, may_be_undone = self.target.read_sealed(), F.col("expired_in") == wall_clock(last)
         with temporary_tables(raw.sparkSession):
-            updated = scd2_by_flag(live, as_sightings(elements), POSTS, self.policy, sealed)
-            self.target.commit(batch_id, updated, keep_live=may_be_undone)
+            self._commit(live, batch_id, may_be_undone=F.col("expired_in") == wall_clock(last))
+
+    def _commit(self, live: DataFrame, batch_id: int, may_be_undone: Column) -> None:
+        elements, sealed = self._flattened.read_batch(batch_id), self.target.read_sealed()
+        self.set_aside.commit(batch_id, elements.where(F.isnotnull("problem")))
+        updated = scd2_by_flag(live, as_sightings(elements), POSTS, self.policy, sealed)
+        rewrite = batch_id - self.target.last_rewrite() >= self.batches_per_rewrite
+        rows = updated.unionByName(sealed) if rewrite else updated
+        self.target.commit(batch_id, rows, keep_live=may_be_undone, rewrite=rewrite)
 
     def start(
         self, raw_stream: DataFrame, interval: str | None = REFRESH_INTERVAL

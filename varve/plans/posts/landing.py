@@ -12,7 +12,14 @@ from varve.operators.skew import with_key_aggregates
 from varve.plans.datasets import POSTS_RESPONSES
 from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.session import materialize, scratch_folder, temporary_tables
-from varve.sources.rest import HTTP_OK, Fetcher, http_get, recorded_answer, rest_source
+from varve.sources.rest import (
+    HTTP_OK,
+    Fetcher,
+    http_get,
+    recorded_answer,
+    recorded_requests,
+    rest_source,
+)
 from varve.sources.tables import AppendTable
 
 # The zone whose wall clock the posts tables keep.
@@ -25,25 +32,29 @@ LANDED = schema_of(
     json_payload=TEXT,
     insert_ts=TIME,
     element_count=LONG,
+    fetched_at=TIME,
 )
 SET_ASIDE_RESPONSES = schema_of(*POSTS_RESPONSES.schema, outcome=TEXT)
 
 
 @dataclass(frozen=True)
 class PostsService:
-    """Where a user's posts are, as a URL with ``{user_id}`` in it, and how they are fetched."""
+    """Where a user's posts are, as a URL with ``{user_id}`` in it, and how they are fetched.
+
+    ``connections`` limits the calls that the service gets at once. By default each core makes one.
+    """
 
     url_template: str
     fetch: Fetcher = http_get
+    connections: int | None = None
 
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The response to each request. Every evaluation calls the service again."""
+        answered = rest_source(requests, self.url_template, self.fetch, tasks=self.connections)
+        return answered.select(*POSTS_RESPONSES.schema.names)
 
-RECORDED_SERVICE = PostsService("recorded:posts?userId={user_id}", recorded_answer)
 
-
-def recorded_requests(responses: DataFrame) -> DataFrame:
-    """Past responses as the requests that make :data:`RECORDED_SERVICE` give them again."""
-    names = {"http_status": "recorded_status", "response_body": "recorded_body"}
-    return responses.withColumnsRenamed(names)
+RECORDED_SERVICE = PostsService("recorded:posts?userId={user_id}", recorded_answer)
 
 
 def triage(responses: DataFrame) -> DataFrame:
@@ -89,7 +100,7 @@ def json_landing(payloads: DataFrame, raw: AppendTable, zone: str = LOAD_ZONE) -
     """
     last_number = raw.last_number("unique_number")
     stamped = payloads.withColumn("insert_ts", local_wall_clock("fetched_at", zone))
-    kept = stamped.select("fetched_at", *(c for c in raw.schema.names if c != "unique_number"))
+    kept = stamped.select(*(name for name in raw.schema.names if name != "unique_number"))
     fetch_order = ["fetched_at", "response_id"]
     return raw.append(surrogate_key(kept, fetch_order, "unique_number", last_number + 1))
 
@@ -109,17 +120,22 @@ class PostsLanding:
         numbered = surrogate_key(users.select("user_id"), ["user_id"], "response_id", start)
         return numbered.withColumn("fetched_at", run_time())
 
+    def failing_users(self) -> DataFrame:
+        """The :func:`users_to_refetch`, judged by all responses so far."""
+        landed = self.raw.read().withColumn("http_status", F.lit(HTTP_OK))
+        set_aside = self.failed.read().union(self.unparsable.read())
+        return users_to_refetch(set_aside.unionByName(landed, allowMissingColumns=True))
+
     def load(self, requests: DataFrame, service: PostsService, zone: str = LOAD_ZONE) -> int:
         """Fetch the requests and land the usable answers. Returns the raw table's new batch id.
 
         A request has a ``response_id``, a ``user_id`` and a ``fetched_at`` in UTC. One failed
         request does not stop the others.
         """
-        answered = rest_source(requests, service.url_template, service.fetch)
-        judged, outcome = triage(answered.select(POSTS_RESPONSES.schema.names)), F.col("outcome")
+        outcome = F.col("outcome")
         self.raw.create_if_missing()
         with temporary_tables(requests.sparkSession):
-            responses = materialize(judged, "responses")
+            responses = materialize(triage(service.answer(requests)), "responses")
             self.failed.append(responses.where(outcome.isin("timeout", "http_error")))
             self.unparsable.append(responses.where(outcome.isin("empty", "invalid")))
             return json_landing(responses.where(F.isnotnull("json_payload")), self.raw, zone)
@@ -146,7 +162,7 @@ def posts_api_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch one document per recorded request, and return the raw table that they land in."""
     landing = PostsLanding(spark, scratch_folder(spark, "posts"))
     landing.load(recorded_requests(POSTS_RESPONSES.read(spark, data_dir)), RECORDED_SERVICE)
-    return landing.raw.read()
+    return landing.raw.read().drop("fetched_at")
 
 
 def posts_response_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,13 +21,7 @@ from varve.plans.datasets import (
 )
 from varve.plans.feeds.activity import with_sentences
 from varve.plans.posts.elements import sighted_posts
-from varve.plans.posts.landing import (
-    LANDED,
-    RECORDED_SERVICE,
-    json_landing,
-    recorded_requests,
-    triage,
-)
+from varve.plans.posts.landing import LANDED, RECORDED_SERVICE, json_landing, triage
 from varve.plans.travel.daily import full_reload, replayed_locations
 from varve.plans.travel.files import (
     LOAD_PATTERN,
@@ -48,7 +42,7 @@ from varve.sources.deliveries import (
     stage_list,
 )
 from varve.sources.jdbc import embedded_database, jdbc_query, jdbc_write
-from varve.sources.rest import rest_source
+from varve.sources.rest import recorded_requests
 from varve.sources.tables import AppendTable, BatchFolder
 from varve.sources.text import json_records, text_append, text_scan
 
@@ -127,9 +121,7 @@ def history_with_inserted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetched_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every recorded request in parallel."""
-    requests = recorded_requests(POSTS_RESPONSES.read(spark, data_dir))
-    answered = rest_source(requests, RECORDED_SERVICE.url_template, RECORDED_SERVICE.fetch)
-    return answered.select(*POSTS_RESPONSES.schema.names)
+    return RECORDED_SERVICE.answer(recorded_requests(POSTS_RESPONSES.read(spark, data_dir)))
 
 
 def payloads_landed_in_utc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def run_daily(spark: SparkSession, locations: TravelLocations) -> TravelWarehous
     warehouse = TravelWarehouse(spark, locations)
     loaded_files = warehouse.area.loaded_files
     warehouse.load_stage()
-    stage_compress(locations.drop, warehouse.stage, UPLOAD_GLOB, loaded_files.next_batch_id())
+    batch_id = loaded_files.next_batch_id()
+    stage_compress(locations.drop, warehouse.stage, UPLOAD_GLOB, batch_id, loaded_files.read())
     warehouse.load_stage()
     warehouse.update_dimensions()
     archive_ingested(locations.drop, loaded_files.read(), locations.archive)

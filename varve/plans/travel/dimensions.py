@@ -101,7 +101,7 @@ class TravelDimensions:
         if self.history.has_batch(batch_id):
             return
         spliced = splice_versions(self.history.read(), self.read_late(), VERSIONS)
-        self.history.rewrite(batch_id, spliced)
+        self.history.commit(batch_id, spliced, rewrite=True)
 
     def merge_latest(self, raw: DataFrame, batch_id: int) -> None:
         """Merge whole load days straight into the latest state, for a feed without a history."""

@@ -25,7 +25,7 @@ from varve.sources.deliveries import (
     stage_list,
 )
 from varve.sources.replay import delivery_writer
-from varve.sources.tables import INITIAL_BATCH, AppendTable, BatchFolder
+from varve.sources.tables import AppendTable, BatchFolder
 
 # The names that the upload takes from the drop folder, and that the load takes from the stage.
 UPLOAD_GLOB = "travel_history*.csv"
@@ -258,7 +258,7 @@ def travel_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     copy_into(area, drop, area.loaded_files.next_batch_id(), UPLOAD_GLOB)
     table = f"{namespace_for(work)}.raw"
     register_table(area.raw, table)
-    return table_scan(spark, table).where(F.col("batch") > INITIAL_BATCH).drop("batch")
+    return table_scan(spark, table).drop("batch")
 
 
 def travel_csv_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -180,21 +180,31 @@ def part_writer(lines: DataFrame, compression: str = "none") -> DataFrameWriter:
     """A writer of deliveries in parts. Each part's lines must lie in one partition."""
     filed = lines.withColumn("delivery", F.concat_ws("@", "label", "part"))
     ordered = filed.sortWithinPartitions("delivery", "line_order").select("delivery", "line_text")
-    return ordered.write.partitionBy("delivery").format("text").option("compression", compression)
+    # Parts are read once, so compressing them fast matters more than compressing them well.
+    options = {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
+    return ordered.write.partitionBy("delivery").format("text").options(**options)
 
 
 def stage_compress(
-    drop: str | list[str], stage: BatchFolder, glob: str, batch_id: int | None = None
+    drop: str | list[str],
+    stage: BatchFolder,
+    glob: str,
+    batch_id: int | None = None,
+    known: DataFrame | None = None,
 ) -> None:
     """Copy the earliest delivery of each matching name into the stage, gzipped, as one batch.
 
     A name that the stage holds is never replaced, and without new names no batch is written. Each
-    task compresses the stretch of a file that it read.
+    task compresses the stretch of a file that it read. Give the ``known`` names if a table records
+    them, which spares listing a stage that grows with every run.
     """
     spark = stage.spark
     stage.create_if_missing()
-    staged = stage_list(spark, stage.path) if stage.batch_ids() else None
-    if fresh := first_deliveries(stage_list(spark, drop, glob), staged).toArrow():
+    if known is None and stage.batch_ids():
+        known = stage_list(spark, stage.path)
+    fresh = first_deliveries(stage_list(spark, drop, glob), known).toArrow()
+    logger.info("staging %d files from %s", len(fresh), drop)
+    if len(fresh) > 0:
         writer = part_writer(_read_listed(spark, fresh), "gzip")
         stage.save_batch(batch_id or stage.next_batch_id(), writer)
 
@@ -218,5 +228,7 @@ def archive_ingested(drop: str, loaded: DataFrame, archive: str) -> None:
             logger.warning("%s stays in place, because %s exists", location, target.path)
 
     done = stage_list(spark, drop).join(loaded.select(*DELIVERY), DELIVERY, "left_semi")
+    locations = done.select("location").toArrow()["location"].to_pylist()
+    logger.info("archiving %d files in %s", len(locations), archive)
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-        list(pool.map(move, done.select("location").toArrow()["location"].to_pylist()))
+        list(pool.map(move, locations))

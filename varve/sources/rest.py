@@ -45,9 +45,15 @@ def http_get(request: Request) -> Response:
         return Response(refusal.code, refusal.read().decode("utf-8", "replace"))
 
 
+def recorded_requests(responses: DataFrame) -> DataFrame:
+    """Past responses as the requests that make :func:`recorded_answer` give them again."""
+    names = {"http_status": "recorded_status", "response_body": "recorded_body"}
+    return responses.withColumnsRenamed(names)
+
+
 def recorded_answer(request: Request) -> Response:
-    """Replay the ``recorded_status`` and ``recorded_body`` that travel with the request's row."""
-    return Response(request.row["recorded_status"], request.row["recorded_body"])
+    """Replay the response in the request's row. One that was kept without a status succeeded."""
+    return Response(request.row.get("recorded_status", HTTP_OK), request.row["recorded_body"])
 
 
 def rest_source(

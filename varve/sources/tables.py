@@ -6,6 +6,7 @@ file is ever changed or removed; superseded batches are left to the storage's re
 A table has one writer.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -18,9 +19,13 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from varve.filesystem import Location
 
+logger = logging.getLogger(__name__)
+
 # Loads are numbered from 1. This id is left for what a table takes over from elsewhere.
 INITIAL_BATCH = 0
 
+_REWRITTEN = "_rewritten"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer can remove from a plan."""
@@ -63,12 +68,17 @@ class BatchFolder:
         """The id that follows the committed ones."""
         return self.last_batch_id() + 1
 
-    def save_batch(self, batch_id: int, writer: DataFrameWriter) -> None:
-        """Run ``writer`` and publish its files as that batch, unless the batch exists."""
+    def save_batch(self, batch_id: int, writer: DataFrameWriter, marker: str | None = None) -> None:
+        """Run ``writer`` and publish its files as that batch, unless the batch exists.
+
+        A ``marker`` names an empty subfolder that appears together with the files.
+        """
         if self.has_batch(batch_id):
             return
-        pending = self._pending_path()
+        pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         writer.save(pending)
+        if marker:
+            Location(self.spark, f"{pending}/{marker}").make_folder()
         self.take_batch(batch_id, pending)
 
     def take_batch(self, batch_id: int, folder: str) -> None:
@@ -82,9 +92,7 @@ class BatchFolder:
         written.make_folder()
         self.create_if_missing()
         written.move_to(Location(self.spark, self.batch_path(batch_id)))
-
-    def _pending_path(self) -> str:
-        return f"{self.path}/_pending-{uuid.uuid4().hex}"
+        logger.info("committed %s", self.batch_path(batch_id))
 
     def _ids_having(self, subfolder: str, before: int | None = None) -> list[int]:
         paths = Location(self.spark, f"{self.path}/batch=*{subfolder}").matches()
@@ -182,28 +190,23 @@ class HistoryTable(BatchTable):
         rows: DataFrame,
         keep_live: Column | bool = False,
         set_aside: Column | bool = False,
+        rewrite: bool = False,
     ) -> None:
         """Replace the live rows with ``rows``. ``keep_live`` delays the sealing of some.
 
         Rows that are ``set_aside`` do not become part of the table. The same write puts them into
         :meth:`set_aside_path`, from where a quarantine can take them.
+
+        A ``rewrite`` replaces the sealed rows too, so readers need no earlier batch afterwards.
         """
         is_live = self._is_live | keep_live
         part = F.when(F.lit(set_aside), "aside").when(is_live, "live").otherwise("sealed")
-        self.save_batch(batch_id, self._part_writer(rows, part))
-
-    def rewrite(self, batch_id: int, rows: DataFrame) -> None:
-        """Replace all rows, sealed ones too. Readers need no earlier batch afterwards."""
-        if self.has_batch(batch_id):
-            return
-        pending = self._pending_path()
-        self._part_writer(rows, F.when(self._is_live, "live").otherwise("sealed")).save(pending)
-        Location(self.spark, f"{pending}/_rewritten").make_folder()
-        self.take_batch(batch_id, pending)
+        writer = rows.select(*self.schema.names, part.alias("part")).write.partitionBy("part")
+        self.save_batch(batch_id, writer.format("parquet"), _REWRITTEN if rewrite else None)
 
     def last_rewrite(self, before: int | None = None) -> int:
         """The id of the oldest batch that readers need."""
-        return max(self._ids_having("/_rewritten", before), default=INITIAL_BATCH)
+        return max(self._ids_having(f"/{_REWRITTEN}", before), default=INITIAL_BATCH)
 
     def set_aside_path(self, batch_id: int) -> str:
         """Where a batch left the rows that it set aside."""
@@ -227,10 +230,6 @@ class HistoryTable(BatchTable):
         before = self.next_batch_id() if before is None else before
         return self.read_sealed(before).unionByName(self.read_live(before))
 
-    def _part_writer(self, rows: DataFrame, part: Column) -> DataFrameWriter:
-        parted = rows.select(*self.schema.names, part.alias("part"))
-        return parted.write.partitionBy("part").format("parquet")
-
 
 class WideningTable(BatchFolder):
     """An append table whose later batches may have more columns, or wider ones.

@@ -21,6 +21,7 @@ from varve.operators.skew import (
     expanding_join,
     find_hot_keys,
     keep_keys,
+    split_untouched,
     spread_join,
     with_key_aggregates,
 )
@@ -103,6 +104,15 @@ def test_a_key_list_is_broadcast_only_up_to_the_limit(spark, capsys, limit, is_b
     assert_same_rows(kept, spark.range(10))
 
 
+@pytest.mark.parametrize("limit, touched_rows", [("1", 100), ("2", 2), ("100", 100)])
+def test_only_a_small_batch_splits_a_large_table(spark, limit, touched_rows):
+    table, batch = (spark.range(size).selectExpr("nullif(id, 0) AS id") for size in (100, 2))
+    with settings(spark, {BROADCAST_ROWS_SETTING: limit}):
+        touched, untouched = split_untouched(table, batch, ["id"])
+    assert touched.count() == touched_rows
+    assert_same_rows(touched.union(untouched), table)
+
+
 def test_key_aggregates(skewed):
     result = with_key_aggregates(skewed, ["key"], {"total": F.sum("value")})
     assert_same_rows(result, skewed.select("*", F.sum("value").over(Window.partitionBy("key"))))

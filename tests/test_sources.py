@@ -94,6 +94,7 @@ def test_landing_sets_failures_aside_and_continues_its_numbers(spark, tmp_path):
     )
     assert_same_rows(landing.failed.read().select("outcome"), [("http_error",), ("timeout",)])
     assert_same_rows(landing.unparsable.read().select("response_body"), [("[{",)])
+    assert landing.failed.batch_ids() == landing.unparsable.batch_ids() == [1]
     assert landing.new_requests(spark.range(1).toDF("user_id")).first().response_id == 7
 
 

@@ -8,9 +8,10 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, at, day, frame
+from tests.support import assert_same_rows, at, day, frame, settings
 from varve.operators.end_dated import OPEN_END
 from varve.operators.merge import merge_upsert
+from varve.operators.skew import BROADCAST_ROWS_SETTING
 from varve.plans.datasets import TRAVEL_HISTORY, TRAVEL_LATEST, TRAVEL_RAW
 from varve.plans.travel.dimensions import TravelDimensions
 from varve.plans.travel.maintenance import audit_history, backfill_history, repair_history
@@ -108,6 +109,22 @@ def test_it_does_not_matter_where_batches_cut_the_load_days(spark, tmp_path_fact
     assert_same_rows(tables.read_latest(), latest)
 
 
+def test_small_batches_on_larger_tables_leave_other_people_as_they_are(spark, tmp_path):
+    def trip(person, name, loaded_at):
+        return (person, name, "F1", "DEL", "BOM", None, "more.csv", loaded_at)
+
+    batches = [
+        FIRST_LOAD + SECOND_LOAD + [trip(None, "Ann", at(3))],
+        [trip(None, "Zoe", at(3, 11)), trip("P3", "Chen Li", at(3, 11))],
+        [trip("P2", "Ben", at(4)), trip("P4", "Dee", at(4))],
+    ]
+    with settings(spark, {BROADCAST_ROWS_SETTING: "2"}):
+        tables = applied(spark, tmp_path, *batches)
+    history, latest = day_by_day(sum(batches, []))
+    assert_same_rows(tables.read_history(), history)
+    assert_same_rows(tables.read_latest(), latest)
+
+
 def test_a_merge_overlooks_a_change_to_null_unless_something_else_differs(spark, tmp_path):
     stored = [FIRST_LOAD[0], FIRST_LOAD[2], FIRST_LOAD[2]]
     offered = [

@@ -51,7 +51,8 @@ def field_faults(rows: DataFrame, schema: StructType) -> DataFrame:
         )
         for field in schema
     ]
-    return rows.select("*", F.inline(F.array(*checks))).where(F.isnotnull("reason"))
+    faulty = rows.where(first_fault(schema).isNotNull())
+    return faulty.select("*", F.inline(F.array(*checks))).where(F.isnotnull("reason"))
 
 
 def try_coerce_schema(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -158,6 +158,22 @@ def narrow_to_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(listed), listed.columns, "left_semi").select(*rows.columns)
 
 
+def split_untouched(
+    table: DataFrame, batch: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that a batch may change, and the rest, which need not be shuffled.
+
+    Only a large table and a small batch are split, by broadcasting the batch's keys. Otherwise all
+    rows count as touched. Null is a key like any other.
+    """
+    spark = table.sparkSession
+    if are_few(spark, table.count()) or not are_few(spark, batch.count()):
+        return table, table.limit(0)
+    listed = F.broadcast(batch.select(F.struct(*keys).alias("_listed")))
+    is_listed = F.struct(*keys) == F.col("_listed")
+    return table.join(listed, is_listed, "left_semi"), table.join(listed, is_listed, "left_anti")
+
+
 def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of two sides that may both repeat a key, balanced by the size of its output.
 

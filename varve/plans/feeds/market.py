@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from varve.operators.relational import series_range
 from varve.operators.sequence import scan_ordered
-from varve.operators.skew import find_hot_keys, keep_keys
+from varve.operators.skew import find_hot_keys, keep_keys, split_untouched
 from varve.operators.temporal import as_of_join
 from varve.plans.datasets import MARKET_SERIES
 from varve.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
-from varve.session import materialize, scratch_folder
+from varve.session import materialize, scratch_folder, temporary_tables
 from varve.sources.tables import AppendTable, SnapshotTable
 
 POINT = ["symbol", "metric", "series_date"]
@@ -84,11 +84,13 @@ class SeriesStore:
         per_fetch = fetches.groupBy(*POINT, "fetched_at").agg(
             F.max("amount").alias("amount"), (F.min(amount) != F.max(amount)).alias("is_ambiguous")
         )
-        offers = materialize(per_fetch, "offers")
-        refused = offers.where("is_ambiguous").select(*POINT, "fetched_at")
-        self.ambiguous.commit(batch_id, keep_keys(fetches, refused))
-        accepted = offers.where("NOT is_ambiguous").drop("is_ambiguous")
-        self.points.commit(batch_id, _merge_offers(self.points.read(), accepted))
+        with temporary_tables(fetches.sparkSession):
+            offers = materialize(per_fetch, "offers")
+            refused = offers.where("is_ambiguous").select(*POINT, "fetched_at")
+            self.ambiguous.commit(batch_id, keep_keys(fetches, refused))
+            accepted = offers.where("NOT is_ambiguous").drop("is_ambiguous")
+            touched, untouched = split_untouched(self.points.read(), accepted, POINT)
+            self.points.commit(batch_id, _merge_offers(touched, accepted).unionByName(untouched))
 
 
 def _merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:

@@ -136,8 +136,8 @@ class PostsLanding:
         self.raw.create_if_missing()
         with temporary_tables(requests.sparkSession):
             responses = materialize(triage(service.answer(requests)), "responses")
-            self.failed.append(responses.where(outcome.isin("timeout", "http_error")))
-            self.unparsable.append(responses.where(outcome.isin("empty", "invalid")))
+            self.failed.append_if_any(responses.where(outcome.isin("timeout", "http_error")))
+            self.unparsable.append_if_any(responses.where(outcome.isin("empty", "invalid")))
             return json_landing(responses.where(F.isnotnull("json_payload")), self.raw, zone)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from varve.functions.dates import wall_clock
-from varve.operators.skew import split_by_keys
+from varve.operators.skew import split_untouched
 from varve.plans.datasets import POSTS_RAW
 from varve.plans.posts.elements import POST, REFRESH_INTERVAL, judge_elements, sighted_posts
 from varve.plans.posts.history import REFRESH_TASK
@@ -62,7 +62,7 @@ class LivePosts:
             {"first_seen_ts": seen_at, "last_seen_ts": seen_at, "sightings": F.lit(1)}
         )
         sighted = materialize(_combine_per_post(sightings), "sighted-posts")
-        touched, untouched = split_by_keys(self.table.read(), sighted.select(*POST))
+        touched, untouched = split_untouched(self.table.read(), sighted, POST)
         merged = _combine_per_post(touched.unionByName(sighted))
         self.table.commit(batch_id, untouched.unionByName(merged))
 

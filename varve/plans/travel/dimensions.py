@@ -11,6 +11,7 @@ from varve.operators.end_dated import EndDated, scd2_by_date, splice_versions, s
 from varve.operators.merge import scd1_latest
 from varve.operators.relational import project_rename
 from varve.operators.sequence import last_per_key
+from varve.operators.skew import split_untouched
 from varve.plans.datasets import TRAVEL_HISTORY, TRAVEL_LATEST, TRAVEL_RAW
 from varve.schemas import DATE, LONG, schema_of
 from varve.session import scratch_folder, temporary_tables
@@ -72,9 +73,10 @@ class TravelDimensions:
         """
         if not self.history.has_batch(batch_id):
             batch = as_versions(raw).withColumn("added_in", F.lit(batch_id).cast(LONG))
-            was_loaded_here = F.isnotnull("added_in")
-            updated = scd2_by_date(self.history.read_live(), batch, VERSIONS, was_loaded_here)
-            self.history.commit(batch_id, updated, set_aside=F.isnull(VERSIONS.end))
+            touched, untouched = split_untouched(self.history.read_live(), batch, PERSON)
+            updated = scd2_by_date(touched, batch, VERSIONS, provisional=F.isnotnull("added_in"))
+            is_late = F.isnull(VERSIONS.end)
+            self.history.commit(batch_id, updated.unionByName(untouched), set_aside=is_late)
         self.late_rows.take_batch(batch_id, self.history.set_aside_path(batch_id))
 
     def update_latest(self, batch_id: int) -> None:
@@ -90,7 +92,9 @@ class TravelDimensions:
             is_first_day = F.col("inserted_on").eqNullSafe(VERSIONS.start())
             latest = latest.where(~(is_first_day & on_load_day))
             is_offered = F.isnotnull("added_in") & on_load_day
-        self._merge(latest, winners.where(is_offered), batch_id, null_safe=True)
+        offers = winners.where(is_offered)
+        touched, untouched = split_untouched(latest, offers, PERSON)
+        self.latest.commit(batch_id, _merge(touched, offers, null_safe=True).unionByName(untouched))
 
     def backfill(self, batch_id: int) -> None:
         """Rewrite the history with the rows of :meth:`read_late` in their true places.
@@ -107,17 +111,18 @@ class TravelDimensions:
         """Merge whole load days straight into the latest state, for a feed without a history."""
         if self.latest.has_batch(batch_id):
             return
-        latest = self.latest.read()
+        touched, untouched = split_untouched(self.latest.read(), raw, PERSON)
         with temporary_tables(raw.sparkSession):
-            on_time, late = split_late(as_versions(raw), latest, VERSIONS)
+            on_time, late = split_late(as_versions(raw), touched, VERSIONS)
             self.late_rows.commit(batch_id, late)
-            self._merge(latest, daily_winners(on_time), batch_id, null_safe=False)
+            merged = _merge(touched, daily_winners(on_time), null_safe=False)
+            self.latest.commit(batch_id, merged.unionByName(untouched))
 
-    def _merge(self, latest: DataFrame, winners: DataFrame, batch_id: int, null_safe: bool) -> None:
-        offers = winners.withColumn("inserted_on", VERSIONS.start())
-        insert_only = ["person_name", "inserted_on"]
-        merged = scd1_latest(latest, offers, PERSON, VERSIONS.ts, insert_only, null_safe)
-        self.latest.commit(batch_id, merged)
+
+def _merge(latest: DataFrame, winners: DataFrame, null_safe: bool) -> DataFrame:
+    offers = winners.withColumn("inserted_on", VERSIONS.start())
+    insert_only = ["person_name", "inserted_on"]
+    return scd1_latest(latest, offers, PERSON, VERSIONS.ts, insert_only, null_safe)
 
 
 def travel_history_apply(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,6 +143,11 @@ class AppendTable(BatchTable):
         self.commit(batch_id, rows)
         return batch_id
 
+    def append_if_any(self, rows: DataFrame) -> None:
+        """Like :meth:`append`, but a table that rarely gets rows does not collect empty batches."""
+        if not rows.isEmpty():
+            self.append(rows)
+
     def read(self) -> DataFrame:
         """All rows."""
         appended = self._scan([self.batch_path(batch_id) for batch_id in self.batch_ids()])

@@ -69,3 +69,14 @@ def plan_of(rows: DataFrame) -> str:
 
 def assert_native(rows: DataFrame) -> None:
     assert not re.search("Python|Pandas|InArrow|Cartesian|NestedLoop", plan_of(rows))
+
+
+def groups_of(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -> list[int | None]:
+    """For each row, the least id among the rows that ``links`` between row numbers lead to."""
+    group = [{row} for row in range(len(ids))]
+    for one, other in links:
+        if group[one] is not group[other]:
+            joined = group[one] | group[other]
+            for row in joined:
+                group[row] = joined
+    return [min({ids[row] for row in rows} - {None}, default=None) for rows in group]

@@ -1,7 +1,7 @@
 """Column expressions that the corpus operators share."""
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,14 +18,39 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def doc_order() -> Column:
+    """The ``doc_id`` as a number that is never null. Null ids come after all others."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS)).alias("doc_order")
+
+
+def text_hash() -> Column:
+    """A short hash of the ``text``, which only has to tell apart the texts of one id."""
+    return F.hash(text_or_empty()).alias("text_hash")
+
+
 def document_key() -> list[Column]:
-    """Two columns that are never null and that sort rows by ``doc_id``, with null ids last.
+    """A key by which a result is joined back to just the text that it was computed from."""
+    return [doc_order(), text_hash()]
 
-    Rows that share an id but not a text get different keys, so a result that is joined back on
-    the key reaches only the text that it was computed from.
-    """
-    order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_AFTER_ALL_IDS))
-    return [order.alias("doc_order"), F.hash(text_or_empty()).alias("text_hash")]
+
+def packed() -> Column:
+    """All columns as one, ``row``, so that none of them can clash with a working column."""
+    return F.struct("*").alias("row")
+
+
+def unpacked(names: Iterable[str]) -> list[Column]:
+    """The named columns of :func:`packed`."""
+    return [F.col("row")[name].alias(name) for name in names]
+
+
+def null_safe(name: str) -> Column:
+    """A column in a struct, so that null joins like any other value."""
+    return F.struct(name)
+
+
+def uniform(*keys: Column) -> Column:
+    """A number in [0, 1) that depends only on ``keys``, and so is the same when a task reruns."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
 
 
 def lower_ascii(text: Column) -> Column:

@@ -6,7 +6,7 @@ All chance comes from hashes of a seed, so a task that runs again draws the same
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.columns import let
+from varve.llm.columns import let, uniform
 from varve.session import shuffle_partitions
 
 # Outcomes further than this many standard deviations, plus as many items, from the mean are less
@@ -15,11 +15,6 @@ _REACH = 9
 _LEVELS_PER_SHUFFLE = 6
 
 
-def uniform(*keys: Column) -> Column:
-    """A number in [0, 1) that depends only on ``keys``."""
-    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
-
-
 def hypergeometric(pool: Column, marked: Column, draws: Column, chance: Column) -> Column:
     """How many of the ``marked`` items of a ``pool`` are among ``draws`` items taken from it.
 

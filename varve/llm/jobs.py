@@ -6,8 +6,16 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``lang``, ``source``, ``n_
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from varve.llm import bpe
+from varve.llm.columns import text_or_empty
+from varve.llm.embedding_dedup import group_similar_vectors
 from varve.llm.mixing import Recipe, cyclic_weights, mix_sources
+from varve.llm.quality import classify_quality
+from varve.llm.simhash import group_near_duplicates
+from varve.llm.suffix_dedup import remove_repeats
+from varve.llm.suffix_tree import SuffixTree
 from varve.llm.tables import literal_table, read_table
 from varve.llm.url_filters import RULE_SCHEMA, judge_urls
 
@@ -34,3 +42,67 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan the training mix, and report how many words it takes from each document."""
     docs = read_table(spark, data_dir, "documents")
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS), TRAINING_MIX).usage()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the passages that earlier documents hold, and report what is left of each document."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    n_bytes = F.octet_length(text_or_empty()).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its SimHash, in hex, and its group of near duplicates."""
+    groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each embedding its number of near duplicates and its group."""
+    return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode every document, and report digests of its token ids and of their text."""
+    vocabulary = bpe.Vocabulary.read()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+        "doc_id",
+        F.expr("length(packed) DIV 4").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good and not as toxic."""
+    labels = read_table(spark, data_dir, "labels")
+    return labels.where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its perplexity under a model of the trusted ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return classify_quality(docs, trusted_documents(spark, data_dir))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a suffix tree of nine tenths of them. Null ids are held out too."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(True))
+    docs = read_table(spark, data_dir, "documents")
+    tree = SuffixTree.train(docs.where(~held_out))
+    return tree.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(tree.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -12,7 +12,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.llm.columns import DOCUMENT_KEY, WORD, document_key, text_or_empty
+from varve.llm.columns import (
+    DOCUMENT_KEY,
+    WORD,
+    document_key,
+    null_safe,
+    packed,
+    text_or_empty,
+    unpacked,
+)
 from varve.llm.hypergeometric import split_quotas
 from varve.llm.tables import count_copies, look_up, number_copies, store
 from varve.session import shuffle_partitions
@@ -74,15 +82,15 @@ class Mix:
 
     def texts(self, docs: DataFrame) -> DataFrame:
         """A row of the mixed ``docs`` per block, with its ``text``, ``shard`` and ``position``."""
-        keyed = docs.select(*document_key(), _origin(), F.struct("*").alias("row"))
+        keyed = docs.select(*document_key(), _origin(), packed())
         numbered = look_up(keyed, self.sources.select("origin", "source_no"), ["origin"], "inner")
         distinct = numbered.groupBy(*_DOCUMENT).agg(F.min("row").alias("row"))
         words = F.regexp_extract_all("row.text", F.lit(_WORD_AND_SPACE), 0)
         part = F.array_join(F.slice(words, F.col("first_word") + 1, F.col("words")), "")
         text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(part)
-        block = F.col("row").withField("text", text)
-        placed = block.withField("shard", F.col("shard")).withField("position", F.col("position"))
-        return distinct.join(self.blocks, _DOCUMENT).select(F.inline(F.array(placed)))
+        columns = unpacked(docs.drop("text", "shard", "position").columns)
+        placed = distinct.join(self.blocks, _DOCUMENT)
+        return placed.select(*columns, text.alias("text"), "shard", "position")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -119,8 +127,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 
 def _origin() -> Column:
-    """The source in a struct, so that null joins like any other value."""
-    return F.struct("source").alias("origin")
+    return null_safe("source").alias("origin")
 
 
 def _targets(rows: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFrame:

@@ -1,14 +1,15 @@
 """Reading, making and storing the tables that the corpus operators work with."""
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from varve.operators.skew import are_few, spread_join
-from varve.session import materialize
+from varve.session import materialize, scratch_folder, temporary_tables, write_table
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPIES_PER_ARRAY = 100_000
@@ -28,18 +29,32 @@ def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) ->
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, and release the shuffle files that produced them.
+    """Write ``rows`` to the shared folder, and release the shuffle files that produced them."""
+    with _releasing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
 
-    Spark otherwise keeps those files until a garbage collection, so a job of several steps would
-    need disk for all its shuffles at once.
-    """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove what is stored in the block when it ends. Yields a ``store`` for what is to stay."""
+
+    def keep(rows: DataFrame, label: str) -> DataFrame:
+        with _releasing_shuffles(spark):
+            return write_table(rows, scratch_folder(spark, label))
+
+    with temporary_tables(spark):
+        yield keep
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps shuffle files until a garbage collection, so that they pile up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def look_up(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

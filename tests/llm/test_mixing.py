@@ -7,7 +7,6 @@ from math import comb
 from statistics import mean, pvariance
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     assert_native,

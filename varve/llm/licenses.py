@@ -58,8 +58,8 @@ def scan_licenses(
     matched = store(_best_templates(distinct, templates, min_similarity), "matches")
 
     keyed = each_passage.withColumn("passage", F.md5("text")).drop("text")
-    each_file = look_up(keyed, matched, ["passage"], "left").groupBy(*found.drop("passages").columns)
-    declared = each_file.agg(F.max("match").alias("match"))
+    judged = look_up(keyed, matched, ["passage"], "left")
+    declared = judged.groupBy(*found.drop("passages").columns).agg(F.max("match").alias("match"))
     unknown = F.when(F.col("is_license_file"), _match(F.lit(0.0), F.lit(None), F.lit(UNRECOGNIZED)))
     return _inherit(store(declared.withColumn("match", F.coalesce("match", unknown)), "declared"))
 
@@ -90,7 +90,7 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _template_index(templates: DataFrame) -> DataFrame:
-    """Per ``term``: its ``idf`` among the licences, and its weights in the unit template vectors."""
+    """Per ``term``: its ``idf`` among the licences, and its weight in each template's vector."""
     usable = templates.select("license", "text").dropna().distinct()
     license_count = usable.select("license").distinct().count()
     terms = _term_frequencies(usable.withColumn("template", F.md5("text")), "license", "template")

@@ -49,7 +49,7 @@ class Recipe:
     def __post_init__(self) -> None:
         sizes = (self.max_epochs, self.block_words, self.blocks_per_shard)
         if self.total_share < 0 or any(size is not None and size < 1 for size in sizes):
-            raise ValueError("the share must not be negative, and epochs and sizes must be positive")
+            raise ValueError("the share must not be negative, nor epochs or sizes below 1")
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,9 @@
 import gzip
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
@@ -97,6 +98,14 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     )
 
 
+def jobs_run_by(spark: SparkSession, work: Callable[[], None]) -> int:
+    """How many Spark jobs ``work`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    work()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def sql_engine(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each table of the folder."""
     engine = duckdb.connect()

@@ -1,7 +1,7 @@
 """The command line, on made-up files and a made-up service that is a folder."""
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 import pytest
 
@@ -10,6 +10,8 @@ from varve.cli import main
 from varve.operators.end_dated import OPEN_END
 from varve.plans.posts.landing import PostsLanding
 from varve.plans.travel.daily import TravelLocations, TravelWarehouse
+from varve.plans.travel.restatement import RestatedTables
+from varve.sources.catalog import namespace_for
 
 
 def run(command, *flags, **options):
@@ -89,3 +91,49 @@ def test_listing_and_running_jobs(spark, awkward_folder, capsys):
     assert "Pick the best model of each run." in capsys.readouterr().out
     run("run", "best_model_score", data=awkward_folder)
     assert "best_accuracy" in capsys.readouterr().out
+
+
+def test_all_three_loaders_take_the_pattern_the_format_and_the_names(spark, tmp_path):
+    where = replace(TravelLocations.under(str(tmp_path)), archive=f"{tmp_path}/drop/done")
+    feed = {"pattern": "trips,[?].txt", "separator": "|", "quote": "'", "header_lines": 2}
+    schema, reader = namespace_for(str(tmp_path)), spark.newSession()
+    for other in ("travel_history.csv", "trips,[:].txt"):
+        deliver(tmp_path / "drop", other, [HEADER, HEADER, "P9"], at(1))
+    commands = [["travel-daily"], ["travel-reload"], ["travel-watch", "--once"]]
+    for number, command in enumerate(commands, start=1):
+        lines = ["\N{BYTE ORDER MARK}\r", HEADER, f"P1|'O''Neil|Jo'|'F{number}'\r", "P2|O'Neil"]
+        deliver(tmp_path / "drop", f"trips,[{number}].txt", lines, at(number))
+        run(*command, **asdict(where), **feed, schema=schema, latest_table="now")
+        latest = reader.sql(f"SELECT person_name, flight_id FROM {schema}.now")
+        assert_same_rows(latest, [("O'Neil|Jo", f"F{number}")])
+        assert reader.table(f"{schema}.travel_history").count() == number
+    assert names_in(where.drop) == {"done", "travel_history.csv", "trips,[:].txt"}
+    rejected = TravelWarehouse(spark, where).area.rejected.read()
+    assert_same_rows(rejected.select("fault"), [("misused_quotes",)] * 3)
+
+
+def test_the_posts_history_can_be_kept_under_a_name(spark, tmp_path):
+    name, url = f"{namespace_for(str(tmp_path))}.posts", tmp_path.as_uri() + "/{user_id}.json"
+    reader = spark.newSession()
+    for user in (1, 2):
+        (tmp_path / f"{user}.json").write_text(json.dumps([{"userId": user, "id": 7}]))
+        run("posts-load", url=url, tables=tmp_path, first_user=user, last_user=user, name=name)
+        assert reader.table(name).count() == user
+
+
+def test_rolling_back_purging_and_restating(spark, tmp_path):
+    where = TravelLocations.under(str(tmp_path))
+    for number, people in enumerate([["P1", "P2"], ["P1", "P3"], ["P1"]], start=1):
+        lines = [HEADER, *(f"{person},Name {number}" for person in people)]
+        deliver(tmp_path / "drop", f"travel_history_{number}.csv", lines, at(number))
+    run("travel-restate", drop=where.drop, tables=tmp_path / "restated")
+    assert RestatedTables(spark, str(tmp_path / "restated")).history.read().count() == 5
+
+    run("travel-daily", **asdict(where))
+    run("travel-rollback", day=day(2), **asdict(where))
+    history = TravelWarehouse(spark, where).dimensions.read_history().select("person_id", "end_dt")
+    assert_same_rows(history, [("P1", day(3)), ("P1", OPEN_END), ("P2", OPEN_END)])
+
+    run("travel-purge", days=1, purged=tmp_path / "purged", **asdict(where))
+    purged = spark.read.parquet(str(tmp_path / "purged" / "latest"))
+    assert_same_rows(purged.select("person_id", "person_name"), [("P1", "Name 1")])

@@ -9,7 +9,6 @@ import pytest
 
 from tests.support import assert_same_rows, at, data_folder, frame, settings, sql_engine
 from varve.operators.end_dated import OPEN_END
-from varve.operators.semistructured import widen_schema
 from varve.plans.datasets import POSTS_RAW, TRAVEL_CSV_LINES, TRAVEL_HISTORY, TRAVEL_RAW
 from varve.plans.posts import shared_sql
 from varve.plans.posts.elements import (
@@ -157,14 +156,25 @@ def test_a_table_widens_as_fields_appear_and_change_type(spark, tmp_path):
     ]
 
 
-def test_a_full_table_still_widens_the_columns_that_it_has(spark):
-    def widened(schema, payload):
-        records = object_elements(frame(spark, POSTS_RAW.schema, [(1, payload, at(1))]))
-        return widen_schema(schema, records, "element", max_fields=2)
+def widened(spark, folder, *payloads):
+    table = WideningTable(spark, str(folder), RECORD_LINEAGE)
+    for number, payload in enumerate(payloads, start=1):
+        append_widened(table, frame(spark, POSTS_RAW.schema, [(number, payload, at(1))]), number)
+    return table.read().drop(*RECORD_LINEAGE.names)
 
-    schema = widened(RECORD_LINEAGE, '[{"a": 1, "b": 1}]')
-    schema = widened(schema, '[{"a": "x", "c": 1}, {"c": 2}]')
-    assert schema[len(RECORD_LINEAGE) :].simpleString() == "struct<a:string,b:bigint>"
+
+def test_every_field_gets_a_column_however_many_and_deep(spark, tmp_path):
+    fields = {f"f{number}": number for number in range(1200)} | {"id": 7}
+    nested = {"a": {"b": {"c": {"d": {"e": {"f": True}}}}}}
+    (row,) = widened(spark, tmp_path, json.dumps([fields | nested])).collect()
+    assert row.asDict() == fields | {"a_b_c_d_e_f": True}
+
+
+def test_widening_changes_no_number(spark, tmp_path):
+    big = 2**53 + 1
+    payloads = [f'[{{"a": {big}, "b": {big}, "c": 2.5}}]', '[{"a": 1.5, "b": 1e-3, "c": "x"}]']
+    expected = [(big, str(big), "2.5"), (1.5, "0.001", "x")]
+    assert_same_rows(widened(spark, tmp_path, *payloads), expected)
 
 
 def test_the_widened_table_holds_every_value_of_every_object(spark):

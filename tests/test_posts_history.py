@@ -1,10 +1,11 @@
 """The flagged posts history under both policies, and lookups over it."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_same_rows, at, day, frame
+from tests.support import assert_matches_sql, assert_same_rows, at, day, frame, jobs_run_by
 from varve.operators.flagged import FLAGGED_OPEN_END, Policy
 from varve.plans.datasets import POSTS_RAW, POSTS_REQUESTS, POSTS_TARGET
 from varve.plans.posts.history import PostsHistory
@@ -85,8 +86,8 @@ def test_batches_may_cut_through_a_refresh(spark, awkward_folder, tmp_path, poli
     assert_matches_sql(history.read().drop("source_payload"), sql, awkward_folder)
 
 
-def test_a_rewrite_gathers_all_versions_in_its_own_batch(spark, tmp_path, after_two_batches):
-    history = PostsHistory(spark, str(tmp_path), batches_per_rewrite=3)
+def test_a_fold_gathers_all_versions_in_its_own_batch(spark, tmp_path, after_two_batches):
+    history = PostsHistory(spark, str(tmp_path), batches_per_fold=3)
     for batch_id, rows in enumerate(BATCHES[:3], start=1):
         history.apply(frame(spark, POSTS_RAW.schema, rows), batch_id)
     assert_same_rows(history.read(), after_two_batches)
@@ -162,3 +163,38 @@ def test_pages_hold_the_newest_posts_in_numeric_order(after_two_batches, either_
     pages = payload_pages(after_two_batches, page_size=2).where("user_id = 1").orderBy("page_no")
     expected = [payload(1, p9="a2", p10="b"), payload(1, p12="d")]
     assert [json.loads(page.payload) for page in pages.collect()] == list(map(json.loads, expected))
+
+
+def test_a_refresh_reads_no_sealed_version_and_writes_only_its_users(spark, tmp_path):
+    history = applied(spark, tmp_path, [BATCHES[0] + BATCHES[1]])
+    sealed = list(tmp_path.glob("target/batch=1/part=sealed/*.parquet"))
+    for file in sealed:
+        file.write_text("deliberately unreadable")
+    history.apply(frame(spark, POSTS_RAW.schema, [(6, payload(1, p10="b", p12="e"), at(4))]), 2)
+    written = history.target.read_batch(2).dropna(subset="post_id")
+    expected = [("9", "a2", "N"), ("12", "d", "N"), ("12", "e", "Y"), ("10", "b", "N")]
+    assert sealed
+    assert_same_rows(written.select("post_id", "post_message", "current_flag"), expected)
+
+
+def test_an_edit_that_its_own_refresh_takes_back_leaves_no_version(spark, tmp_path):
+    stored = frame(spark, POSTS_TARGET.schema, [("1", "9", "a", at(1, 0), None, "N", day(1), 1)])
+    batches = [[(2, payload(1, p9="b"), at(2))], [(3, payload(1, p9="a"), at(2, minute=1))]]
+    assert_same_rows(applied(spark, tmp_path, batches, stored=stored).read(), stored)
+
+
+def test_the_as_written_policy_takes_no_more_jobs_for_more_refreshes(spark, tmp_path):
+    def run(refreshes):
+        times = [at(1) + timedelta(minutes=5 * number) for number in range(refreshes)]
+        rows = [(n, payload(1, p9="b" if n else "a"), time) for n, time in enumerate(times)]
+        history = applied(spark, tmp_path / str(refreshes), [rows], Policy.AS_WRITTEN)
+        assert history.read().count() == refreshes
+
+    assert jobs_run_by(spark, lambda: run(288)) <= jobs_run_by(spark, lambda: run(10)) + 2
+
+
+def test_a_lookup_in_the_kept_history_pushes_the_user_down(spark, tmp_path, capsys):
+    answer = lookup_posts(applied(spark, tmp_path, BATCHES[:1]).target.read(), "002")
+    answer.explain("formatted")
+    assert "EqualTo(user_number,2)" in capsys.readouterr().out
+    assert_same_rows(answer, [("2", "11", "c", "Y")])

@@ -21,7 +21,7 @@ from varve.operators.skew import (
     expanding_join,
     find_hot_keys,
     keep_keys,
-    split_untouched,
+    rows_of_keys,
     spread_join,
     with_key_aggregates,
 )
@@ -104,13 +104,14 @@ def test_a_key_list_is_broadcast_only_up_to_the_limit(spark, capsys, limit, is_b
     assert_same_rows(kept, spark.range(10))
 
 
-@pytest.mark.parametrize("limit, touched_rows", [("1", 100), ("2", 2), ("100", 100)])
-def test_only_a_small_batch_splits_a_large_table(spark, limit, touched_rows):
+@pytest.mark.parametrize("limit, is_broadcast", [("1m", True), ("-1", False)])
+def test_only_a_small_batch_spares_its_table_a_shuffle(spark, capsys, limit, is_broadcast):
     table, batch = (spark.range(size).selectExpr("nullif(id, 0) AS id") for size in (100, 2))
-    with settings(spark, {BROADCAST_ROWS_SETTING: limit}):
-        touched, untouched = split_untouched(table, batch, ["id"])
-    assert touched.count() == touched_rows
-    assert_same_rows(touched.union(untouched), table)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        touched = rows_of_keys(table, batch, ["id"])
+    touched.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
+    assert_same_rows(touched, [(None,), (1,)])
 
 
 def test_key_aggregates(skewed):

@@ -24,13 +24,15 @@ from varve.plans.travel.daily import TravelLocations, TravelWarehouse
 from varve.plans.travel.dimensions import TravelDimensions
 from varve.plans.travel.streams import (
     ROUTE_COUNTS,
+    ROUTE_DAY,
     start_chained_stream,
     start_dedup,
     start_file_ingest,
     start_route_counts,
     stop_between_writes,
 )
-from varve.sources.tables import AppendTable, SnapshotTable
+from varve.sources.keyed import KeyedTable
+from varve.sources.tables import AppendTable
 from varve.streaming.microbatch import resume_stream, table_sink
 from varve.streaming.run_log import RunLog, batch_history
 from varve.streaming.sources import append_stream
@@ -105,7 +107,7 @@ def test_seen_trips_are_remembered_across_restarts_and_replays(spark, tmp_path,
 
 
 def test_a_replayed_or_late_batch_is_counted_once(spark, tmp_path, raw_trips):
-    counts = SnapshotTable(spark, str(tmp_path / "counts"), ROUTE_COUNTS)
+    counts = KeyedTable(spark, str(tmp_path / "counts"), ROUTE_COUNTS, ROUTE_DAY)
     for loaded_at in (at(30), at(2)):
         append(raw_trips, trip("P1", "A", loaded_at))
         checkpoint = tmp_path / "checkpoint"
@@ -161,3 +163,34 @@ def test_the_run_log_holds_each_failure_and_one_success(spark, tmp_path, raw_tri
     assert batch_history(log.read(), "another task").isEmpty()
     assert find_outages(log.read()).first().recovered_at is not None
     assert copy.read().count() == 1
+
+
+def test_a_trigger_writes_only_the_keys_that_it_changes(spark, tmp_path, raw_trips):
+    tables = TravelDimensions(spark, str(tmp_path))
+    counts = KeyedTable(spark, str(tmp_path / "counts"), ROUTE_COUNTS, ROUTE_DAY)
+    everyone = [(f"P{n}", "A", "F1", "DEL", f"X{n}", day(1), "a.csv", at(1)) for n in range(20)]
+    for rows in (everyone, [(*everyone[3][:-1], at(2))]):
+        append(raw_trips, *rows)
+        stream = append_stream(raw_trips)
+        start_chained_stream(stream, tables, str(tmp_path / "chained")).awaitTermination()
+        start_route_counts(stream, counts, str(tmp_path / "routes")).awaitTermination()
+    all_three = (tables.history, tables.latest, counts)
+    assert [table.read_batch(2).count() for table in all_three] == [2, 1, 1]
+    assert [table.read().count() for table in all_three] == [21, 20, 20]
+
+
+def test_the_audit_shows_a_run_that_failed(spark, tmp_path, monkeypatch):
+    def fail(rows, batch_id):
+        raise OSError("a made-up outage")
+
+    raw = AppendTable(spark, str(tmp_path / "raw"), POSTS_RAW.schema)
+    raw.append(frame(spark, POSTS_RAW.schema, [(1, "[]", at(1))]))
+    audit = RefreshAudit(spark, str(tmp_path))
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException):
+        outage.setattr(audit, "apply", fail)
+        audit.start(append_stream(raw), None).awaitTermination()
+    audit.start(append_stream(raw), None).awaitTermination()
+    assert_same_rows(
+        audit.read().select("run_state", "payloads", "error_message"),
+        [("FAILED", 1, "a made-up outage"), ("SUCCEEDED", 1, None)],
+    )

@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 from tests.support import HEADER, assert_same_rows, at, day, deliver, frame, names_in, settings
 from varve.operators.coerce import coerce_schema
 from varve.operators.end_dated import OPEN_END
-from varve.plans.datasets import TRAVEL_CSV_LINES, TRIP_FIELDS
+from varve.plans.datasets import TRAVEL_CSV_LINES, TRAVEL_RAW, TRIP_FIELDS
 from varve.plans.travel.daily import (
+    FeedSettings,
     TravelLocations,
     TravelWarehouse,
     full_reload,
@@ -19,7 +20,8 @@ from varve.plans.travel.daily import (
 )
 from varve.plans.travel.files import UPLOAD_GLOB, StrictLoader, scan_quoted
 from varve.sources.bulk_load import RawArea, copy_into
-from varve.sources.csv import csv_scan
+from varve.sources.catalog import namespace_for, register_table, table_scan
+from varve.sources.csv import CsvFormat, csv_scan
 from varve.sources.deliveries import (
     archive_ingested,
     file_pattern_scan,
@@ -76,7 +78,7 @@ def test_a_large_file_is_staged_in_parts_that_give_it_back_exactly(spark, tmp_pa
     original = deliver(tmp_path / "drop", "travel_history.csv", lines, at(1))
     stage = BatchFolder(spark, str(tmp_path / "stage"))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        stage_compress(str(tmp_path / "drop"), stage, UPLOAD_GLOB)
+        stage_compress(stage_list(spark, str(tmp_path / "drop"), UPLOAD_GLOB), stage)
 
     parts = sorted((tmp_path / "stage").rglob("*.gz"))
     assert len(parts) > 5
@@ -245,11 +247,43 @@ def test_a_reload_replaces_the_tables_only_once_it_is_complete(spark, tmp_path,
     assert_same_rows(tables.read_latest().select("person_name"), [("Asha K",), ("Ben",)])
 
 
-def test_archiving_overwrites_nothing_and_refuses_to_feed_the_drop_folder(spark, tmp_path):
+def test_archiving_overwrites_nothing(spark, tmp_path):
     drop, archive = tmp_path / "drop", tmp_path / "archive"
     deliver(drop, "trips.csv", ["new"], at(2))
     kept = deliver(archive, "trips.csv", ["old"], at(1))
     archive_ingested(str(drop), stage_list(spark, str(drop)), str(archive))
     assert kept.read_text() == "old\n" and names_in(drop) == {"trips.csv"}
-    with pytest.raises(ValueError, match="outside the drop folder"):
-        archive_ingested(str(drop), stage_list(spark, str(drop)), str(drop / "done"))
+
+
+@pytest.mark.parametrize("quote", [None, '"'])
+def test_a_line_with_very_many_fields_gives_its_first_six(spark, tmp_path, quote):
+    deliver(tmp_path / "drop", "travel_history.csv", [HEADER, ASHA + ',"x"' * 100_000, BEN], at(1))
+    feed = FeedSettings(csv_format=CsvFormat(quote=quote))
+    raw = run_daily(spark, TravelLocations.under(str(tmp_path)), feed).area.raw.read()
+    assert_same_rows(raw.select("person_id", "travel_date"), [("P1", day(1, 4)), ("P2", day(5, 4))])
+
+
+def test_any_legal_name_is_loaded_and_a_colon_stops_no_other_file(spark, tmp_path, caplog):
+    names = {
+        "travel_history_यात्रा_इतिहास_दिल्ली_मुंबई.csv",
+        "travel_history_" + "x" * 231 + ".csv",
+        "travel_history" + "é" * 116 + ".csv",
+    }
+    unreadable, where = "travel_history_10:00.csv", TravelLocations.under(str(tmp_path))
+    for name in {*names, unreadable}:
+        deliver(tmp_path / "drop", name, [HEADER, ASHA], at(1))
+    assert_same_rows(run_daily(spark, where).area.raw.read().select("source_filename"), zip(names))
+    assert names_in(where.archive) == names and names_in(where.drop) == {unreadable}
+    assert unreadable in caplog.text
+
+
+def test_an_adopted_table_keeps_its_rows_when_it_is_opened_again(spark, tmp_path):
+    stored = frame(spark, TRAVEL_RAW.schema, [("P0", *[None] * 5, "old.csv", at(1))])
+    for name in ("old.csv", "new.csv"):
+        deliver(tmp_path / "drop", name, [HEADER, ASHA], at(2))
+    RawArea(spark, str(tmp_path), TRIP_FIELDS).adopt(stored)
+    area, name = RawArea(spark, str(tmp_path), TRIP_FIELDS), f"{namespace_for(str(tmp_path))}.raw"
+    copy_into(area, str(tmp_path / "drop"), batch_id=1)
+    register_table(area.raw, name)
+    for rows in (area.raw.read(), table_scan(spark, name)):
+        assert_same_rows(rows.select("person_id"), [("P0",), ("P1",)])

@@ -19,17 +19,22 @@ from varve.plans.posts.landing import LOAD_ZONE, PostsLanding, PostsService
 from varve.plans.posts.lookup import lookup_posts
 from varve.plans.registry import all_jobs
 from varve.plans.travel.daily import (
+    FeedSettings,
     TravelLocations,
     TravelWarehouse,
     full_reload,
     run_backfill,
     run_daily,
 )
+from varve.plans.travel.dimensions import TableNames
 from varve.plans.travel.files import UPLOAD_GLOB, find_rejects
+from varve.plans.travel.restatement import RestatedTables
+from varve.plans.travel.retention import RETENTION_DAYS, purge
 from varve.plans.travel.streams import POLL_INTERVAL, start_file_ingest
 from varve.plans.views import posts_views, register_views, travel_views
 from varve.session import build_session, temporary_tables
-from varve.sources.deliveries import file_pattern_scan, number_lines
+from varve.sources.csv import CsvFormat
+from varve.sources.deliveries import file_pattern_scan, number_lines, waiting_files
 from varve.sources.text import json_records
 from varve.streaming.run_log import batch_history
 from varve.streaming.sources import append_stream
@@ -52,36 +57,69 @@ def _locations(args: Arguments) -> TravelLocations:
     return TravelLocations(args.drop, args.stage, args.archive, args.tables)
 
 
+def _csv_format(args: Arguments) -> CsvFormat:
+    return CsvFormat(args.separator, args.quote, args.header_lines)
+
+
+def _settings(args: Arguments) -> FeedSettings:
+    names = args.schema and TableNames(args.schema, args.history_table, args.latest_table)
+    return FeedSettings(args.pattern, _csv_format(args), names)
+
+
+def _warehouse(spark: SparkSession, args: Arguments) -> TravelWarehouse:
+    return TravelWarehouse(spark, _locations(args), _settings(args))
+
+
 def _travel_daily(spark: SparkSession, args: Arguments) -> None:
     """Stage, load and archive new travel files, and update the history and the latest state."""
-    run_daily(spark, _locations(args))
+    run_daily(spark, _locations(args), _settings(args))
 
 
 def _travel_reload(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the stage and all travel tables from every delivered file."""
-    full_reload(spark, _locations(args))
+    full_reload(spark, _locations(args), _settings(args))
 
 
 def _travel_backfill(spark: SparkSession, args: Arguments) -> None:
     """Splice the rows that were set aside as late into the history."""
-    run_backfill(spark, _locations(args))
+    run_backfill(spark, _locations(args), _settings(args))
+
+
+def _travel_rollback(spark: SparkSession, args: Arguments) -> None:
+    """Withdraw one day's load from the history and the latest state, keeping all later loads."""
+    warehouse = _warehouse(spark, args)
+    warehouse.dimensions.withdraw(args.day, warehouse.reserve_batch())
+
+
+def _travel_purge(spark: SparkSession, args: Arguments) -> None:
+    """Write the travel tables without lapsed people and long-closed versions into --purged."""
+    warehouse = _warehouse(spark, args)
+    raw, tables = warehouse.area.raw.read(), warehouse.dimensions
+    report = purge(raw, tables.read_history(), tables.read_latest(), args.purged, args.days)
+    _deliver(report, args.output)
+
+
+def _travel_restate(spark: SparkSession, args: Arguments) -> None:
+    """Load a feed in which a file that is delivered again replaces its earlier rows."""
+    tables = RestatedTables(spark, args.tables, _csv_format(args))
+    tables.apply(waiting_files(spark, args.drop, args.pattern))
 
 
 def _travel_sql(spark: SparkSession, args: Arguments) -> None:
     """Run a query over the stage and the travel tables. SHOW VIEWS lists their names."""
-    register_views(travel_views(TravelWarehouse(spark, _locations(args))))
+    register_views(travel_views(_warehouse(spark, args)))
     _deliver(spark.sql(args.query), args.output)
 
 
 def _travel_watch(spark: SparkSession, args: Arguments) -> None:
     """Stream arriving travel files into the raw table, and on into history and latest state."""
-    start_file_ingest(TravelWarehouse(spark, _locations(args)), _interval(args)).awaitTermination()
+    start_file_ingest(_warehouse(spark, args), _interval(args)).awaitTermination()
 
 
 def _travel_check(spark: SparkSession, args: Arguments) -> None:
     """Report the fields of the waiting travel files that a load would reject."""
-    lines = number_lines(file_pattern_scan(spark, args.drop, UPLOAD_GLOB))
-    _deliver(find_rejects(lines), args.output)
+    lines = number_lines(file_pattern_scan(spark, args.drop, args.pattern))
+    _deliver(find_rejects(lines, args.pattern, _csv_format(args)), args.output)
 
 
 def _posts_load(spark: SparkSession, args: Arguments) -> None:
@@ -96,19 +134,19 @@ def _posts_load(spark: SparkSession, args: Arguments) -> None:
     if args.land_only:
         landing.load(requests, service, args.zone)
     else:
-        run_posts(requests, service, landing_folder, f"{args.tables}/history", args.zone)
+        run_posts(requests, service, landing_folder, f"{args.tables}/history", args.zone, args.name)
 
 
 def _posts_refresh(spark: SparkSession, args: Arguments) -> None:
     """Keep the flagged history up to date from what posts-load --land-only lands."""
     raw_stream = append_stream(PostsLanding(spark, f"{args.tables}/landing").raw)
-    history = PostsHistory(spark, f"{args.tables}/history")
+    history = PostsHistory(spark, f"{args.tables}/history", name=args.name)
     history.start(raw_stream, _interval(args)).awaitTermination()
 
 
 def _posts_lookup(spark: SparkSession, args: Arguments) -> None:
     """Write the posts of one user or of all as JSON lines, current ones first."""
-    target = PostsHistory(spark, f"{args.tables}/history").read()
+    target = PostsHistory(spark, f"{args.tables}/history").target.read()
     json_records(lookup_posts(target, args.user_id, args.extract_type)).write.text(args.output)
 
 
@@ -177,15 +215,36 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--interval", default=interval)
         options.add_argument("--once", action="store_true", help="stop when nothing is waiting")
 
-    locations = ("drop", "stage", "archive", "tables")
-    command(_travel_daily, *locations)
-    command(_travel_reload, *locations)
-    command(_travel_backfill, *locations)
-    reporting(command(_travel_sql, *locations)).add_argument("query")
-    streaming(command(_travel_watch, *locations), POLL_INTERVAL)
-    reporting(command(_travel_check, "drop"))
+    def reading_files(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--pattern", default=UPLOAD_GLOB, help="file names, with * and ?")
+        options.add_argument("--separator", default=CsvFormat.separator)
+        options.add_argument("--quote", help="the character that may enclose fields")
+        options.add_argument("--header-lines", type=int, default=CsvFormat.header_lines)
+        return options
+
+    def travel(action: Callable, *required: str) -> argparse.ArgumentParser:
+        options = reading_files(command(action, "drop", "stage", "archive", "tables", *required))
+        options.add_argument("--schema", help="publish the two tables in this catalog schema")
+        options.add_argument("--history-table", default=TableNames.history)
+        options.add_argument("--latest-table", default=TableNames.latest)
+        return options
+
+    def named(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        options.add_argument("--name", help="publish the history in the catalog as schema.table")
+        return options
 
-    load = command(_posts_load, "tables")
+    travel(_travel_daily)
+    travel(_travel_reload)
+    travel(_travel_backfill)
+    travel(_travel_rollback).add_argument("--day", type=date.fromisoformat, required=True)
+    purging = reporting(travel(_travel_purge, "purged"))
+    purging.add_argument("--days", type=int, default=RETENTION_DAYS, help="the retention period")
+    reporting(travel(_travel_sql)).add_argument("query")
+    streaming(travel(_travel_watch), POLL_INTERVAL)
+    reporting(reading_files(command(_travel_check, "drop")))
+    reading_files(command(_travel_restate, "drop", "tables"))
+
+    load = named(command(_posts_load, "tables"))
     load.add_argument("--url", required=True, help="with {user_id} in it")
     load.add_argument("--first-user", type=int, required=True)
     load.add_argument("--last-user", type=int, required=True)
@@ -193,7 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
     load.add_argument("--connections", type=int, help="the most calls to the service at once")
     load.add_argument("--only-failed", action="store_true", help="users whose last fetch failed")
     load.add_argument("--land-only", action="store_true", help="leave the history to posts-refresh")
-    streaming(command(_posts_refresh, "tables"), REFRESH_INTERVAL)
+    streaming(named(command(_posts_refresh, "tables")), REFRESH_INTERVAL)
     lookup = command(_posts_lookup, "tables", "output")
     lookup.add_argument("--user-id", type=_optional_user)
     lookup.add_argument("--extract-type", help='"latest" keeps only current posts')

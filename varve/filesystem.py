@@ -35,14 +35,15 @@ class Location:
         paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
         return [path.toString() for path in paths]
 
-    def contains(self, other: "Location") -> bool:
-        """Whether ``other`` is this folder or lies inside it."""
-        return other._full_name().startswith(self._full_name())
+    def absolute_path(self) -> str:
+        """The path from the root of its file system, without scheme or host."""
+        return self._system.makeQualified(self._handle).toUri().getPath().rstrip("/")
 
     def move_to(self, target: "Location") -> None:
         """Rename within one file system. The target must not exist."""
         if target.exists():
             raise FileExistsError(target.path)
+        self._system.mkdirs(target._handle.getParent())
         if not self._system.rename(self._handle, target._handle):
             raise OSError(f"could not move {self.path} to {target.path}")
 
@@ -57,6 +58,3 @@ class Location:
 
     def _java_class(self, name: str) -> JavaClass:
         return getattr(self._spark._jvm, name)
-
-    def _full_name(self) -> str:
-        return self._system.makeQualified(self._handle).toString().rstrip("/") + "/"

@@ -13,6 +13,12 @@ _VARIANT_TYPES = {
     "boolean": ["BOOLEAN"],
 }
 
+# A number that a variant may not give back as written: with a fraction, an exponent or many digits.
+_INEXACT_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE]|-?\d{39})"
+_NEXT_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([-+.\deE]++)"""
+# An arbitrary prefix that marks a string as standing in for a number.
+_NUMBER_MARK = "number-7c1f0b9e54d24a6f:"
+
 
 def parse_payload(text: Column | str, data_type: str = "variant") -> Column:
     """Parse exactly one strict JSON value as ``data_type``, giving null for any other text.
@@ -85,4 +91,23 @@ def json_type(value: Column | str) -> Column:
 
 def serialize_payload(value: Column | str) -> Column:
     """A variant, struct or array as compact JSON text. Null fields are written, not left out."""
-    return F.to_json(value, {"ignoreNullFields": "false"})
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.to_json(value, options)
+
+
+def verbatim_parts(text: Column | str) -> Column:
+    """The JSON text of an array's elements or an object's values, with every number as written.
+
+    Null if the document has only numbers that :func:`serialize_payload` gives back unchanged. The
+    others would be rounded or respelled, so all numbers pass through the parser as strings.
+    """
+
+    def texts(document: Column) -> Column:
+        elements = F.try_variant_get(document, "$", "array<variant>")
+        parts = F.coalesce(elements, F.map_values(object_fields(document)))
+        marked = f'"{_NUMBER_MARK}([^"]*)"'
+        return F.transform(parts, lambda part: F.regexp_replace(F.to_json(part), marked, "$1"))
+
+    masked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    parsed_once = F.transform(F.array(F.try_parse_json(masked)), texts)[0]
+    return F.when(as_column(text).rlike(_INEXACT_NUMBER), parsed_once)

@@ -2,7 +2,7 @@
 
 That policy appends a sighting of a stored item once per stored row with another value, and each
 refresh's copies raise the number that the next refresh sees. The copies can grow exponentially, so
-the refreshes are played through on counts, and rows are repeated only at the end.
+each item's refreshes are folded on counts, in one ordered pass, and rows are repeated at the end.
 """
 
 from collections.abc import Sequence
@@ -10,69 +10,86 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.operators.skew import HotKeys, find_hot_keys, spread_join, with_key_aggregates
+from varve.operators.skew import find_hot_keys, spread_join, with_key_aggregates
 from varve.session import materialize, shuffle_partitions
 
-_REFRESHES_PER_PASS = 5
 _COPIES_PER_CHUNK = 10_000
-_OUTCOME = "struct<opened_in:timestamp_ntz,_is_new:boolean,_copies:bigint>"
+_OUTCOMES = "array<struct<_digest:string,opened_in:timestamp_ntz,_is_new:boolean,_copies:bigint>>"
 
 
 def with_copy_counts(
     stored: DataFrame, sightings: DataFrame, keys: Sequence[str], tracked: str
 ) -> DataFrame:
-    """Add to each sighting whether its item ``_is_new``, and its number of ``_copies``."""
+    """Add to each sighting whether its item ``_is_new``, and its number of ``_copies``.
+
+    Only an item with several values, of which one is sighted after it was stored, needs the fold.
+    Any other item is appended when it is new, and never again.
+    """
     # A null value differs from nothing. Its digest is empty, so that it can still be joined on.
     digest = F.coalesce(F.sha2(F.col(tracked).cast("string"), 256), F.lit(""))
     rows = sightings.select(*keys, tracked, "opened_in").unionByName(
         stored.select(*keys, tracked), allowMissingColumns=True
     )
     hot = find_hot_keys(rows, keys)
-    values = _tally_values(rows.withColumn("_digest", digest), keys)
-    while True:
-        # Without hot keys, the steps of a pass are windows over one partitioning.
-        for _ in range(1 if hot else _REFRESHES_PER_PASS):
-            values = _apply_next_refresh(values, keys, hot)
-        values = materialize(values, "copy-counts")
-        if values.where(F.size("outcomes") < F.size("seen")).isEmpty():
-            break
-    counts = values.select(*keys, "_digest", F.inline("outcomes"))
+    # Stored rows have no refresh. In a struct they come before all refreshes.
+    value, refresh = F.nullif("_digest", F.lit("")), F.struct("opened_in")
+    spans = {"_low": F.min(value), "_high": F.max(value)}
+    spans |= {"_first": F.min(refresh), "_last": F.max(refresh)}
+    tallies = rows.groupBy(*keys, digest.alias("_digest"), "opened_in").count()
+    tallies = materialize(with_key_aggregates(tallies, keys, spans, hot), "tallies")
+
+    is_edited = F.expr("(_low < _high AND _first < _last) IS TRUE")
+    is_new = (refresh == F.col("_first")).alias("_is_new")
+    plain = tallies.where(~is_edited).select(
+        *keys, "_digest", "opened_in", is_new, is_new.cast("bigint").alias("_copies")
+    )
+    counts = plain.unionByName(_fold_refreshes(tallies.where(is_edited), keys))
     digested = sightings.withColumn("_digest", digest)
     return spread_join(digested, counts, [*keys, "_digest", "opened_in"], hot=hot)
 
 
-def _tally_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per item and value, the rows ``held`` so far and the times ``seen`` in each refresh."""
-    is_sighted = F.isnotnull("opened_in")
-    seen = F.collect_list(F.when(is_sighted, F.struct("opened_in", "count")))
-    held = F.sum(F.when(is_sighted, 0).otherwise(F.col("count")))
-    return (
-        rows.groupBy(*keys, "_digest", "opened_in")
-        .count()
-        .groupBy(*keys, "_digest")
-        .agg(held.alias("held"), F.sort_array(seen).alias("seen"))
-        .withColumn("outcomes", F.array().cast(f"array<{_OUTCOME}>"))
-    )
+def _fold_refreshes(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Play each item's refreshes through, on the rows that it has ``held`` per value so far.
+
+    An item's values are gathered in one row, but it yields about as many copies or more.
+    """
 
+    def state(held: Column, outcomes: Column) -> Column:
+        return F.struct(held.alias("held"), outcomes.cast(_OUTCOMES).alias("outcomes"))
 
-def _apply_next_refresh(values: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """Play each item's earliest outstanding refresh, adding to ``held`` and to ``outcomes``."""
-    held, has_value = F.col("held"), F.col("_digest") != ""
-    upcoming = F.get("seen", F.size("outcomes"))
-    per_item = {
-        "_refresh": F.min(upcoming["opened_in"]),
-        "_rows": F.sum(held),
-        "_rows_with_value": F.sum(F.when(has_value, held)),
-    }
-    is_due, is_new = upcoming["opened_in"] == F.col("_refresh"), F.col("_rows") == 0
-    copies = F.when(is_new, 1).when(has_value, F.col("_rows_with_value") - held).otherwise(0)
-    recorded = F.array_append("outcomes", F.struct("_refresh", is_new, copies).cast(_OUTCOME))
-    updates = {
-        "held": F.when(is_due, held + upcoming["count"] * copies).otherwise(held),
-        "outcomes": F.when(is_due, recorded).otherwise(F.col("outcomes")),
-    }
-    played = with_key_aggregates(values, keys, per_item, hot).withColumns(updates)
-    return played.select(*values.columns)
+    def play(before: Column, refresh: Column) -> Column:
+        is_new, zero = F.size(before.held) == 0, F.lit(0).cast("bigint")
+        with_value = F.map_values(F.map_filter(before.held, lambda digest, _: digest != ""))
+
+        def after(valued_rows: Column) -> Column:
+            def copies(digest: Column) -> Column:
+                differing = valued_rows - F.coalesce(before.held[digest], zero)
+                return F.when(is_new, 1).when(digest != "", differing).otherwise(zero)
+
+            held = F.map_zip_with(
+                before.held,
+                F.map_from_entries(refresh.seen),
+                lambda digest, rows, times: F.coalesce(rows, zero)
+                + F.coalesce(times * copies(digest), zero),
+            )
+            outcomes = F.transform(
+                refresh.seen["_digest"],
+                lambda digest: F.struct(digest, refresh.opened_in, is_new, copies(digest)),
+            )
+            return state(held, F.concat(before.outcomes, outcomes.cast(_OUTCOMES)))
+
+        return F.aggregate(with_value, zero, lambda total, rows: total + rows, after)
+
+    refreshes = (
+        tallies.repartition(*keys)
+        .groupBy(*keys, "opened_in")
+        .agg(F.collect_list(F.struct("_digest", "count")).alias("seen"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("opened_in", "seen"))).alias("refreshes"))
+    )
+    unseen = state(F.create_map().cast("map<string,bigint>"), F.array())
+    played = refreshes.select(*keys, F.aggregate("refreshes", unseen, play).alias("played"))
+    return played.select(*keys, F.inline("played.outcomes"))
 
 
 def repeat_rows(rows: DataFrame, copies: Column, row_id: str) -> DataFrame:

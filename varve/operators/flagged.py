@@ -119,24 +119,32 @@ def scd2_by_flag(
     ``sealed`` may hold expired rows that are stored apart from ``target``. They are consulted,
     since an item's newest version is often expired, but not returned.
     """
-    # Items are ranked before their ids become text, so that 10 follows 9.
-    ranked = batch.withColumn("_rank", F.struct(layout.item, "load_seq", "position"))
-    sightings = with_types_of(ranked, target, layout.keys)
+    sightings = ranked_sightings(batch, target, layout)
     stored = target if sealed is None else target.unionByName(sealed)
     stored = narrow_to_keys(stored, distinct_keys(sightings, [layout.group]))
-
     if policy is Policy.CHANGES_ONLY:
-        touching = _real_changes(stored, sightings, layout)
-    else:
-        touching = with_copy_counts(stored, sightings, layout.keys, layout.tracked)
-    touching = materialize(touching, "sightings")
+        changes = real_changes(newest_digests(stored, layout), sightings, layout)
+        return add_versions(target, materialize(changes, "changes"), layout)
+    counted = with_copy_counts(stored, sightings, layout.keys, layout.tracked)
+    return add_versions(target, materialize(counted, "sightings"), layout, F.col("_copies"))
+
+
+def ranked_sightings(batch: DataFrame, target: DataFrame, layout: Flagged) -> DataFrame:
+    """The batch with the target's key types. Items are ranked first, so that 10 follows 9."""
+    ranked = batch.withColumn("_rank", F.struct(layout.item, "load_seq", "position"))
+    return with_types_of(ranked, target, layout.keys)
+
+
+def add_versions(
+    target: DataFrame, touching: DataFrame, layout: Flagged, copies: Column | None = None
+) -> DataFrame:
+    """Expire the groups of the ``touching`` sightings, which are read twice, and append those."""
     in_play = target.where(is_current()).select(layout.group).union(touching.select(layout.group))
     hot = find_hot_keys(in_play, [layout.group])
-
     kept = expire_current(target, touching, layout.group, F.col("opened_in"), hot)
     added = _as_versions(touching, layout, hot)
-    if policy is Policy.AS_WRITTEN:
-        added = repeat_rows(added, F.col("_copies"), "_rank")
+    if copies is not None:
+        added = repeat_rows(added, copies, "_rank")
     return kept.unionByName(added.select(*target.columns))
 
 
@@ -160,17 +168,32 @@ def _as_versions(touching: DataFrame, layout: Flagged, hot: HotKeys) -> DataFram
     )
 
 
-def _real_changes(stored: DataFrame, sightings: DataFrame, layout: Flagged) -> DataFrame:
-    """The last sighting per item and refresh, if it is new (``_is_new``) or a change."""
-    keys, tracked = layout.keys, layout.tracked
-    age = F.struct("opened_in", "load_seq", tracked).alias("_age")
-    rows = sightings.unionByName(stored.select(*keys, tracked, age), allowMissingColumns=True)
+def _digest(value: Column) -> Column:
+    return F.unhex(F.sha2(value.cast("string"), 256)).alias("digest")
+
+
+def newest_digests(versions: DataFrame, layout: Flagged) -> DataFrame:
+    """Per item, when its newest version was ``opened_in``, and that value's ``digest``."""
+    newest = F.max(F.struct("opened_in", "load_seq", layout.tracked)).alias("newest")
+    items = versions.groupBy(*layout.keys).agg(newest)
+    return items.select(*layout.keys, "newest.opened_in", _digest(F.col("newest")[layout.tracked]))
+
+
+def real_changes(digests: DataFrame, sightings: DataFrame, layout: Flagged) -> DataFrame:
+    """The last sighting per item and refresh, if it is new (``_is_new``) or a change.
+
+    Of an item's known ``digests``, the one with the latest ``opened_in`` counts.
+    """
+    keys, value = layout.keys, F.struct("digest")
+    known = digests.select(*keys, "digest", F.struct("opened_in").alias("_age"))
+    rows = sightings.select("*", _digest(F.col(layout.tracked)))
     # An item has one row per refresh here. Its stored version has no refresh, so it sorts first.
     in_time = Window.partitionBy(*keys).orderBy("opened_in")
+    timeline = rows.unionByName(known, allowMissingColumns=True)
     return (
-        last_per_period(rows, keys, ["opened_in"], ["load_seq", "position", "_age"])
-        .withColumn("_before", F.lag(F.struct(tracked)).over(in_time))
-        .where(F.isnotnull("opened_in") & ~F.struct(tracked).eqNullSafe(F.col("_before")))
+        last_per_period(timeline, keys, ["opened_in"], ["load_seq", "position", "_age"])
+        .withColumn("_before", F.lag(value).over(in_time))
+        .where(F.isnotnull("opened_in") & ~value.eqNullSafe(F.col("_before")))
         .withColumn("_is_new", F.isnull("_before"))
         .drop("_before", "_age")
     )

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from varve.functions.compare import any_changed
 from varve.functions.dates import load_date, run_time
@@ -47,17 +48,20 @@ def filter_current(history: DataFrame, extract_type: str | None) -> DataFrame:
 
 
 def filter_key(rows: DataFrame, column: str, value: int | str | None = None) -> DataFrame:
-    """The rows whose text id is the number ``value``, so 7 finds ``007``.
+    """The rows whose id is the number ``value``. In a column of text, 7 finds ``007`` too.
 
     ``None`` and ``""`` keep every row, while 0 is a real filter. A value that is no integer raises
-    ``ValueError``.
+    ``ValueError``. On a column of numbers the equality reaches the scan.
     """
     if value is None or value == "":
         return rows
     number = parse_integer(value)
+    wanted = integer_value(F.lit(str(number)))
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        return rows.where(F.col(column) == wanted)
     # Parquet can skip row groups on the test for the digits, though not on the numeric one.
     has_digits = F.col(column).contains(str(abs(number)))
-    return rows.where(has_digits & (integer_value(column) == integer_value(F.lit(str(number)))))
+    return rows.where(has_digits & (integer_value(column) == wanted))
 
 
 def series_range(

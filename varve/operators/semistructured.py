@@ -1,15 +1,17 @@
 """From JSON documents to rows and columns."""
 
 import re
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
     DataType,
+    DecimalType,
     DoubleType,
     LongType,
     StringType,
@@ -17,7 +19,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from varve.functions.payloads import object_fields
+from varve.functions.payloads import is_object, object_fields
+from varve.session import materialize, temporary_tables
 
 # The key of the column metadata that holds the names leading to a column's JSON field.
 FIELD_PATH = "json_field"
@@ -28,10 +31,8 @@ _SCALAR_TYPES = {
     "DOUBLE": DoubleType(),
     "STRING": StringType(),
 }
-_COLUMN_TYPES = {
-    **_SCALAR_TYPES,
-    **{f"ARRAY<{name}>": ArrayType(element) for name, element in _SCALAR_TYPES.items()},
-}
+# The type of a column with fractions. It holds every 64-bit integer too.
+_FRACTIONS = DecimalType(38, 18)
 # Values that say nothing about the type of their field: null, [] and {}.
 _UNTYPED = ["VOID", "ARRAY<VOID>", "OBJECT<>"]
 
@@ -45,38 +46,52 @@ def lateral_flatten(rows: DataFrame, document: str) -> DataFrame:
     return rows.lateralJoin(parts).toDF(*rows.columns, "position", "field_name", "element")
 
 
-def _leaf_types(records: DataFrame, document: str, depth: int) -> DataFrame:
-    """The ``path``, ``type`` and ``uses`` of the documents' values, ``depth`` objects deep.
+def _leaf_types(records: DataFrame, document: str) -> Iterator[Row]:
+    """The ``path``, variant ``types`` and ``uses`` of every field, however deep, that is no object.
 
-    Documents of one shape give the same answer, so only one of each shape is taken apart.
+    Objects of one shape give the same answer, so only one of each shape is taken apart. There is a
+    row per field, and so per column of a schema.
     """
-    path, name = F.col("path"), F.col("name")
-    leaves = (
-        records.groupBy(F.sha1(F.schema_of_variant(document)))
-        .agg(F.any_value(document).alias("value"), F.count("*").alias("uses"))
-        .withColumn("path", F.array().cast("array<string>"))
-    )
-    for _ in range(depth):
-        opened = leaves.select("*", F.explode_outer(object_fields("value")).alias("name", "inner"))
-        leaves = opened.select(
-            F.when(name.isNull(), path).otherwise(F.array_append(path, name)).alias("path"),
-            F.coalesce("inner", "value").alias("value"),
-            "uses",
+    objects = records.select(
+        F.array().cast("array<string>").alias("path"), F.col(document).alias("value")
+    ).withColumn("uses", F.lit(1))
+    while True:
+        shapes = objects.groupBy("path", F.sha1(F.schema_of_variant("value")))
+        opened = (
+            shapes.agg(F.any_value("value").alias("value"), F.sum("uses").alias("uses"))
+            .select("path", "uses", F.explode(object_fields("value")).alias("name", "value"))
+            .withColumn("path", F.array_append("path", F.col("name")))
         )
-    found = F.regexp_replace(F.schema_of_variant("value"), r"DECIMAL\(\d+,\d+\)", "DOUBLE")
-    typed = leaves.withColumn("type", found).where(~F.col("type").isin(_UNTYPED))
-    # Anything irregular is kept as JSON text.
-    column_type = F.when(F.col("type").isin(list(_COLUMN_TYPES)), F.col("type")).otherwise("STRING")
-    return typed.where(F.size(path) > 0).withColumn("type", column_type)
+        fields = materialize(opened, "fields")
+        found = F.when(~is_object("value"), F.schema_of_variant("value"))
+        typed = fields.withColumn("type", found).where(~F.col("type").isin(_UNTYPED))
+        summary = F.collect_set("type").alias("types"), F.sum("uses").alias("uses")
+        yield from typed.groupBy("path").agg(*summary).collect()
+        objects = fields.where(is_object("value"))
+        if objects.isEmpty():
+            return
+
+
+def _column_type(variant_type: str) -> DataType:
+    """The column type that holds a value exactly. Anything irregular is kept as JSON text."""
+    if array := re.fullmatch("ARRAY<(.*)>", variant_type):
+        # An array of doubles may have integers among them that a double would round.
+        is_regular = re.fullmatch(r"BOOLEAN|BIGINT|STRING|DECIMAL\S*", array[1])
+        return ArrayType(_column_type(array[1])) if is_regular else StringType()
+    if decimal := re.fullmatch(r"DECIMAL\((\d+),(\d+)\)", variant_type):
+        digits, scale = map(int, decimal.groups())
+        room = _FRACTIONS.precision - _FRACTIONS.scale
+        return _FRACTIONS if scale <= _FRACTIONS.scale and digits - scale <= room else StringType()
+    return _SCALAR_TYPES.get(variant_type, StringType())
 
 
 def wider_type(first: DataType, second: DataType) -> DataType:
-    """The narrowest column type that holds the values of both. Text holds anything."""
+    """The narrowest column type that holds the values of both exactly. Text holds anything."""
     if first == second:
         return first
     if isinstance(first, ArrayType) and isinstance(second, ArrayType):
         return ArrayType(wider_type(first.elementType, second.elementType))
-    return DoubleType() if {first, second} == {LongType(), DoubleType()} else StringType()
+    return _FRACTIONS if {first, second} == {LongType(), _FRACTIONS} else StringType()
 
 
 def _column_name(path: list[str], taken: set[str]) -> str:
@@ -87,31 +102,22 @@ def _column_name(path: list[str], taken: set[str]) -> str:
     return next(free for free in numbered if free not in taken) if name in taken else name
 
 
-def widen_schema(
-    schema: StructType, records: DataFrame, document: str, depth: int = 3, max_fields: int = 1000
-) -> StructType:
+def widen_schema(schema: StructType, records: DataFrame, document: str) -> StructType:
     """``schema`` with a column, wide enough for its values, for each field of the documents.
 
-    Known columns keep their names and places. The most frequent new fields come first, until the
-    table has ``max_fields`` of them; keep the document itself in a column to hold the rest.
+    Known columns keep their names and places. Of the new fields the most frequent come first.
     """
-    found = (
-        _leaf_types(records, document, depth)
-        .groupBy("path")
-        .agg(F.collect_set("type").alias("types"), F.sum("uses").alias("uses"))
-    )
+    with temporary_tables(records.sparkSession):
+        found = sorted(_leaf_types(records, document), key=lambda leaf: (-leaf.uses, leaf.path))
     fixed = [field for field in schema if FIELD_PATH not in field.metadata]
     fields = {tuple(f.metadata[FIELD_PATH]): f for f in schema if FIELD_PATH in f.metadata}
-    is_known = F.col("path").isin([F.lit(list(path)) for path in fields])
-    ranked = found.orderBy(is_known.desc(), F.desc("uses"), "path")
-    for path, types, _ in ranked.take(max_fields):
-        data_type = reduce(wider_type, (_COLUMN_TYPES[name] for name in types))
+    taken = set(schema.names)
+    for path, types, _ in found:
+        data_type = reduce(wider_type, map(_column_type, types))
         if known := fields.get(tuple(path)):
             name, data_type = known.name, wider_type(known.dataType, data_type)
-        elif len(fields) < max_fields:
-            name = _column_name(path, {field.name for field in (*fixed, *fields.values())})
         else:
-            break
+            taken.add(name := _column_name(path, taken))
         fields[tuple(path)] = StructField(name, data_type, metadata={FIELD_PATH: path})
     return StructType([*fixed, *fields.values()])
 

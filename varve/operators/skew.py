@@ -55,8 +55,20 @@ def _hot_key_rows(spark: SparkSession, table_rows: float = 0) -> float:
     return max(DEFAULT_HOT_KEY_ROWS, table_rows / shuffle_partitions(spark) / 2)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` on the size of their files. This reads no row."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Estimate which keys hold ``spark.varve.hotKeyRows`` rows or more, reading only the keys."""
+    """Estimate which keys hold ``spark.varve.hotKeyRows`` rows or more, reading only the keys.
+
+    Unless that is set, a table that every task could hold whole is not searched.
+    """
+    if not rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None) and is_small(rows):
+        return NO_HOT_KEYS
     least_rows = _hot_key_rows(rows.sparkSession)
     share = min(1.0, _SIGHTINGS_PER_HOT_KEY / least_rows)
     sightings = rows.select(F.xxhash64(*keys).alias("key")).sample(share, seed=0)
@@ -95,7 +107,7 @@ def _salt_count(rows: DataFrame) -> int:
 def _require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
     """Equal values of different types hash differently, so they would get different salts."""
     for key in keys:
-        if left.schema[key].dataType != right.schema[key].dataType:
+        if left.schema[key].dataType.simpleString() != right.schema[key].dataType.simpleString():
             raise TypeError(f"join key {key} must have the same type on both sides")
 
 
@@ -120,6 +132,13 @@ def spread_join(
     return scattered.join(replicated, [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A :func:`spread_join`, or a broadcast if the ``other`` side :func:`is_small`."""
+    if is_small(other):
+        return rows.join(F.broadcast(other), list(keys), how)
+    return spread_join(rows, other, keys, how)
+
+
 def are_few(spark: SparkSession, row_count: int) -> bool:
     """Whether that many short rows may be broadcast, by ``spark.varve.broadcastRows``."""
     return row_count <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
@@ -158,20 +177,14 @@ def narrow_to_keys(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(listed), listed.columns, "left_semi").select(*rows.columns)
 
 
-def split_untouched(
-    table: DataFrame, batch: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of a table that a batch may change, and the rest, which need not be shuffled.
+def rows_of_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table whose key occurs in ``batch``. Null is a key like any other.
 
-    Only a large table and a small batch are split, by broadcasting the batch's keys. Otherwise all
-    rows count as touched. Null is a key like any other.
+    The keys of a small batch are broadcast, which spares the table a shuffle.
     """
-    spark = table.sparkSession
-    if are_few(spark, table.count()) or not are_few(spark, batch.count()):
-        return table, table.limit(0)
-    listed = F.broadcast(batch.select(F.struct(*keys).alias("_listed")))
-    is_listed = F.struct(*keys) == F.col("_listed")
-    return table.join(listed, is_listed, "left_semi"), table.join(listed, is_listed, "left_anti")
+    listed = batch.select(F.struct(*keys).alias("_listed"))
+    keyed = table.withColumn("_listed", F.struct(*keys))
+    return lookup_join(keyed, listed.distinct(), ["_listed"], "left_semi").select(*table.columns)
 
 
 def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -51,27 +51,32 @@ def point_in_time_join(
 ) -> DataFrame:
     """Add to each row a struct ``version``: its key's :func:`state_on` its ``day``, or null.
 
-    Each distinct key and day is answered once, from the best version of each validity period, and
-    the answers return through an equality join. No row is multiplied or lost.
+    Each distinct key and day is answered once, in one pass along the key's periods and asked days,
+    and the answers return through an equality join. No row is multiplied or lost.
     """
-    keys, start, end = list(layout.keys), F.col("_start"), F.col("_end")
+    keys, end, period = list(layout.keys), F.col("_end"), F.col("_period")
     rank = sort_key(total_order([layout.ts], history.columns, keys))
-    outranking = _earlier_rows([*keys, "_start"], F.desc("version"))
+    # The newest period to have started answers a day. Once that has ended, only one that outlasts
+    # a newer period can, and only a history with overlaps has such periods.
+    outlasts_newer = end > F.min(end).over(_earlier_rows(keys, F.desc("version")))
     periods = (
-        history.where(layout.has_length())
-        .groupBy(*keys, layout.start().alias("_start"), F.col(layout.end).alias("_end"))
+        history.dropna(subset=keys)
+        .where(layout.has_length())
+        .groupBy(*keys, layout.start().alias("_day"), F.col(layout.end).alias("_end"))
         .agg(F.max(rank).alias("version"))
-        .repartition(*keys)
-        # A version never wins if a better one from the same day lasts at least as long.
-        .withColumn("_covered_to", F.max(end).over(outranking))
-        .where(end > F.coalesce("_covered_to", start))
     )
-    questions = rows.select(*keys, day).dropna().distinct()
+    questions = rows.select(*keys, F.col(day).alias("_day")).dropna().distinct()
+    timeline = periods.unionByName(questions, allowMissingColumns=True).withColumns(
+        {"_period": F.when(end.isNotNull(), F.struct("version", end)), "_outlasts": outlasts_newer}
+    )
+    so_far = _earlier_rows(keys, F.struct("_day", end.isNull(), "version"))
+    outlasting = F.collect_list(F.when(F.col("_outlasts"), period)).over(so_far)
+    started = F.array_append(outlasting, F.last(period, ignorenulls=True).over(so_far))
+    valid = F.filter("_started", lambda candidate: candidate["_end"] > F.col("_day"))
     answers = (
-        questions.join(periods, keys)
-        .where((start <= F.col(day)) & (F.col(day) < end))
-        .groupBy(*keys, day)
-        .agg(F.max("version").alias("version"))
+        timeline.withColumn("_started", started)
+        .where(end.isNull())
+        .select(*keys, F.col("_day").alias(day), F.array_max(valid)["version"].alias("version"))
     )
     return spread_join(rows, answers, [*keys, day], "left")
 

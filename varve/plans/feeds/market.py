@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from varve.operators.relational import series_range
 from varve.operators.sequence import scan_ordered
-from varve.operators.skew import find_hot_keys, keep_keys, split_untouched
+from varve.operators.skew import find_hot_keys, keep_keys, lookup_join
 from varve.operators.temporal import as_of_join
 from varve.plans.datasets import MARKET_SERIES
 from varve.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema_of
 from varve.session import materialize, scratch_folder, temporary_tables
-from varve.sources.tables import AppendTable, SnapshotTable
+from varve.sources.keyed import KeyedTable
+from varve.sources.tables import AppendTable
 
 POINT = ["symbol", "metric", "series_date"]
 CLOSE, SHARES = "close", "shares"
@@ -30,6 +31,7 @@ STORED_POINTS = schema_of(
     inserted_at=TIME,
     changed_at=TIME,
     update_count=LONG,
+    last_fetched_at=TIME,
 )
 
 
@@ -68,14 +70,18 @@ class SeriesStore:
     """One row per point, and the fetched rows that were refused as ambiguous."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.points = SnapshotTable(spark, f"{folder}/points", STORED_POINTS)
+        self.points = KeyedTable(spark, f"{folder}/points", STORED_POINTS, POINT)
         self.ambiguous = AppendTable(spark, f"{folder}/ambiguous_rows", MARKET_SERIES.schema)
 
+    def read(self) -> DataFrame:
+        """The stored points."""
+        return self.points.read().drop("last_fetched_at")
+
     def upsert(self, fetches: DataFrame, batch_id: int) -> None:
         """Merge fetches, oldest first and all in one pass. An unchanged amount is no update.
 
-        A fetch that gives one point several amounts is ignored for that point. Applying a batch id
-        a second time does nothing.
+        A fetch that gives one point several amounts is ignored for that point. So is one that is no
+        newer than the point's last fetch, and applying a fetch again, under any id, does nothing.
         """
         if self.points.has_batch(batch_id):
             return
@@ -89,11 +95,12 @@ class SeriesStore:
             refused = offers.where("is_ambiguous").select(*POINT, "fetched_at")
             self.ambiguous.commit(batch_id, keep_keys(fetches, refused))
             accepted = offers.where("NOT is_ambiguous").drop("is_ambiguous")
-            touched, untouched = split_untouched(self.points.read(), accepted, POINT)
-            self.points.commit(batch_id, _merge_offers(touched, accepted).unionByName(untouched))
+            self.points.commit(batch_id, _merge_offers(self.points.read_for(accepted), accepted))
 
 
 def _merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
+    applied = lookup_join(offers, stored.select(*POINT, "last_fetched_at"), POINT, "left")
+    offers = applied.where("(fetched_at <= last_fetched_at) IS NOT TRUE").select(*offers.columns)
     # A stored row has no fetch time, so it comes first in its point's timeline.
     amount = F.struct("amount")
     timeline = scan_ordered(
@@ -103,16 +110,15 @@ def _merge_offers(stored: DataFrame, offers: DataFrame) -> DataFrame:
         previous={"before": amount},
         hot=find_hot_keys(offers, POINT),
     )
+    is_change = ~amount.eqNullSafe(F.col("before"))
+    changed_at = F.when(is_change, F.coalesce("fetched_at", "changed_at"))
     stored_updates = F.coalesce(F.max("update_count"), F.lit(0))
-    return (
-        timeline.where(~amount.eqNullSafe(F.col("before")))
-        .groupBy(*POINT)
-        .agg(
-            F.max(F.struct("fetched_at", "amount"))["amount"].alias("amount"),
-            F.coalesce(F.max("inserted_at"), F.min("fetched_at")).alias("inserted_at"),
-            F.coalesce(F.max("fetched_at"), F.max("changed_at")).alias("changed_at"),
-            (stored_updates + F.count("*") - 1).alias("update_count"),
-        )
+    return timeline.groupBy(*POINT).agg(
+        F.max(F.struct(changed_at, "amount"))["amount"].alias("amount"),
+        F.min(F.coalesce("inserted_at", "fetched_at")).alias("inserted_at"),
+        F.max(changed_at).alias("changed_at"),
+        (stored_updates + F.count_if(is_change) - 1).alias("update_count"),
+        F.max(F.coalesce("fetched_at", "last_fetched_at")).alias("last_fetched_at"),
     )
 
 
@@ -127,7 +133,7 @@ def market_series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all fetches into a new table with one row per point."""
     store = SeriesStore(spark, scratch_folder(spark, "market"))
     store.upsert(MARKET_SERIES.read(spark, data_dir), batch_id=1)
-    return store.points.read()
+    return store.read()
 
 
 def market_value_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

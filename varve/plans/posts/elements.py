@@ -15,6 +15,7 @@ from varve.functions.payloads import (
     object_fields,
     parse_payload,
     serialize_payload,
+    verbatim_parts,
 )
 from varve.operators.semistructured import extract_fields, lateral_flatten, widen_schema
 from varve.operators.sequence import sort_in_ranges
@@ -47,16 +48,27 @@ def post_fields() -> list[Column]:
 def array_elements(raw: DataFrame) -> DataFrame:
     """A row per ``position`` and ``element`` of each payload that ``is_array``.
 
-    Other payloads and empty arrays keep one row, in which both are null.
+    Other payloads and empty arrays keep one row, in which both are null. ``source_payload`` is the
+    element as JSON text, with its numbers as written.
     """
-    elements = F.col("_elements")
-    return raw.withColumn("_elements", parse_payload("json_payload", "array<variant>")).select(
+    parsed = {
+        "_elements": parse_payload("json_payload", "array<variant>"),
+        "_verbatim": verbatim_parts("json_payload"),
+    }
+    flat = raw.withColumns(parsed).select(
         "unique_number",
         "insert_ts",
         refresh_window().alias("window_start"),
-        elements.isNotNull().alias("is_array"),
-        F.posexplode_outer(elements).alias("position", "element"),
+        F.isnotnull("_elements").alias("is_array"),
+        "_verbatim",
+        F.posexplode_outer("_elements").alias("position", "element"),
     )
+    return _with_source_payload(flat.withColumn("_verbatim", F.get("_verbatim", "position")))
+
+
+def _with_source_payload(elements: DataFrame) -> DataFrame:
+    as_text = F.coalesce("_verbatim", serialize_payload("element"))
+    return elements.withColumn("source_payload", as_text).drop("_verbatim")
 
 
 def judge_elements(raw: DataFrame) -> DataFrame:
@@ -76,25 +88,25 @@ def sighted_posts(raw: DataFrame) -> DataFrame:
 
 
 def object_elements(raw: DataFrame) -> DataFrame:
-    """The elements of array payloads that are objects, whatever their fields, also as JSON text."""
-    objects = array_elements(raw).where(is_object("element"))
-    return objects.withColumn("source_payload", serialize_payload("element"))
+    """The elements of array payloads that are objects, whatever their fields."""
+    return array_elements(raw).where(is_object("element"))
 
 
 def write_flattened(raw: DataFrame, path: str) -> DataFrame:
     """Write a typed row per element of an array or field of an object, sorted by user and post."""
-    parsed = raw.withColumn("document", parse_payload("json_payload"))
+    text = F.col("json_payload")
+    parsed = raw.withColumns({"document": parse_payload(text), "_verbatim": verbatim_parts(text)})
     flat = lateral_flatten(parsed, "document").select(
         "unique_number",
         F.coalesce("field_name", F.col("position").cast("string")).alias("element_key"),
         *post_fields(),
         load_date("insert_ts").alias("vendor_date"),
         "element",
+        F.get("_verbatim", "position").alias("_verbatim"),
     )
     # Sorting reads its input twice, so the costly step back to text comes after it.
     in_order = sort_in_ranges(flat, nulls_last([*POST, "unique_number", "element_key"]))
-    as_text = in_order.withColumn("source_payload", serialize_payload("element"))
-    return write_table(as_text.drop("element"), path)
+    return write_table(_with_source_payload(in_order).drop("element"), path)
 
 
 def field_usage(raw: DataFrame) -> DataFrame:

@@ -3,19 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
 from varve.filesystem import Location
 from varve.functions.dates import midnight, wall_clock
-from varve.functions.payloads import serialize_payload
-from varve.operators.flagged import Flagged, Policy, scd2_by_flag, undo_refresh
+from varve.functions.text import integer_value
+from varve.operators.flagged import (
+    Flagged,
+    Policy,
+    add_versions,
+    newest_digests,
+    ranked_sightings,
+    real_changes,
+    scd2_by_flag,
+    undo_refresh,
+)
 from varve.operators.relational import is_current
 from varve.plans.datasets import POSTS_RAW, POSTS_RESPONSES, POSTS_TARGET
 from varve.plans.posts.elements import REFRESH_INTERVAL, judge_elements, refresh_window
 from varve.plans.posts.landing import LOAD_ZONE, RECORDED_SERVICE, PostsLanding, PostsService
 from varve.schemas import INT, LONG, TEXT, TIME, schema_of
-from varve.session import scratch_folder, temporary_tables
+from varve.session import materialize, scratch_folder, temporary_tables
+from varve.sources.catalog import publish_table
+from varve.sources.keyed import BATCHES_PER_FOLD, KeyedTable
 from varve.sources.rest import recorded_requests
-from varve.sources.tables import AppendTable, HistoryTable, SnapshotTable
+from varve.sources.tables import AppendTable, SnapshotTable, no_rows
 from varve.streaming.microbatch import microbatch_apply, require_own_checkpoint
 from varve.streaming.run_log import RunLog
 from varve.streaming.sources import replayed_stream
@@ -24,6 +36,9 @@ POSTS = Flagged(group="user_id", item="post_id", tracked="post_message")
 REFRESH_TASK = "posts_refresh"
 
 FLAGGED_POSTS = schema_of(*POSTS_TARGET.schema, opened_in=TIME, expired_in=TIME)
+DIGESTS = schema_of(user_id=TEXT, post_id=TEXT, opened_in=TIME, digest=BinaryType())
+# The ids as numbers. Stored files are sorted by them, so that a lookup skips other users' rows.
+POST_NUMBERS = ["user_number", "post_number"]
 ELEMENTS = schema_of(
     load_seq=LONG,
     position=INT,
@@ -39,8 +54,12 @@ ELEMENTS = schema_of(
 def refresh_elements(raw: DataFrame) -> DataFrame:
     """The judged elements of raw rows, under the names that a flagged history uses."""
     names = {"unique_number": "load_seq", "window_start": "opened_in"}
-    elements = judge_elements(raw).withColumn("source_payload", serialize_payload("element"))
-    return elements.withColumnsRenamed(names).select(*ELEMENTS.names)
+    return judge_elements(raw).withColumnsRenamed(names).select(*ELEMENTS.names)
+
+
+def with_post_numbers(versions: DataFrame) -> DataFrame:
+    """Add the ``POST_NUMBERS`` of versions. They are null where an id is no integer."""
+    return versions.withColumns(dict(zip(POST_NUMBERS, map(integer_value, POSTS.keys))))
 
 
 def as_sightings(elements: DataFrame) -> DataFrame:
@@ -53,7 +72,9 @@ class PostsHistory:
     """The flagged history in one folder, with the elements that were set aside as no posts.
 
     A refresh is a five-minute clock window of load time, however the rows are cut into batches.
-    Each batch leaves a small folder of expired versions, so every so often one gathers them all.
+    It writes only the rows of its own users, and tells changes by a table with a digest of each
+    post's newest message, so it reads no expired version. Given a ``name`` such as
+    ``schema.table``, each finished batch is published under it.
     """
 
     def __init__(
@@ -61,11 +82,21 @@ class PostsHistory:
         spark: SparkSession,
         folder: str,
         policy: Policy = Policy.CHANGES_ONLY,
-        batches_per_rewrite: int = 500,
+        name: str | None = None,
+        batches_per_fold: int = BATCHES_PER_FOLD,
     ):
         self.policy = policy
-        self.batches_per_rewrite = batches_per_rewrite
-        self.target = HistoryTable(spark, f"{folder}/target", FLAGGED_POSTS, is_current())
+        self.name = name
+        self.target = KeyedTable(
+            spark,
+            f"{folder}/target",
+            schema_of(*FLAGGED_POSTS, **dict.fromkeys(POST_NUMBERS, LONG)),
+            [POSTS.group],
+            is_current(),
+            POST_NUMBERS,
+            batches_per_fold,
+        )
+        self._digests = KeyedTable(spark, f"{folder}/digests", DIGESTS, POSTS.keys)
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", ELEMENTS)
         self.runs = RunLog(spark, f"{folder}/runs", REFRESH_TASK)
         self._flattened = SnapshotTable(spark, f"{folder}/flattened", ELEMENTS)
@@ -75,6 +106,11 @@ class PostsHistory:
         """All versions."""
         return self.target.read().select(*POSTS_TARGET.schema.names)
 
+    def publish(self) -> None:
+        """Show the history, as it is now, under its name in the catalog, if it has one."""
+        if self.name:
+            publish_table(self.target, self.name, POSTS_TARGET.schema.names)
+
     def is_streamed(self) -> bool:
         """Whether a stream keeps this history, rather than the runs that land the payloads."""
         return Location(self.target.spark, self.checkpoint).exists()
@@ -93,8 +129,11 @@ class PostsHistory:
         Rows from the refresh that the batch before ended in, or from an even earlier one, continue
         that refresh: it is undone, and applied again together with them.
         """
-        if self.target.has_batch(batch_id):
-            return
+        if not self.target.has_batch(batch_id):
+            self._refresh(raw, batch_id)
+        self.publish()
+
+    def _refresh(self, raw: DataFrame, batch_id: int) -> None:
         refresh, earlier = F.col("opened_in"), self._flattened.read(before=batch_id)
         arriving = raw.select(refresh_window().alias("arriving"))
         windows = arriving.unionByName(earlier.select(refresh), allowMissingColumns=True)
@@ -102,25 +141,54 @@ class PostsHistory:
         first, last, previous = bounds.first()
         if first is None:
             return
-        elements, live = refresh_elements(raw), self.target.read_live()
+        elements, undone = refresh_elements(raw), None
         if previous is not None and first <= previous:
-            continued, last = wall_clock(previous), max(last, previous)
-            carried = earlier.where((refresh == continued) & F.isnull("problem"))
-            moved_up = elements.withColumn("opened_in", F.greatest(refresh, continued))
+            undone, last = wall_clock(previous), max(last, previous)
+            carried = earlier.where((refresh == undone) & F.isnull("problem"))
+            moved_up = elements.withColumn("opened_in", F.greatest(refresh, undone))
             elements = carried.unionByName(moved_up)
-            live = undo_refresh(live, continued, POSTS)
 
         self._flattened.commit(batch_id, elements)
         with temporary_tables(raw.sparkSession):
-            self._commit(live, batch_id, may_be_undone=F.col("expired_in") == wall_clock(last))
+            self._commit(batch_id, undone, wall_clock(last))
 
-    def _commit(self, live: DataFrame, batch_id: int, may_be_undone: Column) -> None:
-        elements, sealed = self._flattened.read_batch(batch_id), self.target.read_sealed()
+    def _commit(self, batch_id: int, undone: Column | None, last: Column) -> None:
+        """Rows that the ``last`` refresh expires stay live, since the next batch may undo it."""
+        elements = self._flattened.read_batch(batch_id)
         self.set_aside.commit(batch_id, elements.where(F.isnotnull("problem")))
-        updated = scd2_by_flag(live, as_sightings(elements), POSTS, self.policy, sealed)
-        rewrite = batch_id - self.target.last_rewrite() >= self.batches_per_rewrite
-        rows = updated.unionByName(sealed) if rewrite else updated
-        self.target.commit(batch_id, rows, keep_live=may_be_undone, rewrite=rewrite)
+        posts = as_sightings(elements)
+        sightings = ranked_sightings(posts, no_rows(self.target.spark, FLAGGED_POSTS), POSTS)
+        live = self.target.read_for(sightings).drop(*POST_NUMBERS)
+        if undone is not None:
+            live = undo_refresh(live, undone, POSTS)
+        if self.policy is Policy.CHANGES_ONLY:
+            updated = add_versions(live, self._changes(sightings, batch_id, undone, last), POSTS)
+        else:
+            sealed = self.target.read_sealed().drop(*POST_NUMBERS)
+            updated = scd2_by_flag(live, posts, POSTS, self.policy, sealed)
+        rows, may_be_undone = with_post_numbers(updated), F.col("expired_in") == last
+        self.target.commit(batch_id, rows, cleared=sightings, keep_live=may_be_undone)
+
+    def _changes(
+        self, sightings: DataFrame, batch_id: int, undone: Column | None, last: Column
+    ) -> DataFrame:
+        """Find the new and changed posts, and record their digests.
+
+        A digest from the ``last`` refresh does not replace the one before, for the sake of an undo.
+        """
+        refresh = F.col("opened_in")
+        if not self.target.batch_ids():
+            self._digests.start_from(newest_digests(self.target.read(), POSTS))
+        known = self._digests.read_for(sightings, before=batch_id)
+        if undone is not None:
+            known = known.where(~refresh.eqNullSafe(undone))
+        changes = materialize(real_changes(known, sightings, POSTS), "changes")
+
+        digests = known.unionByName(changes.select(*DIGESTS.names))
+        newest = F.max(F.struct(refresh, "digest")).alias("newest")
+        kept = digests.groupBy(*POSTS.keys, refresh.eqNullSafe(last)).agg(newest)
+        self._digests.commit(batch_id, kept.select(*POSTS.keys, "newest.*"))
+        return changes
 
     def start(
         self, raw_stream: DataFrame, interval: str | None = REFRESH_INTERVAL
@@ -136,13 +204,15 @@ def run_posts(
     landing_folder: str,
     history_folder: str,
     zone: str = LOAD_ZONE,
+    name: str | None = None,
 ) -> PostsHistory:
     """Fetch and land the requests, then apply every raw batch that the history lacks.
 
     Here a version's ``load_seq`` is its ``response_id``, which also orders it within its refresh.
     """
     spark = requests.sparkSession
-    landing, history = PostsLanding(spark, landing_folder), PostsHistory(spark, history_folder)
+    landing = PostsLanding(spark, landing_folder)
+    history = PostsHistory(spark, history_folder, name=name)
     if history.is_streamed():
         raise ValueError(f"a stream keeps {history_folder}; only land the requests for it")
     landing.load(requests, service, zone)

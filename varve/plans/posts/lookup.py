@@ -11,7 +11,7 @@ from varve.operators.relational import LATEST_EXTRACT, filter_current, filter_ke
 from varve.operators.sequence import sort_current_first
 from varve.operators.skew import expanding_join, narrow_to_keys, spread_join
 from varve.plans.datasets import POSTS_REQUESTS, POSTS_TARGET
-from varve.session import scratch_folder, write_table
+from varve.session import materialize, scratch_folder, temporary_tables, write_table
 from varve.sources.text import json_records, read_json_records
 
 ANSWER_COLUMNS = ["user_id", "post_id", "post_message", "current_flag"]
@@ -23,8 +23,12 @@ _ALL_USERS = "*"
 def lookup_posts(
     target: DataFrame, user_id: int | str | None = None, extract_type: str | None = None
 ) -> DataFrame:
-    """Answer one request, current rows first. An id that is no integer raises ``ValueError``."""
-    selected = filter_current(filter_key(target, "user_id", user_id), extract_type)
+    """Answer one request, current rows first. An id that is no integer raises ``ValueError``.
+
+    The user is looked up by ``user_number`` in a table that has it, as the kept history does.
+    """
+    column = "user_number" if "user_number" in target.columns else "user_id"
+    selected = filter_current(filter_key(target, column, user_id), extract_type)
     return sort_current_first(selected.select(*ANSWER_COLUMNS))
 
 
@@ -52,18 +56,24 @@ def _in_scopes(target: DataFrame) -> DataFrame:
 
 def answer_requests(requests: DataFrame, target: DataFrame) -> DataFrame:
     """One row per request and stored row that it selects."""
-    asked = judge_requests(requests).select("request_id", "scope", "latest_only").dropna()
-    stored = narrow_to_keys(_in_scopes(target), asked.select("scope").distinct())
-    answers = expanding_join(asked, stored, ["scope"]).where(~F.col("latest_only") | is_current())
-    return answers.select("request_id", *ANSWER_COLUMNS)
+    key = ["scope", "latest_only"]
+    asked = judge_requests(requests).select("request_id", *key).dropna()
+    # A current row answers both kinds of request, and any other row only those for all rows.
+    kinds = F.when(is_current(), F.lit([False, True])).otherwise(F.lit([False]))
+    offered = _in_scopes(target).withColumn("latest_only", F.explode(kinds))
+    stored = narrow_to_keys(offered, asked.select(*key).distinct())
+    return expanding_join(asked, stored, key).select("request_id", *ANSWER_COLUMNS)
 
 
 def write_answers(requests: DataFrame, target: DataFrame, folder: str) -> DataFrame:
     """Write JSON ``answers`` and ``invalid_requests`` into a folder, and return the answers."""
     invalid = judge_requests(requests).where("outcome = 'invalid'").select(*requests.columns)
     write_table(invalid, f"{folder}/invalid_requests")
-    answers = sort_current_first(answer_requests(requests, target), within=["request_id"])
-    json_records(answers).write.text(f"{folder}/answers")
+    with temporary_tables(target.sparkSession):
+        # Sorting reads its input twice.
+        answers = materialize(answer_requests(requests, target), "answers")
+        in_order = sort_current_first(answers, within=["request_id"])
+        json_records(in_order).write.text(f"{folder}/answers")
     written = read_json_records(target.sparkSession, f"{folder}/answers", answers.schema)
     return written.drop("json_record")
 

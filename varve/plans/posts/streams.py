@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from varve.functions.dates import wall_clock
-from varve.operators.skew import split_untouched
 from varve.plans.datasets import POSTS_RAW
 from varve.plans.posts.elements import POST, REFRESH_INTERVAL, judge_elements, sighted_posts
 from varve.plans.posts.history import REFRESH_TASK
 from varve.schemas import INT, LONG, TEXT, TIME, schema_of
 from varve.session import materialize, scratch_folder
+from varve.sources.keyed import KeyedTable
 from varve.sources.tables import AppendTable, SnapshotTable
 from varve.streaming.microbatch import microbatch_apply, require_own_checkpoint
-from varve.streaming.run_log import SUCCEEDED
+from varve.streaming.run_log import SUCCEEDED, RunLog
 from varve.streaming.sources import replayed_stream
 
 LIVE_POSTS = schema_of(
@@ -46,7 +46,7 @@ class LivePosts:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.table = SnapshotTable(spark, f"{folder}/live_posts", LIVE_POSTS)
+        self.table = KeyedTable(spark, f"{folder}/live_posts", LIVE_POSTS, POST)
         self._checkpoint = f"{folder}/live_posts_checkpoint"
 
     def read(self) -> DataFrame:
@@ -62,9 +62,8 @@ class LivePosts:
             {"first_seen_ts": seen_at, "last_seen_ts": seen_at, "sightings": F.lit(1)}
         )
         sighted = materialize(_combine_per_post(sightings), "sighted-posts")
-        touched, untouched = split_untouched(self.table.read(), sighted, POST)
-        merged = _combine_per_post(touched.unionByName(sighted))
-        self.table.commit(batch_id, untouched.unionByName(merged))
+        touched = self.table.read_for(sighted)
+        self.table.commit(batch_id, _combine_per_post(touched.unionByName(sighted)))
 
     def start(
         self, raw_stream: DataFrame, interval: str | None = REFRESH_INTERVAL
@@ -88,15 +87,25 @@ class RefreshAudit:
     """What each refresh window consumed, however the stream's triggers cut it.
 
     Distinct users cannot be added up across triggers, so the tallies are kept per window and user,
-    and a window's audit row is derived again whenever a batch touches it.
+    and a window's audit row is derived again whenever a batch touches it. A run that fails writes
+    no such row; it is in the log of ``runs``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, task_name: str = REFRESH_TASK):
         self.task_name = task_name
         self.table = SnapshotTable(spark, f"{folder}/audit", AUDIT)
         self._tallies = AppendTable(spark, f"{folder}/user_tallies", USER_TALLIES)
+        self.runs = RunLog(spark, f"{folder}/audit_runs", task_name)
         self._checkpoint = f"{folder}/audit_checkpoint"
 
+    def read(self) -> DataFrame:
+        """The consumed windows, and a row with its ``error_message`` for each run that failed."""
+        failures = self.runs.read().where(F.col("run_state") != SUCCEEDED)
+        failed = failures.selectExpr(
+            "task_name", "run_state", "error_message", "input_rows AS payloads"
+        )
+        return self.table.read().unionByName(failed, allowMissingColumns=True)
+
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Record landed payloads. A batch that is replayed is recorded once."""
         if self.table.has_batch(batch_id):
@@ -129,7 +138,7 @@ class RefreshAudit:
     ) -> StreamingQuery:
         """Start or resume auditing a stream of raw rows."""
         require_own_checkpoint(self.table, self._checkpoint)
-        return microbatch_apply(raw_stream, self.apply, self._checkpoint, interval)
+        return microbatch_apply(raw_stream, self.apply, self._checkpoint, interval, self.runs)
 
 
 def _tally_per_user(raw: DataFrame) -> DataFrame:

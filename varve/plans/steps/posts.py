@@ -11,7 +11,6 @@ from varve.functions.payloads import (
     parse_payload,
     serialize_payload,
 )
-from varve.functions.text import integer_value
 from varve.operators.flagged import (
     FLAGGED_OPEN_END,
     expire_current,
@@ -32,7 +31,14 @@ from varve.operators.semistructured import lateral_flatten
 from varve.operators.sequence import sort_current_first, sorted_write
 from varve.plans.datasets import POSTS_RAW, POSTS_RESPONSES, POSTS_TARGET
 from varve.plans.posts.elements import POST, sighted_posts
-from varve.plans.posts.history import FLAGGED_POSTS, POSTS, as_sightings, refresh_elements
+from varve.plans.posts.history import (
+    FLAGGED_POSTS,
+    POST_NUMBERS,
+    POSTS,
+    as_sightings,
+    refresh_elements,
+    with_post_numbers,
+)
 from varve.plans.posts.landing import LOAD_ZONE
 from varve.plans.posts.lookup import lookup_posts
 from varve.session import materialize, scratch_folder
@@ -101,11 +107,11 @@ def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_of_busiest_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up, by number, the user who has the most stored versions."""
-    target = POSTS_TARGET.read(spark, data_dir)
-    sizes = target.groupBy(integer_value("user_id").alias("number")).count().dropna()
-    busiest = sizes.orderBy(F.desc("count"), "number").first()
-    return filter_key(target, "user_id", busiest.number if busiest else None)
+    """Look up the user who has the most stored versions, in files sorted by user number."""
+    target = _clustered(spark, data_dir)
+    sizes = target.groupBy("user_number").count().dropna()
+    busiest = sizes.orderBy(F.desc("count"), "user_number").first()
+    return filter_key(target, "user_number", busiest and busiest.user_number).drop(*POST_NUMBERS)
 
 
 def latest_posts_of_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +125,14 @@ def posts_current_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_clustered_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the stored history in files sorted by user and post, for cheap lookups."""
-    target = POSTS_TARGET.read(spark, data_dir)
-    return sorted_write(target, [*POST, "load_seq"], scratch_folder(spark, "clustered-posts"))
+    """Rewrite the stored history in files sorted by user and post number, for cheap lookups."""
+    return _clustered(spark, data_dir).drop(*POST_NUMBERS)
+
+
+def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = with_post_numbers(POSTS_TARGET.read(spark, data_dir))
+    folder = scratch_folder(spark, "clustered-posts")
+    return sorted_write(target, [*POST_NUMBERS, "load_seq"], folder)
 
 
 def current_rows_of_sighted_users(spark: SparkSession, data_dir: str) -> DataFrame:

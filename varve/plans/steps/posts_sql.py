@@ -70,7 +70,9 @@ SELECT user_id, post_id, post_message, current_flag FROM ({CURRENT_POSTS_SQL})
 
 POSTS_CURRENT_FIRST_SQL = "FROM posts_target ORDER BY current_flag DESC"
 
-POSTS_CLUSTERED_BY_ID_SQL = "FROM posts_target ORDER BY user_id, post_id, load_seq"
+POSTS_CLUSTERED_BY_ID_SQL = """
+FROM posts_target ORDER BY try_cast(user_id AS BIGINT), try_cast(post_id AS BIGINT), load_seq
+"""
 
 CURRENT_ROWS_OF_SIGHTED_USERS_SQL = f"""
 FROM ({CURRENT_POSTS_SQL}) SEMI JOIN ({_TEXT_SIGHTINGS}) USING (user_id)

@@ -79,7 +79,7 @@ def lines_with_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compress the travel files into a stage, and read their lines back from it."""
     stage = BatchFolder(spark, scratch_folder(spark, "stage"))
-    stage_compress(_drop_folder(spark, data_dir), stage, UPLOAD_GLOB)
+    stage_compress(stage_list(spark, _drop_folder(spark, data_dir), UPLOAD_GLOB), stage)
     return file_pattern_scan(spark, stage.path).select(*DELIVERY, "line_text")
 
 
@@ -142,8 +142,7 @@ def failed_runs_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def versions_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every stored post version into a JSON record keyed by column name."""
-    target = POSTS_TARGET.read(spark, data_dir)
-    return json_records(target.drop("vendor_date", "source_payload"))
+    return json_records(POSTS_TARGET.read(spark, data_dir))
 
 
 def appended_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:

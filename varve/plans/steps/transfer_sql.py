@@ -60,6 +60,7 @@ FAILED_RUNS_FROM_DATABASE_SQL = "SELECT * FROM task_runs WHERE error_message IS
 VERSIONS_AS_JSON_SQL = """
 SELECT json_object(
     'USER_ID', user_id, 'POST_ID', post_id, 'POST_MESSAGE', post_message,
+    'VENDOR_DATE', strftime(vendor_date, '%Y-%m-%dT%H:%M:%S.%f'), 'SOURCE_PAYLOAD', source_payload,
     'CURRENT_FLAG', current_flag, 'END_DATE', end_date, 'LOAD_SEQ', load_seq
 )::VARCHAR AS json_record
 FROM posts_target

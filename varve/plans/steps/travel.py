@@ -116,20 +116,20 @@ def history_in_reading_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_after_closing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End the open versions that the waiting rows replace, without adding those rows."""
+    """End the open versions that the waiting rows, late ones aside, replace; add no row."""
     waiting = raw_rows_as_versions(spark, data_dir)
     on_time, _ = split_late(waiting, open_travel_versions(spark, data_dir), VERSIONS)
     return close_versions(TRAVEL_HISTORY.read(spark, data_dir), on_time, VERSIONS)
 
 
 def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the history that the waiting rows would make, without storing it."""
+    """Show the history that the waiting rows, late ones aside, would make, without storing it."""
     history, waiting = TRAVEL_HISTORY.read(spark, data_dir), raw_rows_as_versions(spark, data_dir)
     return scd2_by_date(history, waiting, VERSIONS).dropna(subset=VERSIONS.end)
 
 
 def latest_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the latest state that the waiting rows would make, without storing it."""
+    """Show the latest state that the waiting rows, late ones aside, would make; store nothing."""
     latest = TRAVEL_LATEST.read(spark, data_dir)
     on_time, _ = split_late(raw_rows_as_versions(spark, data_dir), latest, VERSIONS)
     return scd1_latest(latest, daily_winners(on_time), PERSON, "vendor_ts", ["person_name"])

@@ -1,19 +1,28 @@
 """The travel feed from end to end: the daily run, and the reload from scratch."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.filesystem import Location
+from varve.functions.dates import load_date
 from varve.operators.end_dated import lead_end_date
+from varve.operators.skew import keep_keys
 from varve.plans.datasets import TRAVEL_CSV_LINES, TRIP_FIELDS
-from varve.plans.travel.dimensions import VERSIONS, TravelDimensions, as_versions
-from varve.plans.travel.files import LOAD_PATTERN, UPLOAD_GLOB, replay_deliveries
+from varve.plans.travel.dimensions import VERSIONS, TableNames, TravelDimensions, as_versions
+from varve.plans.travel.files import UPLOAD_GLOB, replay_deliveries
 from varve.schemas import LONG, schema_of
-from varve.session import scratch_folder
+from varve.session import materialize, scratch_folder
 from varve.sources.bulk_load import RawArea, copy_into
-from varve.sources.deliveries import archive_ingested, stage_compress
+from varve.sources.csv import UNQUOTED, CsvFormat
+from varve.sources.deliveries import (
+    DELIVERY,
+    archive_ingested,
+    read_lines,
+    stage_compress,
+    waiting_files,
+)
 from varve.sources.tables import AppendTable, BatchFolder
 
 ARCHIVE_FOLDER = "processed_datafiles"
@@ -34,6 +43,18 @@ class TravelLocations:
         return cls(f"{root}/drop", f"{root}/stage", f"{root}/{ARCHIVE_FOLDER}", f"{root}/tables")
 
 
+@dataclass(frozen=True)
+class FeedSettings:
+    """Which files are the feed's, how they are written, and what its tables are called, if at all.
+
+    The daily run, the reload and the folder watch all take the same settings.
+    """
+
+    pattern: str = UPLOAD_GLOB
+    csv_format: CsvFormat = UNQUOTED
+    names: TableNames | None = None
+
+
 class TravelWarehouse:
     """One generation of the stage and the tables; by default the one that readers should use.
 
@@ -41,68 +62,98 @@ class TravelWarehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, locations: TravelLocations, generation: int | None = None
+        self,
+        spark: SparkSession,
+        locations: TravelLocations,
+        settings: FeedSettings = FeedSettings(),
+        generation: int | None = None,
     ):
         self.locations = locations
+        self.settings = settings
         self.reloads = AppendTable(spark, f"{locations.tables}/reloads", schema_of(versions=LONG))
         if generation is None:
             generation = max(self.reloads.batch_ids(), default=0)
         folder = f"{locations.tables}/generation={generation}"
         self.stage = BatchFolder(spark, f"{locations.stage}/generation={generation}")
-        self.area = RawArea(spark, folder, TRIP_FIELDS)
-        self.dimensions = TravelDimensions(spark, folder)
+        self.area = RawArea(spark, folder, TRIP_FIELDS, settings.csv_format)
+        self.dimensions = TravelDimensions(spark, folder, settings.names)
         self.checkpoint = f"{folder}/checkpoint"
 
     def load_stage(self) -> None:
         """Load the batches of the stage that the raw table lacks."""
         self.area.finish_loads()
         for batch_id in self.stage.batch_ids_ahead_of(self.area.loaded_files):
-            copy_into(self.area, self.stage.batch_path(batch_id), batch_id, regex=LOAD_PATTERN)
-
-    def update_dimensions(self) -> None:
-        """Apply the loaded batches that the history or the latest state lacks."""
-        for batch_id in self.area.loaded_files.batch_ids_ahead_of(self.dimensions.latest):
-            self.dimensions.apply(self.area.raw.read_batch(batch_id), batch_id)
+            copy_into(self.area, self.stage.batch_path(batch_id), batch_id)
 
+    def load_new_files(self) -> None:
+        """Stage the waiting files whose names have not been loaded, and load them."""
+        self.load_stage()
+        waiting = waiting_files(self.area.spark, self.locations.drop, self.settings.pattern)
+        loaded_files = self.area.loaded_files
+        stage_compress(waiting, self.stage, loaded_files.next_batch_id(), loaded_files.read())
+        self.load_stage()
 
-def run_daily(spark: SparkSession, locations: TravelLocations) -> TravelWarehouse:
+    def update_dimensions(self) -> None:
+        """Apply the loaded batches that the history or the latest state lacks, and publish them."""
+        tables = self.dimensions
+        due = self.area.loaded_files.batch_ids_ahead_of(tables.latest)
+        for batch_id in due:
+            if tables.withdrawn.has_batch(batch_id):
+                tables.finish_withdrawal(batch_id)
+            else:
+                tables.apply(self.area.raw.read_batch(batch_id), batch_id)
+        if not due:
+            tables.publish()
+
+    def reserve_batch(self) -> int:
+        """Finish all outstanding work, and return a batch id for a change to the two tables."""
+        self.load_stage()
+        self.update_dimensions()
+        return self.area.reserve_batch()
+
+
+def run_daily(
+    spark: SparkSession, locations: TravelLocations, settings: FeedSettings = FeedSettings()
+) -> TravelWarehouse:
     """Stage and load the new files, update the history and the latest state, and archive the files.
 
     A batch keeps its id from the stage to the latest-state table. So a run first finishes whatever
     a failed run left undone, and a run without new files changes nothing.
     """
-    warehouse = TravelWarehouse(spark, locations)
-    loaded_files = warehouse.area.loaded_files
-    warehouse.load_stage()
-    batch_id = loaded_files.next_batch_id()
-    stage_compress(locations.drop, warehouse.stage, UPLOAD_GLOB, batch_id, loaded_files.read())
-    warehouse.load_stage()
+    warehouse = TravelWarehouse(spark, locations, settings)
+    warehouse.load_new_files()
     warehouse.update_dimensions()
-    archive_ingested(locations.drop, loaded_files.read(), locations.archive)
+    archive_ingested(locations.drop, warehouse.area.loaded_files.read(), locations.archive)
     return warehouse
 
 
-def run_backfill(spark: SparkSession, locations: TravelLocations) -> TravelWarehouse:
+def run_backfill(
+    spark: SparkSession, locations: TravelLocations, settings: FeedSettings = FeedSettings()
+) -> TravelWarehouse:
     """Splice the rows that came too late for their loads into the history, without a reload."""
-    warehouse = TravelWarehouse(spark, locations)
-    warehouse.load_stage()
-    warehouse.update_dimensions()
-    warehouse.dimensions.backfill(warehouse.area.reserve_batch())
+    warehouse = TravelWarehouse(spark, locations, settings)
+    warehouse.dimensions.backfill(warehouse.reserve_batch())
     warehouse.update_dimensions()
     return warehouse
 
 
-def full_reload(spark: SparkSession, locations: TravelLocations) -> TravelWarehouse:
+def full_reload(
+    spark: SparkSession, locations: TravelLocations, settings: FeedSettings = FeedSettings()
+) -> TravelWarehouse:
     """Start over, and load every delivered file, archived or waiting, as one batch.
 
     The new generation begins with an empty stage, empty tables, no record of loaded files and no
     stream position.
     """
     generation = _unused_generation(spark, locations)
-    warehouse = TravelWarehouse(spark, locations, generation)
+    warehouse = TravelWarehouse(spark, locations, settings, generation)
     tables = warehouse.dimensions
     Location(spark, locations.archive).make_folder()
-    stage_compress([locations.drop, locations.archive], warehouse.stage, UPLOAD_GLOB)
+    waiting, archived = (
+        waiting_files(spark, folder, settings.pattern)
+        for folder in (locations.drop, locations.archive)
+    )
+    stage_compress(waiting.union(archived), warehouse.stage)
     warehouse.load_stage()
     for batch_id in warehouse.area.raw.batch_ids():
         chained = lead_end_date(as_versions(warehouse.area.raw.read_batch(batch_id)), VERSIONS)
@@ -115,6 +166,7 @@ def full_reload(spark: SparkSession, locations: TravelLocations) -> TravelWareho
         raise RuntimeError(f"the reload made {versions} versions from {raw_rows} raw rows")
     summary = spark.range(1, numPartitions=1).select(F.lit(versions).cast(LONG).alias("versions"))
     warehouse.reloads.commit(generation, summary)
+    tables.publish()
     return warehouse
 
 
@@ -145,3 +197,44 @@ def travel_full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stage and all tables from every delivered file, and return the history."""
     locations = replayed_locations(TRAVEL_CSV_LINES.read(spark, data_dir))
     return full_reload(spark, locations).dimensions.read_history()
+
+
+def travel_format_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered files under a format with optional quotes, and return the raw table."""
+    locations = replayed_locations(TRAVEL_CSV_LINES.read(spark, data_dir))
+    warehouse = TravelWarehouse(spark, locations, FeedSettings(csv_format=CsvFormat(quote='"')))
+    warehouse.load_new_files()
+    return warehouse.area.raw.read()
+
+
+def describe_folders(warehouse: TravelWarehouse) -> DataFrame:
+    """Each file in the drop folder and the archive, with its lines and its loaded rows."""
+    spark, where = warehouse.area.spark, warehouse.locations
+
+    def files_in(folder: str) -> DataFrame:
+        lines = read_lines(waiting_files(spark, folder))
+        counted = lines.groupBy(*DELIVERY).agg(F.count("*").alias("line_count"))
+        return counted.select(F.lit(folder.rpartition("/")[2]).alias("folder"), "*")
+
+    loaded = warehouse.area.raw.read().groupBy("source_filename", "insert_ts").count()
+    files = files_in(where.drop).union(files_in(where.archive))
+    described = files.join(loaded.toDF(*DELIVERY, "rows_loaded"), DELIVERY, "left").fillna(0)
+    return described.select(*files.columns, "rows_loaded")
+
+
+def travel_drop_folder_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job after each day's deliveries, archiving inside the drop folder; list the files."""
+    work, lines = scratch_folder(spark, "travel"), TRAVEL_CSV_LINES.read(spark, data_dir)
+    where = replace(TravelLocations.under(work), archive=f"{work}/drop/{ARCHIVE_FOLDER}")
+    settings, arrival_day = FeedSettings(pattern="*travel_history*.csv"), load_date("arrived_at")
+    Location(spark, where.archive).make_folder()
+    # A sender overwrites a file of the same name, so the job sees only a day's last one.
+    last = lines.groupBy("file_name", arrival_day).agg(F.max("arrived_at").alias("arrived_at"))
+    deliveries = materialize(last.select(*DELIVERY), "deliveries")
+    for day in sorted(deliveries.agg(F.collect_set(arrival_day)).first()[0]):
+        arriving = deliveries.where(arrival_day == day)
+        namesakes = waiting_files(spark, where.drop).join(arriving, "file_name", "left_semi")
+        archive_ingested(where.drop, namesakes, f"{work}/overwritten")
+        replay_deliveries(keep_keys(lines, arriving), where.drop)
+        run_daily(spark, where, settings)
+    return describe_folders(TravelWarehouse(spark, where, settings))

@@ -1,7 +1,40 @@
 """What the daily run and the reload return, in DuckDB's SQL."""
 
-from varve.plans.travel.shared_sql import FILE_VERSIONS, chained, latest_state
+from varve.plans.travel.files_sql import QUOTED_LINES
+from varve.plans.travel.shared_sql import (
+    FIELDS,
+    FILE_VERSIONS,
+    IS_BAD,
+    IS_DATA,
+    NAMED_FIELDS,
+    chained,
+    latest_state,
+)
 
 TRAVEL_DAILY_ETL_SQL = latest_state(FILE_VERSIONS)
 
 TRAVEL_FULL_RELOAD_SQL = chained(FILE_VERSIONS, chain="person_id")
+
+TRAVEL_FORMAT_LOAD_SQL = f"""
+SELECT {NAMED_FIELDS}, try_cast(c6 AS DATE) AS travel_date, source_filename, arrived_at AS insert_ts
+FROM ({QUOTED_LINES}) WHERE NOT {IS_BAD}
+"""
+
+TRAVEL_DROP_FOLDER_RUNS_SQL = f"""
+WITH deliveries AS (
+    SELECT file_name, arrived_at, count(*) AS line_count,
+           count(*) FILTER ({IS_DATA} AND NOT {IS_BAD}) AS good_lines
+    FROM (SELECT *, {FIELDS} FROM travel_csv_lines) GROUP BY ALL
+), seen AS (
+    FROM deliveries
+    QUALIFY arrived_at = max(arrived_at) OVER (PARTITION BY file_name, arrived_at::DATE)
+), judged AS (
+    SELECT *, arrived_at = max(arrived_at) OVER namesakes AS is_last,
+           arrived_at = min(arrived_at) OVER namesakes
+               AND file_name GLOB '*travel_history*.csv' AS is_loaded
+    FROM seen WINDOW namesakes AS (PARTITION BY file_name)
+)
+SELECT if(is_loaded, 'processed_datafiles', 'drop') AS folder, file_name, arrived_at, line_count,
+       if(is_loaded, good_lines, 0) AS rows_loaded
+FROM judged WHERE is_loaded OR is_last
+"""

@@ -4,24 +4,49 @@ Each load day is one logical batch. Every raw row becomes a version, and a later
 its travel date is older.
 """
 
+from dataclasses import dataclass
+from datetime import date
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.operators.end_dated import EndDated, scd2_by_date, splice_versions, split_late
+from varve.functions.dates import load_date
+from varve.operators.end_dated import (
+    EndDated,
+    lead_end_date,
+    scd2_by_date,
+    splice_versions,
+    split_late,
+)
 from varve.operators.merge import scd1_latest
 from varve.operators.relational import project_rename
 from varve.operators.sequence import last_per_key
-from varve.operators.skew import split_untouched
+from varve.operators.skew import rows_of_keys, split_by_keys
 from varve.plans.datasets import TRAVEL_HISTORY, TRAVEL_LATEST, TRAVEL_RAW
-from varve.schemas import DATE, LONG, schema_of
+from varve.schemas import DATE, LONG, TEXT, schema_of
 from varve.session import scratch_folder, temporary_tables
-from varve.sources.tables import AppendTable, HistoryTable, SnapshotTable
+from varve.sources.catalog import namespace_for, publish_table
+from varve.sources.keyed import KeyedTable
+from varve.sources.tables import AppendTable, no_rows
 
 PERSON = ["person_id"]
 VERSIONS = EndDated(keys=("person_id",), ts="vendor_ts", end="end_dt", order=("travel_date",))
 # What a version says about its person.
 TRIP_VALUES = ["person_name", "flight_id", "source", "destination", "travel_date"]
 
+STORED_LATEST = schema_of(*TRAVEL_LATEST.schema, inserted_on=DATE)
+BOTH_LAYERS = schema_of(*schema_of(layer=TEXT), *TRAVEL_HISTORY.schema)
+
+
+@dataclass(frozen=True)
+class TableNames:
+    """What the history and the latest state are called in the catalog."""
+
+    schema: str
+    history: str = "travel_history"
+    latest: str = "travel_latest"
+
 
 def as_versions(raw: DataFrame) -> DataFrame:
     """Raw rows under the column names of the dimension tables."""
@@ -34,19 +59,40 @@ def daily_winners(versions: DataFrame) -> DataFrame:
     return last_per_key(dated, [*PERSON, "load_day"], VERSIONS.order).drop("load_day")
 
 
+def latest_of(versions: DataFrame) -> DataFrame:
+    """The latest state that chained versions make of an empty one."""
+    empty = no_rows(versions.sparkSession, STORED_LATEST)
+    return _merge(empty, versions.where(VERSIONS.has_length()), null_safe=True)
+
+
+def in_layers(**tables: DataFrame) -> DataFrame:
+    """The rows of several tables, each with its table's name as ``layer``."""
+    named = (rows.select(F.lit(name).alias("layer"), "*") for name, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 class TravelDimensions:
     """The history and latest-state tables in one folder, and the rows that came too late for them.
 
     A version records the batch that added it in ``added_in``, and a latest-state row the load day
-    that inserted it in ``inserted_on``. Applying a batch id a second time does nothing.
+    that inserted it in ``inserted_on``. A batch writes only the rows of its own people. Applying a
+    batch id a second time does nothing. Given ``names``, each finished batch is published.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, names: TableNames | None = None):
         history = schema_of(*TRAVEL_HISTORY.schema, added_in=LONG)
-        latest = schema_of(*TRAVEL_LATEST.schema, inserted_on=DATE)
-        self.history = HistoryTable(spark, f"{folder}/history", history, VERSIONS.is_open())
-        self.latest = SnapshotTable(spark, f"{folder}/latest", latest)
+        self.names = names
+        self.history = KeyedTable(spark, f"{folder}/history", history, PERSON, VERSIONS.is_open())
+        self.latest = KeyedTable(spark, f"{folder}/latest", STORED_LATEST, PERSON)
         self.late_rows = AppendTable(spark, f"{folder}/late_rows", TRAVEL_LATEST.schema)
+        self.withdrawn = AppendTable(spark, f"{folder}/withdrawn", BOTH_LAYERS)
+
+    def publish(self) -> None:
+        """Show both tables, as they are now, under their names in the catalog, if they have any."""
+        if names := self.names:
+            history, latest = f"{names.schema}.{names.history}", f"{names.schema}.{names.latest}"
+            publish_table(self.history, history, TRAVEL_HISTORY.schema.names)
+            publish_table(self.latest, latest, TRAVEL_LATEST.schema.names)
 
     def read_history(self) -> DataFrame:
         """All versions."""
@@ -58,12 +104,15 @@ class TravelDimensions:
 
     def read_late(self) -> DataFrame:
         """The rows that were set aside as late and that no backfill has put into the history."""
-        return self.late_rows.read_after(self.history.last_rewrite())
+        withdrawals = self.withdrawn.batch_ids()
+        backfills = (other for other in self.history.rewrites() if other not in withdrawals)
+        return self.late_rows.read_after(max(backfills, default=0))
 
     def apply(self, raw: DataFrame, batch_id: int) -> None:
         """Bring both tables up to date. After a failure, call it again with the same arguments."""
         self.update_history(raw, batch_id)
         self.update_latest(batch_id)
+        self.publish()
 
     def update_history(self, raw: DataFrame, batch_id: int) -> None:
         """Close the open versions of the batch's people and append the batch as new versions.
@@ -73,10 +122,9 @@ class TravelDimensions:
         """
         if not self.history.has_batch(batch_id):
             batch = as_versions(raw).withColumn("added_in", F.lit(batch_id).cast(LONG))
-            touched, untouched = split_untouched(self.history.read_live(), batch, PERSON)
+            touched = self.history.read_for(batch)
             updated = scd2_by_date(touched, batch, VERSIONS, provisional=F.isnotnull("added_in"))
-            is_late = F.isnull(VERSIONS.end)
-            self.history.commit(batch_id, updated.unionByName(untouched), set_aside=is_late)
+            self.history.commit(batch_id, updated, set_aside=F.isnull(VERSIONS.end))
         self.late_rows.take_batch(batch_id, self.history.set_aside_path(batch_id))
 
     def update_latest(self, batch_id: int) -> None:
@@ -84,17 +132,17 @@ class TravelDimensions:
         if self.latest.has_batch(batch_id):
             return
         winners = self.history.read_batch(batch_id).where(VERSIONS.has_length())
-        latest, is_offered = self.latest.read(), F.col("added_in") == batch_id
+        offers = added = winners.where(F.col("added_in") == batch_id)
+        touched = self.latest.read_for(added)
         if self.latest.batch_ids():
             # A continued day may have another winner, whose name the person is then inserted with.
-            load_days = winners.where(is_offered).agg(F.collect_set(VERSIONS.start())).first()[0]
+            load_days = added.agg(F.collect_set(VERSIONS.start())).first()[0]
             on_load_day = VERSIONS.start().isin(load_days)
             is_first_day = F.col("inserted_on").eqNullSafe(VERSIONS.start())
-            latest = latest.where(~(is_first_day & on_load_day))
-            is_offered = F.isnotnull("added_in") & on_load_day
-        offers = winners.where(is_offered)
-        touched, untouched = split_untouched(latest, offers, PERSON)
-        self.latest.commit(batch_id, _merge(touched, offers, null_safe=True).unionByName(untouched))
+            touched = touched.where(~(is_first_day & on_load_day))
+            of_those_days = winners.where(F.isnotnull("added_in") & on_load_day)
+            offers = rows_of_keys(of_those_days, added, PERSON)
+        self.latest.commit(batch_id, _merge(touched, offers, null_safe=True))
 
     def backfill(self, batch_id: int) -> None:
         """Rewrite the history with the rows of :meth:`read_late` in their true places.
@@ -105,18 +153,43 @@ class TravelDimensions:
         if self.history.has_batch(batch_id):
             return
         spliced = splice_versions(self.history.read(), self.read_late(), VERSIONS)
-        self.history.commit(batch_id, spliced, rewrite=True)
+        self.history.rewrite(batch_id, spliced)
+
+    def withdraw(self, load_day: date, batch_id: int) -> None:
+        """Move one day's rows from both tables to ``withdrawn``, keeping all later loads.
+
+        The versions of the people who lose a row are chained again, and their latest state is
+        derived again. After a failure, call it again with the same arguments.
+        """
+        history, latest = self.history.read(before=batch_id), self.latest.read(before=batch_id)
+        rows = in_layers(history=history, latest=latest)
+        self.withdrawn.commit(batch_id, rows.where(VERSIONS.start() == load_day))
+        self.finish_withdrawal(batch_id)
+
+    def finish_withdrawal(self, batch_id: int) -> None:
+        """Correct both tables for the rows that a batch of ``withdrawn`` holds."""
+        withdrawn = self.withdrawn.read_batch(batch_id)
+        stays = ~VERSIONS.start().eqNullSafe(withdrawn.agg(F.max(VERSIONS.start())).first()[0])
+        people = withdrawn.select(*PERSON).dropna().distinct()
+        if not self.history.has_batch(batch_id):
+            touched, untouched = split_by_keys(self.history.read().where(stays), people)
+            chained = lead_end_date(touched.drop(VERSIONS.end), VERSIONS)
+            self.history.rewrite(batch_id, chained.unionByName(untouched))
+        if not self.latest.has_batch(batch_id):
+            versions, _ = split_by_keys(self.history.read(), people)
+            _, untouched = split_by_keys(self.latest.read().where(stays), people)
+            self.latest.rewrite(batch_id, latest_of(versions).unionByName(untouched))
+        self.publish()
 
     def merge_latest(self, raw: DataFrame, batch_id: int) -> None:
         """Merge whole load days straight into the latest state, for a feed without a history."""
         if self.latest.has_batch(batch_id):
             return
-        touched, untouched = split_untouched(self.latest.read(), raw, PERSON)
+        touched = self.latest.read_for(raw)
         with temporary_tables(raw.sparkSession):
             on_time, late = split_late(as_versions(raw), touched, VERSIONS)
             self.late_rows.commit(batch_id, late)
-            merged = _merge(touched, daily_winners(on_time), null_safe=False)
-            self.latest.commit(batch_id, merged.unionByName(untouched))
+            self.latest.commit(batch_id, _merge(touched, daily_winners(on_time), null_safe=False))
 
 
 def _merge(latest: DataFrame, winners: DataFrame, null_safe: bool) -> DataFrame:
@@ -148,3 +221,46 @@ def travel_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.latest.start_from(TRAVEL_LATEST.read(spark, data_dir))
     tables.merge_latest(TRAVEL_RAW.read(spark, data_dir), batch_id=1)
     return tables.read_latest()
+
+
+def travel_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the bad load of 18 April from the stored history and latest state; return both."""
+    tables = TravelDimensions(spark, scratch_folder(spark, "travel"))
+    tables.history.start_from(TRAVEL_HISTORY.read(spark, data_dir))
+    tables.latest.start_from(TRAVEL_LATEST.read(spark, data_dir))
+    tables.withdraw(date(2024, 4, 18), batch_id=1)
+    return in_layers(history=tables.read_history(), latest=tables.read_latest())
+
+
+def count_by_name(reader: SparkSession, names: TableNames) -> DataFrame:
+    """The rows, people and open versions per load day, for a session that knows only the names."""
+    return reader.sql(
+        """
+        SELECT 'history' AS layer, date(vendor_ts) AS vendor_day, count(*) AS row_count,
+               count(DISTINCT person_id) AS people, count_if(end_dt = :open_end) AS open_rows
+        FROM IDENTIFIER(:history) GROUP BY ALL
+        UNION ALL
+        SELECT 'latest', date(vendor_ts), count(*), count(DISTINCT person_id), NULL
+        FROM IDENTIFIER(:latest) GROUP BY ALL
+        """,
+        {
+            "open_end": VERSIONS.open_end,
+            "history": f"{names.schema}.{names.history}",
+            "latest": f"{names.schema}.{names.latest}",
+        },
+    )
+
+
+def travel_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the raw rows day by day, and count the named tables from another session after each."""
+    work, raw = scratch_folder(spark, "travel"), TRAVEL_RAW.read(spark, data_dir)
+    tables = TravelDimensions(spark, work, TableNames(namespace_for(work)))
+    reader = spark.newSession()
+    tables.publish()
+    columns = schema_of(*schema_of(after_day=DATE), *count_by_name(reader, tables.names).schema)
+    counts, load_day = AppendTable(spark, f"{work}/counts", columns), load_date("insert_ts")
+    for batch_id, day in enumerate(sorted(raw.agg(F.collect_set(load_day)).first()[0]), start=1):
+        tables.apply(raw.where(load_day == day), batch_id)
+        counted = count_by_name(reader, tables.names)
+        counts.commit(batch_id, counted.withColumn("after_day", F.lit(day)))
+    return counts.read()

@@ -1,6 +1,13 @@
 """What applying raw rows to the stored travel tables gives, in DuckDB's SQL."""
 
-from varve.plans.travel.shared_sql import OPEN, RAW_VERSIONS, STATE, chained, day_winners
+from varve.plans.travel.shared_sql import (
+    OPEN,
+    RAW_VERSIONS,
+    STATE,
+    chained,
+    day_winners,
+    latest_state,
+)
 
 CLOSED_HISTORY = f"""
 WITH on_time AS (
@@ -60,3 +67,37 @@ WITH RECURSIVE on_time AS (
 )
 SELECT {STATE} FROM merged WHERE step = (SELECT max(step) FROM merged) AND vendor_ts IS NOT NULL
 """
+
+_IS_WITHDRAWN = "vendor_ts::DATE = DATE '2024-04-18'"
+
+TRAVEL_LOAD_ROLLBACK_SQL = f"""
+WITH layers AS (
+    SELECT 'history' AS layer, * FROM travel_history
+    UNION ALL SELECT 'latest', *, NULL FROM travel_latest
+), touched AS (
+    SELECT person_id FROM layers WHERE {_IS_WITHDRAWN}
+), remaining AS (
+    SELECT {STATE} FROM travel_history SEMI JOIN touched USING (person_id) WHERE NOT {_IS_WITHDRAWN}
+)
+FROM layers ANTI JOIN touched USING (person_id) WHERE NOT {_IS_WITHDRAWN}
+UNION ALL SELECT 'history', * FROM ({chained("FROM remaining")})
+UNION ALL SELECT 'latest', *, NULL FROM ({latest_state("FROM remaining")})
+"""
+
+TRAVEL_NAMED_TABLES_SQL = """
+WITH per_day AS (
+    SELECT person_id, insert_ts::DATE AS vendor_day, count(*) AS versions
+    FROM travel_raw GROUP BY ALL
+), so_far AS (
+    SELECT *, person_id IS NULL
+              OR vendor_day = max(vendor_day) OVER (PARTITION BY after_day, person_id) AS is_open
+    FROM (SELECT DISTINCT vendor_day AS after_day FROM per_day)
+    JOIN per_day ON vendor_day <= after_day
+)
+SELECT after_day, 'history' AS layer, vendor_day, sum(versions)::BIGINT AS row_count,
+       count(person_id) AS people, count(*) FILTER (is_open) AS open_rows
+FROM so_far GROUP BY ALL
+UNION ALL
+SELECT after_day, 'latest', vendor_day, count(*), count(person_id), NULL
+FROM so_far WHERE is_open GROUP BY ALL
+"""

@@ -15,7 +15,7 @@ from varve.schemas import LONG, TEXT, TIME, schema_of
 from varve.session import materialize, scratch_folder, temporary_tables, write_table
 from varve.sources.bulk_load import RawArea, copy_into, with_load_lineage
 from varve.sources.catalog import namespace_for, register_table, table_scan
-from varve.sources.csv import CsvFormat, csv_fields, csv_rows, is_blank
+from varve.sources.csv import UNQUOTED, CsvFormat, csv_fields, csv_rows, is_blank
 from varve.sources.deliveries import (
     DELIVERY,
     file_pattern_scan,
@@ -25,7 +25,7 @@ from varve.sources.deliveries import (
     stage_list,
 )
 from varve.sources.replay import delivery_writer
-from varve.sources.tables import AppendTable, BatchFolder
+from varve.sources.tables import INITIAL_BATCH, AppendTable, BatchFolder
 
 # The names that the upload takes from the drop folder, and that the load takes from the stage.
 UPLOAD_GLOB = "travel_history*.csv"
@@ -42,13 +42,13 @@ LOAD_HISTORY = schema_of(
 )
 
 
-def _is_data_line() -> Column:
-    return (F.col("line_no") > 1) & ~is_blank()
+def _is_data_line(header_lines: int = 1) -> Column:
+    return (F.col("line_no") > header_lines) & ~is_blank()
 
 
-def data_lines(recorded_lines: DataFrame) -> DataFrame:
-    """The lines after the first of each delivery that are not blank."""
-    return recorded_lines.where(_is_data_line())
+def data_lines(recorded_lines: DataFrame, header_lines: int = 1) -> DataFrame:
+    """The lines after the header of each delivery that are not blank."""
+    return recorded_lines.where(_is_data_line(header_lines))
 
 
 def earliest_lines(recorded_lines: DataFrame, glob: str) -> DataFrame:
@@ -88,20 +88,21 @@ def scan_quoted(
     return _positional(rows.where(is_well_formed))
 
 
-def scan_stage(spark: SparkSession, stage: str) -> DataFrame:
-    """The untyped fields, with their file's name, of the staged files that a load would take."""
-    files = first_deliveries(stage_list(spark, stage, regex=LOAD_PATTERN))
-    return _positional(csv_rows(read_lines(files), POSITIONAL_FIELDS))
+def scan_stage(files: DataFrame, csv_format: CsvFormat = UNQUOTED) -> DataFrame:
+    """The untyped fields, with their file's name, of each listed name's earliest delivery."""
+    return _positional(csv_rows(read_lines(first_deliveries(files)), POSITIONAL_FIELDS, csv_format))
 
 
 def _positional(rows: DataFrame) -> DataFrame:
     return rows.select(*POSITIONAL_FIELDS, F.col("file_name").alias("source_filename"))
 
 
-def find_rejects(recorded_lines: DataFrame) -> DataFrame:
+def find_rejects(
+    recorded_lines: DataFrame, glob: str = UPLOAD_GLOB, csv_format: CsvFormat = UNQUOTED
+) -> DataFrame:
     """Every field of the files to be loaded that the raw table would refuse, with its line."""
-    lines = data_lines(earliest_lines(recorded_lines, UPLOAD_GLOB))
-    faults = field_faults(csv_fields(lines, TRIP_FIELDS.names), TRIP_FIELDS)
+    lines = data_lines(earliest_lines(recorded_lines, glob), csv_format.header_lines)
+    faults = field_faults(csv_fields(lines, TRIP_FIELDS.names, csv_format), TRIP_FIELDS)
     return faults.drop(*TRIP_FIELDS.names, "arrived_at")
 
 
@@ -220,7 +221,7 @@ def travel_stage_upload(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "stage-upload")
     drop = replay_deliveries(TRAVEL_CSV_LINES.read(spark, data_dir), f"{work}/drop")
     stage = BatchFolder(spark, f"{work}/stage")
-    stage_compress(drop, stage, UPLOAD_GLOB)
+    stage_compress(stage_list(spark, drop, UPLOAD_GLOB), stage)
     return describe_stage(spark, stage.path)
 
 
@@ -233,7 +234,7 @@ def travel_stage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     is_uploaded = glob_match("file_name", UPLOAD_GLOB)
     replay_deliveries(lines.where(is_uploaded), stage, "gzip")
     replay_deliveries(lines.where(~is_uploaded), stage)
-    return scan_stage(spark, stage)
+    return scan_stage(stage_list(spark, stage, regex=LOAD_PATTERN))
 
 
 def travel_csv_quoted_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +259,7 @@ def travel_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     copy_into(area, drop, area.loaded_files.next_batch_id(), UPLOAD_GLOB)
     table = f"{namespace_for(work)}.raw"
     register_table(area.raw, table)
-    return table_scan(spark, table).drop("batch")
+    return table_scan(spark, table).where(F.col("batch") > INITIAL_BATCH).drop("batch")
 
 
 def travel_csv_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,10 @@ FROM ({EARLIEST_LINES}) WHERE {IS_LOADABLE} AND {IS_DATA}
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _QUOTED_FIELDS = ", ".join(f"nullif(fields[{i}], '') AS c{i}" for i in range(1, 7))
 
-TRAVEL_CSV_QUOTED_SCAN_SQL = f"""
-SELECT {_QUOTED_FIELDS}, file_name AS source_filename
+QUOTED_LINES = f"""
+SELECT {_QUOTED_FIELDS}, file_name AS source_filename, arrived_at
 FROM (
-    SELECT file_name, [
+    SELECT file_name, arrived_at, [
         CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
         FOR field IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)
     ] AS fields
@@ -33,6 +33,8 @@ FROM (
 )
 """
 
+TRAVEL_CSV_QUOTED_SCAN_SQL = f"SELECT * EXCLUDE (arrived_at) FROM ({QUOTED_LINES})"
+
 TRAVEL_CSV_REJECTS_SQL = f"""
 SELECT file_name, line_no, column_name, reason, field_text
 FROM ({UPLOADED_FIELDS}), LATERAL (VALUES

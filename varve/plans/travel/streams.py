@@ -12,16 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from varve.functions.compare import sort_key
 from varve.functions.dates import load_date
-from varve.operators.merge import merge_upsert
 from varve.plans.datasets import TRAVEL_CSV_LINES, TRAVEL_HISTORY, TRAVEL_RAW
 from varve.plans.travel.daily import TravelLocations, TravelWarehouse
 from varve.plans.travel.dimensions import PERSON, VERSIONS, TravelDimensions
-from varve.plans.travel.files import UPLOAD_GLOB, replay_deliveries
+from varve.plans.travel.files import replay_deliveries
 from varve.schemas import DATE, INT, LONG, TEXT, TIME, schema_of
 from varve.session import scratch_folder
 from varve.sources.deliveries import archive_ingested
+from varve.sources.keyed import KeyedTable
 from varve.sources.replay import instalments
-from varve.sources.tables import AppendTable, SnapshotTable
+from varve.sources.tables import AppendTable
 from varve.streaming.microbatch import (
     microbatch_apply,
     require_own_checkpoint,
@@ -55,16 +55,16 @@ def start_file_ingest(
     Unless ``raw_only`` is set, the history and the latest state follow. The record of loaded files
     makes a replay harmless, so the batches simply continue those of earlier runs or of a reload.
     """
-    area, locations = warehouse.area, warehouse.locations
+    area, locations, pattern = warehouse.area, warehouse.locations, warehouse.settings.pattern
 
     def ingest(batch: DataFrame, _: int) -> None:
-        lines = arrived_lines(batch, UPLOAD_GLOB, area.unloaded)
+        lines = arrived_lines(batch, pattern, area.unloaded)
         area.load_lines(lines, area.loaded_files.next_batch_id())
         if not raw_only:
             warehouse.update_dimensions()
         archive_ingested(locations.drop, area.loaded_files.read(), locations.archive)
 
-    arrivals = file_arrival_stream(area.spark, locations.drop, UPLOAD_GLOB)
+    arrivals = file_arrival_stream(area.spark, locations.drop, pattern)
     return microbatch_apply(arrivals, ingest, warehouse.checkpoint, interval)
 
 
@@ -119,17 +119,16 @@ def route_counts(raw: DataFrame) -> DataFrame:
 
 
 def start_route_counts(
-    raw_stream: DataFrame, counts: SnapshotTable, checkpoint: str, interval: str | None = None
+    raw_stream: DataFrame, counts: KeyedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``counts`` equal to the :func:`route_counts` so far. Late rows correct past days."""
-    require_own_checkpoint(counts, checkpoint)
-    figures = ["trips", "last_loaded_ts", "max_delay_days"]
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        merged = merge_upsert(counts.read(), changed, ROUTE_DAY, figures, source_is_unique=True)
-        counts.commit(batch_id, merged)
+    """Keep ``counts`` equal to the :func:`route_counts` so far. Late rows correct past days.
 
-    return microbatch_apply(route_counts(raw_stream), upsert, checkpoint, interval, stateful=True)
+    A trigger writes only the routes and days that it changes.
+    """
+    require_own_checkpoint(counts, checkpoint)
+    changed = route_counts(raw_stream)
+    with state_on_disk(counts.spark):
+        return microbatch_apply(changed, table_sink(counts), checkpoint, interval, stateful=True)
 
 
 def stop_between_writes(raw_stream: DataFrame, tables: TravelDimensions, checkpoint: str) -> None:
@@ -203,7 +202,7 @@ def travel_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_route_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain daily trip counts per route from the raw stream."""
     work = scratch_folder(spark, "routes")
-    counts = SnapshotTable(spark, f"{work}/counts", ROUTE_COUNTS)
+    counts = KeyedTable(spark, f"{work}/counts", ROUTE_COUNTS, ROUTE_DAY)
     for raw_stream in replayed_stream(TRAVEL_RAW.read(spark, data_dir), "insert_ts", f"{work}/raw"):
         start_route_counts(raw_stream, counts, f"{work}/checkpoint").awaitTermination()
     return counts.read()

@@ -21,14 +21,16 @@ def travel_views(warehouse: TravelWarehouse) -> dict[str, DataFrame]:
     stage, area, tables = warehouse.stage, warehouse.area, warehouse.dimensions
     history, latest = tables.read_history(), tables.read_latest()
     stage.create_if_missing()
+    staged = stage_list(stage.spark, stage.path)
     return {
-        "travel_staged_files": stage_list(stage.spark, stage.path),
-        "travel_stage": scan_stage(stage.spark, stage.path),
+        "travel_staged_files": staged,
+        "travel_stage": scan_stage(staged, warehouse.settings.csv_format),
         "travel_loaded_files": area.loaded_files.read(),
         "travel_rejected_lines": area.rejected.read(),
         "travel_raw": area.raw.read(),
         "travel_waiting": area.raw.read_after(tables.history.last_batch_id()),
         "travel_late_rows": tables.read_late(),
+        "travel_withdrawn_rows": tables.withdrawn.read(),
         "travel_history": history,
         "travel_latest": latest,
         "travel_history_faults": audit_history(history),

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from varve.operators.coerce import first_fault, storage_schema, try_coerce_schema
 from varve.operators.relational import ingest_timestamp
 from varve.schemas import LONG, TEXT, TIME, schema_of
-from varve.sources.csv import csv_fields, mark_data_lines
+from varve.sources.csv import UNQUOTED, CsvFormat, csv_fields, mark_data_lines
 from varve.sources.deliveries import DELIVERY, first_deliveries, read_lines, stage_list
 from varve.sources.tables import INITIAL_BATCH, AppendTable, no_rows
 
@@ -29,21 +29,43 @@ def with_load_lineage(lines: DataFrame) -> DataFrame:
     return ingest_timestamp(named, F.col("arrived_at"))
 
 
+def judge_lines(lines: DataFrame, fields: StructType, csv_format: CsvFormat) -> DataFrame:
+    """Scanned lines as raw rows, each with its ``outcome``: loaded, rejected or skipped.
+
+    A faulty line also keeps its ``line_text`` and its first ``fault``.
+    """
+    parsed = csv_fields(mark_data_lines(lines, csv_format), fields.names, csv_format)
+    misquoted = F.when(~csv_format.is_well_formed("line_text"), "misused_quotes")
+    checked = parsed.withColumn("fault", F.coalesce(misquoted, first_fault(fields)))
+    is_faulty = F.isnotnull("fault")
+    outcome = F.when(~F.col("is_data"), "skipped").when(is_faulty, "rejected")
+    return with_load_lineage(try_coerce_schema(checked, fields)).select(
+        *raw_schema(fields).names,
+        F.when(is_faulty, F.col("line_text")).alias("line_text"),
+        "fault",
+        outcome.otherwise("loaded").alias("outcome"),
+    )
+
+
 class RawArea:
     """A raw table, the quarantine of its rejected lines, and the record of loaded files."""
 
-    def __init__(self, spark: SparkSession, folder: str, fields: StructType):
+    def __init__(
+        self, spark: SparkSession, folder: str, fields: StructType, csv_format: CsvFormat = UNQUOTED
+    ):
         self.spark = spark
         self.fields = fields
+        self.csv_format = csv_format
         self.raw = AppendTable(spark, f"{folder}/raw", raw_schema(fields))
         self.rejected = AppendTable(spark, f"{folder}/rejected_lines", REJECTED_LINES)
         self.loaded_files = AppendTable(spark, f"{folder}/loaded_files", LOADED_FILES)
         self._sorted_out = AppendTable(spark, f"{folder}/sorted_out", LINEAGE)
 
     def adopt(self, existing: DataFrame) -> None:
-        """Continue an existing raw table. Its rows stay in place, and its files count as loaded."""
-        self.raw.start_from(existing)
-        loads = existing.groupBy(*LINEAGE.names).agg(F.count("*"), F.lit(None).cast(LONG))
+        """Continue an existing raw table. Its rows become batch 0; its files count as loaded."""
+        self.raw.commit(INITIAL_BATCH, existing)
+        adopted = self.raw.read_batch(INITIAL_BATCH)
+        loads = adopted.groupBy(*LINEAGE.names).agg(F.count("*"), F.lit(None).cast(LONG))
         self.loaded_files.commit(INITIAL_BATCH, loads.toDF(*LOADED_FILES.names))
 
     def unloaded(self, files: DataFrame) -> DataFrame:
@@ -57,8 +79,8 @@ class RawArea:
         are recorded from what was written. After a failure, a call with the same id finishes that
         load; files that arrived in between stay unloaded for the next one.
         """
-        writer = self._with_outcomes(lines).write.partitionBy("outcome").format("parquet")
-        self._sorted_out.save_batch(batch_id, writer)
+        judged = judge_lines(lines, self.fields, self.csv_format)
+        self._sorted_out.save_batch(batch_id, judged.write.partitionBy("outcome").format("parquet"))
         self._publish(batch_id)
 
     def finish_loads(self) -> None:
@@ -90,18 +112,6 @@ class RawArea:
         )
         self.loaded_files.commit(batch_id, counts)
 
-    def _with_outcomes(self, lines: DataFrame) -> DataFrame:
-        parsed = csv_fields(mark_data_lines(lines), self.fields.names)
-        checked = parsed.withColumn("fault", first_fault(self.fields))
-        is_faulty = F.isnotnull("fault")
-        outcome = F.when(~F.col("is_data"), "skipped").when(is_faulty, "rejected")
-        return with_load_lineage(try_coerce_schema(checked, self.fields)).select(
-            *self.raw.schema.names,
-            F.when(is_faulty, F.col("line_text")).alias("line_text"),
-            "fault",
-            outcome.otherwise("loaded").alias("outcome"),
-        )
-
 
 def copy_into(
     area: RawArea, folder: str, batch_id: int, glob: str = "*", regex: str | None = None

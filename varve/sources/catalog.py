@@ -3,13 +3,15 @@
 import re
 import uuid
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.filesystem import Location
-from varve.schemas import LONG, schema_of
+from varve.schemas import LONG, TEXT, schema_of
+from varve.sources.keyed import KeyedTable
 from varve.sources.tables import AppendTable
 
 
@@ -66,6 +68,39 @@ def register_table(table: AppendTable, name: str) -> None:
     table.spark.catalog.recoverPartitions(name)
 
 
+def publish_table(table: KeyedTable, name: str, columns: Sequence[str]) -> None:
+    """Show ``columns`` of the table's last committed state as ``namespace.table``.
+
+    The name is a view in the catalog, over a table of the files beside it. Any session can query it
+    in plain SQL, and replacing the view switches readers to a new batch at once.
+    """
+    namespace, view = name.split(".")
+    files = f"{view}_files_{sha256(table.path.encode()).hexdigest()[:8]}"
+    schema = schema_of(*table.schema, batch=LONG, part=TEXT)
+    ensure_table(table.spark, f"{namespace}.{files}", schema, table.path, ["batch", "part"])
+    source, stored = _identifier(namespace, files), table.stored_parts()
+    if stored:
+        added = " ".join(f"PARTITION (batch = {batch}, part = '{part}')" for batch, part in stored)
+        table.spark.sql(f"ALTER TABLE {source} ADD IF NOT EXISTS {added}")
+
+    layers = sorted({batch for batch, _ in stored})
+    in_use, in_newer = (f"batch IN ({', '.join(map(str, [-1, *layers[n:]]))})" for n in (0, 1))
+    keys = [_identifier(key) for key in table.keys]
+    table.spark.sql(
+        f"""
+        {"ALTER" if table.spark.catalog.tableExists(name) else "CREATE"} VIEW
+        {_identifier(namespace, view)} AS
+        SELECT {", ".join(map(_identifier, columns))}
+        FROM (SELECT * FROM {source} WHERE {in_use} AND part IN ('live', 'sealed')) stored
+        LEFT ANTI JOIN (
+            SELECT {", ".join(keys)}, max(batch) AS batch FROM {source}
+            WHERE {in_newer} AND part IN ('live', 'cleared') GROUP BY ALL
+        ) newer ON {" AND ".join(f"stored.{key} <=> newer.{key}" for key in keys)}
+            AND stored.part = 'live' AND stored.batch < newer.batch
+        """
+    )
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """All rows of a named table, including files that another session added."""
     spark.catalog.refreshTable(name)

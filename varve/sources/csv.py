@@ -1,7 +1,8 @@
-"""CSV deliveries with one header line, bound to a declared schema by position.
+"""CSV deliveries, bound to a declared schema by position.
 
-Files are read as lines and parsed with ``from_csv``. Spark's own CSV reader would take the first
-line that is not blank for the header, and it does not keep a line's text for the quarantine.
+Files are read as lines, and only the wanted fields are cut from each. Spark's own CSV reader would
+take the first line that is not blank for the header, would not keep a line's text for the
+quarantine, and fails on a line with very many fields.
 """
 
 import re
@@ -11,31 +12,50 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.functions.compare import fields_once
 from varve.functions.text import full_match
-from varve.sources.deliveries import file_pattern_scan, mark_first_lines
+from varve.sources.deliveries import file_pattern_scan, mark_headers
 
 
 @dataclass(frozen=True)
 class CsvFormat:
-    """How fields are written. Without a ``quote`` character, quotes are data."""
+    """How files are written. Without a ``quote`` character, quotes are data."""
 
     separator: str = ","
     quote: str | None = None
+    header_lines: int = 1
+
+    def __post_init__(self) -> None:
+        marks = [self.separator] if self.quote is None else [self.separator, self.quote]
+        if any(len(mark) != 1 for mark in marks) or self.separator == self.quote:
+            raise ValueError("the separator and the quote must be two different single characters")
 
     def is_well_formed(self, line: Column | str) -> Column:
         """Whether each field is free of quotes, or enclosed in them with inner quotes doubled."""
         if self.quote is None:
             return F.lit(True)
-        quote, separator = re.escape(self.quote), re.escape(self.separator)
-        enclosed = f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}"
-        field = f"(?:{enclosed}|[^{quote}{separator}]*+)"
+        separator = re.escape(self.separator)
+        field = f"(?:{self._enclosed()}|[^{re.escape(self.quote)}{separator}]*+)"
         return full_match(line, f"{field}(?:{separator}{field})*+\r?")
 
-    def parser_options(self) -> dict[str, str]:
-        """Options for Spark's parser. No line has a line feed, so that quote means none."""
-        quote = self.quote or "\n"
-        return {"sep": self.separator, "quote": quote, "escape": quote}
+    def split(self, record: Column, count: int) -> Column:
+        """An array that starts with the record's first ``count`` fields, without their quotes."""
+        separator = re.escape(self.separator)
+        if self.quote is None:
+            return F.split(record, separator, count + 1)
+
+        def unquoted(field: Column) -> Column:
+            inner = F.substring(field, 2, F.length(field) - 2)
+            plain = F.replace(inner, F.lit(2 * self.quote), F.lit(self.quote))
+            return F.when(full_match(field, self._enclosed()), plain).otherwise(field)
+
+        field = f"({self._enclosed()}|[^{separator}]*+){separator}"
+        ended = F.concat(record, F.lit(self.separator))
+        wanted = F.regexp_extract(ended, rf"\A(?:{field}){{0,{count}}}", 0)
+        return F.transform(F.regexp_extract_all(wanted, F.lit(field), 1), unquoted)
+
+    def _enclosed(self) -> str:
+        quote = re.escape(self.quote)
+        return f"{quote}(?:[^{quote}]++|{quote}{quote})*+{quote}"
 
 
 UNQUOTED = CsvFormat()
@@ -58,24 +78,24 @@ def csv_fields(
 
     Empty and missing fields are null, and further ones are ignored.
     """
-    # The parser drops a byte order mark at the very start, so an empty field goes first.
-    schema = ", ".join(f"`{name}` string" for name in ("_lead", *columns))
-    record = F.concat(F.lit(csv_format.separator), _record())
-    parsed = lines.withColumn("_fields", F.from_csv(record, schema, csv_format.parser_options()))
-    return parsed.select(*lines.columns, fields_once("_fields")).drop("_lead")
+    # A generator keeps later filters from being pushed down, where each would split the line again.
+    split_once = F.explode(F.array(csv_format.split(_record(), len(columns))))
+    fields = (F.expr(f"nullif(get(_fields, {place}), '')") for place in range(len(columns)))
+    named = (field.alias(name) for field, name in zip(fields, columns))
+    return lines.withColumn("_fields", split_once).select(*lines.columns, *named)
 
 
-def mark_data_lines(lines: DataFrame) -> DataFrame:
-    """The scanned lines with ``is_data``: not blank, and not a first line, whatever that holds."""
-    marked = mark_first_lines(lines)
-    return marked.withColumn("is_data", ~F.col("is_first") & ~is_blank()).drop("is_first")
+def mark_data_lines(lines: DataFrame, csv_format: CsvFormat = UNQUOTED) -> DataFrame:
+    """The scanned lines with ``is_data``: not blank, and not in the header, whatever that holds."""
+    marked = mark_headers(lines, csv_format.header_lines)
+    return marked.withColumn("is_data", ~F.col("is_header") & ~is_blank()).drop("is_header")
 
 
 def csv_rows(
     lines: DataFrame, columns: Sequence[str], csv_format: CsvFormat = UNQUOTED
 ) -> DataFrame:
     """The data lines among scanned lines, with their text fields."""
-    data = mark_data_lines(lines).where("is_data").drop("is_data")
+    data = mark_data_lines(lines, csv_format).where("is_data").drop("is_data")
     return csv_fields(data, columns, csv_format)
 
 

@@ -5,17 +5,20 @@ forms, and every reader here accepts both:
 
 * a plain file, compressed or not, that arrived at its modification time (UTC);
 * numbered parts in folders called ``delivery=<name>@<arrival>@<part>``. Spark writes this form, so
-  that a huge file is compressed, and later read, by many tasks.
+  that a huge file is compressed, and later read, by many tasks. A name that is too long for one
+  folder is continued in folders ``more<n>=-<rest>`` above it.
 
 Files are chosen on their listing, so a file that is not wanted is never opened.
 """
 
 import logging
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,15 +38,18 @@ LINE_SCHEMA = "line_text string"
 TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 _LISTING = schema_of(file_uri=TEXT, file_name=TEXT, arrived_at=TIME, part=TEXT)
-_PART_FILE = r"^(.*/delivery=([^/@]*)@([^/@]*)@([^/@]*))/[^/]*$"
+_PART_FOLDER = r"((?:/more\d+=-[^/]*)*)/delivery=([^/@]*)@([^/@]*)@([^/@]*)"
+_PART_FILE = f"{_PART_FOLDER}/[^/]*$"
+# How much of an encoded name fits a folder name of 255 bytes: beside arrival and part, and alone.
+_NAME_IN_PART_FOLDER, _NAME_PER_FOLDER = 150, 240
 _PARALLEL_RENAMES = 8
 
 
 def delivery_label() -> Column:
-    """A delivery's name and arrival, in characters that no file system and no URI escapes."""
+    """A delivery's ``name`` and ``arrival``, in characters that no file system or URI escapes."""
     name = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
     arrival = F.translate(F.col("arrived_at").cast("string"), " :", "T_")
-    return F.concat_ws("@", name, arrival)
+    return F.struct(name.alias("name"), arrival.alias("arrival"))
 
 
 def part_number(offset: Column | str) -> Column:
@@ -61,24 +67,41 @@ def with_file_metadata(scanned: DataFrame) -> DataFrame:
     )
 
 
+def _path_of(uri: Column | str) -> Column:
+    # In a URI, unlike in a web form, a plus sign stands for itself.
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def identify_files(files: DataFrame) -> DataFrame:
     """From ``file_uri`` and ``modified``, add each file's delivery, ``part`` and ``location``."""
-    # In a URI, unlike in a web form, a plus sign stands for itself.
-    path = F.url_decode(F.replace("file_uri", F.lit("+"), F.lit("%2B")))
+    path = _path_of("file_uri")
     is_part = path.rlike(_PART_FILE)
-    folder, name, arrival, part = (F.regexp_extract(path, _PART_FILE, i) for i in (1, 2, 3, 4))
-    name = F.url_decode(F.translate(name, "~", "%"))
+    more, name, arrival, part = (F.regexp_extract(path, _PART_FILE, i) for i in (1, 2, 3, 4))
+    whole_name = F.concat(name, F.regexp_replace(more, r"/more\d+=-", ""))
+    name = F.url_decode(F.translate(whole_name, "~", "%"))
     arrival = F.translate(arrival, "_", ":").try_cast("timestamp_ntz")
     return files.withColumns(
         {
             "file_name": F.when(is_part, name).otherwise(F.substring_index(path, "/", -1)),
             "arrived_at": F.when(is_part, arrival).otherwise(utc_wall_clock("modified")),
             "part": part,
-            "location": F.when(is_part, folder).otherwise(path),
+            "location": F.when(is_part, F.regexp_replace(path, "/[^/]*$", "")).otherwise(path),
         }
     )
 
 
+def lies_directly_in(spark: SparkSession, folder: str, uri: str = "file_uri") -> Column:
+    """Whether a file belongs to a delivery in ``folder`` itself, and not to an archive below it."""
+    own_path = re.escape(Location(spark, folder).absolute_path())
+    in_parts = rf"(?:/batch=\d+)?{_PART_FOLDER}"
+    return full_match(_path_of(uri), f"[^/]*(?://[^/]*)?{own_path}(?:{in_parts})?/[^/]*")
+
+
+def can_be_opened(uri: str = "file_uri") -> Column:
+    """Whether a file's name is free of colons. Hadoop lists such files, but cannot open them."""
+    return ~F.substring_index(_path_of(uri), "/", -1).contains(":")
+
+
 def stage_list(
     spark: SparkSession, folders: str | list[str], glob: str = "*", regex: str | None = None
 ) -> DataFrame:
@@ -93,6 +116,22 @@ def stage_list(
     return matching.where(full_match("file_name", regex)) if regex else matching
 
 
+def waiting_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """The :func:`stage_list` of the deliveries directly in a folder."""
+    return stage_list(spark, folder, glob).where(lies_directly_in(spark, folder))
+
+
+def readable_files(files: DataFrame) -> pa.Table:
+    """A listing, fetched to plan its scan. Files that cannot be opened are reported and left out.
+
+    It has one row per file, which is what Spark itself holds to plan any scan.
+    """
+    listed = files.withColumn("can_be_opened", can_be_opened()).toArrow()
+    for location in listed.filter(~pc.field("can_be_opened"))["location"].to_pylist():
+        logger.warning("%s is left unread, because of the colon in its name", location)
+    return listed.filter(pc.field("can_be_opened"))
+
+
 def first_deliveries(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Of a listing, each name's earliest delivery, unless the name is ``known``."""
     earliest = F.min("arrived_at").over(Window.partitionBy("file_name"))
@@ -139,8 +178,7 @@ def file_lineage(lines: DataFrame, files: pa.Table) -> DataFrame:
 
 def read_lines(files: DataFrame) -> DataFrame:
     """Every line of the listed files, with its :func:`file_lineage`."""
-    # One row per file, which is what Spark itself holds to plan any scan.
-    return _read_listed(files.sparkSession, files.toArrow())
+    return _read_listed(files.sparkSession, readable_files(files))
 
 
 def _read_listed(spark: SparkSession, files: pa.Table) -> DataFrame:
@@ -160,10 +198,10 @@ def file_pattern_scan(
     return read_lines(stage_list(spark, folder, glob, regex))
 
 
-def mark_first_lines(lines: DataFrame) -> DataFrame:
-    """The scanned lines with ``is_first``, which is true for the first line of each delivery."""
-    is_first = (F.col("line_in_part") == 1) & full_match("part", "0+")
-    return lines.select(*DELIVERY, "line_text", is_first.alias("is_first"))
+def mark_headers(lines: DataFrame, header_lines: int) -> DataFrame:
+    """The scanned lines with ``is_header``, which is true for the first lines of each delivery."""
+    is_header = (F.col("line_in_part") <= header_lines) & full_match("part", "0+")
+    return lines.select(*DELIVERY, "line_text", is_header.alias("is_header"))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -176,23 +214,32 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return spread_join(placed, offsets, [*DELIVERY, "part"]).select(*DELIVERY, line_no, "line_text")
 
 
-def part_writer(lines: DataFrame, compression: str = "none") -> DataFrameWriter:
-    """A writer of deliveries in parts. Each part's lines must lie in one partition."""
-    filed = lines.withColumn("delivery", F.concat_ws("@", "label", "part"))
-    ordered = filed.sortWithinPartitions("delivery", "line_order").select("delivery", "line_text")
+def part_writer(lines: DataFrame, name_bytes: int, compression: str = "none") -> DataFrameWriter:
+    """A writer of deliveries in parts. Each part's lines must lie in one partition.
+
+    ``name_bytes`` is the length of the longest file name, which encoding at most triples.
+    """
+    starts = range(_NAME_IN_PART_FOLDER, 3 * name_bytes, _NAME_PER_FOLDER)
+    folders = {
+        f"more{level}": F.concat(F.lit("-"), F.substring("label.name", start + 1, _NAME_PER_FOLDER))
+        for level, start in enumerate(starts, start=1)
+    }
+    opening = F.substring("label.name", 1, _NAME_IN_PART_FOLDER)
+    folders["delivery"] = F.concat_ws("@", opening, "label.arrival", "part")
+    ordered = lines.withColumns(folders).sortWithinPartitions(*folders, "line_order")
     # Parts are read once, so compressing them fast matters more than compressing them well.
     options = {"compression": compression, "zlib.compress.level": "BEST_SPEED"}
-    return ordered.write.partitionBy("delivery").format("text").options(**options)
+    writer = ordered.select(*folders, "line_text").write.partitionBy(*folders)
+    return writer.format("text").options(**options)
 
 
 def stage_compress(
-    drop: str | list[str],
+    files: DataFrame,
     stage: BatchFolder,
-    glob: str,
     batch_id: int | None = None,
     known: DataFrame | None = None,
 ) -> None:
-    """Copy the earliest delivery of each matching name into the stage, gzipped, as one batch.
+    """Copy the earliest listed delivery of each name into the stage, gzipped, as one batch.
 
     A name that the stage holds is never replaced, and without new names no batch is written. Each
     task compresses the stretch of a file that it read. Give the ``known`` names if a table records
@@ -202,32 +249,31 @@ def stage_compress(
     stage.create_if_missing()
     if known is None and stage.batch_ids():
         known = stage_list(spark, stage.path)
-    fresh = first_deliveries(stage_list(spark, drop, glob), known).toArrow()
-    logger.info("staging %d files from %s", len(fresh), drop)
+    fresh = readable_files(first_deliveries(files, known))
+    logger.info("staging %d files", len(fresh))
     if len(fresh) > 0:
-        writer = part_writer(_read_listed(spark, fresh), "gzip")
+        name_bytes = pc.max(pc.binary_length(fresh["file_name"])).as_py()
+        writer = part_writer(_read_listed(spark, fresh), name_bytes, "gzip")
         stage.save_batch(batch_id or stage.next_batch_id(), writer)
 
 
 def archive_ingested(drop: str, loaded: DataFrame, archive: str) -> None:
     """Move the deliveries that are listed in ``loaded`` from the drop folder to the archive.
 
-    Everything else stays, including a later delivery under a loaded name. Moving is renaming, so no
-    content is read or copied.
+    The archive may be a subfolder of the drop folder. Everything else stays, including a later
+    delivery under a loaded name. Moving is renaming, so no content is read or copied.
     """
     spark = loaded.sparkSession
-    if Location(spark, drop).contains(Location(spark, archive)):
-        raise ValueError("the archive must lie outside the drop folder, or it would be read again")
     Location(spark, archive).make_folder()
 
     def move(location: str) -> None:
-        target = Location(spark, f"{archive}/{location.rpartition('/')[2]}")
+        target = Location(spark, archive + re.search(f"(?:{_PART_FOLDER}|/[^/]*)$", location)[0])
         try:
             Location(spark, location).move_to(target)
         except FileExistsError:
             logger.warning("%s stays in place, because %s exists", location, target.path)
 
-    done = stage_list(spark, drop).join(loaded.select(*DELIVERY), DELIVERY, "left_semi")
+    done = waiting_files(spark, drop).join(loaded.select(*DELIVERY), DELIVERY, "left_semi")
     locations = done.select("location").toArrow()["location"].to_pylist()
     logger.info("archiving %d files in %s", len(locations), archive)
     with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:

@@ -17,8 +17,10 @@ def delivery_writer(
 
     By default a part is as long as an average delivery, which keeps later scans evenly loaded.
     """
+    total, deliveries, name_bytes = recorded_lines.selectExpr(
+        "count(*)", "count_if(line_no = 1)", "coalesce(max(octet_length(file_name)), 0)"
+    ).first()
     if lines_per_part is None:
-        total, deliveries = recorded_lines.selectExpr("count(*)", "count_if(line_no = 1)").first()
         average = total // max(deliveries, 1)
         lines_per_part = min(max(average, MIN_LINES_PER_PART), MAX_LINES_PER_PART)
     stretch, line_no = [*DELIVERY, "_stretch"], F.col("line_no")
@@ -31,7 +33,7 @@ def delivery_writer(
         # A part is named once, after its first line.
         .withColumn("_names", F.first(F.when(F.col("line_order") == 1, names)).over(in_part))
     )
-    return part_writer(lines.select("_names.*", "line_order", "line_text"), compression)
+    return part_writer(lines.select("_names.*", "line_order", "line_text"), name_bytes, compression)
 
 
 def instalments(rows: DataFrame, ts: str, count: int = 2) -> list[DataFrame]:

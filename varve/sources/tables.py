@@ -15,7 +15,7 @@ from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField, StructType
 
 from varve.filesystem import Location
 
@@ -24,8 +24,6 @@ logger = logging.getLogger(__name__)
 # Loads are numbered from 1. This id is left for what a table takes over from elsewhere.
 INITIAL_BATCH = 0
 
-_REWRITTEN = "_rewritten"
-
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer can remove from a plan."""
@@ -68,16 +66,16 @@ class BatchFolder:
         """The id that follows the committed ones."""
         return self.last_batch_id() + 1
 
-    def save_batch(self, batch_id: int, writer: DataFrameWriter, marker: str | None = None) -> None:
+    def save_batch(self, batch_id: int, writer: DataFrameWriter, *markers: str) -> None:
         """Run ``writer`` and publish its files as that batch, unless the batch exists.
 
-        A ``marker`` names an empty subfolder that appears together with the files.
+        ``markers`` name empty subfolders that appear together with the files.
         """
         if self.has_batch(batch_id):
             return
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         writer.save(pending)
-        if marker:
+        for marker in markers:
             Location(self.spark, f"{pending}/{marker}").make_folder()
         self.take_batch(batch_id, pending)
 
@@ -106,16 +104,6 @@ class BatchTable(BatchFolder):
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         super().__init__(spark, path)
         self.schema = schema
-        self._initial_rows: DataFrame | None = None
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Let the table begin with rows that are stored elsewhere, without copying them first.
-
-        Columns that the rows lack are null. A snapshot or history table takes them over with its
-        first batch. An append table leaves them where they are, and this object reads them along.
-        """
-        blank = no_rows(self.spark, self.schema)
-        self._initial_rows = blank.unionByName(rows, allowMissingColumns=True).select(blank.columns)
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Write ``rows`` as that batch, unless the batch exists."""
@@ -125,9 +113,6 @@ class BatchTable(BatchFolder):
         """The rows that one batch wrote."""
         return self._scan([self.batch_path(batch_id)])
 
-    def _read_initial(self) -> DataFrame:
-        return self._scan([]) if self._initial_rows is None else self._initial_rows
-
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
@@ -150,8 +135,7 @@ class AppendTable(BatchTable):
 
     def read(self) -> DataFrame:
         """All rows."""
-        appended = self._scan([self.batch_path(batch_id) for batch_id in self.batch_ids()])
-        return appended if self._initial_rows is None else self._initial_rows.union(appended)
+        return self._scan([self.batch_path(batch_id) for batch_id in self.batch_ids()])
 
     def read_after(self, batch_id: int) -> DataFrame:
         """The rows of the batches after that one, such as those that a consumer has yet to see."""
@@ -175,65 +159,7 @@ class SnapshotTable(BatchTable):
     def read(self, before: int | None = None) -> DataFrame:
         """The newest state, or the one ``before`` a batch."""
         ids = self.batch_ids(before)
-        return self.read_batch(ids[-1]) if ids else self._read_initial()
-
-
-class HistoryTable(BatchTable):
-    """A table whose rows can change while they are live, and are sealed afterwards.
-
-    A batch holds all live rows and the rows sealed by that batch. So a load costs its own size plus
-    the live rows, however long the history has grown.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, is_live: Column):
-        super().__init__(spark, path, schema)
-        self._is_live = is_live
-
-    def commit(
-        self,
-        batch_id: int,
-        rows: DataFrame,
-        keep_live: Column | bool = False,
-        set_aside: Column | bool = False,
-        rewrite: bool = False,
-    ) -> None:
-        """Replace the live rows with ``rows``. ``keep_live`` delays the sealing of some.
-
-        Rows that are ``set_aside`` do not become part of the table. The same write puts them into
-        :meth:`set_aside_path`, from where a quarantine can take them.
-
-        A ``rewrite`` replaces the sealed rows too, so readers need no earlier batch afterwards.
-        """
-        is_live = self._is_live | keep_live
-        part = F.when(F.lit(set_aside), "aside").when(is_live, "live").otherwise("sealed")
-        writer = rows.select(*self.schema.names, part.alias("part")).write.partitionBy("part")
-        self.save_batch(batch_id, writer.format("parquet"), _REWRITTEN if rewrite else None)
-
-    def last_rewrite(self, before: int | None = None) -> int:
-        """The id of the oldest batch that readers need."""
-        return max(self._ids_having(f"/{_REWRITTEN}", before), default=INITIAL_BATCH)
-
-    def set_aside_path(self, batch_id: int) -> str:
-        """Where a batch left the rows that it set aside."""
-        return f"{self.batch_path(batch_id)}/part=aside"
-
-    def read_live(self, before: int | None = None) -> DataFrame:
-        """The rows that the next batch replaces. For the first batch these are all initial rows."""
-        if not (ids := self.batch_ids(before)):
-            return self._read_initial()
-        live = f"{self.batch_path(ids[-1])}/part=live"
-        return self._scan([live] if Location(self.spark, live).exists() else [])
-
-    def read_sealed(self, before: int | None = None) -> DataFrame:
-        """The rows that only a rewrite changes."""
-        oldest = self.last_rewrite(before)
-        ids = (other for other in self._ids_having("/part=sealed", before) if other >= oldest)
-        return self._scan([f"{self.batch_path(batch_id)}/part=sealed" for batch_id in ids])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The whole history, or as it was ``before`` a batch. A load may be running meanwhile."""
-        before = self.next_batch_id() if before is None else before
-        return self.read_sealed(before).unionByName(self.read_live(before))
+        return self.read_batch(ids[-1]) if ids else self._scan([])
 
 
 class WideningTable(BatchFolder):
@@ -277,4 +203,7 @@ def _widened(rows: DataFrame, field: StructField) -> Column:
     was_array = isinstance(rows.schema[field.name].dataType, ArrayType)
     if was_array and not isinstance(field.dataType, ArrayType):
         return F.to_json(field.name)
+    was_decimal = isinstance(rows.schema[field.name].dataType, DecimalType)
+    if was_decimal and isinstance(field.dataType, StringType):
+        return F.regexp_replace(F.col(field.name).cast("string"), r"(?<=\.\d)(\d*?)0+$", "$1")
     return F.col(field.name).cast(field.dataType)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from varve.filesystem import Location
 from varve.session import batch_snapshot, temporary_tables
-from varve.sources.tables import INITIAL_BATCH, AppendTable, BatchFolder
+from varve.sources.tables import INITIAL_BATCH, BatchFolder, BatchTable
 from varve.streaming.run_log import RunLog
 
 BatchFunction = Callable[[DataFrame, int], None]
@@ -24,8 +24,8 @@ _STATE_ON_DISK = {
 }
 
 
-def table_sink(table: AppendTable) -> BatchFunction:
-    """A batch function that appends each micro-batch to ``table`` exactly once."""
+def table_sink(table: BatchTable) -> BatchFunction:
+    """A batch function that commits each micro-batch to ``table`` exactly once."""
     return lambda rows, batch_id: table.commit(batch_id, rows)
 
 
@@ -50,9 +50,10 @@ def microbatch_apply(
     def run_batch(batch: DataFrame, epoch: int) -> None:
         batch_id = INITIAL_BATCH + 1 + epoch
         with batch_snapshot(batch) if stateful else nullcontext():
-            if batch.isEmpty():
+            rows = batch.count() if log else None
+            if rows == 0 or (rows is None and batch.isEmpty()):
                 return
-            recording = log.recording(batch_id, batch.count()) if log else nullcontext()
+            recording = log.recording(batch_id, rows) if log else nullcontext()
             with recording, temporary_tables(batch.sparkSession):
                 apply(batch, batch_id)
 

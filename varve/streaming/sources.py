@@ -1,5 +1,6 @@
 """Streams of arriving files and of appended rows."""
 
+import re
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,10 @@ from varve.functions.text import glob_match
 from varve.sources.deliveries import (
     LINE_SCHEMA,
     TEXT_OPTIONS,
+    can_be_opened,
     file_lineage,
     identify_files,
+    lies_directly_in,
     with_file_metadata,
 )
 from varve.sources.replay import instalments
@@ -21,14 +24,18 @@ _ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def file_arrival_stream(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The lines of each file that appears in ``folder``, once. See :func:`arrived_lines`.
+    """The lines of each file that appears directly in ``folder``, once. See :func:`arrived_lines`.
 
     A file must appear whole, so senders should write under a name that ``glob`` does not match and
-    then rename.
+    then rename. Files with a colon in their name cannot be opened, and are passed over.
     """
     Location(spark, folder).make_folder()
     reader = spark.readStream.schema(LINE_SCHEMA).options(**TEXT_OPTIONS, **_ANY_AGE)
-    return with_file_metadata(reader.text(folder, pathGlobFilter=f"{{{glob},part-*}}"))
+    names = re.sub(r"[\\{}\[\],]", r"\\\g<0>", glob)
+    lines = reader.text(folder, pathGlobFilter=f"{{{names},part-*}}")
+    uri = "_metadata.file_path"
+    is_wanted = lies_directly_in(spark, folder, uri) & can_be_opened(uri)
+    return with_file_metadata(lines.where(is_wanted))
 
 
 def arrived_lines(

@@ -13,6 +13,7 @@ from varve.llm.tables import literal_table
 from varve.llm.url_filters import RULE_SCHEMA, index_rules, judge_urls
 
 PAGES = "page_id long, url string"
+LONG_PATH = "".join(f"/{number}" for number in range(30_000))
 
 
 def by_trying_all(url, rules):
@@ -43,6 +44,7 @@ def test_the_longest_fitting_rule_wins(spark):
         "https://example.net\n/": ("example.net\n", "/", None, "allow"),
         "x://É.org/fr/#a://b.net/": ("É.org", "/fr/", "org/fr/", "allow"),
         "http://example.com/de/\nx": ("example.com", "/de/\nx", "example.com/de/", "block"),
+        f"s://net{LONG_PATH}": ("net", LONG_PATH, "net/", "block"),
         "example.net/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),

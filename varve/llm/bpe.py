@@ -1,9 +1,9 @@
 """Byte-level BPE: encoding by replaying the merges over a corpus's words, and decoding.
 
-Instead of merging word by word, a task takes the distinct words of its whole share of the corpus
-and replays the merge list over all of them at once, in rank order. An inverted index from each
-token pair to the positions that hold it gives a merge its work, and only the pairs beside a merged
-token are looked up again. No text is shuffled.
+Instead of merging word by word, a task takes the distinct words of its share of the corpus, some
+16 MB at a time, and replays the merge list over all of them at once, in rank order. An inverted
+index from each token pair to the positions that hold it gives a merge its work, and only the pairs
+beside a merged token are looked up again. No text is shuffled.
 """
 
 import base64
@@ -21,8 +21,6 @@ from pyspark.sql import DataFrame
 from varve.llm.arrays import binaries_of, bytes_of, lists_of, offsets_of
 from varve.llm.batches import MEGABYTE, Columns, replace_column
 
-DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
-
 # The pattern that splits a text into the words that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The bytes with which a white-space character can start in UTF-8.
@@ -34,6 +32,11 @@ _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _NONE = -1
 
 
+def default_ranks_path() -> str:
+    """The standard rank file, in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The ``tokens`` of a trained BPE, by id, and every pair of them that spells another one.
@@ -48,9 +51,8 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str | None = None) -> "Vocabulary":
-        """Read a tiktoken rank file, by default that in the folder named by ``TOKENIZER_DIR``."""
-        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE)
-        fields = file.read_bytes().split()
+        """Read a tiktoken rank file. Only the machine that submits the job needs it."""
+        fields = Path(path or default_ranks_path()).read_bytes().split()
         return cls.of(dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2]))))
 
     @classmethod

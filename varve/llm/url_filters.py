@@ -38,7 +38,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         raise ValueError(f"the default verdict must be one of {VERDICTS}")
     index = index_rules(rules, pages)
     addresses = _with_address(count_copies(pages.select("page_id", "url")))
-    candidates = look_up(_by_token(addresses), index, ["token"], "left")
+    fetched = look_up(_by_token(addresses), index, ["token"], "left")
+    candidates = fetched.where(F.isnotnull("rule") | (F.col("token") == _ANY_URL))
 
     fits = F.rlike("host", "host_pattern") & F.rlike("path", "path_pattern")
     precedence = F.struct(F.length("rule"), "verdict", "rule")

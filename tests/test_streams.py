@@ -1,5 +1,6 @@
 """Streams lose and repeat nothing across idle triggers, stops and failures."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -194,3 +195,12 @@ def test_the_audit_shows_a_run_that_failed(spark, tmp_path, monkeypatch):
         audit.read().select("run_state", "payloads", "error_message"),
         [("FAILED", 1, "a made-up outage"), ("SUCCEEDED", 1, None)],
     )
+
+
+def test_a_payload_rewrites_only_its_own_live_posts(spark, tmp_path):
+    posts = LivePosts(spark, str(tmp_path))
+    for batch_id, ids in enumerate([range(20), [3]], start=1):
+        payload = json.dumps([{"userId": 1, "id": post_id} for post_id in ids])
+        posts.apply(frame(spark, POSTS_RAW.schema, [(batch_id, payload, at(batch_id))]), batch_id)
+    assert_same_rows(posts.table.read_batch(2).select("post_id", "sightings"), [(3, 2)])
+    assert posts.read().count() == 20

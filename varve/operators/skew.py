@@ -184,7 +184,11 @@ def rows_of_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     """
     listed = batch.select(F.struct(*keys).alias("_listed"))
     keyed = table.withColumn("_listed", F.struct(*keys))
-    return lookup_join(keyed, listed.distinct(), ["_listed"], "left_semi").select(*table.columns)
+    if is_small(listed):
+        found = keyed.join(F.broadcast(listed), "_listed", "left_semi")
+    else:
+        found = spread_join(keyed, listed.distinct(), ["_listed"], "left_semi")
+    return found.select(*table.columns)
 
 
 def expanding_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

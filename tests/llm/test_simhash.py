@@ -74,7 +74,7 @@ def test_groups_follow_chains_of_links(spark, either_plan):
 
 
 def test_one_row_of_each_group_stays(spark):
-    docs = with_clashing_columns(documents(spark, ROWS), "first")
+    docs = with_clashing_columns(documents(spark, ROWS).selectExpr("*", "map(1, 2) AS first"))
     kept, links = drop_near_duplicates(docs), fingerprints_and_links()[1]
     groups = zip(groups_of(range(len(ROWS)), links), groups_of([row[0] for row in ROWS], links))
     assert kept.columns == docs.columns

@@ -43,6 +43,11 @@ def unpacked(names: Iterable[str]) -> list[Column]:
     return [F.col("row")[name].alias(name) for name in names]
 
 
+def one_packed_row() -> Column:
+    """Of several :func:`packed` rows with one text, an aggregate that always picks the same."""
+    return F.min_by("row", F.col("row").dropFields("text").cast("string")).alias("row")
+
+
 def null_safe(name: str) -> Column:
     """A column in a struct, so that null joins like any other value."""
     return F.struct(name)

@@ -17,6 +17,7 @@ from varve.llm.columns import (
     WORD,
     document_key,
     null_safe,
+    one_packed_row,
     packed,
     text_or_empty,
     unpacked,
@@ -84,7 +85,7 @@ class Mix:
         """A row of the mixed ``docs`` per block, with its ``text``, ``shard`` and ``position``."""
         keyed = docs.select(*document_key(), _origin(), packed())
         numbered = look_up(keyed, self.sources.select("origin", "source_no"), ["origin"], "inner")
-        distinct = numbered.groupBy(*_DOCUMENT).agg(F.min("row").alias("row"))
+        distinct = numbered.groupBy(*_DOCUMENT).agg(one_packed_row())
         words = F.regexp_extract_all("row.text", F.lit(_WORD_AND_SPACE), 0)
         part = F.array_join(F.slice(words, F.col("first_word") + 1, F.col("words")), "")
         text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(part)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.arrays import members, offsets_of
 from varve.llm.batches import Columns, map_batches, replace_column
-from varve.llm.columns import DOCUMENT_KEY, document_key, packed
+from varve.llm.columns import DOCUMENT_KEY, document_key, one_packed_row, packed
 from varve.llm.tables import literal_table, look_up, store
 from varve.llm.words import Words, xxh64
 from varve.operators.graph import connected_components
@@ -53,7 +53,7 @@ def drop_near_duplicates(
     is_first = F.struct(*DOCUMENT_KEY, "doc_id") == F.col("first")
     staying = _groups(docs, shingle_words, max_distance).where(is_first).select(*DOCUMENT_KEY)
     keyed = docs.select(*document_key(), packed())
-    distinct = keyed.groupBy(*DOCUMENT_KEY).agg(F.min("row").alias("row"))
+    distinct = keyed.groupBy(*DOCUMENT_KEY).agg(one_packed_row())
     return distinct.join(staying, list(DOCUMENT_KEY), "left_semi").select("row.*")
 
 

@@ -123,7 +123,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
     chance = F.xxhash64(F.lit(recipe.seed), "shard", "source_no", "draw")
     shuffled = Window.partitionBy("shard").orderBy(chance, "source_no", "draw")
-    placed = drawn.join(slots, ["source_no", "draw"])
+    # The slots grow out of a single row, so Spark would take them for small and broadcast them.
+    placed = drawn.join(slots.hint("merge"), ["source_no", "draw"])
     return Mix(sources, sizes, placed.withColumn("position", F.row_number().over(shuffled) - 1))
 
 

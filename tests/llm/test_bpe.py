@@ -51,7 +51,7 @@ def test_decoding_gives_the_bytes_back(spark, vocabulary):
     # The last text is made up not to be UTF-8.
     texts = [(row[1] or "").encode() for row in odd_rows()] + [b"a \xff\xe2\x82 b"]
     docs = frame(spark, "data binary", zip(texts)).withColumn("text", F.col("data").cast("string"))
-    decoded = decode(encode(docs, vocabulary), vocabulary).select("data", "decoded")
+    decoded = decode(encode(docs, vocabulary, verify=True), vocabulary).select("data", "decoded")
     assert_same_rows(decoded, zip(texts, texts))
 
 

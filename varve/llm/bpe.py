@@ -10,6 +10,7 @@ import base64
 import heapq
 import os
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -77,15 +78,19 @@ class Vocabulary:
         return self.merged_ids[self.pairs.get_indexer(left.astype(np.int64) << 32 | right)]
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Replace ``text`` by its ``token_ids``, which equal tiktoken's without special tokens.
 
     Null and empty texts have no tokens. Every row and all other columns pass through, but for one
-    already named ``token_ids``.
+    already named ``token_ids``. With ``verify`` the job fails unless all ids decode to their text.
     """
 
     def token_ids(texts: pa.Array) -> Columns:
-        return {"token_ids": _encode_texts(texts, vocabulary)}
+        data = texts.cast(pa.binary()).fill_null(b"")
+        encoded = _encode_texts(data, vocabulary)
+        if verify and not _decode_ids(encoded, vocabulary.tokens)["decoded"].equals(data):
+            raise ValueError("the token ids of a text do not decode to that text")
+        return {"token_ids": encoded}
 
     return replace_column(docs, "text", token_ids, "token_ids array<int>", _TEXT_PER_REPLAY)
 
@@ -96,19 +101,19 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Those are little-endian 32-bit integers. A null list is empty. An id that is null or not in the
     vocabulary decodes to U+FFFD; a null one is packed as -1. Other columns pass through.
     """
-    tokens = vocabulary.tokens
-
-    def spelled(token_ids: pa.Array) -> Columns:
-        ids = token_ids.flatten().fill_null(_NONE).to_numpy()
-        firsts = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
-        data, offsets = bytes_of(tokens.take(known).fill_null(_REPLACEMENT))
-        return {
-            "decoded": binaries_of(data, offsets[firsts]),
-            "packed": binaries_of(ids.astype("<i4").view(np.uint8), 4 * firsts),
-        }
+    spell = partial(_decode_ids, tokens=vocabulary.tokens)
+    return replace_column(encoded, "token_ids", spell, "decoded binary, packed binary")
+
 
-    return replace_column(encoded, "token_ids", spelled, "decoded binary, packed binary")
+def _decode_ids(token_ids: pa.ListArray, tokens: pa.Array) -> Columns:
+    ids = token_ids.flatten().fill_null(_NONE).to_numpy()
+    firsts = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(tokens)))
+    data, offsets = bytes_of(tokens.take(known).fill_null(_REPLACEMENT))
+    return {
+        "decoded": binaries_of(data, offsets[firsts]),
+        "packed": binaries_of(ids.astype("<i4", copy=False).view(np.uint8), 4 * firsts),
+    }
 
 
 def _encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -129,7 +134,7 @@ def _concatenated(parts: pa.ListArray, wholes: pa.ListArray) -> pa.ListArray:
 
 def _chunks(texts: pa.Array) -> pa.ListArray:
     """Cut before each space that no white space follows. The split pattern always cuts there."""
-    data, offsets = bytes_of(texts.fill_null(""))
+    data, offsets = bytes_of(texts)
     may_be_white = np.zeros(256, bool)
     may_be_white[list(_WHITE_SPACE_STARTS)] = True
     is_cut = np.zeros(len(data) + 1, bool)

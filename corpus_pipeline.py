@@ -57,8 +57,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and their number. Null has no tokens."""
-    encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS), bpe.Vocabulary.read())
+    """Replace each text by its ``token_ids``, which are decoded as a check. Null has no tokens."""
+    encoded = bpe.encode(docs.select(*DOCUMENT_COLUMNS), bpe.Vocabulary.read(), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
@@ -67,7 +67,7 @@ STAGES = [
     ("simhash_near_dedup", drop_near_copies),
     ("suffix_array_dedup", cut_repeated_passages),
     ("source_mixing", mix_to_weights),
-    ("byte_bpe_encoding", tokenize),
+    ("byte_level_bpe", tokenize),
 ]
 
 

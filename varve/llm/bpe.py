@@ -1,7 +1,7 @@
 """Byte-level BPE: encoding by replaying the merges over a corpus's words, and decoding.
 
 Instead of merging word by word, a task takes the distinct words of its share of the corpus, some
-16 MB at a time, and replays the merge list over all of them at once, in rank order. An inverted
+8 MB at a time, and replays the merge list over all of them at once, in rank order. An inverted
 index from each token pair to the positions that hold it gives a merge its work, and only the pairs
 beside a merged token are looked up again. No text is shuffled.
 """
@@ -27,7 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes with which a white-space character can start in UTF-8.
 _WHITE_SPACE_STARTS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 
-_TEXT_PER_REPLAY = 16 * MEGABYTE
+_TEXT_PER_REPLAY = 8 * MEGABYTE
 _CHUNKS_PER_SPLIT = 20_000
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _NONE = -1

@@ -2,6 +2,7 @@
 
 import gzip
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -220,8 +221,11 @@ def test_late_rows_are_backfilled_once_and_superseded_batches_can_go(spark, tmp_
     assert load(1).read_late().count() == 1
     for _ in range(2):
         assert run_backfill(spark, where).dimensions.read_late().isEmpty()
-    for table in ("history", "latest"):
-        for superseded in sorted(tmp_path.glob(f"tables/*/{table}/batch=*"))[:-1]:
+    tables = TravelWarehouse(spark, where).dimensions
+    assert {batch for batch, _ in tables.history.stored_parts()} == {4}
+    for table in (tables.history, tables.latest):
+        needed = {Path(table.batch_path(n), f"part={part}") for n, part in table.stored_parts()}
+        for superseded in set(Path(table.path).glob("batch=*/part=*")) - needed:
             shutil.rmtree(superseded)
 
     tables = load(5)

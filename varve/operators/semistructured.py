@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from varve.functions.payloads import is_object, object_fields
-from varve.session import materialize, temporary_tables
+from varve.session import checkpoint
 
 # The key of the column metadata that holds the names leading to a column's JSON field.
 FIELD_PATH = "json_field"
@@ -62,7 +62,8 @@ def _leaf_types(records: DataFrame, document: str) -> Iterator[Row]:
             .select("path", "uses", F.explode(object_fields("value")).alias("name", "value"))
             .withColumn("path", F.array_append("path", F.col("name")))
         )
-        fields = materialize(opened, "fields")
+        # Parquet would store the numbers of all fields in one type, and so lose their own.
+        fields = checkpoint(opened)
         found = F.when(~is_object("value"), F.schema_of_variant("value"))
         typed = fields.withColumn("type", found).where(~F.col("type").isin(_UNTYPED))
         summary = F.collect_set("type").alias("types"), F.sum("uses").alias("uses")
@@ -107,8 +108,7 @@ def widen_schema(schema: StructType, records: DataFrame, document: str) -> Struc
 
     Known columns keep their names and places. Of the new fields the most frequent come first.
     """
-    with temporary_tables(records.sparkSession):
-        found = sorted(_leaf_types(records, document), key=lambda leaf: (-leaf.uses, leaf.path))
+    found = sorted(_leaf_types(records, document), key=lambda leaf: (-leaf.uses, leaf.path))
     fixed = [field for field in schema if FIELD_PATH not in field.metadata]
     fields = {tuple(f.metadata[FIELD_PATH]): f for f in schema if FIELD_PATH in f.metadata}
     taken = set(schema.names)

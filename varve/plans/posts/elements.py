@@ -45,15 +45,15 @@ def post_fields() -> list[Column]:
     ]
 
 
-def array_elements(raw: DataFrame) -> DataFrame:
+def array_elements(raw: DataFrame, with_source: bool = False) -> DataFrame:
     """A row per ``position`` and ``element`` of each payload that ``is_array``.
 
-    Other payloads and empty arrays keep one row, in which both are null. ``source_payload`` is the
-    element as JSON text, with its numbers as written.
+    Other payloads and empty arrays keep one row, in which both are null. ``with_source`` adds the
+    ``source_payload``: the element as JSON text, with its numbers as written.
     """
     parsed = {
         "_elements": parse_payload("json_payload", "array<variant>"),
-        "_verbatim": verbatim_parts("json_payload"),
+        "_verbatim": verbatim_parts("json_payload") if with_source else F.array(),
     }
     flat = raw.withColumns(parsed).select(
         "unique_number",
@@ -63,6 +63,8 @@ def array_elements(raw: DataFrame) -> DataFrame:
         "_verbatim",
         F.posexplode_outer("_elements").alias("position", "element"),
     )
+    if not with_source:
+        return flat.drop("_verbatim")
     return _with_source_payload(flat.withColumn("_verbatim", F.get("_verbatim", "position")))
 
 
@@ -71,14 +73,14 @@ def _with_source_payload(elements: DataFrame) -> DataFrame:
     return elements.withColumn("source_payload", as_text).drop("_verbatim")
 
 
-def judge_elements(raw: DataFrame) -> DataFrame:
+def judge_elements(raw: DataFrame, with_source: bool = False) -> DataFrame:
     """:func:`array_elements` with a post's fields, or the ``problem`` that makes them no post."""
     problem = (
         F.when(~F.col("is_array"), "no_array")
         .when(F.isnull("position"), "empty_array")
         .when(F.isnull("user_id") | F.isnull("post_id"), "no_ids")
     )
-    typed = array_elements(raw).select("*", fields_once(F.struct(*post_fields())))
+    typed = array_elements(raw, with_source).select("*", fields_once(F.struct(*post_fields())))
     return typed.withColumn("problem", problem)
 
 
@@ -88,8 +90,8 @@ def sighted_posts(raw: DataFrame) -> DataFrame:
 
 
 def object_elements(raw: DataFrame) -> DataFrame:
-    """The elements of array payloads that are objects, whatever their fields."""
-    return array_elements(raw).where(is_object("element"))
+    """The elements of array payloads that are objects, whatever their fields, also as JSON text."""
+    return array_elements(raw, with_source=True).where(is_object("element"))
 
 
 def write_flattened(raw: DataFrame, path: str) -> DataFrame:

@@ -54,7 +54,7 @@ ELEMENTS = schema_of(
 def refresh_elements(raw: DataFrame) -> DataFrame:
     """The judged elements of raw rows, under the names that a flagged history uses."""
     names = {"unique_number": "load_seq", "window_start": "opened_in"}
-    return judge_elements(raw).withColumnsRenamed(names).select(*ELEMENTS.names)
+    return judge_elements(raw, with_source=True).withColumnsRenamed(names).select(*ELEMENTS.names)
 
 
 def with_post_numbers(versions: DataFrame) -> DataFrame:

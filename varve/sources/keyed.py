@@ -7,7 +7,8 @@ eightfold growth in the number of batches, instead of by every batch.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,12 @@ BATCHES_PER_FOLD = 8
 _SINCE, _REWRITTEN = "_since", "_rewritten"
 
 
+class _Layer(NamedTuple):
+    batch: int
+    since: int
+    parts: set[str]
+
+
 class KeyedTable(BatchTable):
     """A table whose rows are replaced key by key. Null is a key like any other.
 
@@ -120,31 +127,30 @@ class KeyedTable(BatchTable):
         return f"{self.batch_path(batch_id)}/part=aside"
 
     def stored_parts(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The batch and part of each folder that readers need. All others may be removed."""
+        """The batch and name of each ``part=`` folder that readers need. The others may go."""
         layers = self._layers(before)
-        found = self._subfolders("part")
-        return [(batch, part) for batch, part in found if batch in layers and part != "aside"]
+        return sorted((layer.batch, part) for layer in layers for part in layer.parts - {"aside"})
 
-    def _layers(self, before: int | None) -> dict[int, int]:
-        """The batches that no later one has taken in, each with the first id that it holds."""
-        layers = {}
-        for batch, since in reversed(self._subfolders(_SINCE)):
+    def _layers(self, before: int | None) -> Iterator[_Layer]:
+        """The batches that no later one has taken in, newest first. Only those are looked into."""
+        for batch in reversed(self.batch_ids(before)):
             if before is None or batch < before:
-                layers[batch] = before = int(since)
-        return layers
+                found = " ".join(
+                    path.rpartition("/")[2]
+                    for path in Location(self.spark, f"{self.batch_path(batch)}/*").matches()
+                )
+                if not (since := re.search(rf"{_SINCE}=(\d+)", found)):
+                    raise ValueError(f"{self.batch_path(batch)} is no batch of a keyed table")
+                before = int(since[1])
+                yield _Layer(batch, before, set(re.findall(r"part=(\w+)", found)))
 
     def _fold_start(self, batch_id: int) -> int:
         """The first id that a batch takes in. Ids may have been skipped since the last one."""
-        layers, span, block_start = self._layers(batch_id), self._batches_per_fold, batch_id
-        previous = max(layers, default=batch_id)
+        layers, span, block_start = list(self._layers(batch_id)), self._batches_per_fold, batch_id
+        previous = layers[0].batch if layers else batch_id
         while previous // span < batch_id // span:
             block_start, span = previous // span * span + 1, span * self._batches_per_fold
-        return min([batch_id, *(since for batch, since in layers.items() if batch >= block_start)])
-
-    def _subfolders(self, name: str) -> list[tuple[int, str]]:
-        paths = Location(self.spark, f"{self.path}/batch=*/{name}=*").matches()
-        found = (re.search(rf"/batch=(\d+)/{name}=(\w+)$", path).groups() for path in paths)
-        return sorted((int(batch), value) for batch, value in found)
+        return min([batch_id, *(layer.since for layer in layers if layer.batch >= block_start)])
 
     def _rows(self, stored: Sequence[tuple[int, str]], *parts: str) -> DataFrame:
         """The rows of some parts, with their ``batch`` and ``part``."""

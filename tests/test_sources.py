@@ -130,7 +130,7 @@ def test_fetches_merged_in_several_batches_equal_one_merge(spark, awkward_folder
         store.upsert(fetches, batch_id)
         store.upsert(fetches, batch_id)
     assert store.points.batch_ids() == [1, 2, 3]
-    assert_matches_sql(store.points.read(), MARKET_SERIES_UPSERT_SQL, awkward_folder)
+    assert_matches_sql(store.read(), MARKET_SERIES_UPSERT_SQL, awkward_folder)
     ambiguous = """
         FROM market_series
         QUALIFY count(DISTINCT [amount])

@@ -56,7 +56,7 @@ def remove_repeats(
     if passes < 1 or shard_phrases < 1:
         raise ValueError("there must be at least one pass, and one phrase per shard")
     texts = docs.select(*document_key(), text_or_empty().alias("text"))
-    sharding = _Sharding.planned(texts, Parser(min_length), passes, shard_phrases)
+    sharding = _plan_shards(texts, Parser(min_length), passes, shard_phrases)
     found = [store(_repeats(texts, sharding, turn), "repeats") for turn in range(passes)]
     spans = store(_merged(reduce(DataFrame.union, found)), "spans")
 
@@ -80,26 +80,6 @@ class _Sharding:
     shard_phrases: int
     hot_triggers: np.ndarray
 
-    @classmethod
-    def planned(
-        cls, texts: DataFrame, parser: Parser, passes: int, shard_phrases: int
-    ) -> "_Sharding":
-        """Size the shards, and look in a sample for triggers with enough contexts to fill one."""
-        text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        phrases = 2 * text_bytes / parser.hashes_per_trigger / passes
-        shards = max(math.ceil(phrases / shard_phrases), shuffle_partitions(texts.sparkSession))
-        hot_from = max(phrases / shards / 2, min(shard_phrases, 1000))
-        share = min(1.0, _SIGHTINGS_PER_HOT_TRIGGER / hot_from)
-
-        def sightings(batch: pa.RecordBatch) -> Iterator[Columns]:
-            for some in _parse(parser, batch):
-                yield {"trigger": parser.trigger_hashes(some), "row": parser.context_hashes(some)}
-
-        seen = map_batches(texts.sample(share, seed=0), sightings, "trigger long, row long")
-        heavy = seen.distinct().groupBy("trigger").count().where(F.col("count") >= hot_from * share)
-        hot = heavy.orderBy(F.desc("count")).limit(_MAX_HOT_TRIGGERS).toArrow()["trigger"]
-        return cls(parser, passes, shards, shard_phrases, hot.to_numpy())
-
     def due(self, phrases: Phrases, turn: int) -> Iterator[tuple[Phrases, np.ndarray]]:
         """One pass's phrases, with their shards. Those of a hot trigger go suffix by suffix."""
         keys = self.parser.trigger_hashes(phrases)
@@ -115,6 +95,24 @@ class _Sharding:
             yield suffixes.take(rows), keys[rows] // self.passes % self.shards
 
 
+def _plan_shards(texts: DataFrame, parser: Parser, passes: int, shard_phrases: int) -> _Sharding:
+    """Size the shards, and look in a sample for triggers with enough contexts to fill one."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    phrases = 2 * text_bytes / parser.hashes_per_trigger / passes
+    shards = max(math.ceil(phrases / shard_phrases), shuffle_partitions(texts.sparkSession))
+    hot_from = max(phrases / shards / 2, min(shard_phrases, 1000))
+    share = min(1.0, _SIGHTINGS_PER_HOT_TRIGGER / hot_from)
+
+    def sightings(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for some in _parse(parser, batch):
+            yield {"trigger": parser.trigger_hashes(some), "row": parser.context_hashes(some)}
+
+    seen = map_batches(texts.sample(share, seed=0), sightings, "trigger long, row long")
+    heavy = seen.distinct().groupBy("trigger").count().where(F.col("count") >= hot_from * share)
+    hot = heavy.orderBy(F.desc("count")).limit(_MAX_HOT_TRIGGERS).toArrow()["trigger"]
+    return _Sharding(parser, passes, shards, shard_phrases, hot.to_numpy())
+
+
 def _parse(parser: Parser, batch: pa.RecordBatch) -> Iterator[Phrases]:
     documents = np.zeros(len(batch), PLACE)
     for name in DOCUMENT_KEY:

@@ -1,6 +1,9 @@
 """Running a function over Arrow batches of a chosen size, so that a task's memory is bounded."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,23 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_BYTES, str(4 * MEGABYTE))
 
 
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator during a task, and hand freed memory back after it.
+
+    Workers are reused. With two allocators, each would keep the peak of every earlier task.
+    """
+    usual = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        usual.release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Iterable[Columns]],
@@ -39,9 +59,10 @@ def map_batches(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _resized(batches, sized_by, size):
-            for columns in function(batch):
-                yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+        with lean_memory():
+            for batch in _resized(batches, sized_by, size):
+                for columns in function(batch):
+                    yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
 
     return rows.mapInArrow(run, fields)
 

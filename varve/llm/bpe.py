@@ -29,6 +29,7 @@ _WHITE_SPACE_STARTS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 
 _TEXT_PER_REPLAY = 8 * MEGABYTE
 _CHUNKS_PER_SPLIT = 20_000
+_TEXTS_PER_CHECK = 128
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 _NONE = -1
 
@@ -88,8 +89,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> Dat
     def token_ids(texts: pa.Array) -> Columns:
         data = texts.cast(pa.binary()).fill_null(b"")
         encoded = _encode_texts(data, vocabulary)
-        if verify and not _decode_ids(encoded, vocabulary.tokens)["decoded"].equals(data):
-            raise ValueError("the token ids of a text do not decode to that text")
+        if verify:
+            _require_round_trip(encoded, data, vocabulary.tokens)
         return {"token_ids": encoded}
 
     return replace_column(docs, "text", token_ids, "token_ids array<int>", _TEXT_PER_REPLAY)
@@ -105,6 +106,13 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return replace_column(encoded, "token_ids", spell, "decoded binary, packed binary")
 
 
+def _require_round_trip(token_ids: pa.ListArray, texts: pa.Array, tokens: pa.Array) -> None:
+    for first in range(0, len(texts), _TEXTS_PER_CHECK):
+        some = slice(first, first + _TEXTS_PER_CHECK)
+        if not _decode_ids(token_ids[some], tokens)["decoded"].equals(texts[some]):
+            raise ValueError("the token ids of a text do not decode to that text")
+
+
 def _decode_ids(token_ids: pa.ListArray, tokens: pa.Array) -> Columns:
     ids = token_ids.flatten().fill_null(_NONE).to_numpy()
     firsts = offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())

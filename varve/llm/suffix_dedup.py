@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.arrays import bytes_of, codes_of, least_of_group, offsets_of
-from varve.llm.batches import MEGABYTE, Columns, map_batches
+from varve.llm.batches import MEGABYTE, Columns, lean_memory, map_batches
 from varve.llm.columns import DOCUMENT_KEY, document_key, let, packed, text_or_empty, unpacked
 from varve.llm.prefix_free import PLACE, Parser, Phrases
 from varve.llm.tables import store
@@ -124,10 +124,11 @@ def _repeats(texts: DataFrame, sharding: _Sharding, turn: int) -> DataFrame:
     """The byte ranges, which may overlap, that the shards of one pass find to be repeats."""
 
     def search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _search_shard(blocks, sharding)
+        with lean_memory():
+            yield from _search_shard(blocks, sharding)
 
     deal = partial(_deal, sharding=sharding, turn=turn)
-    blocks = map_batches(texts, deal, _BLOCKS, size=4 * MEGABYTE)
+    blocks = map_batches(texts, deal, _BLOCKS, size=2 * MEGABYTE)
     return blocks.groupBy("shard").applyInArrow(search, _REPEATS)
 
 

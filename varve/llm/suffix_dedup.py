@@ -29,7 +29,7 @@ MIN_LENGTH = 50
 # A trigger outside the heaviest million holds less than a millionth of the phrases.
 _MAX_HOT_TRIGGERS = 1_000_000
 _SIGHTINGS_PER_HOT_TRIGGER = 30
-_BLOCKS = "shard long, settled boolean, places binary, contexts binary"
+_BLOCKS = "shard int, settled boolean, places binary, contexts binary"
 _REPEATS = "doc_order long, text_hash int, start int, end int"
 
 
@@ -129,7 +129,7 @@ def _repeats(texts: DataFrame, sharding: _Sharding, turn: int) -> DataFrame:
 
     deal = partial(_deal, sharding=sharding, turn=turn)
     blocks = map_batches(texts, deal, _BLOCKS, size=2 * MEGABYTE)
-    return blocks.groupBy("shard").applyInArrow(search, _REPEATS)
+    return blocks.repartitionById(sharding.shards, "shard").mapInArrow(search, _REPEATS)
 
 
 def _deal(batch: pa.RecordBatch, sharding: _Sharding, turn: int) -> Iterator[Columns]:

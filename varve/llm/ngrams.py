@@ -90,7 +90,7 @@ def sum_gram_weights(
 ) -> DataFrame:
     """Replace each ``text`` by its ``text_hash``, ``n_tokens`` and its grams' summed weights.
 
-    ``model`` is a stored table of any size, with a ``gram``, its ``count`` in training, and columns
+    ``model`` is a stored table of any size, with a ``gram``, its expected ``count``, and columns
     of weights. Its most frequent grams, up to ``spark.varve.broadcastGrams``, are summed where the
     text is read, so no common word becomes a hot key. The others are joined by shuffle, after a
     Bloom filter has set aside most grams that the model lacks. Keep ``docs`` narrow: its other

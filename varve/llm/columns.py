@@ -24,8 +24,8 @@ def doc_order() -> Column:
 
 
 def text_hash() -> Column:
-    """A short hash of the ``text``, which only has to tell apart the texts of one id."""
-    return F.hash(text_or_empty()).alias("text_hash")
+    """A 64-bit hash of the ``text``. Fewer bits would confuse texts where many share one id."""
+    return F.xxhash64(text_or_empty()).alias("text_hash")
 
 
 def document_key() -> list[Column]:

@@ -48,7 +48,7 @@ def scan_licenses(
     described = files.select(
         "doc_id",
         "path",
-        F.hash("text").alias("text_hash"),
+        F.xxhash64("text").alias("text_hash"),
         is_license_file.alias("is_license_file"),
         _passages(text_or_empty(), is_license_file).alias("passages"),
     )

@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from varve.llm.arrays import codes_of, members, numbers_at_every_byte, offsets_of
 
 # The document of a phrase, and where in it the phrase's trigger starts.
-PLACE = np.dtype([("doc_order", "<i8"), ("text_hash", "<i4"), ("position", "<i4")])
+PLACE = np.dtype([("doc_order", "<i8"), ("text_hash", "<i8"), ("position", "<i4")])
 
 _HASHED_BYTES = 4
 _SCRAMBLE_32 = np.uint32(0x9E3779B1)

@@ -30,7 +30,7 @@ MIN_LENGTH = 50
 _MAX_HOT_TRIGGERS = 1_000_000
 _SIGHTINGS_PER_HOT_TRIGGER = 30
 _BLOCKS = "shard int, settled boolean, places binary, contexts binary"
-_REPEATS = "doc_order long, text_hash int, start int, end int"
+_REPEATS = "doc_order long, text_hash long, start int, end int"
 
 
 def remove_repeats(

@@ -98,6 +98,20 @@ def test_shards_hold_disjoint_blocks_and_reruns_agree(spark):
         assert_same_rows(mixed(documents(spark, ROWS[::-1]).repartition(5)).blocks, blocks)
 
 
+def test_the_blocks_of_long_and_repeated_documents_make_up_their_texts(spark, either_plan):
+    long_text = " ".join(map(str, range(200_000)))
+    docs = documents(spark, [(1, long_text), *[(2, "same again")] * 30])
+    docs = with_clashing_columns(docs, "blocks", "size", "words")
+    recipe = Recipe(block_words=50)
+    texts = mixed(docs, recipe).texts(docs)
+    found = texts.collect()
+    parts = sorted((row.text for row in found if row.doc_id == 1), key=lambda t: int(t.split()[0]))
+    assert "".join(parts) == long_text
+    assert [row.text for row in found if row.doc_id == 2] == ["same again"] * 30
+    assert {(row.blocks, row.size, row.words) for row in found} == {("clash",) * 3}
+    assert_native(texts)
+
+
 def test_whole_documents_and_sources_without_weight(spark):
     docs = documents(spark, ROWS)
     weights = frame(spark, "source string, weight double", [("a", 1.0), (None, 1.0), ("b", 0.0)])

@@ -16,6 +16,7 @@ from varve.llm.columns import (
     DOCUMENT_KEY,
     WORD,
     document_key,
+    let,
     null_safe,
     one_packed_row,
     packed,
@@ -24,6 +25,7 @@ from varve.llm.columns import (
 )
 from varve.llm.hypergeometric import split_quotas
 from varve.llm.tables import count_copies, look_up, number_copies, store
+from varve.operators.skew import find_hot_keys, spread_join
 from varve.session import shuffle_partitions
 
 _DOCUMENT = [*DOCUMENT_KEY, "source_no"]
@@ -86,12 +88,29 @@ class Mix:
         keyed = docs.select(*document_key(), _origin(), packed())
         numbered = look_up(keyed, self.sources.select("origin", "source_no"), ["origin"], "inner")
         distinct = numbered.groupBy(*_DOCUMENT).agg(one_packed_row())
-        words = F.regexp_extract_all("row.text", F.lit(_WORD_AND_SPACE), 0)
-        part = F.array_join(F.slice(words, F.col("first_word") + 1, F.col("words")), "")
-        text = F.when(F.col("words") == F.col("size"), F.col("row.text")).otherwise(part)
+        block = F.struct("first_word", "words", "shard", "position")
+        listed = self.blocks.groupBy(*_ROW, "size").agg(F.collect_list(block).alias("blocks"))
+        placed = spread_join(listed, distinct, _DOCUMENT, hot=find_hot_keys(self.sizes, _DOCUMENT))
         columns = unpacked(docs.drop("text", "shard", "position").columns)
-        placed = distinct.join(self.blocks, _DOCUMENT)
-        return placed.select(*columns, text.alias("text"), "shard", "position")
+        return placed.select(*columns, F.inline(_block_texts(F.col("row.text"))))
+
+
+def _block_texts(text: Column) -> Column:
+    """The texts and places of a document's ``blocks``. It is split into words once for them all."""
+
+    def is_part(block: Column) -> Column:
+        return block["words"] < F.col("size")
+
+    def filled(block: Column, words: Column) -> Column:
+        part = F.array_join(F.slice(words, block["first_word"] + 1, block["words"]), "")
+        place = (block[name].alias(name) for name in ("shard", "position"))
+        return F.struct(F.when(is_part(block), part).otherwise(text).alias("text"), *place)
+
+    split = F.regexp_extract_all(text, F.lit(_WORD_AND_SPACE), 0)
+    return let(
+        F.when(F.exists("blocks", is_part), split),
+        lambda words: F.transform("blocks", lambda block: filled(block, words)),
+    )
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -91,8 +91,10 @@ class Mix:
         block = F.struct("first_word", "words", "shard", "position")
         listed = self.blocks.groupBy(*_ROW, "size").agg(F.collect_list(block).alias("blocks"))
         placed = spread_join(listed, distinct, _DOCUMENT, hot=find_hot_keys(self.sizes, _DOCUMENT))
-        columns = unpacked(docs.drop("text", "shard", "position").columns)
-        return placed.select(*columns, F.inline(_block_texts(F.col("row.text"))))
+        apart = {"whole": F.col("row.text"), "row": F.col("row").dropFields("text")}
+        cut = placed.withColumns(apart).select("row", F.inline(_block_texts(F.col("whole"))))
+        added = ("text", "shard", "position")
+        return cut.select(*unpacked(docs.drop(*added).columns), *added)
 
 
 def _block_texts(text: Column) -> Column:

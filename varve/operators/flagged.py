@@ -103,8 +103,10 @@ def undo_refresh(target: DataFrame, refresh: Column, layout: Flagged) -> DataFra
     """The history as it was before its newest refresh."""
     earlier = target.where(~F.col("opened_in").eqNullSafe(refresh))
     was_expired = F.col("expired_in").eqNullSafe(refresh)
-    reopened = mark_open(earlier.where(was_expired), layout.open_end).drop("expired_in")
-    return earlier.where(~was_expired).unionByName(reopened, allowMissingColumns=True)
+    reopened = {"current_flag": CURRENT, "end_date": layout.open_end, "expired_in": None}
+    return earlier.withColumns(
+        {name: F.when(was_expired, was).otherwise(F.col(name)) for name, was in reopened.items()}
+    )
 
 
 def scd2_by_flag(

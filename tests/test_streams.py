@@ -16,7 +16,7 @@ from tests.support import (
     frame,
     names_in,
 )
-from varve.plans.datasets import POSTS_RAW, TRAVEL_RAW
+from varve.plans.datasets import POSTS_RAW, TRAVEL_CSV_LINES, TRAVEL_RAW
 from varve.plans.feeds.tasks import find_outages
 from varve.plans.posts.history import PostsHistory
 from varve.plans.posts.streams import LivePosts, RefreshAudit
@@ -33,6 +33,7 @@ from varve.plans.travel.streams import (
     stop_between_writes,
 )
 from varve.sources.keyed import KeyedTable
+from varve.sources.replay import delivery_writer
 from varve.sources.tables import AppendTable
 from varve.streaming.microbatch import resume_stream, table_sink
 from varve.streaming.run_log import RunLog, batch_history
@@ -81,6 +82,21 @@ def test_arriving_files_are_ingested_once_and_then_archived(spark, tmp_path):
     assert names_in(drop) == {"travel_history_2.csv.tmp", "resent"}
 
 
+def test_bounded_triggers_work_off_a_backlog_in_order_and_split_no_delivery(spark, tmp_path):
+    warehouse = TravelWarehouse(spark, TravelLocations.under(str(tmp_path)))
+    drop, raw = tmp_path / "drop", warehouse.area.raw
+    numbered = enumerate([HEADER, "P3", "P4", "P5"], start=1)
+    in_parts = [("travel_history_c.csv", at(3), *line) for line in numbered]
+    recorded = frame(spark, TRAVEL_CSV_LINES.schema, in_parts)
+    delivery_writer(recorded, lines_per_part=2).save(str(drop))
+    deliver(drop, "travel_history_a.csv", [HEADER, "P2"], at(2))
+    deliver(drop, "travel_history_b.csv", [HEADER, "P1"], at(1))
+    start_file_ingest(warehouse, interval=None, raw_only=True, max_files=1).awaitTermination()
+
+    loads = [sorted(row.person_id for row in raw.read_batch(n).collect()) for n in raw.batch_ids()]
+    assert loads == [["P1"], ["P2"], ["P3", "P4", "P5"]]
+
+
 def test_a_stop_between_the_two_writes_is_made_good(spark, tmp_path, raw_trips):
     tables, checkpoint = TravelDimensions(spark, str(tmp_path)), str(tmp_path / "checkpoint")
     append(raw_trips, trip("P1", "Asha", at(1)))

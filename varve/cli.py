@@ -113,7 +113,8 @@ def _travel_sql(spark: SparkSession, args: Arguments) -> None:
 
 def _travel_watch(spark: SparkSession, args: Arguments) -> None:
     """Stream arriving travel files into the raw table, and on into history and latest state."""
-    start_file_ingest(_warehouse(spark, args), _interval(args)).awaitTermination()
+    warehouse = _warehouse(spark, args)
+    start_file_ingest(warehouse, _interval(args), max_files=args.max_files).awaitTermination()
 
 
 def _travel_check(spark: SparkSession, args: Arguments) -> None:
@@ -240,7 +241,9 @@ def build_parser() -> argparse.ArgumentParser:
     purging = reporting(travel(_travel_purge, "purged"))
     purging.add_argument("--days", type=int, default=RETENTION_DAYS, help="the retention period")
     reporting(travel(_travel_sql)).add_argument("query")
-    streaming(travel(_travel_watch), POLL_INTERVAL)
+    watch = travel(_travel_watch)
+    watch.add_argument("--max-files", type=int, help="the most files that one trigger loads")
+    streaming(watch, POLL_INTERVAL)
     reporting(reading_files(command(_travel_check, "drop")))
     reading_files(command(_travel_restate, "drop", "tables"))
 

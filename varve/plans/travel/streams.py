@@ -18,7 +18,7 @@ from varve.plans.travel.dimensions import PERSON, VERSIONS, TravelDimensions
 from varve.plans.travel.files import replay_deliveries
 from varve.schemas import DATE, INT, LONG, TEXT, TIME, schema_of
 from varve.session import scratch_folder
-from varve.sources.deliveries import archive_ingested
+from varve.sources.deliveries import archive_ingested, read_lines
 from varve.sources.keyed import KeyedTable
 from varve.sources.replay import instalments
 from varve.sources.tables import AppendTable
@@ -29,7 +29,12 @@ from varve.streaming.microbatch import (
     state_on_disk,
     table_sink,
 )
-from varve.streaming.sources import arrived_lines, file_arrival_stream, replayed_stream
+from varve.streaming.sources import (
+    arrived_lines,
+    file_arrival_stream,
+    replayed_stream,
+    whole_deliveries,
+)
 
 POLL_INTERVAL = "30 seconds"
 
@@ -48,23 +53,30 @@ _DRILL_MESSAGE = "recovery drill: stopped between the history and the latest-sta
 
 
 def start_file_ingest(
-    warehouse: TravelWarehouse, interval: str | None = POLL_INTERVAL, raw_only: bool = False
+    warehouse: TravelWarehouse,
+    interval: str | None = POLL_INTERVAL,
+    raw_only: bool = False,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Load each travel file that arrives in the drop folder once, and then archive it.
 
     Unless ``raw_only`` is set, the history and the latest state follow. The record of loaded files
     makes a replay harmless, so the batches simply continue those of earlier runs or of a reload.
+    A trigger loads at most ``max_files`` deliveries, each of them whole.
     """
     area, locations, pattern = warehouse.area, warehouse.locations, warehouse.settings.pattern
 
     def ingest(batch: DataFrame, _: int) -> None:
-        lines = arrived_lines(batch, pattern, area.unloaded)
+        if max_files is None:
+            lines = arrived_lines(batch, pattern, area.unloaded)
+        else:
+            lines = read_lines(area.unloaded(whole_deliveries(batch, locations.drop, pattern)))
         area.load_lines(lines, area.loaded_files.next_batch_id())
         if not raw_only:
             warehouse.update_dimensions()
         archive_ingested(locations.drop, area.loaded_files.read(), locations.archive)
 
-    arrivals = file_arrival_stream(area.spark, locations.drop, pattern)
+    arrivals = file_arrival_stream(area.spark, locations.drop, pattern, max_files)
     return microbatch_apply(arrivals, ingest, warehouse.checkpoint, interval)
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from varve.filesystem import Location
 from varve.functions.text import glob_match
 from varve.sources.deliveries import (
+    DELIVERY,
     LINE_SCHEMA,
     TEXT_OPTIONS,
     can_be_opened,
     file_lineage,
     identify_files,
     lies_directly_in,
+    waiting_files,
     with_file_metadata,
 )
 from varve.sources.replay import instalments
@@ -23,14 +25,21 @@ from varve.sources.tables import AppendTable
 _ANY_AGE = {"maxFileAge": "36500d"}
 
 
-def file_arrival_stream(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+def file_arrival_stream(
+    spark: SparkSession, folder: str, glob: str = "*", max_files: int | None = None
+) -> DataFrame:
     """The lines of each file that appears directly in ``folder``, once. See :func:`arrived_lines`.
 
     A file must appear whole, so senders should write under a name that ``glob`` does not match and
     then rename. Files with a colon in their name cannot be opened, and are passed over.
+
+    With ``max_files`` a backlog is worked off in triggers of that many files, oldest first. Such a
+    trigger may hold only some parts of a delivery; see :func:`whole_deliveries`.
     """
     Location(spark, folder).make_folder()
     reader = spark.readStream.schema(LINE_SCHEMA).options(**TEXT_OPTIONS, **_ANY_AGE)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     names = re.sub(r"[\\{}\[\],]", r"\\\g<0>", glob)
     lines = reader.text(folder, pathGlobFilter=f"{{{names},part-*}}")
     uri = "_metadata.file_path"
@@ -50,6 +59,12 @@ def arrived_lines(
     return file_lineage(batch, (choose(matching) if choose else matching).toArrow())
 
 
+def whole_deliveries(batch: DataFrame, folder: str, glob: str = "*") -> DataFrame:
+    """The listing of all parts of the matching deliveries of which a micro-batch holds any."""
+    begun = identify_files(batch.select("file_uri", "modified").distinct()).select(*DELIVERY)
+    return waiting_files(batch.sparkSession, folder, glob).join(begun, DELIVERY, "left_semi")
+
+
 def append_stream(table: AppendTable) -> DataFrame:
     """The rows that were appended to ``table`` since the consumer's checkpoint."""
     table.create_if_missing()

@@ -19,7 +19,7 @@ from varve.llm.jobs import document_likelihoods
 from varve.llm.ngrams import BROADCAST_GRAMS_SETTING
 from varve.llm.suffix_tree import BACKOFFS, SuffixTree, TreeSettings
 
-SETTINGS = TreeSettings(min_share=0.002, min_divergence=0.05)
+SETTINGS = TreeSettings(min_divergence=0.05)
 SAYINGS = ["Red fox runs far", "old fox runs home", "a red hen sits"]
 TRAINING = [None, *(f"{prose(n, n % 20)} {SAYINGS[n % 3]} {prose(n + 500, 3)}" for n in range(150))]
 
@@ -33,10 +33,9 @@ class PlainTree:
                     self.following[history[start:]][word] += 1
         self.tokens, self.backoff, self.nodes = self.following[()].total(), {}, {()}
         for context in sorted(self.following, key=len)[1:]:
-            if self.following[context].total() >= max(2, SETTINGS.min_share * self.tokens):
-                best, self.backoff[context] = max((self.gain(context, b), b) for b in BACKOFFS)
-                if best >= SETTINGS.min_divergence:
-                    self.nodes |= {context[start:] for start in range(len(context))}
+            best, self.backoff[context] = max((self.gain(context, b), b) for b in BACKOFFS)
+            if best >= SETTINGS.min_divergence:
+                self.nodes |= {context[start:] for start in range(len(context))}
 
     @staticmethod
     def steps(text):
@@ -78,7 +77,7 @@ def test_scores_come_from_the_longest_retained_suffix(spark, tree, broadcast):
     rows = [*odd_rows(), *enumerate([*TRAINING[:20], "RED fox runs home"], start=100)]
     docs = with_clashing_columns(documents(spark, rows), "score", "gain", "n_tokens")
     plain = PlainTree(TRAINING)
-    assert [len(nodes) for nodes in tree.nodes] == [
+    assert [nodes.count() for nodes in tree.nodes] == [
         sum(len(node) == depth for node in plain.nodes) for depth in (1, 2, 3)
     ]
     assert ("red", "fox", "runs") in plain.nodes and len(plain.nodes) < len(plain.backoff)
@@ -90,6 +89,15 @@ def test_scores_come_from_the_longest_retained_suffix(spark, tree, broadcast):
     )
 
 
+def test_rare_contexts_are_learned_however_large_the_corpus(spark, either_plan):
+    sayings = ["red fox runs far", "old fox runs home"]
+    texts = [*sayings * 3, *["ab " * 1_000] * 100]
+    tree, plain = SuffixTree.train(documents(spark, enumerate(texts)), SETTINGS), PlainTree(texts)
+    assert ("red", "fox", "runs") in plain.nodes
+    found = tree.score(documents(spark, enumerate(sayings))).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx([plain.scores(s)[-1] for s in sayings])
+
+
 def test_every_node_holds_a_distribution():
     plain = PlainTree(TRAINING)
     for node in plain.nodes:

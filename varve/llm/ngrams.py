@@ -102,7 +102,7 @@ def sum_gram_weights(
     def look_up_locally(texts: pa.Array) -> Columns:
         frequent, bloom_filter = known.value
         tokens = tokenize(texts)
-        possible = (_possible(bloom_filter, *some) for some in grams(tokens))
+        possible = (possible_keys(bloom_filter, *some) for some in grams(tokens))
         text, keys = map(np.concatenate, zip(*possible))
         return {"n_tokens": np.diff(tokens.offsets), **_sums(frequent, text, keys, len(texts))}
 
@@ -134,10 +134,10 @@ def _summary(model: DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
     sizes = dict(model.groupBy(band).count().collect())
     fitting = [b for b in sizes if sum(n for other, n in sizes.items() if other >= b) <= room]
     frequent = model.where(band.isin(fitting)).drop("count").toArrow().to_pandas()
-    return frequent.set_index("gram"), _bloom_filter(model, sum(sizes.values()))
+    return frequent.set_index("gram"), bloom_filter_of(model, sum(sizes.values()))
 
 
-def _bloom_filter(model: DataFrame, gram_count: int) -> np.ndarray:
+def bloom_filter_of(model: DataFrame, gram_count: int) -> np.ndarray:
     """A key's low bits choose a cell, and its high bits four places in that cell."""
     cells = np.zeros(min(1 << (gram_count // 4).bit_length(), _MAX_FILTER_CELLS), np.int64)
     bits = " | ".join(f"shiftleft(1L, shiftright(gram, {shift}) & 63)" for shift in _FILTER_SHIFTS)
@@ -147,9 +147,10 @@ def _bloom_filter(model: DataFrame, gram_count: int) -> np.ndarray:
     return cells
 
 
-def _possible(
+def possible_keys(
     bloom_filter: np.ndarray, text: np.ndarray, keys: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The ``keys`` that the filter may hold, after the numbers that go with them."""
     keys = keys.view(np.int64)
     cells = bloom_filter[keys & (len(bloom_filter) - 1)]
     hits = reduce(np.bitwise_and, (cells >> (keys >> shift & 63) for shift in _FILTER_SHIFTS))

@@ -8,21 +8,37 @@ is scored in the longest suffix of its history that is a node.
 
 import math
 from collections.abc import Iterator
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.batches import MEGABYTE, Columns, map_batches
-from varve.llm.ngrams import END, RESERVED, START, Tokens, gram_key, state_after, sum_gram_weights
-from varve.llm.tables import store, working_tables
+from varve.llm.ngrams import (
+    END,
+    START,
+    Tokens,
+    bloom_filter_of,
+    gram_before,
+    gram_key,
+    possible_keys,
+    state_after,
+    sum_gram_weights,
+)
+from varve.llm.tables import look_up, releasing_shuffles, store, working_tables
 
 # The shares of its distribution that a node may leave to its parent.
 BACKOFFS = (0.01, 0.1, 0.3, 0.5, 0.7, 0.9, 0.99)
+# One sighting of a symbol is left out and one is discounted, so it gains only from the third. A
+# context without such a symbol has a negative divergence, as have all that extend it.
+_GAINING_COUNT = 3
+_WEIGHTS = ("known", "root", "gain")
 
 _tokens = partial(Tokens.of, lower_case=True)
 
@@ -31,27 +47,25 @@ _tokens = partial(Tokens.of, lower_case=True)
 class TreeSettings:
     """How the tree is grown.
 
-    A context of up to ``max_depth`` words is tested if it occurs twice, and before ``min_share`` of
-    all tokens; so each depth has at most ``1 / min_share`` nodes. It is retained, with its
-    suffixes, if its divergence reaches ``min_divergence`` nats per token. The root adds
+    Every context of up to ``max_depth`` words is retained, with its suffixes, if its divergence
+    reaches ``min_divergence`` nats per token, however small its share of the corpus. The root adds
     ``pseudocount`` to the count of every word, and of one unknown word.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-4
     min_divergence: float = 0.01
     pseudocount: float = 0.1
 
     def __post_init__(self) -> None:
-        if self.max_depth < 0 or not 0 < self.min_share <= 1 or self.pseudocount <= 0:
-            raise ValueError("the depth must not be negative, and share and pseudocount positive")
+        if self.max_depth < 0 or self.min_divergence < 0 or self.pseudocount <= 0:
+            raise ValueError("depth and divergence must not be negative, and pseudocount positive")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
     """A trained tree: the ``nodes`` of each depth from 1, and the ``weights`` of their symbols."""
 
-    nodes: tuple[pd.Index, ...]
+    nodes: tuple[DataFrame, ...]
     weights: DataFrame
     train_tokens: int
     unknown_word: float
@@ -62,8 +76,11 @@ class SuffixTree:
 
         Tokens are words, with A to Z lower-cased, and one end per text, also a null or empty one.
         """
-        with working_tables(docs.sparkSession) as keep:
-            words = store(_successors(docs, 0, pd.Index([0])), "word-counts")
+        spark = docs.sparkSession
+        with working_tables(spark) as keep, releasing_shuffles(spark):
+            # Stores in this block's folder, also from within the block of one depth.
+            hand_on = partial(copy_context().run, store)
+            words = store(_successors(docs, 0), "word-counts")
             tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
             extra = settings.pseudocount
             mass, smoothed = tokens + extra * (kinds + 1), F.col("count") + extra
@@ -71,19 +88,26 @@ class SuffixTree:
 
             tested, levels = [], []
             for depth in range(1, settings.max_depth + 1):
-                contexts = store(_contexts(level, max(2, settings.min_share * tokens)), "contexts")
-                candidates = pd.Index(contexts.toArrow()["state"].to_numpy())
-                if candidates.empty:
+                contexts = _contexts(level)
+                if contexts.isEmpty():
                     break
-                successors = _successors(docs, depth, candidates).where("count > 1")
-                nodes, level = _fit(store(successors, "successors"), contexts, level)
+                successors = _successors(docs, depth, _sieve(contexts, level)).where("count > 1")
+                with working_tables(spark):
+                    nodes, level = _fit(store(successors, "successors"), contexts, level)
+                    nodes, level = hand_on(nodes, "nodes"), hand_on(level, "chances")
                 tested.append(nodes)
                 levels.append(level)
 
-            retained = _retained(tested, settings.min_divergence)
-            root = _weights(words, "symbol", known=1.0, root=F.log10(smoothed / extra))
-            weights = reduce(DataFrame.union, map(_node_weights, tested, levels, retained), root)
-            stored = keep(weights, "suffix-tree")
+            retained = []
+            for nodes in reversed(tested):
+                children = retained[0] if retained else nodes.limit(0)
+                kept = _retained(nodes, children, settings.min_divergence)
+                retained.insert(0, keep(kept, "suffix-tree-nodes"))
+            root = _weights(words, gram_key("state"), known=1.0, root=F.log10(smoothed / extra))
+            weights = reduce(DataFrame.union, map(_node_weights, retained, levels), root)
+            sums = [F.sum(name).alias(name) for name in _WEIGHTS]
+            merged = weights.groupBy("gram").agg(F.max("count").alias("count"), *sums)
+            stored = keep(merged, "suffix-tree")
         return cls(tuple(retained), stored, tokens, math.log10(extra / mass))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -93,8 +117,9 @@ class SuffixTree:
         ``score``. Every row gives one row, repeats and null ids too; other columns are ignored. A
         tree grown from no documents knows only the unknown word, and scores every text 0.
         """
-        walk = partial(_walk, nodes=self.nodes)
-        sums = sum_gram_weights(docs.select("doc_id", "text"), self.weights, _tokens, walk)
+        walk = partial(_walk, depth=len(self.nodes))
+        with releasing_shuffles(docs.sparkSession):
+            sums = sum_gram_weights(docs.select("doc_id", "text"), self.weights, _tokens, walk)
         base = F.col("n_tokens") * self.unknown_word + F.col("root")
         return sums.select(
             "doc_id",
@@ -105,28 +130,39 @@ class SuffixTree:
         )
 
 
-def _walk(tokens: Tokens, nodes: tuple[pd.Index, ...]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _walk(tokens: Tokens, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Descend from the root to each token's longest suffix state.
 
     That state's probability is the root's, times what each node on the way makes of its parent's.
+    Longer suffixes are no nodes, and so have no weights.
     """
-    text, states = tokens.text_numbers(), tokens.states(len(nodes))
-    yield text, next(states) ^ tokens.symbols
-    descending = np.arange(len(text))
-    for state, known in zip(states, nodes):
-        descending = descending[known.get_indexer(state[descending].view(np.int64)) >= 0]
-        yield text[descending], state[descending] ^ RESERVED
-        yield text[descending], state[descending] ^ tokens.symbols[descending]
+    text = tokens.text_numbers()
+    for state in tokens.states(depth):
+        yield text, state ^ tokens.symbols
 
 
-def _successors(docs: DataFrame, depth: int, candidates: pd.Index) -> DataFrame:
-    """How often each ``symbol`` follows each of the candidate states, in all of ``docs``."""
+def _sieve(contexts: DataFrame, above: DataFrame) -> Broadcast:
+    """A Bloom filter of the ``contexts``, and of the grams of their parents."""
+    grams = above.where("count > 1").select(gram_key("state").alias("gram"))
+    keys = grams.union(contexts.select("state"))
+    return keys.sparkSession.sparkContext.broadcast(bloom_filter_of(keys, keys.count()))
+
+
+def _successors(docs: DataFrame, depth: int, sieve: Broadcast | None = None) -> DataFrame:
+    """How often each ``symbol`` follows each ``state`` of a depth, in all of ``docs``.
+
+    A symbol can repeat in a context only if it does in the parent. The ``sieve`` passes all such
+    pairs, and spares the shuffle most others.
+    """
 
     def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
         tokens = _tokens(batch["text"])
-        *_, state = tokens.states(depth)
+        *shorter, state = tokens.states(depth)
+        wanted = np.arange(len(state))
+        if sieve is not None:
+            for keys in (state, shorter[-1] ^ tokens.symbols):
+                wanted, _ = possible_keys(sieve.value, wanted, keys[wanted])
         state, symbol = state.view(np.int64), tokens.symbols.view(np.int64)
-        wanted = np.flatnonzero(candidates.get_indexer(state) >= 0)
         gram, distinct = pd.factorize(state[wanted] ^ symbol[wanted])
         example = np.empty(len(distinct), np.int64)
         example[gram] = wanted
@@ -137,14 +173,14 @@ def _successors(docs: DataFrame, depth: int, candidates: pd.Index) -> DataFrame:
     return partial_counts.groupBy("state", "symbol").agg(F.sum("count").alias("count"))
 
 
-def _contexts(level: DataFrame, min_count: float) -> DataFrame:
-    """The frequent grams of one depth, as the contexts to test at the next.
+def _contexts(level: DataFrame) -> DataFrame:
+    """The grams of one depth that occur often enough to gain, as the contexts of the next.
 
     Nothing follows an end, but there are as many starts of texts as ends.
     """
     at_root, ends = F.col("parent").isNull(), F.col("symbol") == END
     symbol = F.when(ends, START).otherwise(F.col("symbol"))
-    return level.where((F.col("count") >= min_count) & (at_root | ~ends)).select(
+    return level.where((F.col("count") >= _GAINING_COUNT) & (at_root | ~ends)).select(
         state_after(gram_key("state", symbol)).alias("state"),
         F.coalesce(state_after(gram_key("parent", symbol)), F.lit(0)).alias("parent"),
         F.col("count").alias("total"),
@@ -157,13 +193,15 @@ def _fit(successors: DataFrame, contexts: DataFrame, above: DataFrame) -> tuple[
     A node shares ``1 - backoff`` among the repeated sightings of its symbols, and leaves the rest
     to its parent. Its divergence from the parent is estimated by leaving out one sighting at a
     time, since among thousands of rare words every context would otherwise look informative. The
-    backoff is the one with the greatest such divergence. Nodes are few, so they are broadcast.
+    backoff is the one with the greatest such divergence.
     """
     count, prior, repeats = F.col("count"), F.col("prior"), F.col("repeats")
-    repeated = successors.groupBy("state").agg(F.sum(count - 1).alias("repeats"))
+    sightings = F.sum(count - 1).alias("repeats"), F.max(count).alias("most")
+    gaining = successors.groupBy("state").agg(*sightings).where(F.col("most") >= _GAINING_COUNT)
+    candidates = store(gaining.drop("most").join(contexts, "state"), "contexts")
     priors = above.select(F.col("state").alias("parent"), "symbol", F.col("chance").alias("prior"))
-    described = successors.join(F.broadcast(contexts), "state").join(F.broadcast(repeated), "state")
-    symbols = store(described.join(priors, ["parent", "symbol"]), "node-symbols")
+    described = store(look_up(successors, candidates, ["state"], "inner"), "context-symbols")
+    symbols = store(look_up(described, priors, ["parent", "symbol"], "inner"), "node-symbols")
 
     def trial(backoff: float) -> Column:
         left_out = (count - 2) / F.greatest(repeats - 1, F.lit(1))
@@ -175,30 +213,36 @@ def _fit(successors: DataFrame, contexts: DataFrame, above: DataFrame) -> tuple[
     tested = symbols.groupBy("state", "parent", "total").agg(best)
     nodes = store(tested.select("state", "parent", "total", "best.*"), "nodes")
     chance = (1 - F.col("backoff")) * (count - 1) / repeats + F.col("backoff") * prior
-    backoffs = F.broadcast(nodes.select("state", "backoff"))
-    return nodes, symbols.join(backoffs, "state").withColumn("chance", chance)
-
-
-def _retained(tested: list[DataFrame], min_divergence: float) -> list[pd.Index]:
-    """Per depth, the nodes that pass the divergence test or lie on the way to one that does."""
-    retained, needed = [], []
-    for nodes in (level.toArrow().to_pandas() for level in reversed(tested)):
-        kept = nodes[(nodes["divergence"] >= min_divergence) | nodes["state"].isin(needed)]
-        retained.append(pd.Index(kept["state"]))
-        needed = kept["parent"]
-    return retained[::-1]
-
-
-def _node_weights(nodes: DataFrame, symbols: DataFrame, retained: pd.Index) -> DataFrame:
-    """Every token in a node pays its backoff, under a reserved symbol; its own symbols gain."""
-    kept = F.broadcast(nodes.sparkSession.createDataFrame(pa.table({"state": retained.to_numpy()})))
-    passing = nodes.withColumnRenamed("total", "count").join(kept, "state")
-    gain = F.log10(F.col("chance") / F.col("backoff") / F.col("prior"))
-    return _weights(symbols.join(kept, "state"), "symbol", gain=gain).union(
-        _weights(passing, F.lit(RESERVED), gain=F.log10("backoff"))
+    return nodes, look_up(symbols, nodes.select("state", "backoff"), ["state"], "inner").select(
+        "state",
+        "parent",
+        "symbol",
+        "count",
+        chance.alias("chance"),
+        F.log10(chance / F.col("backoff") / prior).alias("gain"),
+    )
+
+
+def _retained(nodes: DataFrame, children: DataFrame, min_divergence: float) -> DataFrame:
+    """The nodes of one depth that pass the divergence test or have retained ``children``."""
+    needed = children.select(F.col("parent").alias("state"), F.lit(True).alias("needed")).distinct()
+    passes = F.col("divergence") >= min_divergence
+    return nodes.join(needed, "state", "left").where(passes | F.col("needed")).drop("needed")
+
+
+def _node_weights(nodes: DataFrame, symbols: DataFrame) -> DataFrame:
+    """A node's own symbols gain, and the gram that leads to it pays its backoff.
+
+    No gram leads to the start of a text, so its end pays instead.
+    """
+    own = look_up(symbols, nodes.select("state"), ["state"], "inner")
+    history = gram_before(F.col("state"))
+    paying = F.when(history == START, END).otherwise(history)
+    return _weights(own, gram_key("state"), gain=F.col("gain")).union(
+        _weights(nodes.withColumnRenamed("total", "count"), paying, gain=F.log10("backoff"))
     )
 
 
-def _weights(rows: DataFrame, symbol: Column | str, **given: Column | float) -> DataFrame:
-    terms = [F.lit(given.get(name, 0.0)).alias(name) for name in ("known", "root", "gain")]
-    return rows.select(gram_key("state", symbol).alias("gram"), "count", *terms)
+def _weights(rows: DataFrame, gram: Column, **given: Column | float) -> DataFrame:
+    terms = [F.lit(given.get(name, 0.0)).alias(name) for name in _WEIGHTS]
+    return rows.select(gram.alias("gram"), "count", *terms)

@@ -30,7 +30,7 @@ def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) ->
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to the shared folder, and release the shuffle files that produced them."""
-    with _releasing_shuffles(rows.sparkSession):
+    with releasing_shuffles(rows.sparkSession):
         return materialize(rows, label)
 
 
@@ -39,7 +39,7 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
     """Remove what is stored in the block when it ends. Yields a ``store`` for what is to stay."""
 
     def keep(rows: DataFrame, label: str) -> DataFrame:
-        with _releasing_shuffles(spark):
+        with releasing_shuffles(spark):
             return write_table(rows, scratch_folder(spark, label))
 
     with temporary_tables(spark):
@@ -47,7 +47,7 @@ def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], D
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Spark otherwise keeps shuffle files until a garbage collection, so that they pile up."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")

@@ -48,6 +48,35 @@ def test_headers_and_notices_are_recognized_anywhere(spark):
     assert_native(result)
 
 
+def test_wrapped_headers_and_notices_within_lines_are_declared(spark):
+    before, after = prose(1, 3_000), prose(2, 3_000)
+    cases = [
+        (f"{before}. Released under the MIT License. {after}", "MIT"),
+        (f"{before} licensed under CC BY-NC 4.0 {after}", "CC-BY-NC-4.0"),
+        (f"{before}. They lost their driving license under the bridge. {after}", None),
+    ]
+    for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0"):
+        header = wording(name)
+        for shown in (header, f'"""{header}"""\n', header.replace("\n", "\n\n")):
+            cases.append((f"{before}\n{shown}{after}", name))
+    rows = [(n, f"a/{n}.py", text) for n, (text, _) in enumerate(cases)]
+    result = scanned(spark, [*rows, (-1, "a/LICENSE", wording("Apache-2.0"))])
+    found = result.where("doc_id >= 0").orderBy("doc_id").collect()
+    assert [(row.declared, row.license) for row in found] == [
+        (name, name or "Apache-2.0") for _, name in cases
+    ]
+    assert all(row.similarity > 0.99 for row in found[3:])
+
+
+def test_headers_may_be_as_long_as_their_template(spark):
+    clauses = [f"{prose(n, 25)}." for n in range(30)]
+    terms = "\n\n".join([*clauses[:15], "This is the license.", *clauses[15:]])
+    templates = frame(spark, TEMPLATE_SCHEMA, [("Long", terms)])
+    rows = [(1, "x.txt", "\n\n".join(["x = 1\n" * 500, terms, "y = 2\n" * 500]))]
+    [row] = scanned(spark, rows, templates=templates).collect()
+    assert (row.declared, row.similarity) == ("Long", pytest.approx(1))
+
+
 def test_files_inherit_from_the_nearest_folder_above(spark, either_plan):
     cases = [
         (1, "a/LICENSE", wording("MIT"), "MIT", None),

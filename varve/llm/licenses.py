@@ -8,9 +8,10 @@ nothing inherits from the licence file in the nearest folder above it.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.llm.columns import let, text_or_empty
+from varve.llm.columns import let
 from varve.llm.license_templates import TEMPLATE_SCHEMA, standard_templates
 from varve.llm.tables import count_copies, literal_table, look_up, restore_copies, store
+from varve.session import shuffle_partitions
 
 # What a licence file declares if it is like no template.
 UNRECOGNIZED = "NOASSERTION"
@@ -23,6 +24,14 @@ _COMMENT_BLOCK = (
     r"|(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++"
 )
 _PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
+# A sentence ends at its mark, with its paragraph, docstring or comment, or before a line that opens
+# with a capitalized word. A break too many does no harm, since adjacent sentences are joined again.
+_SENTENCE_BREAK = (
+    rf"[.!?](?!\w)|{_PARAGRAPH_BREAK}|\"{{3}}|'{{3}}|/\*|\*/|<!--|-->"
+    r"|\n(?=[^\p{L}\n]*+\p{Lu}\p{Ll})"
+)
+# The words on either side of a cue that make up about one line, where no punctuation sets it off.
+_WORDS_BESIDE_CUE = 8
 _TERM = r"\p{L}+|\d+(?:\.\d+)*+"
 
 
@@ -35,9 +44,10 @@ def scan_licenses(
     that applies to it, the cosine ``similarity`` behind that, and the licence file that it was
     ``inherited_from``, if it was. ``templates`` (``license``, ``text``) replaces the standard ones.
 
-    Whole texts are searched. Where several passages reach ``min_similarity``, or a folder has
-    several licence files, the one with the most matching wording counts. A licence file that
-    matches nothing declares ``UNRECOGNIZED``, and hides the licences further up.
+    Whole texts are searched, however they are wrapped. Where several passages reach
+    ``min_similarity``, or a folder has several licence files, the one with the most matching
+    wording counts; the similarity is that of the file's closest passage for that licence. A licence
+    file that matches nothing declares ``UNRECOGNIZED``, and hides the licences further up.
 
     Other files with a null or empty text can still inherit; one with a null path cannot. Every row
     gives one row, repeats and null ids too. Other columns are ignored.
@@ -50,41 +60,105 @@ def scan_licenses(
         "path",
         F.xxhash64("text").alias("text_hash"),
         is_license_file.alias("is_license_file"),
-        _passages(text_or_empty(), is_license_file).alias("passages"),
+        F.when(F.col("text").rlike(_CUE), F.col("text")).alias("text"),
     )
-    found = store(count_copies(described), "passages")
-    each_passage = found.withColumn("text", F.explode_outer("passages")).drop("passages")
-    distinct = each_passage.select("text").dropna().distinct()
-    matched = store(_best_templates(distinct, templates, min_similarity), "matches")
-
-    keyed = each_passage.withColumn("passage", F.md5("text")).drop("text")
-    judged = look_up(keyed, matched, ["passage"], "left")
-    declared = judged.groupBy(*found.drop("passages").columns).agg(F.max("match").alias("match"))
+    found = store(count_copies(described), "files")
+    source = F.md5("text").alias("source")
+    texts = found.select("text").dropna().distinct().select(source, "text")
+    matched = store(_declarations(texts, templates, min_similarity), "declarations")
+
+    declared = look_up(found.select("*", source).drop("text"), matched, ["source"], "left")
     unknown = F.when(F.col("is_license_file"), _match(F.lit(0.0), F.lit(None), F.lit(UNRECOGNIZED)))
-    return _inherit(store(declared.withColumn("match", F.coalesce("match", unknown)), "declared"))
+    settled = declared.drop("source").withColumn("match", F.coalesce("match", unknown))
+    return _inherit(store(settled, "declared"))
+
+
+def _declarations(texts: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``match`` of each ``source`` text that has a passage close to a template."""
+    index = _template_index(templates)
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "source")
+    parts = spread.select("source", F.explode(_parts(F.col("text"))).alias("text"))
+    passages = store(parts.union(_sentence_runs(spread, templates, index)), "passages")
+    matched = store(
+        _best_templates(passages.select("text").distinct(), index, min_similarity), "matches"
+    )
+    keyed = passages.select("source", F.md5("text").alias("passage"))
+    best = _match(F.max("match.overlap"), F.max("match.similarity"), F.col("license"))
+    return (
+        look_up(keyed, matched, ["passage"], "inner")
+        .withColumn("license", F.col("match.license"))
+        .groupBy("source", "license")
+        .agg(best.alias("match"))
+        .groupBy("source")
+        .agg(F.max("match").alias("match"))
+    )
+
 
+def _parts(text: Column) -> Column:
+    """The whole text, and the line, comment block, paragraph and words around each cue."""
+
+    def around_cues(words: Column) -> Column:
+        def around(word: Column, at: Column) -> Column:
+            first = F.greatest(at - _WORDS_BESIDE_CUE, F.lit(0))
+            near = F.slice(words, first + 1, at - first + _WORDS_BESIDE_CUE + 1)
+            is_cue = F.concat_ws(" ", word, F.get(words, at + 1)).rlike(_CUE)
+            return F.when(is_cue, F.array_join(near, " "))
+
+        return F.transform(words, around)
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """Lines and comment blocks that may be notices; of a licence file also paragraphs and all."""
     parts = F.concat(
+        F.array(text),
         F.split(text, "\n"),
         F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
-        F.when(is_license_file, F.array_append(F.split(text, _PARAGRAPH_BREAK), text)).otherwise(
-            F.array()
-        ),
+        F.split(text, _PARAGRAPH_BREAK),
+        let(F.split(text, r"\s+"), around_cues),
     )
-    return F.when(text.rlike(_CUE), F.array_distinct(F.filter(parts, lambda p: p.rlike(_CUE))))
+    return F.array_distinct(F.filter(parts, lambda part: part.rlike(_CUE)))
 
 
-def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
-    """The damped frequency ``tf`` of each word and word pair, partitioned by ``keys``."""
+def _sentence_runs(texts: DataFrame, templates: DataFrame, index: DataFrame) -> DataFrame:
+    """The runs of adjacent sentences around each cue, also across paragraphs.
+
+    A run begins and ends with a sentence that has a cue or a word pair of some template. It may
+    grow to twice the longest template, which leaves room for names and numbers that were filled in.
+    """
+    pairs = [row.term for row in index.select("term").where(F.col("term").contains(" ")).collect()]
+    longest = templates.agg(F.max(F.size(_words(F.col("text"))))).first()[0] or 0
+    sentence, size = F.col("sentence"), F.size("words")
+    has_pair = F.exists(_pairs(F.col("words")), lambda pair: pair.isin(pairs))
+    along = Window.partitionBy("source").orderBy("number")
+    ahead = Window.partitionBy("source").orderBy("offset").rangeBetween(0, 2 * longest)
+    return (
+        texts.select(
+            "source", F.posexplode(F.split("text", _SENTENCE_BREAK)).alias("number", "sentence")
+        )
+        .withColumn("words", _words(sentence))
+        .where(size > 0)
+        .withColumns({"size": size, "is_edge": sentence.rlike(_CUE) | has_pair})
+        .withColumn("offset", F.sum("size").over(along) - F.col("size"))
+        .withColumn("run", F.collect_list(F.struct("sentence", "is_edge")).over(ahead))
+        .withColumn("has_cue", F.max(sentence.rlike(_CUE)).over(ahead))
+        .where("is_edge AND has_cue")
+        .select("source", "run.sentence", F.posexplode("run.is_edge").alias("last", "ends"))
+        .where("ends")
+        .select("source", F.array_join(F.slice(sentence, 1, F.col("last") + 1), " ").alias("text"))
+        .where(F.col("text").rlike(_CUE))
+    )
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(_TERM), 0)
 
-    def with_pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
-        return F.concat(words, F.array_compact(pairs))
 
-    terms = let(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), 0), with_pairs)
+def _pairs(words: Column) -> Column:
+    following = F.slice(words, 2, F.size(words))
+    pairs = F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
+    return F.array_compact(pairs)
+
+
+def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
+    """The damped frequency ``tf`` of each word and word pair, partitioned by ``keys``."""
+    terms = let(_words(F.col("text")), lambda words: F.concat(words, _pairs(words)))
     each_term = texts.repartition(*keys).select(*keys, F.explode(terms).alias("term"))
     return each_term.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
@@ -106,7 +180,7 @@ def _template_index(templates: DataFrame) -> DataFrame:
     return store(postings, "template-index")
 
 
-def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+def _best_templates(passages: DataFrame, index: DataFrame, min_similarity: float) -> DataFrame:
     """The closest template of each ``passage`` that has a close one.
 
     Terms that no template has, such as a holder's name, count at the lowest weight.
@@ -115,7 +189,7 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("passage")))
     products = (
-        look_up(terms, _template_index(templates), ["term"], "left")
+        look_up(terms, index, ["term"], "left")
         .select("passage", weight.alias("weight"), length.alias("length"), "postings")
         .select("passage", "weight", "length", F.inline("postings"))
         .groupBy("passage", "length", "license", "template")

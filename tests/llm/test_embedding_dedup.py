@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import groups_of, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, bytes_shuffled_by, frame
 from varve.llm.cover_tree import CoverTree, DualTraversal, grow, unit_vectors
 from varve.llm.embedding_dedup import group_similar_vectors
 
@@ -86,3 +86,11 @@ def test_odd_vectors(spark):
 
 def test_no_vectors(spark):
     assert grouped(spark, []).collect() == []
+
+
+def test_the_shuffle_grows_with_the_vectors_where_nothing_can_be_pruned(spark):
+    def shuffled(count):
+        rows = enumerate(np.random.default_rng(5).normal(size=(count, 64)).tolist())
+        return bytes_shuffled_by(spark, lambda: grouped(spark, rows, cell_values=1 << 13).collect())
+
+    assert shuffled(2000) < 5 * shuffled(500)

@@ -106,6 +106,22 @@ def jobs_run_by(spark: SparkSession, work: Callable[[], None]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def stage_total(spark: SparkSession, work: Callable[[], object], metric: str) -> int:
+    """The sum of one of Spark's stage metrics over all jobs that ``work`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    work()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(getattr(status.lastStageAttempt(stage), metric)() for stage in stages)
+
+
+def bytes_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    return stage_total(spark, work, "shuffleWriteBytes")
+
+
 def sql_engine(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view on each table of the folder."""
     engine = duckdb.connect()

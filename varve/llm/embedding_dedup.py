@@ -7,8 +7,10 @@ of near copies is accepted node by node, so its links are counted but never list
 
 The result is exact. Its cost depends on the data: radii prune well where vectors cluster, and not
 at all where they fill many dimensions evenly, so that work then grows with the square of the rows.
+The vectors on disk do not: tasks read the cells from one stored copy.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import count, islice
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.llm.batches import limit_arrow_batches
+from varve.llm.batches import MEGABYTE, limit_arrow_batches
 from varve.llm.columns import uniform
 from varve.llm.cover_tree import (
     SLACK,
@@ -31,13 +33,13 @@ from varve.llm.cover_tree import (
 )
 from varve.llm.tables import look_up, store
 from varve.operators.graph import connected_components
-from varve.session import shuffle_partitions
+from varve.session import checkpoint, shuffle_partitions
 
 THRESHOLD = 0.9
 
 _MAX_CHILDREN = 32
 _CANDIDATE_CENTRES = 256
-_PARTNERS_PER_TILE = 4
+_BLOCK_BYTES = 32 * MEGABYTE
 _CELLS = "node string, points array<long>, parents array<int>, levels array<int>, vectors binary"
 _LINKS = "point long, links long, partner long"
 
@@ -205,15 +207,22 @@ def _links_within(points: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def _traverse(points: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
-    """Run the dual traversal on each pair of cells. A cell meets its partners a few at a time."""
-    cells = points.groupBy("node").applyInArrow(_plant, _CELLS)
-    cells = store(cells, "cells").select("node", F.struct("*").alias("cell"))
-    place = F.row_number().over(Window.partitionBy("b").orderBy("a")) - 1
-    tiled = pairs.withColumn("tile", F.floor(place / _PARTNERS_PER_TILE))
-    tile, tasks = ["b", "tile"], shuffle_partitions(points.sparkSession)
-    visitors = tiled.join(cells.toDF("a", "one"), "a").repartition(tasks, *tile)
-    hosts = tiled.select(*tile).distinct().join(cells.toDF("b", "other"), "b")
-    met = visitors.join(hosts.repartition(tasks, *tile).hint("merge"), tile).select("one", "other")
+    """Run the dual traversal on each pair of cells.
+
+    The cells are stored in blocks, and each task reads two blocks and picks the pairs between them.
+    A join by key would instead shuffle a copy of a cell for every one of its partners.
+    """
+    cells = store(points.groupBy("node").applyInArrow(_plant, _CELLS), "cells")
+    cell_count, size = cells.agg(F.count("*"), F.sum(F.length("vectors"))).first()
+    enough_tasks = min(cell_count, math.isqrt(shuffle_partitions(points.sparkSession)))
+    block_count = max((size or 0) // _BLOCK_BYTES + 1, enough_tasks)
+    partners = pairs.groupBy(F.col("b").alias("node")).agg(F.collect_list("a").alias("partners"))
+    listed = cells.select("node", F.struct("*").alias("cell")).join(partners, "node", "left")
+    blocks = checkpoint(listed.repartition(block_count))
+    hosts = blocks.select(F.col("cell").alias("other"), "partners")
+    visitors = blocks.select(F.col("cell").alias("one")).hint("shuffle_replicate_nl")
+    is_open = F.array_contains("partners", F.col("one.node"))
+    met = hosts.join(visitors, is_open).select("one", "other")
     return met.mapInArrow(partial(_search_cells, threshold=threshold), _LINKS)
 
 

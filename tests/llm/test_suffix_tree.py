@@ -14,9 +14,10 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows, data_folder, settings
+from tests.support import assert_same_rows, data_folder, settings, stage_total
 from varve.llm.jobs import document_likelihoods
 from varve.llm.ngrams import BROADCAST_GRAMS_SETTING
+from varve.llm.shards import SHARD_RECORDS_SETTING
 from varve.llm.suffix_tree import BACKOFFS, SuffixTree, TreeSettings
 
 SETTINGS = TreeSettings(min_divergence=0.05)
@@ -116,3 +117,19 @@ def test_no_documents(spark, tree):
     assert tree.score(nothing).collect() == []
     untrained = SuffixTree.train(nothing).score(documents(spark, [(1, "a b")]))
     assert_same_rows(untrained, [(1, 3, 0, 0.0, 0.0)])
+
+
+def test_many_shards_and_passes_give_the_same_scores(spark):
+    docs, plain = documents(spark, enumerate(TRAINING)), PlainTree(TRAINING)
+    with settings(spark, {SHARD_RECORDS_SETTING: "300"}):
+        sharded = SuffixTree.train(docs, SETTINGS)
+    with settings(spark, {SHARD_RECORDS_SETTING: "40", BROADCAST_GRAMS_SETTING: "0"}):
+        found = sharded.score(docs).orderBy("doc_id").collect()
+    assert [row.score for row in found] == pytest.approx([plain.scores(t)[-1] for t in TRAINING])
+
+
+def test_scoring_shuffles_far_fewer_rows_than_words(spark, tree):
+    docs = documents(spark, [(n, prose(n, 1000)) for n in range(100)])
+    with settings(spark, {BROADCAST_GRAMS_SETTING: "0"}):
+        rows = stage_total(spark, lambda: tree.score(docs).collect(), "shuffleWriteRecords")
+    assert rows < 10_000

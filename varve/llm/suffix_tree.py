@@ -8,7 +8,6 @@ is scored in the longest suffix of its history that is a node.
 
 import math
 from collections.abc import Iterator
-from contextvars import copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -31,6 +30,7 @@ from varve.llm.ngrams import (
     state_after,
     sum_gram_weights,
 )
+from varve.llm.shards import PACKED, by_shard, deal, pack, records_of, shards_for, unpack
 from varve.llm.tables import look_up, releasing_shuffles, store, working_tables
 
 # The shares of its distribution that a node may leave to its parent.
@@ -40,6 +40,19 @@ BACKOFFS = (0.01, 0.1, 0.3, 0.5, 0.7, 0.9, 0.99)
 _GAINING_COUNT = 3
 _WEIGHTS = ("known", "root", "gain")
 
+# The records that the fit of one depth shuffles.
+_SUCCESSOR = np.dtype([("state", "i8"), ("symbol", "i8"), ("count", "i8")])
+_CONTEXT = np.dtype([("state", "i8"), ("parent", "i8"), ("total", "i8")])
+_PRIOR = np.dtype([("gram", "i8"), ("chance", "f8")])
+_IN_CONTEXT = np.dtype([*_SUCCESSOR.descr, ("parent", "i8"), ("total", "i8")])
+_WITH_PRIOR = np.dtype([*_IN_CONTEXT.descr, ("prior", "f8")])
+_FITTED = (
+    "state long, parent long, total long, divergence double, backoff double, "
+    "symbol long, count long, chance double, gain double"
+)
+# Grams that repeat are far fewer than tokens, so they need fewer shards.
+_TOKENS_PER_REPEATED_GRAM = 3
+
 _tokens = partial(Tokens.of, lower_case=True)
 
 
@@ -78,9 +91,7 @@ class SuffixTree:
         """
         spark = docs.sparkSession
         with working_tables(spark) as keep, releasing_shuffles(spark):
-            # Stores in this block's folder, also from within the block of one depth.
-            hand_on = partial(copy_context().run, store)
-            words = store(_successors(docs, 0), "word-counts")
+            words = store(_word_counts(docs), "word-counts")
             tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
             extra = settings.pseudocount
             mass, smoothed = tokens + extra * (kinds + 1), F.col("count") + extra
@@ -91,11 +102,11 @@ class SuffixTree:
                 contexts = _contexts(level)
                 if contexts.isEmpty():
                     break
-                successors = _successors(docs, depth, _sieve(contexts, level)).where("count > 1")
-                with working_tables(spark):
-                    nodes, level = _fit(store(successors, "successors"), contexts, level)
-                    nodes, level = hand_on(nodes, "nodes"), hand_on(level, "chances")
-                tested.append(nodes)
+                with working_tables(spark, hand_on=True) as hand_on:
+                    fitted = hand_on(_fit(docs, depth, tokens, contexts, level), "chances")
+                nodes = fitted.where("backoff IS NOT NULL")
+                level = fitted.drop("total", "divergence", "backoff")
+                tested.append(nodes.select("state", "parent", "total", "divergence", "backoff"))
                 levels.append(level)
 
             retained = []
@@ -148,25 +159,40 @@ def _sieve(contexts: DataFrame, above: DataFrame) -> Broadcast:
     return keys.sparkSession.sparkContext.broadcast(bloom_filter_of(keys, keys.count()))
 
 
-def _successors(docs: DataFrame, depth: int, sieve: Broadcast | None = None) -> DataFrame:
-    """How often each ``symbol`` follows each ``state`` of a depth, in all of ``docs``.
+def _successors(texts: pa.Array, depth: int, sieve: np.ndarray | None = None) -> np.ndarray:
+    """How often each ``symbol`` follows each ``state`` of a depth, in a batch of texts.
 
     A symbol can repeat in a context only if it does in the parent. The ``sieve`` passes all such
     pairs, and spares the shuffle most others.
     """
+    tokens = _tokens(texts)
+    *shorter, state = tokens.states(depth)
+    wanted = np.arange(len(state))
+    if sieve is not None:
+        for keys in (state, shorter[-1] ^ tokens.symbols):
+            wanted, _ = possible_keys(sieve, wanted, keys[wanted])
+    return _tally(state.view(np.int64)[wanted], tokens.symbols.view(np.int64)[wanted])
+
+
+def _tally(state: np.ndarray, symbol: np.ndarray, count: np.ndarray | None = None) -> np.ndarray:
+    gram, example = _distinct(state ^ symbol)
+    return records_of(_SUCCESSOR, state[example], symbol[example], np.bincount(gram, count))
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each key among the distinct ones, and one place where each of those occurs."""
+    numbers, distinct = pd.factorize(np.ascontiguousarray(keys))
+    example = np.empty(len(distinct), np.int64)
+    example[numbers] = np.arange(len(keys))
+    return numbers, example
+
+
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """The successors of the root."""
 
     def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tokens = _tokens(batch["text"])
-        *shorter, state = tokens.states(depth)
-        wanted = np.arange(len(state))
-        if sieve is not None:
-            for keys in (state, shorter[-1] ^ tokens.symbols):
-                wanted, _ = possible_keys(sieve.value, wanted, keys[wanted])
-        state, symbol = state.view(np.int64), tokens.symbols.view(np.int64)
-        gram, distinct = pd.factorize(state[wanted] ^ symbol[wanted])
-        example = np.empty(len(distinct), np.int64)
-        example[gram] = wanted
-        yield {"state": state[example], "symbol": symbol[example], "count": np.bincount(gram)}
+        words = _successors(batch["text"], 0)
+        yield {name: words[name].copy() for name in _SUCCESSOR.names}
 
     schema = "state long, symbol long, count long"
     partial_counts = map_batches(docs.select("text"), counted, schema, size=4 * MEGABYTE)
@@ -187,39 +213,85 @@ def _contexts(level: DataFrame) -> DataFrame:
     )
 
 
-def _fit(successors: DataFrame, contexts: DataFrame, above: DataFrame) -> tuple[DataFrame, ...]:
-    """Smooth and test the nodes of one depth. Returns them, and their symbols with a ``chance``.
+def _fit(
+    docs: DataFrame, depth: int, tokens: int, contexts: DataFrame, above: DataFrame
+) -> DataFrame:
+    """The symbols of the nodes of one depth, each with its ``chance``.
+
+    Successors are grouped by gram to be counted, by state to meet their context, by their parent's
+    gram to meet its chance, and by state again to be tested. One row per node holds the outcome.
+    """
+    sieve, spark = _sieve(contexts, above), docs.sparkSession
+    many, few = shards_for(spark, tokens), shards_for(spark, tokens // _TOKENS_PER_REPEATED_GRAM)
+
+    def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
+        seen = _successors(batch["text"], depth, sieve.value)
+        yield deal(seen, seen["state"] ^ seen["symbol"], many)
+
+    def repeated(partial_counts: pa.Table) -> pa.Table:
+        seen = unpack(partial_counts, _SUCCESSOR)
+        seen = _tally(seen["state"], seen["symbol"], seen["count"])
+        seen = seen.compress(seen["count"] > 1)
+        return pa.table(deal(seen, seen["state"], few))
+
+    def in_context(successors: pa.Table, known: pa.Table) -> pa.Table:
+        seen, own = unpack(successors, _SUCCESSOR), unpack(known, _CONTEXT)
+        gaining = seen["state"][seen["count"] >= _GAINING_COUNT]
+        own = own.compress(pd.Index(own["state"].copy()).isin(gaining))
+        seen = _joined(_IN_CONTEXT, seen, seen["state"].copy(), own)
+        return pa.table(deal(seen, seen["parent"] ^ seen["symbol"], few))
+
+    def with_prior(successors: pa.Table, known: pa.Table) -> pa.Table:
+        seen = unpack(successors, _IN_CONTEXT)
+        seen = _joined(_WITH_PRIOR, seen, seen["parent"] ^ seen["symbol"], unpack(known, _PRIOR))
+        return pa.table(deal(seen, seen["state"], few))
+
+    priors = above.select(gram_key("state").alias("gram"), "chance")
+    rows = map_batches(docs.select("text"), counted, PACKED, size=2 * MEGABYTE)
+    rows = store(by_shard(rows, many).applyInArrow(repeated, PACKED), "successors")
+    for join, table, layout in ((in_context, contexts, _CONTEXT), (with_prior, priors, _PRIOR)):
+        met = by_shard(rows, few).cogroup(by_shard(pack(table, layout, few), few))
+        rows = met.applyInArrow(join, PACKED)
+    return by_shard(rows, few).applyInArrow(_smooth, _FITTED)
+
+
+def _joined(layout: np.dtype, rows: np.ndarray, keys: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The ``rows`` whose key is the first field of an ``other`` record, with its further fields."""
+    key, *further = other.dtype.names
+    match = pd.Index(other[key].copy()).get_indexer(keys)
+    rows, other = rows.compress(match >= 0), other.take(match[match >= 0])
+    return records_of(layout, *(rows[n] for n in rows.dtype.names), *(other[n] for n in further))
+
+
+def _smooth(symbols: pa.Table) -> pa.Table:
+    """Smooth and test the nodes of one shard.
 
     A node shares ``1 - backoff`` among the repeated sightings of its symbols, and leaves the rest
     to its parent. Its divergence from the parent is estimated by leaving out one sighting at a
     time, since among thousands of rare words every context would otherwise look informative. The
     backoff is the one with the greatest such divergence.
     """
-    count, prior, repeats = F.col("count"), F.col("prior"), F.col("repeats")
-    sightings = F.sum(count - 1).alias("repeats"), F.max(count).alias("most")
-    gaining = successors.groupBy("state").agg(*sightings).where(F.col("most") >= _GAINING_COUNT)
-    candidates = store(gaining.drop("most").join(contexts, "state"), "contexts")
-    priors = above.select(F.col("state").alias("parent"), "symbol", F.col("chance").alias("prior"))
-    described = store(look_up(successors, candidates, ["state"], "inner"), "context-symbols")
-    symbols = store(look_up(described, priors, ["parent", "symbol"], "inner"), "node-symbols")
-
-    def trial(backoff: float) -> Column:
-        left_out = (count - 2) / F.greatest(repeats - 1, F.lit(1))
-        gain = F.sum(count * F.log((1 - backoff) * left_out / prior / backoff + 1))
-        divergence = gain / F.col("total") + math.log(backoff)
-        return F.struct(divergence.alias("divergence"), F.lit(backoff).alias("backoff"))
-
-    best = F.greatest(*map(trial, BACKOFFS)).alias("best")
-    tested = symbols.groupBy("state", "parent", "total").agg(best)
-    nodes = store(tested.select("state", "parent", "total", "best.*"), "nodes")
-    chance = (1 - F.col("backoff")) * (count - 1) / repeats + F.col("backoff") * prior
-    return nodes, look_up(symbols, nodes.select("state", "backoff"), ["state"], "inner").select(
-        "state",
-        "parent",
-        "symbol",
-        "count",
-        chance.alias("chance"),
-        F.log10(chance / F.col("backoff") / prior).alias("gain"),
+    seen = unpack(symbols, _WITH_PRIOR)
+    (node, example), count, prior = _distinct(seen["state"]), seen["count"], seen["prior"]
+    repeats = np.bincount(node, count - 1)[node]
+    left_out = (count - 2) / np.maximum(repeats - 1, 1)
+
+    def trial(backoff: float) -> np.ndarray:
+        gain = np.bincount(node, count * np.log((1 - backoff) * left_out / prior / backoff + 1))
+        return gain / seen["total"][example] + math.log(backoff)
+
+    divergences = np.array([trial(backoff) for backoff in BACKOFFS])
+    backoff = np.array(BACKOFFS)[divergences.argmax(axis=0)][node]
+    chance = (1 - backoff) * (count - 1) / repeats + backoff * prior
+    others = example[node] != np.arange(len(seen))
+    return pa.table(
+        {
+            **{name: seen[name].copy() for name in _IN_CONTEXT.names},
+            "divergence": pa.array(divergences.max(axis=0)[node], mask=others),
+            "backoff": pa.array(backoff, mask=others),
+            "chance": chance,
+            "gain": np.log10(chance / backoff / prior),
+        }
     )
 
 

@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, data_folder, frame, settings
 from varve.llm.kneser_ney import KneserNey
 from varve.llm.ngrams import BROADCAST_GRAMS_SETTING
 from varve.llm.quality import classify_quality, drop_low_quality
+from varve.llm.shards import SHARD_RECORDS_SETTING
 from varve.llm.tables import read_table
 
 START, END, UNKNOWN = " start", " end", " unknown"
@@ -94,3 +95,11 @@ def test_odd_rows_and_languages_without_trusted_text(spark):
 def test_nothing_to_learn_from(spark, rows):
     verdicts = classify_quality(documents(spark, rows), frame(spark, "doc_id long", []))
     assert_same_rows(verdicts, [(1, "en", 3, 1.0, None, True)] * len(rows))
+
+
+def test_the_model_learns_from_half_of_the_trusted_documents_however_many(spark):
+    docs = documents(spark, [(n, f"a{n} b{n} c{n}") for n in range(6000)])
+    with settings(spark, {SHARD_RECORDS_SETTING: "3000"}):
+        perplexities = [row.perplexity for row in classify_quality(docs, docs).collect()]
+    unseen = max(perplexities)
+    assert sum(perplexity < unseen / 10 for perplexity in perplexities) == 3000

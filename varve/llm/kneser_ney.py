@@ -20,12 +20,15 @@ from varve.llm.ngrams import (
     state_after,
     sum_gram_weights,
 )
+from varve.llm.shards import shards_for
 from varve.llm.tables import store, working_tables
 
 # The discounts of counts 1, 2 and 3 or more, where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The expected count of a gram that nothing but its own single sighting speaks for.
 _LEAST_EXPECTED = 1e-6
+# Many grams are joined in several slices, so that only one's shuffles are on disk at a time.
+_SHARDS_PER_SLICE, _MAX_SLICES = 4, 4
 
 
 @dataclass(frozen=True)
@@ -47,30 +50,23 @@ class KneserNey:
         if order < 1:
             raise ValueError("the order must be at least 1")
         with working_tables(docs.sparkSession) as keep:
-            counts = _discounted(_adjusted_counts(docs, order))
-            totals = counts.groupBy("state").agg(
-                F.count("*").alias("kinds"),
-                F.sum("adjusted").alias("total"),
-                (F.sum("discount") / F.sum("adjusted")).alias("backoff"),
-            )
-            states = store(totals, "states")
-            own = (F.col("adjusted") - F.col("discount")) / F.col("total")
-            shares = counts.join(states, "state").select(
-                "depth",
-                gram_key("state").alias("gram"),
-                gram_key("shorter").alias("suffix"),
-                "count",
-                "total",
-                own.alias("own"),
-                "backoff",
-            )
-            unknown_word, opening = _constants(states, order)
-            gains = _interpolate(store(shares, "shares"), order, unknown_word)
-
-            backoffs = states.select(gram_before(F.col("state")).alias("gram"), "backoff")
-            weight = F.log10(F.col("gain") * F.coalesce("backoff", F.lit(1.0))).alias("weight")
-            weights = gains.join(backoffs, "gram", "left").select("gram", "count", weight)
-            return cls(order, keep(weights, "kneser-ney"), math.log10(unknown_word), opening)
+            levels = _discounted(_adjusted_counts(docs, order))
+            states = [store(_states(level), "states") for level in levels]
+            unknown_word, opening = _constants(reduce(DataFrame.union, states), order)
+
+            lower, weights = unknown_word, []
+            for level, own, following in zip(levels, states, states[1:]):
+                grams = store(_interpolate(level, own, lower), "probabilities")
+                backoffs = following.select(gram_before(F.col("state")).alias("gram"), "backoff")
+                weight = F.log10(F.col("gain") * F.coalesce("backoff", F.lit(1.0))).alias("weight")
+                weighted = grams.join(backoffs, "gram", "left").select("gram", "count", weight)
+                weights.append(keep(weighted, "kneser-ney"))
+                lower = grams.select(F.col("gram").alias("suffix"), "probability")
+            for part in _slices(levels[-1]):
+                grams = _interpolate(levels[-1].where(part), states[-1].where(part), lower)
+                weighted = grams.select("gram", "count", F.log10("gain").alias("weight"))
+                weights.append(keep(weighted, "kneser-ney"))
+        return cls(order, reduce(DataFrame.union, weights), math.log10(unknown_word), opening)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``text_hash``, ``n_tokens`` (with its end) and ``perplexity``."""
@@ -97,8 +93,8 @@ def _grams(tokens: Tokens, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]
     return ((text, state ^ tokens.symbols) for state in tokens.states(order - 1))
 
 
-def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
-    """The grams of every order. Below the highest, ``adjusted`` counts distinct words before."""
+def _adjusted_counts(docs: DataFrame, order: int) -> list[DataFrame]:
+    """The grams of each order. Below the highest, ``adjusted`` counts distinct words before."""
     states = [f"state_{depth}" for depth in range(order)]
 
     def histories(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -113,21 +109,22 @@ def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
         longer = longer.groupBy(*states[: depth + 1], "symbol").agg(
             F.count("*").alias("adjusted"), F.sum("count").alias("count")
         )
-        if depth == order - 1:
-            longer = store(longer, "highest-grams")
+        longer = store(longer, "gram-counts")
         state, shorter = F.col(states[depth]), F.col(states[max(depth - 1, 0)])
         history = [F.lit(depth).alias("depth"), state.alias("state"), shorter.alias("shorter")]
-        levels.append(longer.select(*history, "symbol", "count", "adjusted"))
-    return store(reduce(DataFrame.union, levels), "gram-counts")
+        levels.insert(0, longer.select(*history, "symbol", "count", "adjusted"))
+    return levels
 
 
-def _discounted(counts: DataFrame) -> DataFrame:
+def _discounted(levels: list[DataFrame]) -> list[DataFrame]:
+    counts = reduce(DataFrame.union, levels)
     rare = counts.where("adjusted <= 4").groupBy("depth", "adjusted").count().collect()
-    discounts = F.lit(list(_FALLBACK_DISCOUNTS))
-    for depth in {row.depth for row in rare}:
+
+    def discount(depth: int) -> Column:
         seen = {row.adjusted: row["count"] for row in rare if row.depth == depth}
-        discounts = F.when(F.col("depth") == depth, F.lit(_discounts(seen))).otherwise(discounts)
-    return counts.withColumn("discount", discounts[F.least("adjusted", F.lit(3)) - 1])
+        return F.lit(_discounts(seen))[F.least("adjusted", F.lit(3)) - 1]
+
+    return [level.withColumn("discount", discount(depth)) for depth, level in enumerate(levels)]
 
 
 def _discounts(seen: Mapping[int, int]) -> list[float]:
@@ -140,6 +137,20 @@ def _discounts(seen: Mapping[int, int]) -> list[float]:
     return list(_FALLBACK_DISCOUNTS)
 
 
+def _states(level: DataFrame) -> DataFrame:
+    return level.groupBy("state").agg(
+        F.count("*").alias("kinds"),
+        F.sum("adjusted").alias("total"),
+        (F.sum("discount") / F.sum("adjusted")).alias("backoff"),
+    )
+
+
+def _slices(level: DataFrame) -> list[Column]:
+    """Conditions of which each ``state`` meets exactly one."""
+    count = min(shards_for(level.sparkSession, level.count()) // _SHARDS_PER_SLICE + 1, _MAX_SLICES)
+    return [F.pmod("state", F.lit(count)) == number for number in range(count)]
+
+
 def _constants(states: DataFrame, order: int) -> tuple[float, float]:
     """The probability of an unknown word, and the log10 cost of backing off at a text's start."""
     opening: list[Column] = [F.lit(0).cast("long")]
@@ -151,21 +162,24 @@ def _constants(states: DataFrame, order: int) -> tuple[float, float]:
     return unknown_word, sum(math.log10(row.backoff) for row in found.values())
 
 
-def _interpolate(shares: DataFrame, order: int, unknown_word: float) -> DataFrame:
-    """Each gram's ``gain``: its probability over what backing off alone would give it.
+def _interpolate(level: DataFrame, states: DataFrame, lower: DataFrame | float) -> DataFrame:
+    """Each gram's ``probability``, and its ``gain`` over what backing off alone would give it.
 
-    Its ``count`` becomes the one to expect in as much new text, leaving one sighting out. Most
+    ``lower`` is the ``probability`` of each ``suffix`` or, below single words, of an unknown word.
+    A gram's ``count`` becomes the one to expect in as much new text, leaving one sighting out. Most
     grams were seen just once, and this tells which of those are worth a place in the broadcast.
     """
-    level = shares.where("depth = 0").withColumn("backed_off", F.lit(unknown_word))
-    probability = F.col("own") + F.col("backed_off")
-    gain = (probability / F.col("backed_off")).alias("gain")
-    recurrences = F.col("count") - 1 + (F.col("total") - 1) * F.col("backed_off")
-    expected = F.greatest(recurrences, F.lit(_LEAST_EXPECTED)).alias("count")
-    gains = level.select("gram", expected, gain)
-    for depth in range(1, order):
-        lower = level.select(F.col("gram").alias("suffix"), probability.alias("lower"))
-        joined = shares.where(F.col("depth") == depth).join(lower, "suffix")
-        level = joined.withColumn("backed_off", F.col("backoff") * F.col("lower")).drop("lower")
-        gains = gains.union(level.select("gram", expected, gain))
-    return gains
+    keys = gram_key("state").alias("gram"), gram_key("shorter").alias("suffix")
+    grams = level.join(states, "state").select("*", *keys)
+    if isinstance(lower, DataFrame):
+        grams, backed_off = grams.join(lower, "suffix"), F.col("backoff") * F.col("probability")
+    else:
+        backed_off = F.lit(lower)
+    probability = (F.col("adjusted") - F.col("discount")) / F.col("total") + backed_off
+    recurrences = F.col("count") - 1 + (F.col("total") - 1) * backed_off
+    return grams.select(
+        "gram",
+        F.greatest(recurrences, F.lit(_LEAST_EXPECTED)).cast("float").alias("count"),
+        probability.alias("probability"),
+        (probability / backed_off).alias("gain"),
+    )

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.columns import DOCUMENT_KEY, doc_order, document_key, null_safe, packed
 from varve.llm.kneser_ney import KneserNey
 from varve.llm.tables import look_up, store
+from varve.operators.sequence import surrogate_key
 
 # Quantiles are exact to this many steps per factor of ten in perplexity.
 _STEPS_PER_DECADE = 1000
@@ -19,20 +20,19 @@ _SHORTEST_EVIDENCE = 10
 class QualitySettings:
     """How the classifier is fitted.
 
-    The model of the given ``order`` learns from half of the trusted documents, but from no more
-    than ``max_training_documents``, chosen by a hash of their ids. All other trusted documents set
-    their language's ceiling, the ``quantile`` of their perplexities. The perplexity of a short text
-    is noisy, so one of ``n`` tokens may exceed that by a factor of ``10 ** (leeway / sqrt(n))``.
+    The model of the given ``order`` learns from half of the trusted documents, however many they
+    are. The other half, which it must not have seen, sets each language's ceiling, the ``quantile``
+    of their perplexities. A hash of the ids draws the halves. The perplexity of a short text is
+    noisy, so one of ``n`` tokens may exceed its ceiling by a factor ``10 ** (leeway / sqrt(n))``.
     """
 
     order: int = 3
-    max_training_documents: int = 2500
     quantile: float = 0.99
     leeway: float = 1.5
 
     def __post_init__(self) -> None:
-        if not 0 < self.quantile <= 1 or self.max_training_documents < 1:
-            raise ValueError("the quantile must be in (0, 1], and the sample not empty")
+        if not 0 < self.quantile <= 1:
+            raise ValueError("the quantile must be in (0, 1]")
 
 
 def classify_quality(
@@ -65,16 +65,15 @@ def _language() -> Column:
 
 def _judge(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
     listed = trusted.select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    listed = store(listed, "trusted")
-    sample_size = min(settings.max_training_documents, (listed.count() + 1) // 2)
-    sample = listed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_size)
-    training = F.broadcast(store(sample, "training-sample"))
+    ranked = surrogate_key(store(listed, "trusted"), [F.xxhash64("doc_id"), "doc_id"], "rank")
+    trains = F.col("rank") <= (ranked.count() + 1) // 2
+    training = store(ranked.where(trains).select("doc_id"), "training-ids")
     texts = _without_boilerplate(docs.join(training, "doc_id", "left_semi"))
     model = KneserNey.train(texts, settings.order)
 
     scores = store(model.score(docs.select("doc_id", "lang", "text")), "perplexities")
     scores = scores.select("*", _language())
-    held_out = listed.join(training, "doc_id", "left_anti")
+    held_out = ranked.where(~trains).select("doc_id")
     calibrating = scores.where("n_tokens > 1").join(held_out, "doc_id", "left_semi")
     quantiles = store(_quantiles(calibrating, settings.quantile), "quantiles")
 
@@ -92,15 +91,16 @@ def _judge(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> Da
     )
 
 
-def _without_boilerplate(sample: DataFrame) -> DataFrame:
-    """The sample's texts without the lines that several of them share.
+def _without_boilerplate(docs: DataFrame) -> DataFrame:
+    """The texts without the lines that several of them share.
 
     A model would learn those by heart, and then forgive whatever else a text holds beside them.
     """
-    lines = sample.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    same_line = Window.partitionBy("line")
-    is_own = F.min("doc_id").over(same_line) == F.max("doc_id").over(same_line)
-    own = lines.where("line <> ''").withColumn("is_own", is_own).where("is_own")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = lines.where("line <> ''").withColumn("line_hash", F.xxhash64("line"))
+    owners = lines.groupBy("line_hash").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
+    shared = store(owners.where("several").select("line_hash"), "shared-lines")
+    own = look_up(lines, shared, ["line_hash"], "left_anti")
     in_order = F.sort_array(F.collect_set(F.struct("place", "line")))["line"]
     return own.groupBy("doc_id").agg(F.array_join(in_order, "\n").alias("text"))
 

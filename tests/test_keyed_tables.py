@@ -57,3 +57,16 @@ def test_an_old_fetch_under_a_new_id_changes_no_point(spark, tmp_path):
         store.read().drop("metric", "series_date"),
         [("A", 11.0, at(1), at(8), 1), ("B", 1.0, at(1), at(1), 0)],
     )
+
+
+def test_a_complete_batch_replaces_all_live_rows_also_through_folds(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id"], F.col("value") > 0, batches_per_fold=2)
+    name, live, sealed = f"{namespace_for(str(tmp_path))}.rows", [], []
+    for batch_id in range(1, 8):
+        complete, rows = batch_id in (2, 5), [(batch_id, 1), (batch_id, -1)]
+        live, sealed = [*([] if complete else live), rows[0]], [*sealed, rows[1]]
+        table.commit(batch_id, frame(spark, SCHEMA, rows), complete=complete)
+        assert_same_rows(table.read(), live + sealed)
+    assert [batch for batch, part in table.stored_parts() if part == "live"] == [6, 7]
+    publish_table(table, name, SCHEMA.names)
+    assert_same_rows(spark.newSession().table(name), live + sealed)

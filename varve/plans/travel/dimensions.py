@@ -75,8 +75,9 @@ class TravelDimensions:
     """The history and latest-state tables in one folder, and the rows that came too late for them.
 
     A version records the batch that added it in ``added_in``, and a latest-state row the load day
-    that inserted it in ``inserted_on``. A batch writes only the rows of its own people. Applying a
-    batch id a second time does nothing. Given ``names``, each finished batch is published.
+    that inserted it in ``inserted_on``. A batch writes only the rows of its own people, unless it
+    is a bulk load, which writes all live rows instead of searching them. Applying a batch id a
+    second time does nothing. Given ``names``, each finished batch is published.
     """
 
     def __init__(self, spark: SparkSession, folder: str, names: TableNames | None = None):
@@ -122,9 +123,10 @@ class TravelDimensions:
         """
         if not self.history.has_batch(batch_id):
             batch = as_versions(raw).withColumn("added_in", F.lit(batch_id).cast(LONG))
-            touched = self.history.read_for(batch)
+            bulk = self.history.is_bulk(batch)
+            touched = self.history.read_live() if bulk else self.history.read_for(batch)
             updated = scd2_by_date(touched, batch, VERSIONS, provisional=F.isnotnull("added_in"))
-            self.history.commit(batch_id, updated, set_aside=F.isnull(VERSIONS.end))
+            self.history.commit(batch_id, updated, set_aside=F.isnull(VERSIONS.end), complete=bulk)
         self.late_rows.take_batch(batch_id, self.history.set_aside_path(batch_id))
 
     def update_latest(self, batch_id: int) -> None:
@@ -132,16 +134,22 @@ class TravelDimensions:
         if self.latest.has_batch(batch_id):
             return
         winners = self.history.read_batch(batch_id).where(VERSIONS.has_length())
-        offers = added = winners.where(F.col("added_in") == batch_id)
-        touched = self.latest.read_for(added)
-        if self.latest.batch_ids():
-            # A continued day may have another winner, whose name the person is then inserted with.
-            load_days = added.agg(F.collect_set(VERSIONS.start())).first()[0]
-            on_load_day = VERSIONS.start().isin(load_days)
-            is_first_day = F.col("inserted_on").eqNullSafe(VERSIONS.start())
-            touched = touched.where(~(is_first_day & on_load_day))
-            of_those_days = winners.where(F.isnotnull("added_in") & on_load_day)
-            offers = rows_of_keys(of_those_days, added, PERSON)
+        added = winners.where(F.col("added_in") == batch_id)
+        if not self.latest.batch_ids():
+            self.latest.commit(batch_id, _merge(self.latest.read_live(), added, null_safe=True))
+            return
+        load_days = added.agg(F.collect_set(VERSIONS.start())).first()[0]
+        on_load_day = VERSIONS.start().isin(load_days)
+        is_first_day = F.col("inserted_on").eqNullSafe(VERSIONS.start())
+        of_those_days = winners.where(F.isnotnull("added_in") & on_load_day)
+        if self.latest.is_bulk(added):
+            live, earlier = self.latest.read_live(), F.col("added_in") != batch_id
+            if live.where(on_load_day).isEmpty() and of_those_days.where(earlier).isEmpty():
+                self.latest.commit(batch_id, _merge(live, added, null_safe=True), complete=True)
+                return
+        # A continued day may have another winner, whose name the person is then inserted with.
+        touched = self.latest.read_for(added).where(~(is_first_day & on_load_day))
+        offers = rows_of_keys(of_those_days, added, PERSON)
         self.latest.commit(batch_id, _merge(touched, offers, null_safe=True))
 
     def backfill(self, batch_id: int) -> None:

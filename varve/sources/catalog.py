@@ -83,20 +83,26 @@ def publish_table(table: KeyedTable, name: str, columns: Sequence[str]) -> None:
         added = " ".join(f"PARTITION (batch = {batch}, part = '{part}')" for batch, part in stored)
         table.spark.sql(f"ALTER TABLE {source} ADD IF NOT EXISTS {added}")
 
-    layers = sorted({batch for batch, _ in stored})
-    in_use, in_newer = (f"batch IN ({', '.join(map(str, [-1, *layers[n:]]))})" for n in (0, 1))
+    sealed = [batch for batch, part in stored if part == "sealed"]
+    layers = sorted({batch for batch, part in stored if part != "sealed"})
+    in_sealed, in_use, in_newer = (
+        f"batch IN ({', '.join(map(str, ids))})" if ids else "false"
+        for ids in (sealed, layers, layers[1:])
+    )
+    shown = ", ".join(map(_identifier, columns))
     keys = [_identifier(key) for key in table.keys]
     table.spark.sql(
         f"""
         {"ALTER" if table.spark.catalog.tableExists(name) else "CREATE"} VIEW
         {_identifier(namespace, view)} AS
-        SELECT {", ".join(map(_identifier, columns))}
-        FROM (SELECT * FROM {source} WHERE {in_use} AND part IN ('live', 'sealed')) stored
+        SELECT {shown} FROM {source} WHERE {in_sealed} AND part = 'sealed'
+        UNION ALL
+        SELECT {shown} FROM (SELECT * FROM {source} WHERE {in_use} AND part = 'live') stored
         LEFT ANTI JOIN (
             SELECT {", ".join(keys)}, max(batch) AS batch FROM {source}
             WHERE {in_newer} AND part IN ('live', 'cleared') GROUP BY ALL
         ) newer ON {" AND ".join(f"stored.{key} <=> newer.{key}" for key in keys)}
-            AND stored.part = 'live' AND stored.batch < newer.batch
+            AND stored.batch < newer.batch
         """
     )
 

@@ -4,6 +4,9 @@ Each batch is a *layer*. Its live rows replace the live rows that their keys hav
 while sealed rows are only ever added. So that layers stay few, every 8th batch also takes in the
 seven before it, every 64th the 63 before it, and so on. A row is thus written again once per
 eightfold growth in the number of batches, instead of by every batch.
+
+A bulk load touches so many keys that picking them out costs more than writing all live rows again.
+Its layer can be *complete*: readers then need only the sealed rows of older layers.
 """
 
 import re
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.filesystem import Location
-from varve.operators.skew import lookup_join, rows_of_keys
+from varve.operators.skew import has_many_rows, lookup_join, rows_of_keys
 from varve.schemas import LONG, TEXT, schema_of
 from varve.sources.tables import INITIAL_BATCH, BatchTable, no_rows
 
@@ -23,12 +26,17 @@ BATCHES_PER_FOLD = 8
 
 # Markers in a batch: the first id that it takes in, and that it was written as a whole new table.
 _SINCE, _REWRITTEN = "_since", "_rewritten"
+# The marker of a batch that holds all live rows.
+_COMPLETE = "_complete"
+# A bulk load has a row for every so many live rows, which bounds what it writes beyond its own.
+_LIVE_ROWS_PER_BULK_ROW = 8
 
 
 class _Layer(NamedTuple):
     batch: int
     since: int
     parts: set[str]
+    is_complete: bool
 
 
 class KeyedTable(BatchTable):
@@ -85,6 +93,12 @@ class KeyedTable(BatchTable):
         live = self.read_live(before)
         return rows_of_keys(live, batch, self.keys) if self.batch_ids(before) else live
 
+    def is_bulk(self, batch: DataFrame) -> bool:
+        """Whether ``batch`` is too long to broadcast, and not much shorter than the live table."""
+        if not (stored := self.stored_parts()) or not has_many_rows(batch):
+            return False
+        return batch.count() * _LIVE_ROWS_PER_BULK_ROW >= self._rows(stored, "live").count()
+
     def commit(
         self,
         batch_id: int,
@@ -93,12 +107,14 @@ class KeyedTable(BatchTable):
         cleared: DataFrame | None = None,
         keep_live: Column | bool = False,
         set_aside: Column | bool = False,
+        complete: bool = False,
     ) -> None:
         """Replace the live rows of the keys that have live ``rows``, and add the sealed ones.
 
         The keys in ``cleared`` lose their live rows even if they get no new ones. ``keep_live``
         delays the sealing of some rows. Rows that are ``set_aside`` do not join the table: the same
         write puts them into :meth:`set_aside_path`, from where a quarantine can take them.
+        If ``rows`` are ``complete``, they replace the live rows of all keys.
         """
         if self.has_batch(batch_id):
             return
@@ -107,12 +123,17 @@ class KeyedTable(BatchTable):
             marks = cleared.select(*self.keys, F.lit("cleared").alias("part")).distinct()
             layer = layer.unionByName(marks, allowMissingColumns=True)
         since = self._fold_start(batch_id)
-        if folded := [(batch, part) for batch, part in stored if batch >= since]:
-            older = self._rows(folded, "live", "cleared", "sealed")
+        folded = [(batch, part) for batch, part in stored if batch >= since]
+        if folded and not complete:
+            older = self._rows(folded, "live", "cleared")
             both = older.unionByName(layer.withColumn("batch", F.lit(batch_id).cast(LONG)))
             layer = self._newest(both, both.where("part IN ('live', 'cleared')"))
             layer = layer.where("part <> 'cleared'") if folded == stored else layer
-        self._save(batch_id, layer, f"{_SINCE}={since}")
+        if folded:
+            layer = layer.unionByName(self._rows(folded, "sealed"), allowMissingColumns=True)
+        if since < batch_id:
+            complete |= any(old.is_complete for old in self._layers(batch_id) if old.batch >= since)
+        self._save(batch_id, layer, f"{_SINCE}={since}", *([_COMPLETE] if complete else []))
 
     def rewrite(self, batch_id: int, rows: DataFrame) -> None:
         """Replace all rows, the sealed ones too. Readers need no earlier batch afterwards."""
@@ -128,8 +149,12 @@ class KeyedTable(BatchTable):
 
     def stored_parts(self, before: int | None = None) -> list[tuple[int, str]]:
         """The batch and name of each ``part=`` folder that readers need. The others may go."""
-        layers = self._layers(before)
-        return sorted((layer.batch, part) for layer in layers for part in layer.parts - {"aside"})
+        stored, needed = [], {"live", "cleared", "sealed"}
+        for layer in self._layers(before):
+            stored += [(layer.batch, part) for part in layer.parts & needed]
+            if layer.is_complete:
+                needed = {"sealed"}
+        return sorted(stored)
 
     def _layers(self, before: int | None) -> Iterator[_Layer]:
         """The batches that no later one has taken in, newest first. Only those are looked into."""
@@ -142,7 +167,7 @@ class KeyedTable(BatchTable):
                 if not (since := re.search(rf"{_SINCE}=(\d+)", found)):
                     raise ValueError(f"{self.batch_path(batch)} is no batch of a keyed table")
                 before = int(since[1])
-                yield _Layer(batch, before, set(re.findall(r"part=(\w+)", found)))
+                yield _Layer(batch, before, set(re.findall(r"part=(\w+)", found)), _COMPLETE in found)
 
     def _fold_start(self, batch_id: int) -> int:
         """The first id that a batch takes in. Ids may have been skipped since the last one."""
@@ -162,7 +187,8 @@ class KeyedTable(BatchTable):
 
     def _live_rows(self, stored: Sequence[tuple[int, str]]) -> DataFrame:
         live = self._rows(stored, "live")
-        if newer := [(batch, part) for batch, part in stored if batch > stored[0][0]]:
+        unsealed = [(batch, part) for batch, part in stored if part != "sealed"]
+        if newer := [(batch, part) for batch, part in unsealed if batch > unsealed[0][0]]:
             live = self._newest(live, self._rows(newer, "live", "cleared"))
         return live.select(*self.schema.names)
 

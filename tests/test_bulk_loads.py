@@ -1,9 +1,12 @@
 """Loads that touch much of the travel tables, against the same loads applied key by key."""
 
-from tests.support import assert_same_rows, at, day, frame, settings
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, at, day, frame, settings, stage_total
 from varve.operators.skew import BROADCAST_ROWS_SETTING
 from varve.plans.datasets import TRAVEL_RAW
 from varve.plans.travel.dimensions import TravelDimensions
+from varve.session import write_table
 
 EVERY_LOAD_IS_LONG = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -28,3 +31,18 @@ def test_bulk_loads_leave_one_layer_of_live_rows(spark, tmp_path):
     assert_same_rows(bulk.latest.read(), keyed.latest.read())
     for table in (bulk.history, bulk.latest):
         assert [batch for batch, part in table.stored_parts() if part == "live"] == [4]
+
+
+def test_the_people_of_a_bulk_load_are_not_collected_for_a_broadcast(spark, tmp_path):
+    tables, count = TravelDimensions(spark, str(tmp_path / "tables")), 40_000
+    person = F.substring(F.md5(F.col("id").cast("string")), 1, 10).alias("person_id")
+    people = spark.range(count, numPartitions=1).select(person)
+
+    def load(number):
+        raw = people.crossJoin(trips(spark, [None], number).drop("person_id"))
+        stored = write_table(raw, str(tmp_path / f"raw-{number}"))
+        return stage_total(spark, lambda: tables.apply(stored, number), "resultSize")
+
+    limits = {BROADCAST_ROWS_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "1MB"}
+    with settings(spark, limits):
+        assert max(load(1), load(2)) < 10 * count

@@ -1,77 +1,111 @@
-"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) over words."""
+"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) over words.
+
+A gram of two or more words shares its last word but one with its suffix, and with the other grams
+of its state. That word therefore cuts the grams into *slices* which are counted and weighted one
+after the other, so that only one's shuffles are on disk at a time. The slices have in common just
+the discounts and the probabilities of single words.
+"""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from varve.llm.batches import Columns, map_batches
+from varve.llm.batches import MEGABYTE, Columns, map_batches
+from varve.llm.gram_weights import (
+    BANDS_PER_DOUBLING,
+    HIGHEST_BAND,
+    LOWEST_BAND,
+    GramWeights,
+    entry_layout,
+    map_packed,
+    storing_weights,
+)
 from varve.llm.ngrams import (
+    END,
     RESERVED,
     START,
     Tokens,
-    gram_before,
-    gram_key,
-    state_after,
+    estimate_tokens,
+    keys_of,
     sum_gram_weights,
 )
-from varve.llm.shards import shards_for
-from varve.llm.tables import store, working_tables
+from varve.llm.shards import (
+    PACKED,
+    by_shard,
+    deal,
+    distinct,
+    records_of,
+    remainders,
+    shards_for,
+    unpack,
+)
+from varve.llm.tables import stored_meanwhile
 
 # The discounts of counts 1, 2 and 3 or more, where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The expected count of a gram that nothing but its own single sighting speaks for.
 _LEAST_EXPECTED = 1e-6
-# Many grams are joined in several slices, so that only one's shuffles are on disk at a time.
-_SHARDS_PER_SLICE, _MAX_SLICES = 4, 4
+_SHARDS_PER_SLICE, _MAX_SLICES = 2, 12
+# A counted gram is about as long as this many of the records that shards are sized for.
+_RECORDS_PER_GRAM = 4
+# The model keeps grams that were seen just once, so many look-ups reach its shards.
+_MAX_PASSES = 12
+
+_ENTRY = entry_layout("weight")
+_PROBABILITY = np.dtype([("gram", "i8"), ("probability", "f8")])
+# Rows of the model's entries, and of the probabilities that longer grams back off to.
+_WEIGHTED = f"{PACKED}, is_entry boolean"
 
 
 @dataclass(frozen=True)
 class KneserNey:
     """A trained model, as log10 terms that add up to a text's log10 probability.
 
-    Every token costs ``unknown_word`` and every text ``opening``. Each gram in ``weights`` adds
-    what it gains over backing off, and the cost of backing off from it at the next token.
+    Every token costs ``unknown_word``. Each gram in ``weights`` adds what it gains over backing
+    off, and the cost of backing off from it at the next token. No gram leads to the start of a
+    text, so its end pays for backing off there.
     """
 
     order: int
-    weights: DataFrame
+    weights: GramWeights
     unknown_word: float
-    opening: float
 
     @classmethod
     def train(cls, docs: DataFrame, order: int = 3) -> "KneserNey":
         """Estimate the model from the ``text`` of all ``docs``. Case and punctuation are kept."""
         if order < 1:
             raise ValueError("the order must be at least 1")
-        with working_tables(docs.sparkSession) as keep:
-            levels = _discounted(_adjusted_counts(docs, order))
-            states = [store(_states(level), "states") for level in levels]
-            unknown_word, opening = _constants(reduce(DataFrame.union, states), order)
-
-            lower, weights = unknown_word, []
-            for level, own, following in zip(levels, states, states[1:]):
-                grams = store(_interpolate(level, own, lower), "probabilities")
-                backoffs = following.select(gram_before(F.col("state")).alias("gram"), "backoff")
-                weight = F.log10(F.col("gain") * F.coalesce("backoff", F.lit(1.0))).alias("weight")
-                weighted = grams.join(backoffs, "gram", "left").select("gram", "count", weight)
-                weights.append(keep(weighted, "kneser-ney"))
-                lower = grams.select(F.col("gram").alias("suffix"), "probability")
-            for part in _slices(levels[-1]):
-                grams = _interpolate(levels[-1].where(part), states[-1].where(part), lower)
-                weighted = grams.select("gram", "count", F.log10("gain").alias("weight"))
-                weights.append(keep(weighted, "kneser-ney"))
-        return cls(order, reduce(DataFrame.union, weights), math.log10(unknown_word), opening)
+        spark = docs.sparkSession
+        with storing_weights(spark, _ENTRY) as add, ExitStack() as tables:
+            words, slices, shards = _adjusted_counts(docs, order, tables)
+            longer = zip(*(part.levels for part in slices))
+            tallies = _tallies([words, *(reduce(DataFrame.union, level) for level in longer)])
+            gram_count = sum(row.kinds for tally in tallies for row in tally)
+            rare = ({row.seen: row.kinds for row in tally if row.seen <= 4} for tally in tallies)
+            smoothing = _Smoothing([*map(_discounts, rare)], shards, shards_for(spark, gram_count))
+
+            unknown_word = _unknown_word(tallies[0], smoothing.discounts[0])
+            words = smoothing.words(words, sum(row.total for row in tallies[0]), unknown_word)
+            words = tables.enter_context(stored_meanwhile(words))
+            weights = add(words.where("is_entry"), smoothing.entry_shards)
+            for part in slices:
+                with part.tables:
+                    weights = add(_entries(part, words, smoothing), smoothing.entry_shards)
+        return cls(order, weights, math.log10(unknown_word))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by its ``text_hash``, ``n_tokens`` (with its end) and ``perplexity``."""
-        sums = sum_gram_weights(docs, self.weights, _tokens, partial(_grams, order=self.order))
-        per_token = self.unknown_word + (F.col("weight") + self.opening) / F.col("n_tokens")
+        grams = partial(_grams, order=self.order)
+        sums = sum_gram_weights(docs, self.weights, _tokens, grams, _MAX_PASSES)
+        per_token = self.unknown_word + F.col("weight") / F.col("n_tokens")
         return sums.withColumn("perplexity", F.pow(10.0, -per_token)).drop("weight")
 
 
@@ -93,38 +127,113 @@ def _grams(tokens: Tokens, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]
     return ((text, state ^ tokens.symbols) for state in tokens.states(order - 1))
 
 
-def _adjusted_counts(docs: DataFrame, order: int) -> list[DataFrame]:
-    """The grams of each order. Below the highest, ``adjusted`` counts distinct words before."""
-    states = [f"state_{depth}" for depth in range(order)]
+@dataclass(frozen=True)
+class _Slice:
+    """Counted grams of each length from two, dealt by state. Closing ``tables`` removes them."""
+
+    levels: list[DataFrame]
+    tables: ExitStack
+
+
+def _counted(length: int) -> np.dtype:
+    """A gram as its words, which compress far better than keys, with its two counts."""
+    return np.dtype([("words", "u8", (length,)), ("adjusted", "i8"), ("count", "i8")])
+
+
+def _in_state(length: int) -> np.dtype:
+    """A counted gram with its state's figures. One gram ``stands_for`` each state."""
+    state = [("total", "i8"), ("backoff", "f8"), ("stands_for", "?")]
+    return np.dtype([*_counted(length).descr, *state])
+
+
+def _adjusted_counts(
+    docs: DataFrame, order: int, tables: ExitStack
+) -> tuple[DataFrame, list[_Slice], int]:
+    """The single words, the slices of longer grams, and the number of shards that each has.
+
+    Below the highest order, ``adjusted`` counts the distinct words before a gram.
+    """
+    spark, slices = docs.sparkSession, []
+    with stored_meanwhile(docs.select("text")) as texts:
+        tokens = estimate_tokens(texts)
+        count = min(shards_for(spark, tokens) // _SHARDS_PER_SLICE + 1, _MAX_SLICES)
+        shards, single = shards_for(spark, _RECORDS_PER_GRAM * tokens // count), []
+        for number in range(count):
+            part = _Slice([], tables.enter_context(ExitStack()))
+            sightings = _sightings(texts, order, number, count, shards)
+            for length in range(order, 1, -1):
+                level = part.tables.enter_context(stored_meanwhile(_sum(sightings, length, shards)))
+                part.levels.insert(0, level)
+                sightings = _suffixes(level, length, shards)
+            single.append(sightings)
+            if part.levels:
+                slices.append(part)
+        words = _sum(reduce(DataFrame.union, single), 1, shards)
+        return tables.enter_context(stored_meanwhile(words)), slices, shards
+
+
+def _sightings(texts: DataFrame, order: int, number: int, slices: int, shards: int) -> DataFrame:
+    """Partial counts of the longest grams of one slice."""
+
+    def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
+        symbols, offsets = Tokens.of(batch["text"], lower_case=False)
+        padded = np.insert(symbols, np.repeat(offsets[:-1], order - 1), START)
+        words = np.lib.stride_tricks.sliding_window_view(padded, order)
+        in_slice = remainders(words[:, max(order - 2, 0)], slices) == number
+        yield _dealt_by_gram(_tally(words[in_slice & (words[:, -1] != START)]), shards)
+
+    return map_batches(texts, counted, PACKED, size=2 * MEGABYTE)
 
-    def histories(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tokens = Tokens.of(batch["text"], lower_case=False)
-        keys = zip([*states, "symbol"], [*tokens.states(order - 1), tokens.symbols])
-        yield {name: values.view(np.int64) for name, values in keys}
 
-    schema = ", ".join(f"{name} long" for name in [*states, "symbol"])
-    longer = map_batches(docs.select("text"), histories, schema).withColumn("count", F.lit(1))
-    levels = []
-    for depth in reversed(range(order)):
-        longer = longer.groupBy(*states[: depth + 1], "symbol").agg(
-            F.count("*").alias("adjusted"), F.sum("count").alias("count")
-        )
-        longer = store(longer, "gram-counts")
-        state, shorter = F.col(states[depth]), F.col(states[max(depth - 1, 0)])
-        history = [F.lit(depth).alias("depth"), state.alias("state"), shorter.alias("shorter")]
-        levels.insert(0, longer.select(*history, "symbol", "count", "adjusted"))
-    return levels
+def _suffixes(level: DataFrame, length: int, shards: int) -> DataFrame:
+    """Partial counts of the grams of a level without their oldest word."""
 
+    def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
+        grams = unpack(batch, _counted(length))
+        yield _dealt_by_gram(_tally(grams["words"][:, 1:], count=grams["count"]), shards)
 
-def _discounted(levels: list[DataFrame]) -> list[DataFrame]:
-    counts = reduce(DataFrame.union, levels)
-    rare = counts.where("adjusted <= 4").groupBy("depth", "adjusted").count().collect()
+    return map_packed(level, counted, PACKED)
 
-    def discount(depth: int) -> Column:
-        seen = {row.adjusted: row["count"] for row in rare if row.depth == depth}
-        return F.lit(_discounts(seen))[F.least("adjusted", F.lit(3)) - 1]
 
-    return [level.withColumn("discount", discount(depth)) for depth, level in enumerate(levels)]
+def _sum(sightings: DataFrame, length: int, shards: int) -> DataFrame:
+    """Whole counts, dealt by state. Single words all have one state, and stay dealt by gram."""
+
+    def summed(shard: pa.Table) -> pa.Table:
+        seen = unpack(shard, _counted(length))
+        grams = _tally(seen["words"], seen["adjusted"], seen["count"])
+        return pa.table(deal(grams, keys_of(grams["words"][:, : max(length - 1, 1)]), shards))
+
+    return by_shard(sightings, shards).applyInArrow(summed, PACKED)
+
+
+def _tally(
+    words: np.ndarray, adjusted: np.ndarray | None = None, count: np.ndarray | None = None
+) -> np.ndarray:
+    """The distinct grams with their summed counts. Counts that are not given are all 1."""
+    gram, example = distinct(keys_of(words))
+    sums = np.bincount(gram, adjusted), np.bincount(gram, count)
+    return records_of(_counted(words.shape[1]), words[example], *sums)
+
+
+def _dealt_by_gram(grams: np.ndarray, shards: int) -> Columns:
+    return deal(grams, keys_of(grams["words"]), shards)
+
+
+def _tallies(levels: Sequence[DataFrame]) -> list[list[Row]]:
+    """Per level, the ``kinds`` of grams ``seen`` 1 to 4 times or more, and their ``total``."""
+
+    def tallied(length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
+        adjusted = unpack(batch, _counted(length))["adjusted"]
+        kinds, total = (np.bincount(np.minimum(adjusted, 5), by) for by in (None, adjusted))
+        seen = np.flatnonzero(kinds)
+        sums = {"kinds": kinds[seen], "total": total[seen].astype(np.int64)}
+        yield {"length": np.full(len(seen), length), "seen": seen, **sums}
+
+    lengths, schema = range(1, len(levels) + 1), "length long, seen long, kinds long, total long"
+    parts = (map_packed(level, partial(tallied, n), schema) for n, level in zip(lengths, levels))
+    sums = (F.sum(name).alias(name) for name in ("kinds", "total"))
+    rows = reduce(DataFrame.union, parts).groupBy("length", "seen").agg(*sums).collect()
+    return [sorted(row for row in rows if row.length == length) for length in lengths]
 
 
 def _discounts(seen: Mapping[int, int]) -> list[float]:
@@ -137,49 +246,102 @@ def _discounts(seen: Mapping[int, int]) -> list[float]:
     return list(_FALLBACK_DISCOUNTS)
 
 
-def _states(level: DataFrame) -> DataFrame:
-    return level.groupBy("state").agg(
-        F.count("*").alias("kinds"),
-        F.sum("adjusted").alias("total"),
-        (F.sum("discount") / F.sum("adjusted")).alias("backoff"),
-    )
-
-
-def _slices(level: DataFrame) -> list[Column]:
-    """Conditions of which each ``state`` meets exactly one."""
-    count = min(shards_for(level.sparkSession, level.count()) // _SHARDS_PER_SLICE + 1, _MAX_SLICES)
-    return [F.pmod("state", F.lit(count)) == number for number in range(count)]
-
+def _unknown_word(tally: Sequence[Row], discounts: Sequence[float]) -> float:
+    """What the discounts of single words free, shared among those words and an unknown one."""
+    if not tally:
+        return 1.0
+    freed = sum(row.kinds * discounts[min(row.seen, 3) - 1] for row in tally)
+    return freed / sum(row.total for row in tally) / (sum(row.kinds for row in tally) + 1)
 
-def _constants(states: DataFrame, order: int) -> tuple[float, float]:
-    """The probability of an unknown word, and the log10 cost of backing off at a text's start."""
-    opening: list[Column] = [F.lit(0).cast("long")]
-    for _ in range(order - 1):
-        opening.append(state_after(opening[-1].bitwiseXOR(START)))
-    found = {row.state: row for row in states.where(F.col("state").isin(opening)).collect()}
-    root = found.pop(0, None)
-    unknown_word = root.backoff / (root.kinds + 1) if root else 1.0
-    return unknown_word, sum(math.log10(row.backoff) for row in found.values())
 
-
-def _interpolate(level: DataFrame, states: DataFrame, lower: DataFrame | float) -> DataFrame:
-    """Each gram's ``probability``, and its ``gain`` over what backing off alone would give it.
-
-    ``lower`` is the ``probability`` of each ``suffix`` or, below single words, of an unknown word.
-    A gram's ``count`` becomes the one to expect in as much new text, leaving one sighting out. Most
-    grams were seen just once, and this tells which of those are worth a place in the broadcast.
-    """
-    keys = gram_key("state").alias("gram"), gram_key("shorter").alias("suffix")
-    grams = level.join(states, "state").select("*", *keys)
-    if isinstance(lower, DataFrame):
-        grams, backed_off = grams.join(lower, "suffix"), F.col("backoff") * F.col("probability")
-    else:
-        backed_off = F.lit(lower)
-    probability = (F.col("adjusted") - F.col("discount")) / F.col("total") + backed_off
-    recurrences = F.col("count") - 1 + (F.col("total") - 1) * backed_off
-    return grams.select(
-        "gram",
-        F.greatest(recurrences, F.lit(_LEAST_EXPECTED)).cast("float").alias("count"),
-        probability.alias("probability"),
-        (probability / backed_off).alias("gain"),
-    )
+@dataclass(frozen=True)
+class _Smoothing:
+    """From counts in ``shards`` to entries in ``entry_shards``, by each order's ``discounts``."""
+
+    discounts: list[list[float]]
+    shards: int
+    entry_shards: int
+
+    def words(self, counts: DataFrame, total: int, unknown_word: float) -> DataFrame:
+        """The entries and probabilities of single words."""
+
+        def weighted(batch: pa.RecordBatch) -> Iterator[Columns]:
+            return self._interpolate(unpack(batch, _counted(1)), total, unknown_word)
+
+        return map_packed(counts, weighted, _WEIGHTED)
+
+    def level(self, counts: DataFrame, length: int, lower: DataFrame) -> DataFrame:
+        """Grams are grouped by state to be totalled, and by suffix to meet its probability."""
+
+        def totalled(shard: pa.Table) -> pa.Table:
+            seen = unpack(shard, _counted(length))
+            state, example = distinct(keys_of(seen["words"][:, :-1]))
+            total = np.bincount(state, seen["adjusted"])
+            times = np.minimum(seen["adjusted"], 3)
+            shares = (np.bincount(state, times == n) / total for n in (1, 2, 3))
+            backoff = sum(map(np.multiply, shares, self.discounts[length - 1]))
+            added = total[state], backoff[state], example[state] == np.arange(len(seen))
+            grams = records_of(_in_state(length), *(seen[n] for n in seen.dtype.names), *added)
+            return pa.table(deal(grams, keys_of(seen["words"][:, 1:]), self.shards))
+
+        def weighted(shard: pa.Table, known: pa.Table) -> pa.Table:
+            grams, suffixes = unpack(shard, _in_state(length)), unpack(known, _PROBABILITY)
+            match = pd.Index(suffixes["gram"].copy()).get_indexer(keys_of(grams["words"][:, 1:]))
+            backed_off = grams["backoff"] * suffixes["probability"][match]
+            rows = [*self._interpolate(grams, grams["total"], backed_off), self._backoffs(grams)]
+            return pa.concat_tables(map(pa.table, rows))
+
+        grams = by_shard(counts, self.shards).applyInArrow(totalled, PACKED)
+        met = by_shard(grams, self.shards).cogroup(by_shard(lower, self.shards))
+        return met.applyInArrow(weighted, _WEIGHTED)
+
+    def _interpolate(
+        self, grams: np.ndarray, total: np.ndarray | int, backed_off: np.ndarray | float
+    ) -> Iterator[Columns]:
+        """Each gram's probability, and its gain over what backing off alone would give it.
+
+        A gram also pays the usual backoff of the state that it leads to. Its band is that of the
+        count to expect in as much new text, leaving one sighting out. Most grams were seen just
+        once, and this tells which of those are worth a place in the broadcast.
+        """
+        words, adjusted = grams["words"], grams["adjusted"]
+        keys, length = keys_of(words), words.shape[1]
+        discount = np.array(self.discounts[length - 1])[np.minimum(adjusted, 3) - 1]
+        probability = (adjusted - discount) / total + backed_off
+        gain = probability / backed_off
+        if length < len(self.discounts):
+            gain[words[:, -1] != END] *= self._usual_backoff(length + 1)
+            yield _rows(records_of(_PROBABILITY, keys, probability), self.shards)
+        expected = np.maximum(grams["count"] - 1 + (total - 1) * backed_off, _LEAST_EXPECTED)
+        band = np.minimum(np.floor(BANDS_PER_DOUBLING * np.log2(expected)), HIGHEST_BAND)
+        yield _rows(records_of(_ENTRY, keys, band, np.log10(gain)), self.entry_shards)
+
+    def _backoffs(self, grams: np.ndarray) -> Columns:
+        """For states with an unusual backoff, what the grams that lead to them have yet to pay."""
+        states = grams.compress(grams["stands_for"])
+        history, usual = states["words"][:, :-1], self._usual_backoff(states["words"].shape[1])
+        opens = history[:, -1] == START
+        unpaid = np.log10(states["backoff"] / np.where(opens, 1.0, usual))
+        paying, band = np.where(opens, END, keys_of(history)), np.full(len(states), LOWEST_BAND)
+        entries = records_of(_ENTRY, paying, band, unpaid)
+        return _rows(entries.compress(unpaid != 0), self.entry_shards)
+
+    def _usual_backoff(self, length: int) -> float:
+        """The backoff of most states: those in which no gram of that length has a count over 1."""
+        return self.discounts[length - 1][0]
+
+
+def _entries(part: _Slice, words: DataFrame, smoothing: _Smoothing) -> DataFrame:
+    """The entries of a slice, whose shortest grams back off to the weighted ``words``."""
+    levels = [words]
+    for length, counts in enumerate(part.levels, start=2):
+        level = smoothing.level(counts, length, levels[-1].where("NOT is_entry"))
+        if counts is not part.levels[-1]:
+            level = part.tables.enter_context(stored_meanwhile(level))
+        levels.append(level)
+    return reduce(DataFrame.union, levels[1:]).where("is_entry")
+
+
+def _rows(records: np.ndarray, shards: int) -> Columns:
+    dealt = deal(records, records["gram"], shards)
+    return {**dealt, "is_entry": np.full(len(dealt["shard"]), records.dtype == _ENTRY)}

@@ -19,18 +19,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.batches import MEGABYTE, Columns, map_batches
+from varve.llm.gram_weights import (
+    BANDS_PER_DOUBLING,
+    HIGHEST_BAND,
+    GramWeights,
+    bloom_filter_of,
+    entry_layout,
+    possible_keys,
+    storing_weights,
+)
 from varve.llm.ngrams import (
     END,
     START,
     Tokens,
-    bloom_filter_of,
     gram_before,
     gram_key,
-    possible_keys,
     state_after,
     sum_gram_weights,
 )
-from varve.llm.shards import PACKED, by_shard, deal, pack, records_of, shards_for, unpack
+from varve.llm.shards import PACKED, by_shard, deal, distinct, pack, records_of, shards_for, unpack
 from varve.llm.tables import look_up, releasing_shuffles, store, working_tables
 
 # The shares of its distribution that a node may leave to its parent.
@@ -39,8 +46,10 @@ BACKOFFS = (0.01, 0.1, 0.3, 0.5, 0.7, 0.9, 0.99)
 # context without such a symbol has a negative divergence, as have all that extend it.
 _GAINING_COUNT = 3
 _WEIGHTS = ("known", "root", "gain")
+_ENTRY = entry_layout(*_WEIGHTS)
 
 # The records that the fit of one depth shuffles.
+_KEY = np.dtype([("gram", "i8")])
 _SUCCESSOR = np.dtype([("state", "i8"), ("symbol", "i8"), ("count", "i8")])
 _CONTEXT = np.dtype([("state", "i8"), ("parent", "i8"), ("total", "i8")])
 _PRIOR = np.dtype([("gram", "i8"), ("chance", "f8")])
@@ -79,7 +88,7 @@ class SuffixTree:
     """A trained tree: the ``nodes`` of each depth from 1, and the ``weights`` of their symbols."""
 
     nodes: tuple[DataFrame, ...]
-    weights: DataFrame
+    weights: GramWeights
     train_tokens: int
     unknown_word: float
 
@@ -90,7 +99,11 @@ class SuffixTree:
         Tokens are words, with A to Z lower-cased, and one end per text, also a null or empty one.
         """
         spark = docs.sparkSession
-        with working_tables(spark) as keep, releasing_shuffles(spark):
+        with (
+            storing_weights(spark, _ENTRY) as add,
+            working_tables(spark) as keep,
+            releasing_shuffles(spark),
+        ):
             words = store(_word_counts(docs), "word-counts")
             tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
             extra = settings.pseudocount
@@ -116,9 +129,8 @@ class SuffixTree:
                 retained.insert(0, keep(kept, "suffix-tree-nodes"))
             root = _weights(words, gram_key("state"), known=1.0, root=F.log10(smoothed / extra))
             weights = reduce(DataFrame.union, map(_node_weights, retained, levels), root)
-            sums = [F.sum(name).alias(name) for name in _WEIGHTS]
-            merged = weights.groupBy("gram").agg(F.max("count").alias("count"), *sums)
-            stored = keep(merged, "suffix-tree")
+            shards = shards_for(spark, kinds + sum(level.count() for level in levels))
+            stored = add(pack(weights, _ENTRY, shards), shards)
         return cls(tuple(retained), stored, tokens, math.log10(extra / mass))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -156,7 +168,10 @@ def _sieve(contexts: DataFrame, above: DataFrame) -> Broadcast:
     """A Bloom filter of the ``contexts``, and of the grams of their parents."""
     grams = above.where("count > 1").select(gram_key("state").alias("gram"))
     keys = grams.union(contexts.select("state"))
-    return keys.sparkSession.sparkContext.broadcast(bloom_filter_of(keys, keys.count()))
+    spark, count = keys.sparkSession, keys.count()
+    shards = shards_for(spark, count)
+    grouped = by_shard(pack(keys, _KEY, shards), shards)
+    return spark.sparkContext.broadcast(bloom_filter_of(grouped, _KEY, shards, count))
 
 
 def _successors(texts: pa.Array, depth: int, sieve: np.ndarray | None = None) -> np.ndarray:
@@ -175,18 +190,10 @@ def _successors(texts: pa.Array, depth: int, sieve: np.ndarray | None = None) ->
 
 
 def _tally(state: np.ndarray, symbol: np.ndarray, count: np.ndarray | None = None) -> np.ndarray:
-    gram, example = _distinct(state ^ symbol)
+    gram, example = distinct(state ^ symbol)
     return records_of(_SUCCESSOR, state[example], symbol[example], np.bincount(gram, count))
 
 
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number of each key among the distinct ones, and one place where each of those occurs."""
-    numbers, distinct = pd.factorize(np.ascontiguousarray(keys))
-    example = np.empty(len(distinct), np.int64)
-    example[numbers] = np.arange(len(keys))
-    return numbers, example
-
-
 def _word_counts(docs: DataFrame) -> DataFrame:
     """The successors of the root."""
 
@@ -272,7 +279,7 @@ def _smooth(symbols: pa.Table) -> pa.Table:
     backoff is the one with the greatest such divergence.
     """
     seen = unpack(symbols, _WITH_PRIOR)
-    (node, example), count, prior = _distinct(seen["state"]), seen["count"], seen["prior"]
+    (node, example), count, prior = distinct(seen["state"]), seen["count"], seen["prior"]
     repeats = np.bincount(node, count - 1)[node]
     left_out = (count - 2) / np.maximum(repeats - 1, 1)
 
@@ -317,4 +324,5 @@ def _node_weights(nodes: DataFrame, symbols: DataFrame) -> DataFrame:
 
 def _weights(rows: DataFrame, gram: Column, **given: Column | float) -> DataFrame:
     terms = [F.lit(given.get(name, 0.0)).alias(name) for name in _WEIGHTS]
-    return rows.select(gram.alias("gram"), "count", *terms)
+    band = F.least(F.floor(BANDS_PER_DOUBLING * F.log2("count")), F.lit(HIGHEST_BAND))
+    return rows.select(gram.alias("gram"), band.cast("byte").alias("band"), *terms)

@@ -8,6 +8,7 @@ from tests.support import bytes_shuffled_by, settings
 from varve.llm.kneser_ney import KneserNey
 from varve.llm.ngrams import BROADCAST_GRAMS_SETTING
 from varve.llm.shards import SHARD_RECORDS_SETTING
+from varve.llm.suffix_tree import SuffixTree
 
 DISTINCT_WORDS = [" ".join(f"w{n}x{k}" for k in range(500)) for n in range(20)]
 
@@ -25,6 +26,11 @@ def test_scoring_does_not_shuffle_a_kneser_ney_model(spark):
     assert spark.catalog.listTables() == names
 
 
+def test_scoring_does_not_shuffle_a_suffix_tree(spark):
+    tree = SuffixTree.train(documents(spark, enumerate(DISTINCT_WORDS)))
+    assert bytes_shuffled_to_score(spark, tree) < 20_000
+
+
 def test_a_model_trained_in_slices_follows_the_recursion(spark):
     training = [None, "", *(prose(n % 30, 5 + n) for n in range(40))]
     scored, textbook = [*training[:8], prose(99, 200)], Textbook(training, 3)

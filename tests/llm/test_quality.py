@@ -2,6 +2,8 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from varve.llm.ngrams import BROADCAST_GRAMS_SETTING
 from varve.llm.quality import classify_quality, drop_low_quality
 from varve.llm.shards import SHARD_RECORDS_SETTING
 from varve.llm.tables import read_table
+from varve.session import shared_folder
 
 START, END, UNKNOWN = " start", " end", " unknown"
 
@@ -103,3 +106,14 @@ def test_the_model_learns_from_half_of_the_trusted_documents_however_many(spark)
         perplexities = [row.perplexity for row in classify_quality(docs, docs).collect()]
     unseen = max(perplexities)
     assert sum(perplexity < unseen / 10 for perplexity in perplexities) == 3000
+
+
+def test_the_model_is_removed_once_the_documents_are_scored(spark):
+    def stored_bytes():
+        folder = Path(urlparse(shared_folder(spark)).path)
+        return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+    docs = documents(spark, [(n, " ".join(f"w{n}x{k}" for k in range(500))) for n in range(40)])
+    before = stored_bytes()
+    assert drop_low_quality(docs, docs).count() == 40
+    assert stored_bytes() - before < 100_000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.columns import DOCUMENT_KEY, doc_order, document_key, null_safe, packed
 from varve.llm.kneser_ney import KneserNey
-from varve.llm.tables import look_up, store
+from varve.llm.tables import look_up, store, working_tables
 from varve.operators.sequence import surrogate_key
 
 # Quantiles are exact to this many steps per factor of ten in perplexity.
@@ -68,10 +68,11 @@ def _judge(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> Da
     ranked = surrogate_key(store(listed, "trusted"), [F.xxhash64("doc_id"), "doc_id"], "rank")
     trains = F.col("rank") <= (ranked.count() + 1) // 2
     training = store(ranked.where(trains).select("doc_id"), "training-ids")
-    texts = _without_boilerplate(docs.join(training, "doc_id", "left_semi"))
-    model = KneserNey.train(texts, settings.order)
+    with working_tables(docs.sparkSession, hand_on=True) as keep:
+        texts = _without_boilerplate(docs.join(training, "doc_id", "left_semi"))
+        model = KneserNey.train(texts, settings.order)
+        scores = keep(model.score(docs.select("doc_id", "lang", "text")), "perplexities")
 
-    scores = store(model.score(docs.select("doc_id", "lang", "text")), "perplexities")
     scores = scores.select("*", _language())
     held_out = ranked.where(~trains).select("doc_id")
     calibrating = scores.where("n_tokens > 1").join(held_out, "doc_id", "left_semi")

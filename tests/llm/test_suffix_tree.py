@@ -133,3 +133,16 @@ def test_scoring_shuffles_far_fewer_rows_than_words(spark, tree):
     with settings(spark, {BROADCAST_GRAMS_SETTING: "0"}):
         rows = stage_total(spark, lambda: tree.score(docs).collect(), "shuffleWriteRecords")
     assert rows < 10_000
+
+
+def test_training_shuffles_and_stores_far_fewer_rows_than_grams(spark):
+    texts = [" ".join(f"w{n}x{k}" for k in range(500)) for n in range(20)]
+    docs = documents(spark, enumerate(texts * 3))
+    for metric in ("shuffleWriteRecords", "outputRecords"):
+        assert stage_total(spark, lambda: SuffixTree.train(docs), metric) < 1_000
+
+
+def test_scoring_stores_the_sums_but_not_the_requests(spark, tree):
+    docs = documents(spark, [(n, prose(n, 5000)) for n in range(20)])
+    with settings(spark, {BROADCAST_GRAMS_SETTING: "0"}):
+        assert stage_total(spark, lambda: tree.score(docs).collect(), "outputBytes") < 50_000

@@ -19,7 +19,7 @@ from varve.llm.shards import (
     distinct,
     records_of,
     remainders,
-    runs_of,
+    staying_in,
     tasks_for,
     unpack,
 )
@@ -36,7 +36,6 @@ _PATTERN_BITS = 12
 _PATTERNS = np.bitwise_or.reduce(
     1 << np.random.default_rng(0).integers(64, size=(4, 1 << _PATTERN_BITS))
 )
-_ENTRIES_PER_ROW = 1 << 14
 
 map_packed = partial(map_batches, sized_by="records", size=8 * MEGABYTE)
 
@@ -97,6 +96,10 @@ class GramWeights:
         schema = ", ".join(["gram long", *(f"{name} double" for name in self.names)])
         return self.grouped().applyInArrow(chosen, schema).toArrow().to_pandas().set_index("gram")
 
+    def bloom_filter(self, count: int) -> np.ndarray:
+        """A filter of all grams, of which there are about ``count``."""
+        return bloom_filter_of(self.grouped(), self.shards, count, records=self.entry)
+
 
 @contextmanager
 def storing_weights(
@@ -110,9 +113,9 @@ def storing_weights(
         band = np.full(len(example), LOWEST_BAND, np.int8)
         np.maximum.at(band, gram, entries["band"].copy())
         sums = (np.bincount(gram, entries[name]) for name in entry.names[2:])
-        sizes = np.diff(np.arange(0, len(example), _ENTRIES_PER_ROW), append=len(example))
-        runs = runs_of(records_of(entry, entries["gram"][example], band, *sums), sizes)
-        return pa.table({"shard": pa.repeat(shard["shard"][0], len(runs)), "records": runs})
+        entries = records_of(entry, entries["gram"][example], band, *sums)
+        # Like weights compress well side by side.
+        return pa.table(staying_in(shard, entries.take(np.argsort(entries[entry.names[-1]]))))
 
     with bucketed_table(spark, "gram-weights", "shard") as append:
 
@@ -131,8 +134,8 @@ def weights_of(grams: np.ndarray, entries: np.ndarray) -> dict[str, np.ndarray]:
     return {name: np.bincount(owner, found[name], len(grams)).astype(float) for name in names}
 
 
-def bloom_filter_of(grouped: GroupedData, layout: np.dtype, shards: int, count: int) -> np.ndarray:
-    """A filter of the ``gram`` of about ``count`` records, which are dealt by it and ``grouped``.
+def bloom_filter_of(grouped: GroupedData, shards: int, count: int, **kinds: np.dtype) -> np.ndarray:
+    """A filter of the first field of about ``count`` records, dealt by it and ``grouped``.
 
     A key's remainder chooses a cell, and its high bits a pattern in that cell. The number of
     cells is a multiple of the shards, so each shard fills cells of its own.
@@ -140,7 +143,8 @@ def bloom_filter_of(grouped: GroupedData, layout: np.dtype, shards: int, count:
     each = min(count // 4, _MAX_FILTER_CELLS) // shards + 1
 
     def filled(shard: pa.Table) -> pa.Table:
-        keys, own = unpack(shard, layout)["gram"].copy(), np.zeros(each, np.int64)
+        fields = [unpack(shard, layout, name)[layout.names[0]] for name, layout in kinds.items()]
+        keys, own = np.concatenate(fields), np.zeros(each, np.int64)
         np.bitwise_or.at(own, remainders(keys, each * shards) // shards, _filter_bits(keys))
         return pa.table({"shard": shard["shard"][:1], "records": [own.tobytes()]})
 

@@ -8,6 +8,7 @@ is scored in the longest suffix of its history that is a node.
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.llm.batches import MEGABYTE, Columns, map_batches
@@ -25,6 +26,7 @@ from varve.llm.gram_weights import (
     GramWeights,
     bloom_filter_of,
     entry_layout,
+    map_packed,
     possible_keys,
     storing_weights,
 )
@@ -32,13 +34,25 @@ from varve.llm.ngrams import (
     END,
     START,
     Tokens,
+    estimate_tokens,
     gram_before,
-    gram_key,
     state_after,
     sum_gram_weights,
 )
-from varve.llm.shards import PACKED, by_shard, deal, distinct, pack, records_of, shards_for, unpack
-from varve.llm.tables import look_up, releasing_shuffles, store, working_tables
+from varve.llm.shards import (
+    PACKED,
+    by_shard,
+    deal,
+    distinct,
+    of_kind,
+    of_kinds,
+    records_of,
+    shards_for,
+    side_by_side,
+    staying_in,
+    unpack,
+)
+from varve.llm.tables import releasing_shuffles, stored_meanwhile, working_tables
 
 # The shares of its distribution that a node may leave to its parent.
 BACKOFFS = (0.01, 0.1, 0.3, 0.5, 0.7, 0.9, 0.99)
@@ -49,18 +63,23 @@ _WEIGHTS = ("known", "root", "gain")
 _ENTRY = entry_layout(*_WEIGHTS)
 
 # The records that the fit of one depth shuffles.
-_KEY = np.dtype([("gram", "i8")])
+_STATE = np.dtype([("state", "i8")])
 _SUCCESSOR = np.dtype([("state", "i8"), ("symbol", "i8"), ("count", "i8")])
 _CONTEXT = np.dtype([("state", "i8"), ("parent", "i8"), ("total", "i8")])
 _PRIOR = np.dtype([("gram", "i8"), ("chance", "f8")])
 _IN_CONTEXT = np.dtype([*_SUCCESSOR.descr, ("parent", "i8"), ("total", "i8")])
 _WITH_PRIOR = np.dtype([*_IN_CONTEXT.descr, ("prior", "f8")])
-_FITTED = (
-    "state long, parent long, total long, divergence double, backoff double, "
-    "symbol long, count long, chance double, gain double"
-)
+# What the fit leaves to be pruned.
+_NODE = np.dtype([*_CONTEXT.descr, ("divergence", "f8"), ("backoff", "f8")])
+_GAIN = np.dtype([("state", "i8"), ("symbol", "i8"), ("band", "i1"), ("gain", "f8")])
+
+_GROWING = "shard long, contexts binary, priors binary"
+_FITTED = f"{_GROWING}, nodes binary, gains binary"
+_PRUNED = "shard long, nodes binary, parents binary, entries binary"
 # Grams that repeat are far fewer than tokens, so they need fewer shards.
 _TOKENS_PER_REPEATED_GRAM = 3
+# An entry is about as long as this many of the records that shards are sized for.
+_RECORDS_PER_ENTRY = 3
 
 _tokens = partial(Tokens.of, lower_case=True)
 
@@ -103,35 +122,29 @@ class SuffixTree:
             storing_weights(spark, _ENTRY) as add,
             working_tables(spark) as keep,
             releasing_shuffles(spark),
+            ExitStack() as tables,
         ):
-            words = store(_word_counts(docs), "word-counts")
-            tokens, kinds = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-            extra = settings.pseudocount
-            mass, smoothed = tokens + extra * (kinds + 1), F.col("count") + extra
-            level = words.withColumns({"parent": F.expr("bigint(NULL)"), "chance": smoothed / mass})
-
-            tested, levels = [], []
-            for depth in range(1, settings.max_depth + 1):
-                contexts = _contexts(level)
-                if contexts.isEmpty():
-                    break
-                with working_tables(spark, hand_on=True) as hand_on:
-                    fitted = hand_on(_fit(docs, depth, tokens, contexts, level), "chances")
-                nodes = fitted.where("backoff IS NOT NULL")
-                level = fitted.drop("total", "divergence", "backoff")
-                tested.append(nodes.select("state", "parent", "total", "divergence", "backoff"))
-                levels.append(level)
-
-            retained = []
-            for nodes in reversed(tested):
-                children = retained[0] if retained else nodes.limit(0)
-                kept = _retained(nodes, children, settings.min_divergence)
-                retained.insert(0, keep(kept, "suffix-tree-nodes"))
-            root = _weights(words, gram_key("state"), known=1.0, root=F.log10(smoothed / extra))
-            weights = reduce(DataFrame.union, map(_node_weights, retained, levels), root)
-            shards = shards_for(spark, kinds + sum(level.count() for level in levels))
-            stored = add(pack(weights, _ENTRY, shards), shards)
-        return cls(tuple(retained), stored, tokens, math.log10(extra / mass))
+            words = tables.enter_context(stored_meanwhile(_word_counts(docs)))
+            tokens, kinds = _totals(words)
+            root = _Root(settings.pseudocount, tokens + settings.pseudocount * (kinds + 1))
+            shards = shards_for(spark, tokens // _TOKENS_PER_REPEATED_GRAM)
+
+            levels = [_Level.stored(root.level(words, shards), shards, tables)]
+            while len(levels) <= settings.max_depth and levels[-1].contexts:
+                levels.append(_fit(docs, len(levels), tokens, levels[-1], tables))
+
+            count = kinds + sum(level.priors for level in levels[1:])
+            entry_shards = shards_for(spark, _RECORDS_PER_ENTRY * count)
+            retained, entries, needed = [], [root.entries(words, entry_shards)], words.limit(0)
+            for level in reversed(levels[1:]):
+                with level.table:
+                    pruned = _prune(level, needed, settings.min_divergence, entry_shards)
+                    pruned = tables.enter_context(stored_meanwhile(pruned))
+                retained.insert(0, _node_rows(keep(of_kind(pruned, "nodes"), "suffix-tree-nodes")))
+                entries.append(of_kind(pruned, "entries"))
+                needed = of_kind(pruned, "parents")
+            stored = add(reduce(DataFrame.union, entries), entry_shards)
+        return cls(tuple(retained), stored, tokens, math.log10(root.pseudocount / root.mass))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The log10 probability of each whole ``text``: its ``score``, and the root's alone.
@@ -164,14 +177,67 @@ def _walk(tokens: Tokens, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield text, state ^ tokens.symbols
 
 
-def _sieve(contexts: DataFrame, above: DataFrame) -> Broadcast:
-    """A Bloom filter of the ``contexts``, and of the grams of their parents."""
-    grams = above.where("count > 1").select(gram_key("state").alias("gram"))
-    keys = grams.union(contexts.select("state"))
-    spark, count = keys.sparkSession, keys.count()
-    shards = shards_for(spark, count)
-    grouped = by_shard(pack(keys, _KEY, shards), shards)
-    return spark.sparkContext.broadcast(bloom_filter_of(grouped, _KEY, shards, count))
+@dataclass(frozen=True)
+class _Level:
+    """The packed ``rows`` of one depth, with so many ``contexts`` and ``priors`` for the next.
+
+    Closing ``table`` removes them.
+    """
+
+    rows: DataFrame
+    shards: int
+    contexts: int
+    priors: int
+    table: ExitStack
+
+    @classmethod
+    def stored(cls, rows: DataFrame, shards: int, tables: ExitStack) -> "_Level":
+        table = tables.enter_context(ExitStack())
+        rows = table.enter_context(stored_meanwhile(rows))
+        lengths = (F.coalesce(F.sum(F.length(name)), F.lit(0)) for name in ("contexts", "priors"))
+        contexts, priors = rows.agg(*lengths).first()
+        return cls(rows, shards, contexts // _CONTEXT.itemsize, priors // _PRIOR.itemsize, table)
+
+    def sieve(self) -> Broadcast:
+        """A Bloom filter of the contexts, and of the grams of their parents."""
+        grouped = by_shard(of_kinds(self.rows, "contexts", "priors"), self.shards)
+        count = self.contexts + self.priors
+        cells = bloom_filter_of(grouped, self.shards, count, contexts=_CONTEXT, priors=_PRIOR)
+        return self.rows.sparkSession.sparkContext.broadcast(cells)
+
+
+@dataclass(frozen=True)
+class _Root:
+    """Gives each word its count and the ``pseudocount``, out of a ``mass``."""
+
+    pseudocount: float
+    mass: float
+
+    def level(self, words: DataFrame, shards: int) -> DataFrame:
+        """Nothing follows an end, but there are as many starts of texts as ends."""
+
+        def grown(batch: pa.RecordBatch) -> Iterator[Columns]:
+            seen = unpack(batch, _SUCCESSOR)
+            seen = seen.compress(seen["count"] > 1)
+            symbol, count = seen["symbol"], seen["count"]
+            state = state_after(np.where(symbol == END, START, symbol))
+            contexts = records_of(_CONTEXT, state, seen["state"], count)
+            priors = records_of(_PRIOR, symbol, (count + self.pseudocount) / self.mass)
+            for rows in side_by_side(**_growing(contexts, priors, shards)).to_batches():
+                yield dict(zip(rows.column_names, rows.columns))
+
+        return map_packed(words, grown, _GROWING)
+
+    def entries(self, words: DataFrame, shards: int) -> DataFrame:
+        """What each word gains over an unknown one."""
+
+        def weighted(batch: pa.RecordBatch) -> Iterator[Columns]:
+            seen = unpack(batch, _SUCCESSOR)
+            gain = np.log10((seen["count"] + self.pseudocount) / self.pseudocount)
+            entries = _entries(seen["symbol"], _band(seen["count"]), known=1.0, root=gain)
+            yield deal(entries, entries["gram"], shards)
+
+        return map_packed(words, weighted, PACKED)
 
 
 def _successors(texts: pa.Array, depth: int, sieve: np.ndarray | None = None) -> np.ndarray:
@@ -194,50 +260,60 @@ def _tally(state: np.ndarray, symbol: np.ndarray, count: np.ndarray | None = Non
     return records_of(_SUCCESSOR, state[example], symbol[example], np.bincount(gram, count))
 
 
+def _summed(partial_counts: pa.Table) -> np.ndarray:
+    seen = unpack(partial_counts, _SUCCESSOR)
+    return _tally(seen["state"], seen["symbol"], seen["count"])
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
-    """The successors of the root."""
+    """The successors of the root, packed."""
+    shards = shards_for(docs.sparkSession, estimate_tokens(docs) // _TOKENS_PER_REPEATED_GRAM)
 
     def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
-        words = _successors(batch["text"], 0)
-        yield {name: words[name].copy() for name in _SUCCESSOR.names}
+        seen = _successors(batch["text"], 0)
+        yield deal(seen, seen["symbol"], shards)
 
-    schema = "state long, symbol long, count long"
-    partial_counts = map_batches(docs.select("text"), counted, schema, size=4 * MEGABYTE)
-    return partial_counts.groupBy("state", "symbol").agg(F.sum("count").alias("count"))
+    def summed(partial_counts: pa.Table) -> pa.Table:
+        return pa.table(staying_in(partial_counts, _summed(partial_counts)))
 
+    rows = map_batches(docs.select("text"), counted, PACKED, size=2 * MEGABYTE)
+    return by_shard(rows, shards).applyInArrow(summed, PACKED)
 
-def _contexts(level: DataFrame) -> DataFrame:
-    """The grams of one depth that occur often enough to gain, as the contexts of the next.
 
-    Nothing follows an end, but there are as many starts of texts as ends.
-    """
-    at_root, ends = F.col("parent").isNull(), F.col("symbol") == END
-    symbol = F.when(ends, START).otherwise(F.col("symbol"))
-    return level.where((F.col("count") >= _GAINING_COUNT) & (at_root | ~ends)).select(
-        state_after(gram_key("state", symbol)).alias("state"),
-        F.coalesce(state_after(gram_key("parent", symbol)), F.lit(0)).alias("parent"),
-        F.col("count").alias("total"),
-    )
+def _totals(words: DataFrame) -> tuple[int, int]:
+    """How many tokens were counted, and how many distinct ones."""
 
+    def totalled(batch: pa.RecordBatch) -> Iterator[Columns]:
+        counts = unpack(batch, _SUCCESSOR)["count"]
+        yield {"tokens": [counts.sum()], "kinds": [len(counts)]}
 
-def _fit(
-    docs: DataFrame, depth: int, tokens: int, contexts: DataFrame, above: DataFrame
-) -> DataFrame:
-    """The symbols of the nodes of one depth, each with its ``chance``.
+    tokens, kinds = map_packed(words, totalled, "tokens long, kinds long").groupBy().sum().first()
+    return tokens or 0, kinds or 0
+
+
+def _growing(contexts: np.ndarray, priors: np.ndarray, shards: int) -> dict[str, Columns]:
+    """The grams of one depth as the next one's priors and, if they can gain, as its contexts."""
+    contexts = contexts.compress(contexts["total"] >= _GAINING_COUNT)
+    return {
+        "contexts": deal(contexts, contexts["state"], shards),
+        "priors": deal(priors, priors["gram"], shards),
+    }
+
+
+def _fit(docs: DataFrame, depth: int, tokens: int, above: _Level, tables: ExitStack) -> _Level:
+    """The tested nodes of one depth, and what their symbols gain.
 
     Successors are grouped by gram to be counted, by state to meet their context, by their parent's
-    gram to meet its chance, and by state again to be tested. One row per node holds the outcome.
+    gram to meet its chance, and by state again to be tested. They stay packed throughout.
     """
-    sieve, spark = _sieve(contexts, above), docs.sparkSession
-    many, few = shards_for(spark, tokens), shards_for(spark, tokens // _TOKENS_PER_REPEATED_GRAM)
+    sieve, many, few = above.sieve(), shards_for(docs.sparkSession, tokens), above.shards
 
     def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
         seen = _successors(batch["text"], depth, sieve.value)
         yield deal(seen, seen["state"] ^ seen["symbol"], many)
 
     def repeated(partial_counts: pa.Table) -> pa.Table:
-        seen = unpack(partial_counts, _SUCCESSOR)
-        seen = _tally(seen["state"], seen["symbol"], seen["count"])
+        seen = _summed(partial_counts)
         seen = seen.compress(seen["count"] > 1)
         return pa.table(deal(seen, seen["state"], few))
 
@@ -253,13 +329,16 @@ def _fit(
         seen = _joined(_WITH_PRIOR, seen, seen["parent"] ^ seen["symbol"], unpack(known, _PRIOR))
         return pa.table(deal(seen, seen["state"], few))
 
-    priors = above.select(gram_key("state").alias("gram"), "chance")
+    def smoothed(successors: pa.Table) -> pa.Table:
+        return _smooth(successors, few)
+
     rows = map_batches(docs.select("text"), counted, PACKED, size=2 * MEGABYTE)
-    rows = store(by_shard(rows, many).applyInArrow(repeated, PACKED), "successors")
-    for join, table, layout in ((in_context, contexts, _CONTEXT), (with_prior, priors, _PRIOR)):
-        met = by_shard(rows, few).cogroup(by_shard(pack(table, layout, few), few))
-        rows = met.applyInArrow(join, PACKED)
-    return by_shard(rows, few).applyInArrow(_smooth, _FITTED)
+    with stored_meanwhile(by_shard(rows, many).applyInArrow(repeated, PACKED)) as rows:
+        sieve.unpersist()
+        for join, kind in ((in_context, "contexts"), (with_prior, "priors")):
+            met = by_shard(rows, few).cogroup(by_shard(of_kind(above.rows, kind), few))
+            rows = met.applyInArrow(join, PACKED)
+        return _Level.stored(by_shard(rows, few).applyInArrow(smoothed, _FITTED), few, tables)
 
 
 def _joined(layout: np.dtype, rows: np.ndarray, keys: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -270,7 +349,7 @@ def _joined(layout: np.dtype, rows: np.ndarray, keys: np.ndarray, other: np.ndar
     return records_of(layout, *(rows[n] for n in rows.dtype.names), *(other[n] for n in further))
 
 
-def _smooth(symbols: pa.Table) -> pa.Table:
+def _smooth(symbols: pa.Table, shards: int) -> pa.Table:
     """Smooth and test the nodes of one shard.
 
     A node shares ``1 - backoff`` among the repeated sightings of its symbols, and leaves the rest
@@ -290,39 +369,61 @@ def _smooth(symbols: pa.Table) -> pa.Table:
     divergences = np.array([trial(backoff) for backoff in BACKOFFS])
     backoff = np.array(BACKOFFS)[divergences.argmax(axis=0)][node]
     chance = (1 - backoff) * (count - 1) / repeats + backoff * prior
-    others = example[node] != np.arange(len(seen))
-    return pa.table(
-        {
-            **{name: seen[name].copy() for name in _IN_CONTEXT.names},
-            "divergence": pa.array(divergences.max(axis=0)[node], mask=others),
-            "backoff": pa.array(backoff, mask=others),
-            "chance": chance,
-            "gain": np.log10(chance / backoff / prior),
-        }
+
+    outcome = divergences.max(axis=0), backoff[example]
+    nodes = records_of(_NODE, *(seen[name][example] for name in _CONTEXT.names), *outcome)
+    state, symbol = seen["state"], seen["symbol"]
+    gains = records_of(_GAIN, state, symbol, _band(count), np.log10(chance / backoff / prior))
+    longer = state_after(state ^ symbol), state_after(seen["parent"] ^ symbol)
+    contexts = records_of(_CONTEXT, *longer, count).compress(symbol != END)
+    return side_by_side(
+        **_growing(contexts, records_of(_PRIOR, state ^ symbol, chance), shards),
+        nodes=staying_in(symbols, nodes),
+        gains=staying_in(symbols, gains),
     )
 
 
-def _retained(nodes: DataFrame, children: DataFrame, min_divergence: float) -> DataFrame:
-    """The nodes of one depth that pass the divergence test or have retained ``children``."""
-    needed = children.select(F.col("parent").alias("state"), F.lit(True).alias("needed")).distinct()
-    passes = F.col("divergence") >= min_divergence
-    return nodes.join(needed, "state", "left").where(passes | F.col("needed")).drop("needed")
+def _prune(level: _Level, needed: DataFrame, min_divergence: float, entry_shards: int) -> DataFrame:
+    """The nodes that pass the divergence test or are ``needed`` as parents, and their entries.
 
+    A node's own symbols gain, and the gram that leads to it pays its backoff. No gram leads to the
+    start of a text, so its end pays instead.
+    """
+    shards = level.shards
+
+    def pruned(fitted: pa.Table, wanted: pa.Table) -> pa.Table:
+        nodes, gains = unpack(fitted, _NODE, "nodes"), unpack(fitted, _GAIN, "gains")
+        is_parent = pd.Index(nodes["state"].copy()).isin(unpack(wanted, _STATE)["state"])
+        nodes = nodes.compress(is_parent | (nodes["divergence"] >= min_divergence))
+        gains = gains.compress(pd.Index(gains["state"].copy()).isin(nodes["state"].copy()))
+        history, parents = gram_before(nodes["state"]), pd.unique(nodes["parent"].copy())
+        paying = np.where(history == START, END, history)
+        paid = _entries(paying, _band(nodes["total"]), gain=np.log10(nodes["backoff"]))
+        gained = _entries(gains["state"] ^ gains["symbol"], gains["band"], gain=gains["gain"])
+        entries = np.concatenate((gained, paid))
+        return side_by_side(
+            nodes=staying_in(fitted, nodes),
+            parents=deal(parents, parents, shards),
+            entries=deal(entries, entries["gram"], entry_shards),
+        )
 
-def _node_weights(nodes: DataFrame, symbols: DataFrame) -> DataFrame:
-    """A node's own symbols gain, and the gram that leads to it pays its backoff.
+    met = by_shard(of_kinds(level.rows, "nodes", "gains"), shards).cogroup(by_shard(needed, shards))
+    return met.applyInArrow(pruned, _PRUNED)
 
-    No gram leads to the start of a text, so its end pays instead.
-    """
-    own = look_up(symbols, nodes.select("state"), ["state"], "inner")
-    history = gram_before(F.col("state"))
-    paying = F.when(history == START, END).otherwise(history)
-    return _weights(own, gram_key("state"), gain=F.col("gain")).union(
-        _weights(nodes.withColumnRenamed("total", "count"), paying, gain=F.log10("backoff"))
-    )
+
+def _node_rows(packed: DataFrame) -> DataFrame:
+    def unpacked(batch: pa.RecordBatch) -> Iterator[Columns]:
+        nodes = unpack(batch, _NODE)
+        yield {name: nodes[name].copy() for name in _NODE.names}
+
+    schema = "state long, parent long, total long, divergence double, backoff double"
+    return map_packed(packed, unpacked, schema)
+
+
+def _band(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(np.floor(BANDS_PER_DOUBLING * np.log2(counts)), HIGHEST_BAND)
 
 
-def _weights(rows: DataFrame, gram: Column, **given: Column | float) -> DataFrame:
-    terms = [F.lit(given.get(name, 0.0)).alias(name) for name in _WEIGHTS]
-    band = F.least(F.floor(BANDS_PER_DOUBLING * F.log2("count")), F.lit(HIGHEST_BAND))
-    return rows.select(gram.alias("gram"), band.cast("byte").alias("band"), *terms)
+def _entries(grams: np.ndarray, bands: np.ndarray, **given: np.ndarray | float) -> np.ndarray:
+    terms = (np.broadcast_to(given.get(name, 0.0), len(grams)) for name in _WEIGHTS)
+    return records_of(_ENTRY, grams, bands, *terms)

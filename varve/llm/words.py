@@ -47,6 +47,21 @@ class Words:
         data[bounds[1:] - 1] = ord(" ")
         return Words(data, bounds[:-1], bounds[1:] - 1, self.firsts)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word. Up to 16 bytes, it takes far fewer steps than XXH64."""
+        lanes = numbers_at_every_byte(np.append(self.data, np.zeros(8, np.uint8)), 8)
+        lengths = (self.ends - self.starts).view(np.uint64)
+        hashes = np.empty_like(lengths)
+        for first in range(0, len(lengths), _SPANS_IN_CACHE):
+            some = slice(first, first + _SPANS_IN_CACHE)
+            opening = lanes[self.starts[some]] << 64 - 8 * np.minimum(lengths[some], 8)
+            hashes[some] = _avalanche(opening + lengths[some] * _PRIME_1)
+        rows = np.flatnonzero(lengths > 8)
+        hashes[rows] = _avalanche(hashes[rows] ^ lanes[self.ends[rows] - 8])
+        rows = rows[lengths[rows] > 16]
+        hashes[rows] = xxh64(self.data, self.starts[rows], self.ends[rows])
+        return hashes
+
 
 def _in_word(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
@@ -81,6 +96,10 @@ def _short_xxh64(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
         rows = np.flatnonzero(sizes & 3 > taken)
         lane = data[rest[rows] + taken].astype(np.uint64)
         state[rows] = rotate_left(state[rows] ^ lane * _PRIME_5, 11) * _PRIME_1
+    return _avalanche(state)
+
+
+def _avalanche(state: np.ndarray) -> np.ndarray:
     state = (state ^ state >> 33) * _PRIME_2
     state = (state ^ state >> 29) * _PRIME_3
     return state ^ state >> 32

@@ -1,12 +1,14 @@
 """Models are stored once, part by part, and texts are scored without moving them."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from tests.llm.corpus import documents, prose
 from tests.llm.test_quality import Textbook
 from tests.support import bytes_shuffled_by, settings
 from varve.llm.kneser_ney import KneserNey
-from varve.llm.ngrams import BROADCAST_GRAMS_SETTING
+from varve.llm.ngrams import BROADCAST_GRAMS_SETTING, Tokens
 from varve.llm.shards import SHARD_RECORDS_SETTING
 from varve.llm.suffix_tree import SuffixTree
 
@@ -39,3 +41,16 @@ def test_a_model_trained_in_slices_follows_the_recursion(spark):
         found = model.score(documents(spark, enumerate(scored))).orderBy("doc_id").collect()
     expected = [textbook.perplexity(text) for text in scored]
     assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-9)
+
+
+def test_training_tokenizes_each_text_once_however_many_slices(spark, monkeypatch):
+    tokenized, tokenize = spark.sparkContext.accumulator(0), Tokens.of
+
+    def counting(texts, lower_case):
+        tokenized.add(len(texts))
+        return tokenize(texts, lower_case)
+
+    monkeypatch.setattr("varve.llm.kneser_ney.Tokens", SimpleNamespace(of=counting))
+    with settings(spark, {SHARD_RECORDS_SETTING: "8000"}):
+        KneserNey.train(documents(spark, enumerate(DISTINCT_WORDS)).coalesce(1), order=2)
+    assert tokenized.value == len(DISTINCT_WORDS)

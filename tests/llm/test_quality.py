@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
-from tests.support import assert_same_rows, data_folder, frame, settings
+from tests.support import assert_same_rows, bytes_shuffled_by, data_folder, frame, settings
 from varve.llm.kneser_ney import KneserNey
 from varve.llm.ngrams import BROADCAST_GRAMS_SETTING
 from varve.llm.quality import classify_quality, drop_low_quality
@@ -117,3 +117,10 @@ def test_the_model_is_removed_once_the_documents_are_scored(spark):
     before = stored_bytes()
     assert drop_low_quality(docs, docs).count() == 40
     assert stored_bytes() - before < 100_000
+
+
+def test_untrusted_texts_are_not_shuffled_to_pick_a_few_trusted_ones(spark):
+    docs = documents(spark, [(n, prose(n, 20 if n < 4 else 2000)) for n in range(200)])
+    trusted = frame(spark, "doc_id long", zip(range(4)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bytes_shuffled_by(spark, lambda: classify_quality(docs, trusted).count()) < 100_000

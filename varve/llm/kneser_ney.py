@@ -28,15 +28,7 @@ from varve.llm.gram_weights import (
     map_packed,
     storing_weights,
 )
-from varve.llm.ngrams import (
-    END,
-    RESERVED,
-    START,
-    Tokens,
-    estimate_tokens,
-    keys_of,
-    sum_gram_weights,
-)
+from varve.llm.ngrams import END, RESERVED, START, Tokens, keys_of, sum_gram_weights
 from varve.llm.shards import (
     PACKED,
     by_shard,
@@ -54,15 +46,19 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # The expected count of a gram that nothing but its own single sighting speaks for.
 _LEAST_EXPECTED = 1e-6
 _SHARDS_PER_SLICE, _MAX_SLICES = 2, 12
+# Words are hashed to this many lots, which are shared out among the slices.
+_LOTS = 256
 # A counted gram is about as long as this many of the records that shards are sized for.
 _RECORDS_PER_GRAM = 4
 # The model keeps grams that were seen just once, so many look-ups reach its shards.
-_MAX_PASSES = 12
+_MAX_PASSES = 7
 
 _ENTRY = entry_layout("weight")
 _PROBABILITY = np.dtype([("gram", "i8"), ("probability", "f8")])
 # Rows of the model's entries, and of the probabilities that longer grams back off to.
 _WEIGHTED = f"{PACKED}, is_entry boolean"
+# Rows of counted grams, and rows without a shard that tally them.
+_SUMMED = f"{PACKED}, length long, seen long, kinds long, total long"
 
 
 @dataclass(frozen=True)
@@ -86,8 +82,7 @@ class KneserNey:
         spark = docs.sparkSession
         with storing_weights(spark, _ENTRY) as add, ExitStack() as tables:
             words, slices, shards = _adjusted_counts(docs, order, tables)
-            longer = zip(*(part.levels for part in slices))
-            tallies = _tallies([words, *(reduce(DataFrame.union, level) for level in longer)])
+            tallies = _tallies([words, *(level for part in slices for level in part.levels)], order)
             gram_count = sum(row.kinds for tally in tallies for row in tally)
             rare = ({row.seen: row.kinds for row in tally if row.seen <= 4} for tally in tallies)
             smoothing = _Smoothing([*map(_discounts, rare)], shards, shards_for(spark, gram_count))
@@ -154,13 +149,14 @@ def _adjusted_counts(
     Below the highest order, ``adjusted`` counts the distinct words before a gram.
     """
     spark, slices = docs.sparkSession, []
-    with stored_meanwhile(docs.select("text")) as texts:
-        tokens = estimate_tokens(texts)
+    with stored_meanwhile(_coded(docs, order)) as texts:
+        loads = dict(texts.select(F.posexplode("loads")).groupBy("pos").sum("col").collect())
+        tokens = sum(loads.values())
         count = min(shards_for(spark, tokens) // _SHARDS_PER_SLICE + 1, _MAX_SLICES)
         shards, single = shards_for(spark, _RECORDS_PER_GRAM * tokens // count), []
-        for number in range(count):
+        for lots in _shared_out(loads, count):
             part = _Slice([], tables.enter_context(ExitStack()))
-            sightings = _sightings(texts, order, number, count, shards)
+            sightings = _sightings(texts, order, lots, shards)
             for length in range(order, 1, -1):
                 level = part.tables.enter_context(stored_meanwhile(_sum(sightings, length, shards)))
                 part.levels.insert(0, level)
@@ -172,17 +168,52 @@ def _adjusted_counts(
         return tables.enter_context(stored_meanwhile(words)), slices, shards
 
 
-def _sightings(texts: DataFrame, order: int, number: int, slices: int, shards: int) -> DataFrame:
-    """Partial counts of the longest grams of one slice."""
+def _coded(docs: DataFrame, order: int) -> DataFrame:
+    """The texts, tokenized once for all slices.
 
-    def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
+    A batch is one row: its distinct ``symbols``, their numbers in turn, and the tokens of each lot.
+    """
+
+    def coded(batch: pa.RecordBatch) -> Iterator[Columns]:
         symbols, offsets = Tokens.of(batch["text"], lower_case=False)
         padded = np.insert(symbols, np.repeat(offsets[:-1], order - 1), START)
-        words = np.lib.stride_tricks.sliding_window_view(padded, order)
-        in_slice = remainders(words[:, max(order - 2, 0)], slices) == number
-        yield _dealt_by_gram(_tally(words[in_slice & (words[:, -1] != START)]), shards)
+        numbers, example = distinct(padded)
+        yield {
+            "loads": [np.bincount(remainders(symbols, _LOTS))],
+            "symbols": [padded[example].tobytes()],
+            "records": [numbers.astype(np.min_scalar_type(len(example))).tobytes()],
+        }
+
+    schema = "loads array<long>, symbols binary, records binary"
+    return map_batches(docs.select("text"), coded, schema, size=2 * MEGABYTE)
+
+
+def _shared_out(loads: Mapping[int, int], slices: int) -> list[np.ndarray]:
+    """Which lots each slice takes. One with a very common word takes few others."""
+    slice_of, totals = np.zeros(_LOTS, np.int64), np.zeros(slices, np.int64)
+    for lot in sorted(loads, key=lambda lot: (-loads[lot], lot)):
+        slice_of[lot] = totals.argmin()
+        totals[slice_of[lot]] += loads[lot]
+    return [slice_of == number for number in range(slices)]
+
+
+def _sightings(texts: DataFrame, order: int, lots: np.ndarray, shards: int) -> DataFrame:
+    """Partial counts of the longest grams of one slice."""
+
+    def counted(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for row in batch.to_pylist():
+            symbols = np.frombuffer(row["symbols"], np.uint64)
+            numbers = np.frombuffer(row["records"], np.min_scalar_type(len(symbols)))
+            grams = np.lib.stride_tricks.sliding_window_view(numbers, order)
+            in_slice = lots[remainders(symbols, _LOTS)].take(grams[:, max(order - 2, 0)])
+            words = symbols.take(grams[np.flatnonzero(in_slice)])
+            yield _dealt_by_gram(_tally(words.compress(words[:, -1] != START, axis=0)), shards)
+
+    return map_packed(texts, counted, PACKED)
+
 
-    return map_batches(texts, counted, PACKED, size=2 * MEGABYTE)
+def _counts_of(level: DataFrame) -> DataFrame:
+    return level.where("shard IS NOT NULL").select("shard", "records")
 
 
 def _suffixes(level: DataFrame, length: int, shards: int) -> DataFrame:
@@ -192,7 +223,7 @@ def _suffixes(level: DataFrame, length: int, shards: int) -> DataFrame:
         grams = unpack(batch, _counted(length))
         yield _dealt_by_gram(_tally(grams["words"][:, 1:], count=grams["count"]), shards)
 
-    return map_packed(level, counted, PACKED)
+    return map_packed(_counts_of(level), counted, PACKED)
 
 
 def _sum(sightings: DataFrame, length: int, shards: int) -> DataFrame:
@@ -201,9 +232,11 @@ def _sum(sightings: DataFrame, length: int, shards: int) -> DataFrame:
     def summed(shard: pa.Table) -> pa.Table:
         seen = unpack(shard, _counted(length))
         grams = _tally(seen["words"], seen["adjusted"], seen["count"])
-        return pa.table(deal(grams, keys_of(grams["words"][:, : max(length - 1, 1)]), shards))
+        dealt = deal(grams, keys_of(grams["words"][:, : max(length - 1, 1)]), shards)
+        rows = pa.table(dealt), pa.table(_counts_of_counts(grams["adjusted"], length))
+        return pa.concat_tables(rows, promote_options="default")
 
-    return by_shard(sightings, shards).applyInArrow(summed, PACKED)
+    return by_shard(sightings, shards).applyInArrow(summed, _SUMMED)
 
 
 def _tally(
@@ -219,21 +252,20 @@ def _dealt_by_gram(grams: np.ndarray, shards: int) -> Columns:
     return deal(grams, keys_of(grams["words"]), shards)
 
 
-def _tallies(levels: Sequence[DataFrame]) -> list[list[Row]]:
-    """Per level, the ``kinds`` of grams ``seen`` 1 to 4 times or more, and their ``total``."""
+def _counts_of_counts(adjusted: np.ndarray, length: int) -> Columns:
+    kinds, total = (np.bincount(np.minimum(adjusted, 5), by) for by in (None, adjusted))
+    seen = np.flatnonzero(kinds)
+    sums = {"kinds": kinds[seen], "total": total[seen].astype(np.int64)}
+    return {"length": np.full(len(seen), length), "seen": seen, **sums}
 
-    def tallied(length: int, batch: pa.RecordBatch) -> Iterator[Columns]:
-        adjusted = unpack(batch, _counted(length))["adjusted"]
-        kinds, total = (np.bincount(np.minimum(adjusted, 5), by) for by in (None, adjusted))
-        seen = np.flatnonzero(kinds)
-        sums = {"kinds": kinds[seen], "total": total[seen].astype(np.int64)}
-        yield {"length": np.full(len(seen), length), "seen": seen, **sums}
 
-    lengths, schema = range(1, len(levels) + 1), "length long, seen long, kinds long, total long"
-    parts = (map_packed(level, partial(tallied, n), schema) for n, level in zip(lengths, levels))
+def _tallies(levels: Sequence[DataFrame], order: int) -> list[list[Row]]:
+    """Per length, the ``kinds`` of grams ``seen`` 1 to 4 times or more, and their ``total``."""
+    parts = reduce(DataFrame.union, levels).where("shard IS NULL")
+    parts = parts.coalesce(parts.sparkSession.sparkContext.defaultParallelism)
     sums = (F.sum(name).alias(name) for name in ("kinds", "total"))
-    rows = reduce(DataFrame.union, parts).groupBy("length", "seen").agg(*sums).collect()
-    return [sorted(row for row in rows if row.length == length) for length in lengths]
+    rows = parts.groupBy("length", "seen").agg(*sums).collect()
+    return [sorted(row for row in rows if row.length == n) for n in range(1, order + 1)]
 
 
 def _discounts(seen: Mapping[int, int]) -> list[float]:
@@ -268,7 +300,7 @@ class _Smoothing:
         def weighted(batch: pa.RecordBatch) -> Iterator[Columns]:
             return self._interpolate(unpack(batch, _counted(1)), total, unknown_word)
 
-        return map_packed(counts, weighted, _WEIGHTED)
+        return map_packed(_counts_of(counts), weighted, _WEIGHTED)
 
     def level(self, counts: DataFrame, length: int, lower: DataFrame) -> DataFrame:
         """Grams are grouped by state to be totalled, and by suffix to meet its probability."""
@@ -291,7 +323,7 @@ class _Smoothing:
             rows = [*self._interpolate(grams, grams["total"], backed_off), self._backoffs(grams)]
             return pa.concat_tables(map(pa.table, rows))
 
-        grams = by_shard(counts, self.shards).applyInArrow(totalled, PACKED)
+        grams = by_shard(_counts_of(counts), self.shards).applyInArrow(totalled, PACKED)
         met = by_shard(grams, self.shards).cogroup(by_shard(lower, self.shards))
         return met.applyInArrow(weighted, _WEIGHTED)
 
@@ -336,9 +368,7 @@ def _entries(part: _Slice, words: DataFrame, smoothing: _Smoothing) -> DataFrame
     levels = [words]
     for length, counts in enumerate(part.levels, start=2):
         level = smoothing.level(counts, length, levels[-1].where("NOT is_entry"))
-        if counts is not part.levels[-1]:
-            level = part.tables.enter_context(stored_meanwhile(level))
-        levels.append(level)
+        levels.append(part.tables.enter_context(stored_meanwhile(level)))
     return reduce(DataFrame.union, levels[1:]).where("is_entry")
 
 

@@ -9,6 +9,7 @@ from varve.llm.columns import DOCUMENT_KEY, doc_order, document_key, null_safe,
 from varve.llm.kneser_ney import KneserNey
 from varve.llm.tables import look_up, store, working_tables
 from varve.operators.sequence import surrogate_key
+from varve.operators.skew import broadcast_if_few
 
 # Quantiles are exact to this many steps per factor of ten in perplexity.
 _STEPS_PER_DECADE = 1000
@@ -66,8 +67,9 @@ def _language() -> Column:
 def _judge(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) -> DataFrame:
     listed = trusted.select("doc_id").distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     ranked = surrogate_key(store(listed, "trusted"), [F.xxhash64("doc_id"), "doc_id"], "rank")
-    trains = F.col("rank") <= (ranked.count() + 1) // 2
-    training = store(ranked.where(trains).select("doc_id"), "training-ids")
+    half = (ranked.count() + 1) // 2
+    trains = F.col("rank") <= half
+    training = broadcast_if_few(store(ranked.where(trains).select("doc_id"), "training-ids"), half)
     with working_tables(docs.sparkSession, hand_on=True) as keep:
         texts = _without_boilerplate(docs.join(training, "doc_id", "left_semi"))
         model = KneserNey.train(texts, settings.order)
